@@ -1,0 +1,35 @@
+"""Combinators for predicates and ratios."""
+
+from __future__ import annotations
+
+from collections.abc import Iterable
+from functools import reduce
+from operator import and_, or_
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def all_of(conditions: Iterable[Column]) -> Column:
+    """The conjunction of the conditions; true if there are none."""
+    return reduce(and_, conditions, F.lit(True))
+
+
+def any_of(conditions: Iterable[Column]) -> Column:
+    """The disjunction of the conditions; false if there are none."""
+    return reduce(or_, conditions, F.lit(False))
+
+
+def is_true(condition: Column | str) -> Column:
+    """The condition with null read as false."""
+    return F.coalesce(condition, F.lit(False))
+
+
+def ratio_or_zero(numerator: Column | str, denominator: Column | str) -> Column:
+    """The quotient, or 0 where the denominator is 0."""
+    return F.coalesce(F.try_divide(numerator, denominator), F.lit(0.0))
+
+
+def is_finite(number: Column) -> Column:
+    """True for an ordinary number, false for NaN and the infinities, null for null."""
+    return F.abs(number) < float("inf")

@@ -1,0 +1,188 @@
+"""Exact two-sample statistics between histograms.
+
+Any number of ``groups`` is compared with one baseline, or with the part of the baseline that has
+the same ``strata`` columns. The baseline is never copied per group: each group only looks up
+baseline facts at its own distinct values, so the work grows with the sum of the two sides and
+not with their product.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from tablegate.functions.significance import (
+    chi_square_p_value,
+    kolmogorov_p_value,
+    normal_p_value,
+    two_proportion_z,
+)
+from tablegate.operators.histogram import VALUE, regroup
+from tablegate.operators.running import group_sum, max_before, running, sum_before
+from tablegate.sources.scratch import materialize
+
+# Wasserstein distances are in baseline standard deviations, but never in a unit below this.
+SMALLEST_DEVIATION = 0.001
+
+# Baseline ranks are found by an equi-join on at most this many equal blocks of ranks.
+_RANK_BLOCKS = 2**20
+
+
+def share_measures(
+    baseline: DataFrame, current: DataFrame, groups: Sequence[str], strata: Sequence[str] = ()
+) -> DataFrame:
+    """Compare how often each value occurs, whatever the values' order.
+
+    Per group and column: both sides' sizes, the ``distinct_count`` over both, the
+    ``jensen_shannon`` distance, the ``chi_square`` fit (null if the group has a value that the
+    baseline lacks) and ``z`` for the share of the baseline's greatest value, with p-values.
+    """
+    column, result = [*strata, "column_name"], [*groups, "column_name"]
+    value = F.struct(*VALUE).alias("value")
+    base = baseline.select(*column, value, F.col("count").alias("base_count"))
+    base_totals = base.groupBy(*column).agg(
+        F.expr("sum(base_count) AS base_size"),
+        F.expr("count(*) AS base_distinct"),
+        F.expr("max(value) AS greatest"),
+        F.expr("max_by(base_count, value) AS base_hits"),
+    )
+    shares = (
+        running(current, result, VALUE, size=group_sum("count"))
+        .withColumn("value", value)
+        .join(base_totals, column)
+        .join(base, [*column, "value"], "left")
+        .selectExpr("*", "base_count / base_size AS p", "count / size AS q")
+    )
+    sums = shares.groupBy(*result).agg(
+        F.expr("sum(count) AS value_count"),
+        F.expr("max(base_size) AS base_size"),
+        F.expr("max(base_distinct) + count_if(p IS NULL) AS distinct_count"),
+        F.expr("count_if(p IS NULL) AS foreign_values"),
+        # The baseline share of the values that the group lacks; their terms have a closed form.
+        F.expr("(max(base_size) - sum(zeroifnull(base_count))) / max(base_size) AS absent"),
+        F.expr(
+            """sum(zeroifnull(p * ln(2 * p / (p + q))) + q * ln(2 * q / (zeroifnull(p) + q)))
+            AS divergence"""
+        ),
+        F.expr("sum(pow(q - p, 2) / p) AS misfit"),
+        F.expr("sum(IF(value = greatest, count, 0)) AS hits"),
+        F.expr("max(base_hits) AS base_hits"),
+    )
+    sizes = map(F.col, ["hits", "value_count", "base_hits", "base_size"])
+    statistics = sums.select(
+        *result,
+        "value_count",
+        "base_size",
+        "distinct_count",
+        F.expr("sqrt(greatest(divergence + absent * ln(2), 0) / 2) AS jensen_shannon"),
+        F.expr("IF(foreign_values = 0, value_count * (misfit + absent), NULL) AS chi_square"),
+        two_proportion_z(*sizes).alias("z"),
+    )
+    fit = chi_square_p_value(F.col("chi_square"), F.col("distinct_count") - 1)
+    return statistics.withColumns(
+        {
+            "chi_square_p_value": F.when(F.isnull("chi_square"), 0.0).otherwise(fit),
+            "z_p_value": normal_p_value(F.col("z")),
+        }
+    )
+
+
+def order_measures(
+    baseline: DataFrame, current: DataFrame, groups: Sequence[str], strata: Sequence[str] = ()
+) -> DataFrame:
+    """Compare the distribution functions of the numeric columns.
+
+    Per group and column: both sides' sizes, the ``distinct_count`` over both, the
+    Kolmogorov-Smirnov statistic ``ks`` with its p-value, the ``area`` between the two functions
+    and that area in baseline standard deviations, ``wasserstein``.
+
+    Between two neighbouring values of a group its function stays at one ``level``, while the
+    baseline's function F rises. The area there follows from the integral of F at both ends and,
+    if F passes the level on the way, at the value where it does.
+    """
+    column, result = [*strata, "column_name"], [*groups, "column_name"]
+    current = current.where("number IS NOT NULL")
+    curve = _baseline_curve(baseline.where("number IS NOT NULL"), current, strata)
+    steps = running(
+        current.join(curve, [*column, "number"]),
+        result,
+        ["number"],
+        below=sum_before("count"),
+        size=group_sum("count"),
+        last_number=max_before("number"),
+        last_share=max_before("share_through"),
+        last_integral=max_before("integral"),
+    ).selectExpr("*", "below / size AS level")
+    crossing_block = "IF(last_share < level AND level < share_below, floor(level * blocks), NULL)"
+    crossed = _with_crossings(steps.withColumn("block", F.expr(crossing_block)), curve, column)
+    area_before = """CASE
+        WHEN below = 0 THEN integral
+        WHEN block IS NULL THEN abs(integral - last_integral - level * (number - last_number))
+        ELSE integral + last_integral - 2 * crossing.integral
+             - level * (number + last_number - 2 * crossing.number) END"""
+    sums = crossed.groupBy(*result).agg(
+        F.expr("sum(count) AS value_count"),
+        F.expr("max(base_size) AS base_size"),
+        F.expr("max(base_distinct) + count_if(base_count = 0) AS distinct_count"),
+        F.expr("max(greatest(share_below - level, (below + count) / size - share_through)) AS ks"),
+        F.expr(f"sum({area_before} + IF(below + count = size, area_above, 0)) AS area"),
+    )
+    deviations = curve.groupBy(*column).agg(F.expr("sqrt(sum(variance_part)) AS deviation"))
+    effective_size = F.expr("value_count / (value_count + base_size) * base_size")
+    return (
+        sums.join(deviations, column)
+        .withColumn("area", F.expr("IF(ks = 0, 0D, greatest(area, 0D))"))
+        .withColumn("wasserstein", F.col("area") / deviation_unit("deviation"))
+        .withColumn("ks_p_value", kolmogorov_p_value(F.col("ks") * F.sqrt(effective_size)))
+    )
+
+
+def deviation_unit(deviation: Column | str) -> Column:
+    """The unit in which areas between distribution functions are reported."""
+    return F.greatest(deviation, F.lit(SMALLEST_DEVIATION))
+
+
+def _baseline_curve(baseline: DataFrame, current: DataFrame, strata: Sequence[str]) -> DataFrame:
+    """The baseline's distribution function and its integral, at every value of either side."""
+    column = [*strata, "column_name"]
+    probes = current.select(*column, *VALUE, F.lit(0).alias("count"))
+    points = materialize(regroup(baseline.select(probes.columns).union(probes), strata))
+    mass = F.expr("count * number")
+    totals = running(
+        points,
+        column,
+        ["number"],
+        below=sum_before("count"),
+        mass_below=sum_before(mass),
+        size=group_sum("count"),
+        mass=group_sum(mass),
+        base_distinct=group_sum(F.expr("least(count, 1)")),
+    )
+    curve = totals.where("size > 0").selectExpr(
+        *column,
+        "number",
+        "count AS base_count",
+        "size AS base_size",
+        "base_distinct",
+        f"least(base_distinct, {_RANK_BLOCKS}) AS blocks",
+        "below / size AS share_below",
+        "(below + count) / size AS share_through",
+        "(below * number - mass_below) / size AS integral",
+        "IF(below < size, (mass - mass_below - (size - below) * number) / size, 0) AS area_above",
+        "IF(count > 0, count / size * pow(number - mass / size, 2), 0) AS variance_part",
+    )
+    return materialize(curve)
+
+
+def _with_crossings(steps: DataFrame, curve: DataFrame, column: Sequence[str]) -> DataFrame:
+    """Add the baseline value at which F passes ``level``, to the steps that have a ``block``."""
+    rises = curve.where("base_count > 0").selectExpr(
+        *(f"{name} AS _{name}" for name in column),
+        "explode(sequence(floor(share_below * blocks), floor(share_through * blocks))) AS _block",
+        "struct(number, integral, share_below, share_through) AS crossing",
+    )
+    same_block = " AND ".join(f"{name} = _{name}" for name in [*column, "block"])
+    passes = "crossing.share_below < level AND level <= crossing.share_through"
+    return steps.join(rises, F.expr(f"{same_block} AND {passes}"), "left")
