@@ -1,5 +1,15 @@
 """Operational failures. Rejected data is not one of them: it is returned as a verdict."""
 
+from enum import IntEnum
+
+
+class ExitCode(IntEnum):
+    """How a job ends. A scheduler should retry an error, but never a rejection."""
+
+    ACCEPTED = 0
+    REJECTED = 1
+    ERROR = 2
+
 
 class TablegateError(Exception):
     """A job could not do its work."""

@@ -14,12 +14,12 @@ from pyspark.sql import functions as F
 _QUOTED_TEXT = r'(?:[^"]++|"")*+'
 _FIELD = rf'(?>"{_QUOTED_TEXT}"|(?!")[^,]*+)'
 # Takes in a broken quoted field too, which is then found by ``is_well_formed``.
-_ANY_FIELD = rf'(?:"{_QUOTED_TEXT})?+[^,\n]*+'
+_ANY_FIELD = rf'(?:"{_QUOTED_TEXT})?+(?:[^,\r\n]++|\r(?!\n))*+'
 
 
 def split_records(text: Column) -> Column:
     """A whole file's records without their line endings. Empty lines and a BOM are skipped."""
-    record = rf"(?:\A﻿)?+(?:\r?\n)*+({_ANY_FIELD}(?:,{_ANY_FIELD})*+)"
+    record = rf"(?:\A\uFEFF)?+(?:\r?\n)*+({_ANY_FIELD}(?:,{_ANY_FIELD})*+)"
     return F.array_remove(F.regexp_extract_all(text, F.lit(record), 1), "")
 
 
@@ -35,15 +35,23 @@ def is_well_formed(record: Column) -> Column:
 
 def ends_inside_quotes(text: Column) -> Column:
     """Whether text that starts a record stops in the middle of a quoted field."""
-    return text.rlike(rf'\A(?:{_ANY_FIELD},)*+"{_QUOTED_TEXT}\z')
+    return text.contains('"') & text.rlike(rf'\A(?:{_ANY_FIELD},)*+"{_QUOTED_TEXT}\z')
 
 
 def split_fields(record: Column) -> Column:
     """The unquoted fields of a well-formed record."""
-    fields = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(rf"\G({_FIELD}),"), 1)
-    return F.when(record.contains('"'), F.transform(fields, _unquoted)).otherwise(
-        F.split(record, ",")
-    )
+    unquoted = F.transform(_fields_as_written(record), _unquoted)
+    return F.when(record.contains('"'), unquoted).otherwise(F.split(record, ","))
+
+
+def field_count(record: Column) -> Column:
+    """The number of fields in a well-formed record."""
+    commas = F.octet_length(record) - F.octet_length(F.replace(record, F.lit(",")))
+    return F.when(record.contains('"'), F.size(_fields_as_written(record))).otherwise(commas + 1)
+
+
+def _fields_as_written(record: Column) -> Column:
+    return F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(rf"\G({_FIELD}),"), 1)
 
 
 def _unquoted(field: Column) -> Column:

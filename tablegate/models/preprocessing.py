@@ -51,9 +51,14 @@ class Preprocessing:
     def row_count(self) -> int:
         return sum(self.label_counts.values())
 
-    def columns(self) -> list[Column]:
-        """The model inputs: scaled numerics, then one 0/1 ``<column>_<category>`` per category."""
-        return [F.expr(sql).alias(name) for name, sql in self._inputs()]
+    def columns(self, contract: Contract) -> list[Column]:
+        """The scaled numerics, then one 0/1 ``<column>_<category>`` per allowed category.
+
+        A category that the training rows lack is always 0.
+        """
+        inputs = dict(self._inputs())
+        encoded = [f"{n}_{c}" for n in contract.categoricals for c in sorted(contract[n].allowed)]
+        return [F.expr(inputs.get(name, "0")).alias(name) for name in [*self.scaling, *encoded]]
 
     def bits(self, name: str) -> Column:
         """A column's indicators as text such as ``010``. An unseen category gives all zeros."""

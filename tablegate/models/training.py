@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -31,6 +31,8 @@ from tablegate.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
 
+Fit = Callable[[Candidate], PipelineModel]
+
 _DEEPEST_MLLIB_TREE = 30
 # Tight enough for probabilities to be within about 1e-5 of the exact minimiser's.
 _LOGISTIC_TOLERANCE = 1e-10
@@ -105,6 +107,7 @@ class TrainingRun:
     models: dict[str, PipelineModel]
     failures: dict[str, str]
     metrics: DataFrame
+    primary_metric: str
 
     def ranking(self) -> list[Row]:
         """The rows of ``metrics``, the selected candidate's first."""
@@ -124,16 +127,19 @@ class Experiment:
         label = F.col(contract.target).alias("label")
         self._validation = spread(split.where(is_held_back).select(*contract.features, label))
 
-    def run_plan(self, plan: Sequence[Candidate]) -> TrainingRun:
+    def run_plan(self, plan: Sequence[Candidate], fit: Fit | None = None) -> TrainingRun:
         """Train an experiment plan; raise ``PlanError`` before any fit if it is not allowed."""
-        return self.run(approve_plan(plan, self._policy.maximum_candidates))
+        return self.run(approve_plan(plan, self._policy.maximum_candidates), fit)
+
+    def run(self, candidates: Sequence[Candidate], fit: Fit | None = None) -> TrainingRun:
+        """Fit the candidates side by side. One that fails is recorded and the others go on.
 
-    def run(self, candidates: Sequence[Candidate]) -> TrainingRun:
-        """Fit the candidates side by side. One that fails is recorded and the others go on."""
+        ``fit`` stands in for this experiment's own ``fit``.
+        """
         named = {candidate.name: candidate for candidate in map(Candidate.resolved, candidates)}
         if len(named) < len(candidates):
             raise PlanError("candidates need different names")
-        attempts = [partial(self._attempt, candidate) for candidate in named.values()]
+        attempts = [partial(_attempt, fit or self.fit, candidate) for candidate in named.values()]
         results = concurrently(self._validation.sparkSession, *attempts)
         outcomes = dict(zip(named, results, strict=True))
         failures = {name: reason for name, reason in outcomes.items() if isinstance(reason, str)}
@@ -147,7 +153,8 @@ class Experiment:
             "training_rows": F.lit(self._fitter.preprocessing.row_count).cast("bigint"),
             "validation_rows": F.col("row_count"),
         }
-        return TrainingRun(named, models, failures, materialize(ranked.withColumns(sizes)))
+        measured = materialize(ranked.withColumns(sizes))
+        return TrainingRun(named, models, failures, measured, self._policy.primary_metric)
 
     def fit(self, candidate: Candidate) -> PipelineModel:
         """Fit on the training rows. A candidate that several plans share is fitted once."""
@@ -155,13 +162,6 @@ class Experiment:
             self._fitted[candidate] = self._fitter.fit(candidate)
         return self._fitted[candidate]
 
-    def _attempt(self, candidate: Candidate) -> PipelineModel | str:
-        try:
-            return self.fit(candidate)
-        except (TrainingError, *SPARK_FAILURES) as error:
-            log.warning("candidate %s failed: %s", candidate.name, first_line(error))
-            return first_line(error)
-
 
 def measure(models: Mapping[str, PipelineModel], labelled: DataFrame) -> DataFrame:
     """The metrics of each model, by ``candidate``, from one scan of records with a ``label``."""
@@ -173,3 +173,12 @@ def measure(models: Mapping[str, PipelineModel], labelled: DataFrame) -> DataFra
         "predicted_class", metrics.predicted_class("probability")
     )
     return metrics.evaluate(predictions, ["candidate"])
+
+
+def _attempt(fit: Fit, candidate: Candidate) -> PipelineModel | str:
+    """The fitted model, or the reason why there is none."""
+    try:
+        return fit(candidate)
+    except (TrainingError, *SPARK_FAILURES) as error:
+        log.warning("candidate %s failed: %s", candidate.name, first_line(error))
+        return first_line(error)

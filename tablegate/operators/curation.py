@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tablegate.contract import Contract
 from tablegate.operators.deliveries import records_of
 from tablegate.operators.relational import keep_last, melt, union_all
-from tablegate.operators.running import rows_before, running
+from tablegate.operators.running import rows_before, running, sum_before
 from tablegate.sources.scratch import materialize
 
 SOURCE = "source_batch"
@@ -94,13 +94,22 @@ def summarize_sources(sources: DataFrame, accepted: DataFrame, contract: Contrac
     return totals.select(source_count.alias("source_count"), "*", removed)
 
 
+def source_sequence(baseline: DataFrame, batches: DataFrame) -> DataFrame:
+    """Line up the baseline and then the batches, which have a ``row_count``, by ``batch_name``.
+
+    Adds ``source_order`` and ``first_row``, the place of the source's first row, both from 0.
+    """
+    listed = materialize(union_all([batches, baseline.agg(F.count("*").alias("row_count"))]))
+    places = {"source_order": rows_before(), "first_row": sum_before("row_count")}
+    return running(listed, [], ["batch_name", "delivery_id"], **places)
+
+
 def source_lineage(
     baseline: DataFrame, accepted: DataFrame, rows: DataFrame, contract: Contract
 ) -> DataFrame:
     """Per source, in order of precedence: its rows, those that survive and the keys it adds."""
-    listed = accepted.select("delivery_id", "batch_name", F.col("row_count").alias("input_rows"))
-    listed = materialize(union_all([listed, baseline.agg(F.count("*").alias("input_rows"))]))
-    numbered = materialize(running(listed, [], ["batch_name"], source_order=rows_before()))
+    sequence = source_sequence(baseline, accepted.select("delivery_id", "batch_name", "row_count"))
+    numbered = materialize(sequence.withColumnRenamed("row_count", "input_rows"))
     order = F.zeroifnull("source_order")
     ends = (
         union_sources(baseline, numbered, rows, contract, "source_order")

@@ -35,6 +35,12 @@ def received_before(deliveries: DataFrame, day: date) -> DataFrame:
     return deliveries.where(F.col("received_at") < F.lit(day).cast("timestamp_ntz"))
 
 
+def within_id_range(rows: DataFrame, deliveries: DataFrame) -> DataFrame:
+    """Let the scan of a long history skip the files that cannot hold these deliveries' rows."""
+    first, last = deliveries.agg(F.min("delivery_id"), F.max("delivery_id")).first()
+    return rows.where(F.col("delivery_id").between(first, last))
+
+
 def records_of(valid: DataFrame, rows: DataFrame, contract: Contract, *labels: str) -> DataFrame:
     """The typed rows of valid deliveries, each with the named columns of its delivery."""
     return typed(rows.join(valid.select("delivery_id", *labels), "delivery_id"), contract)

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablegate.contract import Contract
+from tablegate.functions.significance import normal_p_value, two_proportion_z
 from tablegate.operators.distances import order_measures, share_measures
 from tablegate.operators.histogram import histogram
 from tablegate.session import collect_bounded
@@ -146,6 +147,29 @@ def distances_from_previous(counts: DataFrame, period: str, previous: str) -> Da
     return column_distances(baseline, counts.join(pairs, period), [period, previous], [previous])
 
 
+def rate_tests(
+    baseline: DataFrame, current: DataFrame, column: str, groups: Sequence[str]
+) -> DataFrame:
+    """Per group of rows: the two-proportion test of a 0/1 column's rate against the baseline's."""
+    counters = [F.sum(column).alias("hits"), F.count("*").alias("value_count")]
+    is_binary = F.col(column).isin(0, 1)
+    base_hits, base_size = map(F.lit, baseline.where(is_binary).agg(*counters).first())
+    z = two_proportion_z(F.col("hits"), F.col("value_count"), base_hits, base_size)
+    return (
+        current.where(is_binary)
+        .groupBy(*groups)
+        .agg(*counters)
+        .select(
+            *groups,
+            "value_count",
+            (base_hits / base_size).alias("baseline_rate"),
+            F.expr("hits / value_count AS current_rate"),
+            z.alias("z"),
+        )
+        .withColumn("p_value", normal_p_value(F.col("z")))
+    )
+
+
 def label_distribution(
     counts: DataFrame, contract: Contract, groups: Sequence[str] = ()
 ) -> DataFrame:

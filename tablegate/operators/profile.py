@@ -89,9 +89,14 @@ def surplus_rows(rows: DataFrame, contract: Contract) -> DataFrame:
 
 def summarize_groups(table: DataFrame, groups: Sequence[str], columns: Sequence[str]) -> DataFrame:
     """Per group and column with values: ``value_count`` and the exact ``NUMERIC_STATISTICS``."""
+    return summarize_counts(materialize(histogram(table, groups, columns)), groups)
+
+
+def summarize_counts(counts: DataFrame, groups: Sequence[str]) -> DataFrame:
+    """``summarize_groups`` for the numeric columns of a stored histogram."""
     keys = [*groups, "column_name"]
     ranked = running(
-        materialize(histogram(table, groups, columns)),
+        counts.where("number IS NOT NULL"),
         keys,
         ["number"],
         below=sum_before("count"),

@@ -38,6 +38,11 @@ def typed(valid_rows: DataFrame, contract: Contract) -> DataFrame:
     return valid_rows.withColumns(casts)
 
 
+def labelled(records: DataFrame, contract: Contract, *others: str) -> DataFrame:
+    """What measuring a model takes: the features, the target as ``label`` and any ``others``."""
+    return records.select(*others, *contract.features, F.col(contract.target).alias("label"))
+
+
 def breaks(rule: RowRule) -> Column:
     """Whether a parsed row breaks a cross-column rule. Never null."""
     return is_true(F.expr(f"NOT ({rule.holds})"))

@@ -63,6 +63,11 @@ def tally(
     )
 
 
+def rows_pass(contract: Contract, unclean: str = "unclean_rows") -> Column:
+    """Whether a tallied batch has enough rows, all clean, and no key twice."""
+    return F.expr(f"row_count >= {contract.minimum_rows} AND {unclean} + duplicate_key_rows = 0")
+
+
 def judge(deliveries: DataFrame, rows: DataFrame, contract: Contract) -> DataFrame:
     """Add its verdict to every delivery, in one pass over the rows.
 
@@ -118,9 +123,10 @@ def judge_batches(table: DataFrame, contract: Contract, batch: str) -> DataFrame
 
 
 @dataclass(frozen=True)
-class Certificate:
-    """What is known about a table that was found valid."""
+class Certified:
+    """A typed table that was found valid. Steps that need a valid table ask for one of these."""
 
+    table: DataFrame
     name: str
     row_count: int
     data_version: str
@@ -142,7 +148,7 @@ def schema_problems(table: DataFrame, contract: Contract) -> list[str]:
     return problems
 
 
-def certify(table: DataFrame, contract: Contract, name: str) -> Certificate:
+def certify(table: DataFrame, contract: Contract, name: str) -> Certified:
     """Validate a typed table that a job depends on, or raise with every check that failed."""
     if problems := schema_problems(table, contract):
         raise InvalidDataError(f"{name} breaks its contract: {'; '.join(problems)}")
@@ -165,7 +171,7 @@ def certify(table: DataFrame, contract: Contract, name: str) -> Certificate:
         problems.append(f"only {row_count} of at least {contract.minimum_rows} rows")
     if problems:
         raise InvalidDataError(f"{name} breaks its contract: {'; '.join(problems)}")
-    return Certificate(name, row_count, version)
+    return Certified(table, name, row_count, version)
 
 
 def _with_tally(
@@ -176,5 +182,4 @@ def _with_tally(
 
 
 def _passes(deliveries: DataFrame, contract: Contract, unclean: str) -> Column:
-    rows_pass = f"row_count >= {contract.minimum_rows} AND {unclean} + duplicate_key_rows = 0"
-    return header_fits(header_names(deliveries), contract) & F.expr(rows_pass)
+    return header_fits(header_names(deliveries), contract) & rows_pass(contract, unclean)

@@ -68,6 +68,11 @@ def validation_reports(verdicts: DataFrame, rows: DataFrame, contract: Contract)
     return joined.select("delivery_id", "batch_name", report.alias("report"))
 
 
+def as_json(report: Column) -> Column:
+    """A report as JSON text that keeps its null fields."""
+    return F.to_json(report, {"ignoreNullFields": "false"})
+
+
 def as_markdown(report: Column) -> Column:
     """A report as a short Markdown page for the sender."""
     heading = F.format_string(

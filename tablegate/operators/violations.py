@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -83,11 +86,13 @@ def row_faults(rows: DataFrame, contract: Contract) -> DataFrame:
     return melt(unclean, ["delivery_id", "row_no"], parts).where("code IS NOT NULL")
 
 
-def in_sent_columns(faults: DataFrame, deliveries: DataFrame) -> DataFrame:
-    """Drop the faults of unlisted deliveries, and of columns that a header already lacks."""
-    headers = deliveries.select("delivery_id", header_names(deliveries).alias("_names"))
-    joined = faults.join(headers, "delivery_id")
-    return joined.where("column_name IS NULL OR array_contains(_names, column_name)").drop("_names")
+def in_sent_columns(faults: DataFrame, deliveries: DataFrame, contract: Contract) -> DataFrame:
+    """Drop the faults of unlisted deliveries, and of cells whose column the header lacks."""
+    unsent = F.array_except(F.lit(contract.names), header_names(deliveries))
+    of_one_cell = F.isnotnull("column_name") & (F.col("code") != duplicate_key_code(contract))
+    joined = faults.join(deliveries.select("delivery_id", unsent.alias("_unsent")), "delivery_id")
+    is_moot = of_one_cell & F.array_contains("_unsent", F.col("column_name"))
+    return joined.where(~is_moot).drop("_unsent")
 
 
 def repeated_rows(rows: DataFrame, contract: Contract) -> DataFrame:
@@ -122,13 +127,29 @@ def issues(verdicts: DataFrame, rows: DataFrame, contract: Contract) -> DataFram
     Counts are complete. ``examples`` holds the first few in text order, and is null for an issue
     of the header or the size. Rows are only examined where the verdict found something wrong.
     """
+    summarize = partial(_with_counts_and_examples, limit=contract.maximum_examples)
+    return _issues(verdicts, rows, contract, summarize)
+
+
+def failed_checks(verdicts: DataFrame, rows: DataFrame, contract: Contract) -> DataFrame:
+    """Only the ``ISSUE_KEY`` of each issue, which spares ranking the examples."""
+    found = _issues(verdicts, rows, contract, lambda failures: failures.select(ISSUE_KEY).distinct())
+    return found.select(ISSUE_KEY)
+
+
+def _issues(
+    verdicts: DataFrame,
+    rows: DataFrame,
+    contract: Contract,
+    summarize: Callable[[DataFrame], DataFrame],
+) -> DataFrame:
     rejected = verdicts.where("NOT is_valid")
     with_bad_rows = rejected.where("unclean_rows + duplicate_key_rows > 0")
     failures = _row_failures(rows.join(with_bad_rows, "delivery_id", "left_semi"), contract)
     too_small = rejected.where(F.col("row_count") < contract.minimum_rows).select(
         "delivery_id", F.lit(MINIMUM_BATCH_SIZE).alias("code"), F.lit(1).alias("failure_count")
     )
-    row_issues = in_sent_columns(_summarize(failures, contract.maximum_examples), rejected)
+    row_issues = in_sent_columns(summarize(failures), rejected, contract)
     return union_all([row_issues, header_faults(rejected, contract), too_small])
 
 
@@ -172,7 +193,7 @@ def _row_failures(rows: DataFrame, contract: Contract) -> DataFrame:
     return failures.select(*ISSUE_KEY, "row_no", example.alias("example"))
 
 
-def _summarize(failures: DataFrame, limit: int) -> DataFrame:
+def _with_counts_and_examples(failures: DataFrame, limit: int) -> DataFrame:
     """Count each issue and keep its first examples, without gathering a huge issue anywhere."""
     part = F.expr(f"pmod(xxhash64(row_no DIV {_NEIGHBOURING_ROWS}), {_EXAMPLE_PARTS})")
     in_part = Window.partitionBy(*ISSUE_KEY, "_part").orderBy("example")

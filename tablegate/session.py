@@ -17,12 +17,21 @@ from tablegate.errors import SizeLimitError
 
 MAX_CONCURRENT_JOBS = 6
 
-SESSION_DEFAULTS = {
+# What the jobs count on at scale. These can be set on a session that is already running.
+RUNTIME_DEFAULTS = {
+    # Split a skewed join even where that costs the next operator a shuffle.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Streams remember ids for good, which is more state than belongs on the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+STARTUP_DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.session.timeZone": "UTC",
-    # Split a skewed join even where that costs the next operator a shuffle.
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Recording the Python call site of every expression triples the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -30,9 +39,17 @@ SESSION_DEFAULTS = {
 
 def get_session(overrides: Mapping[str, str] | None = None) -> SparkSession:
     """Return the running session, or start one with the settings that suit these jobs."""
-    settings = {**SESSION_DEFAULTS, **(overrides or {})}
-    running = SparkSession.getActiveSession()
-    return running or SparkSession.builder.appName("tablegate").config(map=settings).getOrCreate()
+    settings = {**STARTUP_DEFAULTS, **(overrides or {})}
+    builder = SparkSession.builder.appName("tablegate").config(map=settings)
+    return with_runtime_defaults(SparkSession.getActiveSession() or builder.getOrCreate())
+
+
+def with_runtime_defaults(spark: SparkSession) -> SparkSession:
+    """Apply those ``RUNTIME_DEFAULTS`` that the session's owner has not decided otherwise."""
+    for name, value in RUNTIME_DEFAULTS.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
+    return spark
 
 
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:

@@ -1,4 +1,4 @@
-"""Reading folders of raw CSV files, each with its own header.
+"""Reading folders of raw CSV files as numbered records.
 
 Spark's CSV source applies one header to all files, numbers no rows and mends broken quotes, which
 is just what validation has to see. So files are read as text and cut into records here. A small
@@ -8,13 +8,9 @@ quoted line breaks are joined again, so that no task has to hold it.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-from urllib.parse import unquote
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablegate.contract import Contract
 from tablegate.functions import csv_text
 from tablegate.operators.running import max_before, running, sum_before
 from tablegate.session import local_table
@@ -23,57 +19,106 @@ from tablegate.sources.scratch import materialize
 WHOLE_FILE_BYTES_SETTING = "spark.tablegate.csv.wholeFileBytes"
 DEFAULT_WHOLE_FILE_BYTES = 32 * 1024 * 1024
 
-NO_HEADER = "no_header"
-UNCLOSED_QUOTE = "unclosed_quote"
-RECORD_LONGER_THAN_HEADER = "record_longer_than_header"
-
 _LINE_ORDER = ["split", "line"]
 
 
-@dataclass(frozen=True)
-class CsvFiles:
-    """Parsed CSV files.
+class CsvFolder:
+    """A file, or the files in a folder whose names match a glob ``pattern``."""
+
+    def __init__(
+        self, spark: SparkSession, path: str, pattern: str = "*", recursive: bool = False
+    ) -> None:
+        self._spark = spark
+        self._path = path
+        self._options = {"pathGlobFilter": pattern, "recursiveFileLookup": recursive}
+        self._scan = spark.read.load(path, "binaryFile", **self._options)
+
+    def files(self) -> DataFrame:
+        """Every ``file`` with its ``name`` and ``modified_at``, which is null if it is empty."""
+        # Spark lists empty files but does not scan them.
+        listed = local_table(self._spark, zip(self._scan.inputFiles()), "file string")
+        scanned = self._scan.select(_file(), F.col("modificationTime").alias("modified_at"))
+        escaped_name = F.replace(F.substring_index("file", "/", -1), F.lit("+"), F.lit("%2B"))
+        named = listed.select(_file("file"), F.url_decode(escaped_name).alias("name"))
+        return named.join(scanned, "file", "left")
+
+    def records(self) -> DataFrame:
+        """The ``text`` of every record by ``file`` and ``record_no``; the header is number 0."""
+        limit = self._spark.conf.get(WHOLE_FILE_BYTES_SETTING, str(DEFAULT_WHOLE_FILE_BYTES))
+        is_large = F.col("_metadata.file_size") > int(limit)
+        cut = F.posexplode(csv_text.split_records(F.col("content").cast("string")))
+        records = self._scan.where(~is_large).select(_file(), cut.alias("record_no", "text"))
+        if self._scan.where(is_large).isEmpty():
+            return records
+        large = self._spark.read.text(self._path, lineSep="\n", **self._options).where(is_large)
+        lines = large.select(
+            _file(),
+            F.col("_metadata.file_block_start").alias("split"),
+            F.col("value").alias("text"),
+        )
+        if not lines.where(csv_text.ends_inside_quotes(F.col("text"))).isEmpty():
+            lines = _rejoined(lines)
+        trimmed = lines.withColumn("text", csv_text.without_carriage_return(F.col("text")))
+        return records.unionByName(_numbered(trimmed.where("text != ''")))
 
-    ``files`` has one row per ``file`` with its ``header``, ``row_count`` and ``error``, which is
-    null if it is parsable. ``records`` has each file's ``fields`` by ``record_no``, from 0.
-    """
 
-    files: DataFrame
-    records: DataFrame
-
-    def cells(self, contract: Contract, ids: DataFrame) -> DataFrame:
-        """The raw cells of the parsable files, by ``row_no`` and the other columns of ``ids``.
-
-        A column takes its cells from the first header field of its name. It is null where the
-        header lacks the name or a record ends early.
-        """
-        places = [F.array_position("header", name).cast("int") - 1 for name in contract.names]
-        parsable = self.files.where("error IS NULL").select("file", F.array(*places).alias("places"))
-        return self.records.where("record_no > 0").join(parsable.join(ids, "file"), "file").selectExpr(
-            *(name for name in ids.columns if name != "file"),
-            "record_no - 1 AS row_no",
-            *(f"get(fields, places[{i}]) AS `{name}`" for i, name in enumerate(contract.names)),
-        )
+def _file(address: str = "_metadata.file_path") -> Column:
+    """A file's address in one spelling: listings and scans differ on an empty host."""
+    return F.replace(address, F.lit(":///"), F.lit(":/")).alias("file")
 
 
-def read_csv_files(
-    spark: SparkSession, path: str, pattern: str = "*", recursive: bool = False
-) -> CsvFiles:
-    """Parse a file, or the files in a folder whose names match a glob pattern."""
-    listing = _Listing(spark, path, pattern, recursive)
-    text = F.col("text")
-    fields = F.when(csv_text.is_well_formed(text), csv_text.split_fields(text))
-    records = materialize(listing.records().select("file", "record_no", fields.alias("fields")))
-    shapes = records.groupBy("file").agg(
-        F.expr("count(*) - 1 AS row_count"),
-        F.expr("max(array_size(fields)) AS widest"),
-        F.expr("bool_or(fields IS NULL) AS is_broken"),
+def _numbered(records: DataFrame) -> DataFrame:
+    """Number records that lie in order within each split, without sorting them."""
+    placed = materialize(records.withColumn("place", F.monotonically_increasing_id()))
+    splits = placed.groupBy("file", "split").agg(
+        F.expr("min(place) AS first_place"), F.expr("count(*) AS size")
     )
-    headers = records.where("record_no = 0").select("file", F.col("fields").alias("header"))
-    error = (
-        F.when(F.col("is_broken"), UNCLOSED_QUOTE)
-        .when(F.isnull("header"), NO_HEADER)
-        .when(F.col("widest") > F.array_size("header"), RECORD_LONGER_THAN_HEADER)
+    offsets = running(materialize(splits), ["file"], ["split"], earlier=sum_before("size"))
+    return placed.join(offsets, ["file", "split"]).selectExpr(
+        "file", "earlier + place - first_place AS record_no", "text"
+    )
+
+
+def _rejoined(lines: DataFrame) -> DataFrame:
+    """Join the lines of each record. A record stays in the split in which it starts."""
+    place = F.struct(*_LINE_ORDER)
+    start, end = F.when(~F.col("starts_inside"), place), F.when(~F.col("ends_inside"), place)
+    marked = _with_quote_state(lines)
+    last_ends = marked.groupBy("file").agg(F.max(end).alias("last_end"))
+    pieces = F.sort_array(F.collect_list(F.struct(*_LINE_ORDER, "text")))["text"]
+    return (
+        running(marked, ["file"], _LINE_ORDER, earlier_start=max_before(start))
+        .join(last_ends, "file")
+        # A quote that never closes spoils the file. Its first line shows that, so the rest of
+        # the file need not be gathered into the record.
+        .where(~F.col("starts_inside") | (place <= F.col("last_end")))
+        .groupBy("file", F.coalesce(start, "earlier_start").alias("start"))
+        .agg(F.array_join(pieces, "\n").alias("text"))
+        .select("file", "start.*", "text")
+        .repartition("file", "split")
+        .sortWithinPartitions("file", *_LINE_ORDER)
+        .drop("line")
+    )
+
+
+def _with_quote_state(lines: DataFrame) -> DataFrame:
+    """Add each line's place as ``line``, and whether it starts and ends inside quotes.
+
+    A line keeps the state, flips it, or fixes it whatever it was. So the state before a line is
+    the last fixed one, flipped as often as there were flips since.
+    """
+    text = F.col("text")
+    effects = {
+        "line": F.monotonically_increasing_id(),
+        "opens": csv_text.ends_inside_quotes(text),
+        "stays": csv_text.ends_inside_quotes(F.concat(F.lit('"'), text)),
+    }
+    flips = sum_before(F.expr("INT(opens AND NOT stays)"))
+    counted = running(materialize(lines.withColumns(effects)), ["file"], _LINE_ORDER, flips=flips)
+    fixed = F.expr("IF(opens = stays, struct(split, line, flips + INT(opens) AS parity), NULL)")
+    return materialize(
+        running(materialize(counted), ["file"], _LINE_ORDER, fixed=max_before(fixed))
+        .withColumn("starts_inside", F.expr("(flips + zeroifnull(fixed.parity)) % 2 = 1"))
+        .withColumn("ends_inside", F.expr("IF(starts_inside, stays, opens)"))
+        .select("file", *_LINE_ORDER, "text", "starts_inside", "ends_inside")
     )
-    files = listing.files().join(shapes, "file", "left").join(headers, "file", "left")
-    return CsvFiles(materialize(files.select("file", "header", "row_count", error.alias("error"))), records)

@@ -18,30 +18,31 @@ _LONGEST_NAME = 180
 
 
 def safe_name(text: Column) -> Column:
-    """Percent-encode text into a name that every file system accepts. Its suffix is kept."""
-    encoded = F.url_encode(text)
+    """Percent-encode text into a name that every file system accepts.
+
+    Only the suffix ``.csv`` is kept, because Spark would take some others for compression.
+    """
+    encoded = F.regexp_replace(F.url_encode(text), r"\.(?!csv\z)", "%2E")
     for special in "*_":
         encoded = F.replace(encoded, F.lit(special), F.lit(f"%{ord(special):02X}"))
     return F.right(encoded, F.lit(_LONGEST_NAME))
 
 
 def landing_path(file_id: Column, path: Column) -> Column:
-    """Where an upload is put: ``<its folders>/<file_id>-<its name>``.
+    """Where an upload is put: ``<its folders>/<file_id>_<its name>``.
 
     Paths come from senders. Encoded like this, none can leave the landing folder, hide from
     Spark's listing or collide with another upload.
     """
     parts = F.transform(F.split(path, "/"), safe_name)
-    folders = F.transform(
-        F.slice(parts, 1, F.size(parts) - 1),
-        lambda name: F.regexp_replace(name, r"\A(?=\.|-?[0-9]+-|\z)", "~"),
-    )
-    return F.concat_ws("/", folders, F.concat_ws("-", file_id, F.element_at(parts, -1)))
+    folders = F.slice(parts, 1, F.size(parts) - 1)
+    named = F.transform(folders, lambda name: F.when(name == "", "~").otherwise(name))
+    return F.concat_ws("/", named, F.concat_ws("_", file_id, F.element_at(parts, -1)))
 
 
 def landed_file_id(location: Column | str) -> Column:
     """The id of the upload that was landed at a location."""
-    return F.regexp_extract(location, r"/(-?[0-9]+)-[^/]*\z", 1).cast("bigint")
+    return F.substring_index(F.substring_index(location, "/", -1), "_", 1).cast("bigint")
 
 
 def land_uploads(uploads: DataFrame, folder: str) -> None:

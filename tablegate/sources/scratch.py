@@ -50,11 +50,13 @@ def scratch_folder(spark: SparkSession) -> str:
     return str(folder)
 
 
-def materialize(table: DataFrame, reader: SparkSession | None = None) -> DataFrame:
-    """Compute a table once, store it and return a scan of the stored copy."""
+def materialize(
+    table: DataFrame, partition_by: str | None = None, reader: SparkSession | None = None
+) -> DataFrame:
+    """Compute a table once, store it and return a scan of it, in the ``reader`` session if any."""
     spark = reader or table.sparkSession
     folder = scratch_folder(spark)
-    table.write.mode("append").parquet(folder)
+    table.write.parquet(folder, mode="append", partitionBy=partition_by)
     return spark.read.schema(table.schema).parquet(folder)
 
 

@@ -24,8 +24,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tablegate.errors import StoreError
+from tablegate.session import local_table
 from tablegate.sources.filesystem import Location
-from tablegate.sources.scratch import fresh_path
+from tablegate.sources.scratch import fresh_path, materialize
 
 log = logging.getLogger(__name__)
 
@@ -57,8 +58,13 @@ class Store:
             raise StoreError(f"nothing named {name!r} has been published to {self.root}")
         return [f"{self.root}/{folder}" for folder in self._state["outputs"][name]["folders"]]
 
-    def read(self, name: str) -> DataFrame:
-        """Scan a table. The scan keeps showing this version, whatever is published later."""
+    def read(self, name: str, empty_schema: str | None = None) -> DataFrame:
+        """Scan a table. The scan keeps showing this version, whatever is published later.
+
+        Given an ``empty_schema``, a table that was never written reads as empty.
+        """
+        if empty_schema and name not in self:
+            return local_table(self.spark, [], empty_schema)
         folders = self.folders(name)
         output = self._state["outputs"][name]
         schema = StructType.fromJson(output["schema"])
@@ -68,6 +74,13 @@ class Store:
         """The rows whose key the named table does not hold yet."""
         return rows.join(self.read(name), list(key), "left_anti") if name in self else rows
 
+    def pending(self, name: str, rows: DataFrame, key: Sequence[str]) -> DataFrame | None:
+        """The ``unseen`` rows as work to be done: None if the table exists and lacks none."""
+        if name not in self:
+            return rows
+        new = materialize(self.unseen(name, rows, key))
+        return None if new.isEmpty() else new
+
     def note(self, name: str, default: Any = None) -> Any:
         """A small JSON value that was published along with the outputs."""
         return deepcopy(self._state["notes"].get(name, default))
@@ -84,14 +97,45 @@ class Store:
         """Make these rows the whole table and return a scan of them."""
         return self._write(name, rows, file_format, append=False)
 
+    def upsert(self, name: str, rows: DataFrame, key: Sequence[str]) -> None:
+        """Rewrite a table with these rows in place of those that have the same key."""
+        if name in self:
+            rows = rows.unionByName(self.read(name).join(rows, list(key), "left_anti"))
+        self.replace(name, rows)
+
+    def distribute(self, rows: DataFrame, by: str, names: Sequence[str]) -> None:
+        """In one pass, append each row to the one of these tables that its column ``by`` names."""
+        relative = f"{by}/{uuid4().hex}"
+        schema = rows.drop(by).schema.jsonValue()
+        with self.transaction():
+            rows.write.parquet(f"{self.root}/{relative}", partitionBy=by)
+            for name in names:
+                part = f"{relative}/{by}={name}"
+                Location(self.spark, f"{self.root}/{part}").make_folder()
+                self._enter(name, part, append=True, format="parquet", schema=schema)
+
+    def withdraw(self, name: str) -> None:
+        """Stop publishing an output. Its files stay, for readers of earlier versions."""
+        with self.transaction():
+            self._state["outputs"].pop(name, None)
+
+    def document(self, name: str) -> Any:
+        """Read a document that ``set_document`` published."""
+        return json.loads(Location(self.spark, f"{self.folders(name)[0]}/{name}.json").read_text())
+
+    def set_document(self, name: str, content: Any) -> None:
+        """Publish a small report as one JSON file. Equal content gives identical bytes."""
+        with self.folder(name) as path:
+            text = json.dumps(content, indent=2, sort_keys=True)
+            Location(self.spark, f"{path}/{name}.json").write_text(f"{text}\n")
+
     @contextmanager
     def folder(self, name: str, append: bool = False, **details: Any) -> Iterator[str]:
         """Hand out a new path to write to, and publish it if the block succeeds."""
         relative = f"{name}/{uuid4().hex}"
         with self.transaction():
             yield f"{self.root}/{relative}"
-            kept = self._state["outputs"][name]["folders"] if append and name in self else []
-            self._state["outputs"][name] = {"folders": [*kept, relative], **details}
+            self._enter(name, relative, append, **details)
 
     @contextmanager
     def transaction(self) -> Iterator[None]:
@@ -111,6 +155,10 @@ class Store:
         finally:
             self._in_transaction = False
 
+    def _enter(self, name: str, folder: str, append: bool, **details: Any) -> None:
+        kept = self._state["outputs"][name]["folders"] if append and name in self else []
+        self._state["outputs"][name] = {"folders": [*kept, folder], **details}
+
     def _write(self, name: str, rows: DataFrame, file_format: str, append: bool) -> DataFrame:
         with self.folder(name, append, format=file_format, schema=rows.schema.jsonValue()) as path:
             rows.write.format(file_format).option("ignoreNullFields", False).save(path)

@@ -42,8 +42,3 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Scan an input table, with its declared schema if it has one."""
     reader = spark.read.schema(SCHEMAS[name]) if name in SCHEMAS else spark.read
     return reader.parquet(f"{data_dir}/{name}.parquet")
-
-
-def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
-    """Scan several input tables."""
-    return [read_table(spark, data_dir, name) for name in names]
