@@ -6,7 +6,7 @@ from enum import IntEnum
 class ExitCode(IntEnum):
     """How a job ends. A scheduler should retry an error, but never a rejection."""
 
-    ACCEPTED = 0
+    OK = 0
     REJECTED = 1
     ERROR = 2
 
@@ -19,6 +19,10 @@ class ConfigurationError(TablegateError):
     """A contract, policy or session setting is unusable."""
 
 
+class UnreadableInputError(TablegateError):
+    """An input file is absent or cannot be parsed."""
+
+
 class InvalidDataError(TablegateError):
     """A table that has to be trustworthy, such as the baseline, breaks its contract."""
 

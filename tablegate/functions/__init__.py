@@ -1 +1,6 @@
-"""Column expressions. They are built from Spark functions and start no jobs."""
+"""Spark SQL expressions, taken and returned as text. They use built-in functions only.
+
+Most are generated once per column of a contract. As text, an expression reaches Spark in one call,
+whereas the Column API calls the JVM several times per node; on a small delivery that took as long
+as the job itself.
+"""

@@ -9,11 +9,8 @@ from __future__ import annotations
 
 import re
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
 from tablegate.contract import Contract, Field, Kind, Role
-from tablegate.functions.logic import all_of
+from tablegate.functions.sql import all_of, first_label, is_in, literal, matches
 
 NULL_VALUE = "null_value"
 INVALID_DTYPE = "invalid_dtype"
@@ -28,55 +25,56 @@ NUMBER_PATTERNS = {
 }
 
 
-def is_missing(cell: Column, contract: Contract) -> Column:
+def is_missing(cell: str, contract: Contract) -> str:
     """Whether a raw cell stands for "no value"."""
-    if not contract.missing_tokens:
-        return F.isnull(cell)
-    return F.isnull(cell) | cell.isin(*contract.missing_tokens)
+    return f"({cell} IS NULL OR {is_in(f'string({cell})', contract.missing_tokens)})"
+
+
+def unless_missing(cell: str, contract: Contract) -> str:
+    """The raw cell, with every spelling of "no value" turned into null."""
+    return f"IF({is_missing(cell, contract)}, NULL, {cell})"
 
 
-def read_number(text: Column, kind: Kind) -> Column:
+def read_number(text: str, kind: Kind) -> str:
     """The number that the text spells, or null."""
-    spelled = F.rlike(text, F.lit(rf"\A{NUMBER_PATTERNS[kind]}\z"))
-    return F.when(spelled, text.try_cast(kind.value))
+    is_spelled = matches(text, rf"\A{NUMBER_PATTERNS[kind]}\z")
+    return f"IF({is_spelled}, try_cast({text} AS {kind}), NULL)"
 
 
-def read_cell(cell: Column, field: Field, contract: Contract) -> Column:
+def read_cell(cell: str, field: Field, contract: Contract) -> str:
     """The value of a raw cell, or null if it is missing or unreadable."""
     if not field.is_number:
-        return F.when(~is_missing(cell, contract), cell.try_cast(field.kind.value))
-    pattern = NUMBER_PATTERNS[field.kind]
-    sentinels = [token for token in contract.missing_tokens if re.fullmatch(pattern, token)]
-    number = read_number(cell, field.kind)
-    return F.when(~cell.isin(sentinels), number) if sentinels else number
+        return f"try_cast({unless_missing(cell, contract)} AS {field.kind})"
+    if any(re.fullmatch(NUMBER_PATTERNS[field.kind], token) for token in contract.missing_tokens):
+        cell = unless_missing(cell, contract)
+    return read_number(cell, field.kind)
 
 
 def blank_key_code(field: Field) -> str:
     return f"empty_{field.name}"
 
 
-def value_checks(value: Column, field: Field) -> dict[str, Column]:
+def value_checks(value: str, field: Field) -> dict[str, str]:
     """What a value of this column must satisfy, by the code that a failure is given."""
     checks = {}
     if field.role is Role.KEY and field.kind is Kind.TEXT:
-        checks[blank_key_code(field)] = F.rlike(value, F.lit(r"(?U)\S"))
+        checks[blank_key_code(field)] = matches(value, r"(?U)\S")
     if field.bounds:
-        checks[OUT_OF_RANGE] = value.between(*field.bounds)
+        low, high = map(literal, field.bounds)
+        checks[OUT_OF_RANGE] = f"({value} >= {low} AND {value} <= {high})"
     if field.allowed:
         code = INVALID_TARGET if field.role is Role.TARGET else INVALID_CATEGORY
-        checks[code] = value.isin(*field.allowed)
+        checks[code] = is_in(value, field.allowed)
     return checks
 
 
-def is_allowed(value: Column, field: Field) -> Column:
+def is_allowed(value: str, field: Field) -> str:
     """Whether there is a value and the contract allows it. Never null."""
-    return all_of([F.isnotnull(value), *value_checks(value, field).values()])
+    return all_of([f"{value} IS NOT NULL", *value_checks(value, field).values()])
 
 
-def cell_fault(cell: Column, value: Column, field: Field, contract: Contract) -> Column:
+def cell_fault(cell: str, value: str, field: Field, contract: Contract) -> str:
     """The code of a cell's single fault, or null if it has none."""
-    absent = F.when(is_missing(cell, contract), NULL_VALUE).otherwise(INVALID_DTYPE)
-    fault = F.when(F.isnull(value), absent)
-    for code, satisfied in value_checks(value, field).items():
-        fault = fault.when(~satisfied, code)
-    return fault
+    unread = {NULL_VALUE: is_missing(cell, contract), INVALID_DTYPE: f"{value} IS NULL"}
+    refused = {code: f"NOT {met}" for code, met in value_checks(value, field).items()}
+    return first_label(unread | refused)

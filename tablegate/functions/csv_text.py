@@ -8,8 +8,7 @@ time and constant stack on texts of any length.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+from tablegate.functions.sql import literal, matches
 
 _QUOTED_TEXT = r'(?:[^"]++|"")*+'
 _FIELD = rf'(?>"{_QUOTED_TEXT}"|(?!")[^,]*+)'
@@ -17,43 +16,52 @@ _FIELD = rf'(?>"{_QUOTED_TEXT}"|(?!")[^,]*+)'
 _ANY_FIELD = rf'(?:"{_QUOTED_TEXT})?+(?:[^,\r\n]++|\r(?!\n))*+'
 
 
-def split_records(text: Column) -> Column:
+def split_records(text: str) -> str:
     """A whole file's records without their line endings. Empty lines and a BOM are skipped."""
     record = rf"(?:\A\uFEFF)?+(?:\r?\n)*+({_ANY_FIELD}(?:,{_ANY_FIELD})*+)"
-    return F.array_remove(F.regexp_extract_all(text, F.lit(record), 1), "")
+    return f"array_remove(regexp_extract_all({text}, {literal(record)}, 1), '')"
 
 
-def without_carriage_return(record: Column) -> Column:
+def without_carriage_return(record: str) -> str:
     """A record cut at its LF, without the CR of a CRLF."""
-    return F.when(record.endswith("\r"), F.left(record, F.length(record) - 1)).otherwise(record)
+    return rf"IF(endswith({record}, '\r'), left({record}, length({record}) - 1), {record})"
 
 
-def is_well_formed(record: Column) -> Column:
+def is_well_formed(record: str) -> str:
     """Whether every quoted field of a record ends with its closing quote."""
-    return ~record.contains('"') | record.rlike(rf"\A{_FIELD}(?:,{_FIELD})*+\z")
+    is_closed = matches(record, rf"\A{_FIELD}(?:,{_FIELD})*+\z")
+    return f"(NOT {_has_quote(record)} OR {is_closed})"
 
 
-def ends_inside_quotes(text: Column) -> Column:
+def ends_inside_quotes(text: str) -> str:
     """Whether text that starts a record stops in the middle of a quoted field."""
-    return text.contains('"') & text.rlike(rf'\A(?:{_ANY_FIELD},)*+"{_QUOTED_TEXT}\z')
+    is_open = matches(text, rf'\A(?:{_ANY_FIELD},)*+"{_QUOTED_TEXT}\z')
+    return f"({_has_quote(text)} AND {is_open})"
 
 
-def split_fields(record: Column) -> Column:
+def stays_inside_quotes(text: str) -> str:
+    """Whether text that starts in the middle of a quoted field also stops in one."""
+    return ends_inside_quotes(f"""concat('"', {text})""")
+
+
+def split_fields(record: str) -> str:
     """The unquoted fields of a well-formed record."""
-    unquoted = F.transform(_fields_as_written(record), _unquoted)
-    return F.when(record.contains('"'), unquoted).otherwise(F.split(record, ","))
+    inner = """replace(substr(field, 2, length(field) - 2), '""', '"')"""
+    unquote = f"""field -> IF(startswith(field, '"'), {inner}, field)"""
+    unquoted = f"transform({_fields_as_written(record)}, {unquote})"
+    return f"IF({_has_quote(record)}, {unquoted}, split({record}, ','))"
 
 
-def field_count(record: Column) -> Column:
+def field_count(record: str) -> str:
     """The number of fields in a well-formed record."""
-    commas = F.octet_length(record) - F.octet_length(F.replace(record, F.lit(",")))
-    return F.when(record.contains('"'), F.size(_fields_as_written(record))).otherwise(commas + 1)
+    commas = f"octet_length({record}) - octet_length(replace({record}, ','))"
+    return f"IF({_has_quote(record)}, size({_fields_as_written(record)}), {commas} + 1)"
 
 
-def _fields_as_written(record: Column) -> Column:
-    return F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(rf"\G({_FIELD}),"), 1)
+def _has_quote(text: str) -> str:
+    return f"""contains({text}, '"')"""
 
 
-def _unquoted(field: Column) -> Column:
-    inner = F.substr(field, F.lit(2), F.length(field) - 2)
-    return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
+def _fields_as_written(record: str) -> str:
+    field = literal(rf"\G({_FIELD}),")
+    return f"regexp_extract_all(concat({record}, ','), {field}, 1)"

@@ -7,39 +7,39 @@ result detects change; it is not meant to withstand deliberate forgery.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+from tablegate.functions.sql import listed, literal, quoted
 
 HASH_WORDS = ("hash_0", "hash_1")
-_EXACT_SUM = "decimal(38, 0)"
 
 
-def row_hash(columns: Sequence[str]) -> dict[str, Column]:
+def row_hash(columns: Sequence[str]) -> dict[str, str]:
     """The hash words of a row, by name."""
     # xxhash64 skips nulls, so where they are has to be hashed as well.
-    parts = [*(F.isnull(name) for name in columns), *(F.col(name) for name in columns)]
-    return {word: F.xxhash64(F.lit(word), *parts) for word in HASH_WORDS}
+    gaps = ", ".join(f"{quoted(name)} IS NULL" for name in columns)
+    return {word: f"xxhash64('{word}', {gaps}, {listed(columns)})" for word in HASH_WORDS}
 
 
-def exact(word: Column | str) -> Column:
-    """A hash word in a type that can be negated and summed without overflow."""
-    return (F.col(word) if isinstance(word, str) else word).cast(_EXACT_SUM)
+def exact(word: str) -> str:
+    """A hash word in a type that can be negated and summed without overflow; 0 for null."""
+    return f"CAST(coalesce({word}, 0) AS decimal(38, 0))"
 
 
-def version_of(label: Column, row_count: Column, sums: Sequence[Column]) -> Column:
-    """The data version, 64 hex digits, of rows with this count and these hash sums."""
-    numbers = [F.zeroifnull(number).cast("string") for number in (row_count, *sums)]
-    return F.sha2(F.concat_ws(":", *numbers, label), 256)
+def hash_sums(columns: Sequence[str]) -> dict[str, str]:
+    """Aggregate the hash words of the named columns, by name."""
+    return {name: f"sum({exact(word)})" for name, word in row_hash(columns).items()}
 
 
-def layout_label(columns: Sequence[str]) -> Column:
-    """What sets apart tables with equal cells under different column names."""
-    return F.lit(",".join(columns))
+def version_of(layout: str, row_count: str, sums: Iterable[str]) -> str:
+    """The data version, 64 hex digits, of rows with this count and these hash sums.
 
+    ``layout``, an array of column names, sets apart equal cells under different headers.
+    """
+    numbers = ", ".join(f"string(coalesce({number}, 0))" for number in (row_count, *sums))
+    return f"sha2(concat_ws(':', {numbers}, to_json({layout})), 256)"
 
-def data_version(columns: Sequence[str]) -> Column:
+
+def data_version(columns: Sequence[str]) -> str:
     """Aggregate the data version of the named columns."""
-    sums = [F.sum(exact(word)) for word in row_hash(columns).values()]
-    return version_of(layout_label(columns), F.count("*"), sums)
+    return version_of(literal(columns), "count(*)", hash_sums(columns).values())

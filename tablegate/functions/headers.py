@@ -2,29 +2,28 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
 from tablegate.contract import Contract
+from tablegate.functions.sql import is_in, literal
 
 
-def judged_names(names: Column, contract: Contract) -> Column:
+def judged_names(names: str, contract: Contract) -> str:
     """The names that count: all of them, or only the contract's if it tolerates others."""
-    return names if contract.strict else F.filter(names, lambda name: name.isin(contract.names))
+    return names if contract.strict else f"filter({names}, n -> {is_in('n', contract.names)})"
 
 
-def misplaced_count(names: Column, contract: Contract) -> Column:
+def misplaced_count(names: str, contract: Contract) -> str:
     """How many of the required names present would move if they were put in contract order."""
     if not contract.ordered:
-        return F.lit(0)
-    required = F.lit(contract.names)
-    as_sent, in_order = F.array_intersect(names, required), F.array_intersect(required, names)
-    return F.size(F.array_remove(F.zip_with(as_sent, in_order, lambda a, b: a == b), True))
+        return "0"
+    required = literal(contract.names)
+    as_sent = f"array_intersect({names}, {required})"
+    in_order = f"array_intersect({required}, {names})"
+    return f"size(array_remove(zip_with({as_sent}, {in_order}, (a, b) -> a = b), true))"
 
 
-def header_fits(names: Column, contract: Contract) -> Column:
+def header_fits(names: str, contract: Contract) -> str:
     """Whether the header has no violation at all."""
     judged = judged_names(names, contract)
     if contract.ordered:
-        return judged == F.lit(contract.names)
-    return F.sort_array(judged) == F.lit(sorted(contract.names))
+        return f"({judged} = {literal(contract.names)})"
+    return f"(sort_array({judged}) = {literal(sorted(contract.names))})"

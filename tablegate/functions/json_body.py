@@ -7,45 +7,45 @@ must end with a seal, and every string in it is tagged before it is parsed.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
 from tablegate.contract import Kind
 from tablegate.functions.cells import read_number
+from tablegate.functions.sql import literal
 
 TAG = "s"
 
 _STRING_LITERAL = r'(?s)"((?:[^"\\]++|\\.)*+"?)'
-_STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_STANDARD_JSON = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
 
 
-def parse_sealed(body: Column) -> Column:
+def parse_sealed(body: str) -> str:
     """Parse the body, followed by its seal, into an array of maps. See ``members``."""
-    tagged = F.regexp_replace(body, _STRING_LITERAL, f'"{TAG}$1')
+    tagged = f"""regexp_replace({body}, {literal(_STRING_LITERAL)}, '"{TAG}$1')"""
     # The seal's name is the only untagged string, so no body can imitate it.
-    sealed = F.concat(F.lit("["), tagged, F.lit(',{"end":0}]'))
-    return F.from_json(sealed, "array<map<string, string>>", _STANDARD_JSON)
+    sealed = f"""concat('[', {tagged}, ',{{"end":0}}]')"""
+    return f"from_json({sealed}, 'array<map<string, string>>', {_STANDARD_JSON})"
 
 
-def members(sealed: Column) -> Column:
+def members(sealed: str) -> str:
     """The body's members in order, repeats included, or null unless it is one JSON object.
 
     Names and string values begin with ``TAG``; other values are JSON text, or null.
     """
-    is_whole = F.map_contains_key(F.get(sealed, 1), "end")
-    return F.when(is_whole, F.get(sealed, 0))
+    return f"IF(map_contains_key(get({sealed}, 1), 'end'), get({sealed}, 0), NULL)"
 
 
-def as_string(value: Column) -> Column:
+def as_string(value: str) -> str:
     """The text of a member's name or string value; null for any other kind of value."""
-    return F.when(value.startswith(TAG), F.substr(value, F.lit(len(TAG) + 1)))
+    return f"IF(startswith({value}, '{TAG}'), {_untagged(value)}, NULL)"
 
 
-def as_number(value: Column) -> Column:
+def as_number(value: str) -> str:
     """A JSON number, or a string that spells a decimal, as a double; otherwise null."""
-    return (
-        F.when(value.startswith(TAG), read_number(as_string(value), Kind.DECIMAL))
-        # The parser writes a number too large for a double as a quoted Infinity.
-        .when(value.startswith('"'), F.btrim(value, F.lit('"')).try_cast("double"))
-        .when(F.left(value, F.lit(1)).between("-", "9"), value.try_cast("double"))
-    )
+    # The parser writes a number too large for a double as a quoted Infinity.
+    return f"""CASE
+        WHEN startswith({value}, '{TAG}') THEN {read_number(_untagged(value), Kind.DECIMAL)}
+        WHEN startswith({value}, '"') THEN try_cast(btrim({value}, '"') AS double)
+        WHEN {value} >= '-' AND left({value}, 1) <= '9' THEN try_cast({value} AS double) END"""
+
+
+def _untagged(value: str) -> str:
+    return f"substr({value}, {len(TAG) + 1})"

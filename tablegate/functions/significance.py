@@ -1,4 +1,4 @@
-"""P-values as Spark expressions, for use on rows that are already aggregated.
+"""P-values, for use on rows that are already aggregated.
 
 Spark SQL has neither the error function nor the gamma function, so the tails are summed as
 series. A p-value below ``SMALLEST_P_VALUE`` is reported as 0.
@@ -6,10 +6,7 @@ series. A p-value below ``SMALLEST_P_VALUE`` is reported as 0.
 
 from __future__ import annotations
 
-import math
-
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+from tablegate.functions.sql import literal
 
 SMALLEST_P_VALUE = 1e-6
 
@@ -17,54 +14,47 @@ SMALLEST_P_VALUE = 1e-6
 _KOLMOGOROV_TERMS = 30
 
 
-def kolmogorov_p_value(t: Column) -> Column:
+def kolmogorov_p_value(t: str) -> str:
     """The upper tail of the Kolmogorov distribution (Smirnov 1948)."""
-    tail = F.aggregate(
-        F.sequence(F.lit(1), F.lit(_KOLMOGOROV_TERMS)),
-        F.lit(0.0),
-        lambda total, j: total - 2 * F.pow(-1.0, j) * F.exp(-2 * F.pow(j * t, 2.0)),
-        _reported,
-    )
-    return F.when(t < 0.2, 1.0).otherwise(tail)
+    return f"""IF(({t}) < 0.2D, 1D, aggregate(
+        sequence(1, {_KOLMOGOROV_TERMS}),
+        0D,
+        (total, j) -> total - 2 * pow(-1, j) * exp(-2 * pow(j * ({t}), 2)),
+        total -> {_reported("total")}))"""
 
 
-def chi_square_p_value(statistic: Column, degrees: Column) -> Column:
+def chi_square_p_value(statistic: str, degrees: str) -> str:
     """The upper tail of the chi-square distribution (Abramowitz and Stegun 6.5.29)."""
-    shape, x = degrees / 2, statistic / 2
+    shape, x = f"(({degrees}) / 2)", f"(({statistic}) / 2)"
     # Ten standard deviations and more above the mean, the tail is far too small to report.
-    reach = 10 * F.sqrt(shape) + 20
-    first_term = F.exp(shape * F.log(x) - x - _log_gamma_above(degrees))
-    tail = F.aggregate(
-        F.sequence(F.lit(1), F.ceil(4 * reach)),
-        F.array(first_term, first_term),
-        lambda state, k: _add_term(state, state[0] * x / (shape + k)),
-        lambda state: _reported(1 - state[1]),
-    )
-    return F.when((degrees == 0) | (x <= 0), 1.0).when(x > shape + reach, 0.0).otherwise(tail)
-
-
-def normal_p_value(z: Column) -> Column:
+    reach = f"(10 * sqrt({shape}) + 20)"
+    first_term = f"exp({shape} * ln({x}) - {x} - {_log_gamma_above(degrees)})"
+    next_term = f"term_and_sum[0] * {x} / ({shape} + k)"
+    return f"""CASE WHEN {shape} = 0 OR {x} <= 0 THEN 1D WHEN {x} > {shape} + {reach} THEN 0D
+        ELSE aggregate(
+            sequence(1, ceil(4 * {reach})),
+            array_repeat({first_term}, 2),
+            (term_and_sum, k) -> array({next_term}, term_and_sum[1] + {next_term}),
+            term_and_sum -> {_reported("1 - term_and_sum[1]")}) END"""
+
+
+def normal_p_value(z: str) -> str:
     """Both tails of the standard normal distribution."""
-    return chi_square_p_value(F.pow(z, 2.0), F.lit(1))
+    return chi_square_p_value(f"pow({z}, 2)", "1")
 
 
-def two_proportion_z(hits: Column, size: Column, base_hits: Column, base_size: Column) -> Column:
+def two_proportion_z(hits: str, size: str, base_hits: str, base_size: str) -> str:
     """The pooled z statistic of a share against a baseline share; 0 if neither side varies."""
-    pooled = (hits + base_hits) / (size + base_size)
-    error = F.sqrt(pooled * (1 - pooled) * (1 / base_size + 1 / size))
-    return F.when(error > 0, (hits / size - base_hits / base_size) / error).otherwise(0.0)
-
-
-def _add_term(state: Column, term: Column) -> Column:
-    return F.array(term, state[1] + term)
+    pooled = f"(({hits} + {base_hits}) / ({size} + {base_size}))"
+    error = f"sqrt({pooled} * (1 - {pooled}) * (1 / {base_size} + 1 / {size}))"
+    return f"coalesce(try_divide({hits} / {size} - {base_hits} / {base_size}, {error}), 0D)"
 
 
-def _log_gamma_above(degrees: Column) -> Column:
+def _log_gamma_above(degrees: str) -> str:
     """ln Gamma(degrees / 2 + 1), by stepping down to Gamma(1) or Gamma(1/2)."""
-    start = F.when(degrees % 2 == 1, math.log(math.pi) / 2).otherwise(0.0)
-    steps = F.sequence(degrees, F.lit(1), F.lit(-2))
-    return F.aggregate(steps, start, lambda total, step: total + F.log(step / 2))
+    start = f"IF(({degrees}) % 2 = 1, ln(pi()) / 2, 0D)"
+    return f"aggregate(sequence({degrees}, 1, -2), {start}, (total, n) -> total + ln(n / 2))"
 
 
-def _reported(p_value: Column) -> Column:
-    return F.when(p_value < SMALLEST_P_VALUE, 0.0).when(p_value > 1, 1.0).otherwise(p_value)
+def _reported(p_value: str) -> str:
+    return f"IF({p_value} < {literal(SMALLEST_P_VALUE)}, 0D, least({p_value}, 1D))"

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from itertools import compress
 
 from pyspark.ml import Transformer
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
@@ -11,6 +12,8 @@ from pyspark.sql import functions as F
 
 from tablegate.contract import Contract
 from tablegate.errors import ConfigurationError, InvalidDataError
+from tablegate.functions.sql import literal, quoted
+from tablegate.operators.relational import aggregate
 
 FEATURE_VECTOR = "_features"
 
@@ -32,18 +35,19 @@ class Preprocessing:
         """Learn from a typed table. The contract's allowed values bound the vocabulary."""
         if unlisted := [name for name in contract.categoricals if not contract[name].allowed]:
             raise ConfigurationError(f"features without allowed values: {', '.join(unlisted)}")
-        moments = [F.array(F.avg(n), F.stddev_pop(n)).alias(n) for n in contract.numerics]
-        categories = [
-            F.collect_set(F.when(F.col(name).isin(*contract[name].allowed), F.col(name))).alias(name)
-            for name in contract.categoricals
-        ]
-        labels = F.array(*(F.count_if(F.col(contract.target) == label) for label in (0, 1)))
-        learned = training.agg(*moments, *categories, labels.alias(contract.target)).first()
+        label = quoted(contract.target)
+        measures = {contract.target: f"array(count_if({label} = 0), count_if({label} = 1))"}
+        for name in contract.numerics:
+            measures[name] = f"array(avg({quoted(name)}), stddev_pop({quoted(name)}))"
+        for name in contract.categoricals:
+            occurs = [f"any({quoted(name)} = {literal(c)})" for c in contract[name].allowed]
+            measures[name] = f"array({', '.join(occurs)})"
+        learned = aggregate(training, [], **measures).first()
         if not any(learned[contract.target]):
             raise InvalidDataError("there are no labelled rows to fit on")
         return cls(
             {name: (learned[name][0], learned[name][1] or 1.0) for name in contract.numerics},
-            {name: sorted(learned[name]) for name in contract.categoricals},
+            {n: sorted(compress(contract[n].allowed, learned[n])) for n in contract.categoricals},
             dict(enumerate(learned[contract.target])),
         )
 
@@ -76,7 +80,7 @@ class Preprocessing:
 
     def _inputs(self) -> list[tuple[str, str]]:
         scaled = [
-            (name, f"(`{name}` - ({mean!r}D)) / {deviation!r}D")
+            (name, f"({quoted(name)} - {literal(mean)}) / {literal(deviation)}")
             for name, (mean, deviation) in self.scaling.items()
         ]
         encoded = [
@@ -88,5 +92,4 @@ class Preprocessing:
 
 
 def _indicator(name: str, category: str) -> str:
-    escaped = "".join(char if char.isalnum() else f"\\U{ord(char):08X}" for char in category)
-    return f"INT(`{name}` <=> '{escaped}')"
+    return f"int({quoted(name)} <=> {literal(category)})"

@@ -4,15 +4,15 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import Column, DataFrame, Row, Window
+from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from tablegate.contract import Contract
 from tablegate.errors import ModelError
-from tablegate.functions.logic import is_finite, is_true
+from tablegate.functions.sql import is_finite, is_true
 from tablegate.models.artifacts import load_model
 from tablegate.models.scoring import LoadedModel, Scorer, weight_count
-from tablegate.operators.relational import keep_last
+from tablegate.operators.relational import keep_last, with_columns
 from tablegate.session import collect_bounded
 from tablegate.settings import METRICS
 
@@ -41,11 +41,11 @@ class Registry:
 
     def __init__(self, versions: DataFrame, alias_events: DataFrame, contract: Contract) -> None:
         absent = {
-            name: F.lit(None).cast(kind)
+            name: f"CAST(NULL AS {kind})"
             for name, kind in _OPTIONAL_COLUMNS.items()
             if name not in versions.columns
         }
-        self.versions = versions.withColumns(absent)
+        self.versions = with_columns(versions, absent)
         self.alias_events = alias_events
         self.contract = contract
 
@@ -69,7 +69,7 @@ class Registry:
             "move_count",
             "data_version",
             "git_commit",
-            self._is_complete().alias("is_loadable"),
+            F.expr(self._is_complete()).alias("is_loadable"),
         )
 
     def champions(self) -> DataFrame:
@@ -97,13 +97,11 @@ class Registry:
     def _champion_events(self) -> DataFrame:
         return self.alias_events.where(F.col("alias") == CHAMPION)
 
-    def _is_complete(self) -> Column:
-        is_linear = (
-            is_finite(F.col("intercept"))
-            & (F.array_size("weights") == weight_count(self.contract))
-            & F.forall("weights", is_finite)
-        )
-        return is_true(is_linear) | F.isnotnull("model_path")
+    def _is_complete(self) -> str:
+        is_linear = f"""{is_finite("intercept")}
+            AND array_size(weights) = {weight_count(self.contract)}
+            AND forall(weights, weight -> {is_finite("weight")})"""
+        return f"({is_true(is_linear)} OR model_path IS NOT NULL)"
 
 
 def _open(entry: Row) -> LoadedModel | None:

@@ -4,14 +4,16 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import count
 
 from pyspark.ml import PipelineModel
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablegate.contract import Contract
+from tablegate.functions.sql import literal, quoted
 from tablegate.models.artifacts import with_probability
-from tablegate.operators.metrics import predicted_class
+from tablegate.operators.metrics import PREDICTED_CLASS
 from tablegate.session import local_table
 
 MODEL_KEY = ["model_name", "model_version"]
@@ -53,8 +55,8 @@ class Scorer:
 
     def score_with_each(self, records: DataFrame) -> DataFrame:
         """One scored row per record and model, named by ``MODEL_KEY``."""
-        slots = F.explode(F.lit(list(range(len(self.models)))).cast("array<int>"))
-        return self.score(records.withColumn("_slot", slots), ["_slot"])
+        slots = f"explode(CAST({literal(range(len(self.models)))} AS array<int>)) AS _slot"
+        return self.score(records.selectExpr("*", slots), ["_slot"])
 
     def score(self, records: DataFrame, on: Sequence[str]) -> DataFrame:
         """Score each record with the models that it names in ``on``, a part of ``MODEL_KEY``.
@@ -68,19 +70,15 @@ class Scorer:
         for slot, model in enumerate(self.models):
             if model.pipeline:
                 matched = with_probability(matched, model.pipeline, f"_probability_{slot}")
-                own = F.when(F.col("_slot") == slot, F.col(f"_probability_{slot}"))
-                probability = own.otherwise(probability)
-        scored = matched.select(*kept, probability.alias("probability"))
-        return scored.withColumn("predicted_class", predicted_class("probability"))
+                probability = f"IF(_slot = {slot}, _probability_{slot}, {probability})"
+        scored = matched.selectExpr(*map(quoted, kept), f"{probability} AS probability")
+        return scored.selectExpr("*", PREDICTED_CLASS)
 
 
-def _linear_probability(contract: Contract) -> Column:
-    products = [f"`{name}` * _weights[{i}]" for i, name in enumerate(contract.numerics)]
-    log_odds = F.expr(" + ".join(["_intercept", *products]))
-    offset = len(products)
+def _linear_probability(contract: Contract) -> str:
+    weights = (f"_weights[{place}]" for place in count())
+    terms = ["_intercept", *(f"{quoted(name)} * {next(weights)}" for name in contract.numerics)]
     for name in contract.categoricals:
-        allowed = list(contract[name].allowed)
-        position = F.nullifzero(F.array_position(F.lit(allowed), F.col(name))).cast("int")
-        log_odds += F.zeroifnull(F.try_element_at("_weights", position + offset))
-        offset += len(allowed)
-    return 1 / (1 + F.exp(-log_odds))
+        cases = [f"WHEN {literal(value)} THEN {next(weights)}" for value in contract[name].allowed]
+        terms.append(f"CASE {quoted(name)} {' '.join(cases)} ELSE 0 END")
+    return f"1 / (1 + exp(-({' + '.join(terms)})))"

@@ -8,12 +8,14 @@ from itertools import product
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tablegate.functions.sql import first_label, listed, literal, quoted
 from tablegate.models.registry import CHAMPION, Registry
 from tablegate.models.scoring import MODEL_KEY, Scorer
 from tablegate.operators.deliveries import ARRIVAL_ORDER
-from tablegate.operators.metrics import evaluate, predicted_class
-from tablegate.operators.relational import melt, spread, union_all
+from tablegate.operators.metrics import IS_LEGAL_PROBABILITY, evaluate
+from tablegate.operators.relational import aggregate, melt, spread, union_all, with_columns
 from tablegate.operators.running import min_before, running
+from tablegate.session import concurrently
 from tablegate.sources.scratch import materialize
 
 SCORED, REFUSED, UNAVAILABLE = "scored", "refused", "unavailable"
@@ -24,29 +26,21 @@ def answer(parsed: DataFrame, champions: Scorer) -> DataFrame:
     """Answer parsed requests, of a table or a stream, with their models' champions.
 
     Replaces the features by a ``status`` and, on scored rows only, ``probability``,
-    ``predicted_class``, ``model_version`` and ``model_alias``. A probability outside 0..1 fails
-    the job rather than reach a caller; the class follows from the probability.
+    ``predicted_class``, ``model_version`` and ``model_alias``. A class other than 0 or 1, or a
+    probability outside 0..1, fails the job rather than reach a caller.
     """
-    status = (
-        F.when(~F.col("is_good"), REFUSED)
-        .when(F.isnull("model_version"), UNAVAILABLE)
-        .otherwise(SCORED)
-    )
-    complaint = F.concat(F.lit("the champion gave an illegal probability: "), "model_name")
-    legal = F.when(F.expr("probability BETWEEN 0 AND 1"), F.col("probability"))
-    is_scored = F.col("is_good") & F.isnotnull("model_version")
+    status = first_label({REFUSED: "NOT is_good", UNAVAILABLE: "model_version IS NULL"}, SCORED)
+    is_legal = f"{IS_LEGAL_PROBABILITY} AND predicted_class IN (0, 1)"
+    complaint = "raise_error('the champion gave an illegal prediction: ' || model_name)"
     prediction = {
-        "status": status,
-        "probability": F.when(is_scored, legal.otherwise(F.raise_error(complaint))),
-        "model_version": F.when(is_scored, F.col("model_version")),
-        "model_alias": F.when(is_scored, CHAMPION),
+        "probability": f"IF({is_legal}, probability, {complaint})",
+        "predicted_class": "predicted_class",
+        "model_version": "model_version",
+        "model_alias": literal(CHAMPION),
     }
-    return (
-        champions.score(parsed, ["model_name"])
-        .withColumns(prediction)
-        .withColumn("predicted_class", predicted_class("probability"))
-        .drop("is_good", *champions.contract.features)
-    )
+    scored = champions.score(parsed, ["model_name"]).selectExpr("*", f"{status} AS status")
+    if_scored = {name: f"IF(status = '{SCORED}', {sql}, NULL)" for name, sql in prediction.items()}
+    return with_columns(scored, if_scored).drop("is_good", *champions.contract.features)
 
 
 def answer_as_of(good: DataFrame, registry: Registry) -> DataFrame:
@@ -60,30 +54,28 @@ def answer_as_of(good: DataFrame, registry: Registry) -> DataFrame:
         AND (ended_at IS NULL OR requested_at < ended_at)"""
     )
     named = terms.withColumnsRenamed({"model_name": "term_model", "version": "model_version"})
-    assigned = good.join(named, in_force, "left").select(*good.columns, "model_version")
+    assigned = good.join(named, in_force, "left").drop("term_model", "set_at", "ended_at")
     return registry.load(terms).score(assigned, MODEL_KEY)
 
 
 def shadow_differences(good: DataFrame, registry: Registry) -> DataFrame:
     """Per loadable version: how its answers to the good requests differ from the champion's."""
-    renamed = {
-        "model_version": "champion_version",
-        "probability": "champion_probability",
-        "predicted_class": "champion_class",
-    }
-    served = registry.load_champions().score(good, ["model_name"]).withColumnsRenamed(renamed)
-    return (
-        registry.load()
-        .score(served, ["model_name"])
-        .where("model_version != champion_version")
-        .groupBy(*MODEL_KEY, "champion_version")
-        .agg(
-            F.expr("count(*) AS request_count"),
-            F.expr("count_if(predicted_class > champion_class) AS newly_flagged"),
-            F.expr("count_if(predicted_class < champion_class) AS newly_cleared"),
-            F.expr("avg(abs(probability - champion_probability)) AS mean_abs_difference"),
-            F.expr("max(abs(probability - champion_probability)) AS max_abs_difference"),
-        )
+    champions, versions = concurrently(good.sparkSession, registry.load_champions, registry.load)
+    served = champions.score(good, ["model_name"]).withColumnsRenamed(
+        {
+            "model_version": "champion_version",
+            "probability": "champion_probability",
+            "predicted_class": "champion_class",
+        }
+    )
+    return aggregate(
+        versions.score(served, ["model_name"]).where("model_version != champion_version"),
+        [*MODEL_KEY, "champion_version"],
+        request_count="count(*)",
+        newly_flagged="count_if(predicted_class > champion_class)",
+        newly_cleared="count_if(predicted_class < champion_class)",
+        mean_abs_difference="avg(abs(probability - champion_probability))",
+        max_abs_difference="max(abs(probability - champion_probability))",
     )
 
 
@@ -94,10 +86,11 @@ def with_late_labels(predictions: DataFrame, labels: DataFrame, key: Sequence[st
     one timeline per key, because a join would pair every request of a busy account with every
     delivery that holds it.
     """
-    predictions = materialize(predictions)
-    asked = predictions.withColumn("_time", F.col("requested_at"))
-    told = labels.join(predictions.select(*key).distinct(), list(key), "left_semi").select(
-        *key, F.col("received_at").alias("_time"), F.struct(*ARRIVAL_ORDER, "label").alias("_told")
+    asked = predictions.selectExpr("*", "requested_at AS _time")
+    told = labels.selectExpr(
+        *map(quoted, key),
+        "received_at AS _time",
+        f"struct({listed(ARRIVAL_ORDER)}, label) AS _told",
     )
     # Going back in time, a request comes before a label of the same instant, which has no id.
     timeline = running(
@@ -115,7 +108,7 @@ def metrics_by_segment(labelled: DataFrame, scorer: Scorer, segments: Sequence[s
 
     ROC-AUC does not add up, so every wider segment is measured on its own rows.
     """
-    choices = [(F.col(name), F.lit(ALL_SEGMENTS)) for name in segments]
+    choices = [(quoted(name), literal(ALL_SEGMENTS)) for name in segments]
     groupings = [dict(zip(segments, chosen, strict=True)) for chosen in product(*choices)]
     kept = [*MODEL_KEY, "label", "probability", "predicted_class"]
     predictions = melt(scorer.score_with_each(spread(labelled)), kept, groupings)

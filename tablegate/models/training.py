@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tablegate.contract import Contract
 from tablegate.errors import PlanError, TrainingError
+from tablegate.functions.sql import literal
 from tablegate.models.artifacts import (
     CLASS_PROBABILITIES,
     SPARK_FAILURES,
@@ -23,6 +24,7 @@ from tablegate.models.artifacts import (
 from tablegate.models.catalog import LOGISTIC_REGRESSION, RANDOM_FOREST, Candidate, approve_plan
 from tablegate.models.preprocessing import FEATURE_VECTOR, Preprocessing
 from tablegate.operators import metrics
+from tablegate.operators.records import labelled
 from tablegate.operators.relational import melt, spread
 from tablegate.operators.split import VALIDATION, class_weight, require_trainable, with_split
 from tablegate.session import collect_bounded, concurrently
@@ -56,12 +58,12 @@ class Fitter:
         self.preprocessing = Preprocessing.fit(training, contract)
         self._seed = seed
         self._stages = self.preprocessing.stages()
-        labelled = spread(training.select(*contract.features, contract.target)).select(
+        weighted = training.select(
             *contract.features,
             F.col(contract.target).alias("_label", metadata=_TWO_CLASSES),
-            class_weight(contract.target, self.preprocessing.label_counts).alias("_weight"),
+            F.expr(class_weight(contract.target, self.preprocessing.label_counts)).alias("_weight"),
         )
-        self._examples = PipelineModel(self._stages).transform(labelled)
+        self._examples = PipelineModel(self._stages).transform(weighted)
 
     def fit(self, candidate: Candidate) -> PipelineModel:
         """A model that takes raw, typed features."""
@@ -89,7 +91,7 @@ class Fitter:
             seed=self._seed,
             cacheNodeIds=True,
             **_COLUMNS,
-        ).fit(self._examples)
+        ).fit(spread(self._examples))
         # A limit that no tree reached changed nothing. One that was reached cut the trees short.
         if depth < parameters["max_depth"] and any(tree.depth == depth for tree in forest.trees):
             raise TrainingError(f"the trees need more than the {depth} levels that MLlib can grow")
@@ -124,8 +126,7 @@ class Experiment:
         self._policy = policy
         self._fitter = Fitter(split.where(~is_held_back), contract, policy.seed)
         self._fitted: dict[Candidate, PipelineModel] = {}
-        label = F.col(contract.target).alias("label")
-        self._validation = spread(split.where(is_held_back).select(*contract.features, label))
+        self._validation = spread(labelled(split.where(is_held_back), contract))
 
     def run_plan(self, plan: Sequence[Candidate], fit: Fit | None = None) -> TrainingRun:
         """Train an experiment plan; raise ``PlanError`` before any fit if it is not allowed."""
@@ -163,15 +164,13 @@ class Experiment:
         return self._fitted[candidate]
 
 
-def measure(models: Mapping[str, PipelineModel], labelled: DataFrame) -> DataFrame:
-    """The metrics of each model, by ``candidate``, from one scan of records with a ``label``."""
+def measure(models: Mapping[str, PipelineModel], records: DataFrame) -> DataFrame:
+    """The metrics of each model, by ``candidate``, from one scan of ``labelled`` records."""
     parts = []
     for number, (name, model) in enumerate(models.items()):
-        labelled = with_probability(labelled, model, f"_probability_{number}")
-        parts.append({"candidate": F.lit(name), "probability": F.col(f"_probability_{number}")})
-    predictions = melt(labelled, ["label"], parts).withColumn(
-        "predicted_class", metrics.predicted_class("probability")
-    )
+        records = with_probability(records, model, f"_probability_{number}")
+        parts.append({"candidate": literal(name), "probability": f"_probability_{number}"})
+    predictions = melt(records, ["label"], parts).selectExpr("*", metrics.PREDICTED_CLASS)
     return metrics.evaluate(predictions, ["candidate"])
 
 

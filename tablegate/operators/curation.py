@@ -9,11 +9,11 @@ from __future__ import annotations
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tablegate.contract import Contract
+from tablegate.functions.sql import first_label, listed, literal, quoted
 from tablegate.operators.deliveries import records_of
-from tablegate.operators.relational import keep_last, melt, union_all
+from tablegate.operators.relational import aggregate, join_counts, keep_last, melt, union_all
 from tablegate.operators.running import rows_before, running, sum_before
 from tablegate.sources.scratch import materialize
 
@@ -27,10 +27,10 @@ def union_sources(
 
     These added columns are null on baseline rows.
     """
-    named = accepted.withColumn(SOURCE, F.col("batch_name"))
+    named = accepted.selectExpr("*", f"batch_name AS {SOURCE}")
     delivered = records_of(named, rows, contract, SOURCE, *labels)
-    sources = union_all([baseline.select(contract.names), delivered])
-    return sources.select(*contract.names, SOURCE, *labels)
+    own, added = list(map(quoted, contract.names)), list(map(quoted, [SOURCE, *labels]))
+    return union_all([delivered.selectExpr(*own, *added), baseline.selectExpr(*own)])
 
 
 def curate(sources: DataFrame, contract: Contract) -> DataFrame:
@@ -46,38 +46,40 @@ def curate_versions(
     The result has one row per key and one struct column per version, holding ``source_batch``
     and the other columns of the winning row. It is null where the version lacks the key.
     """
-    listed = union_all(
-        accepted.select("delivery_id", "batch_name", F.lit(name).alias("version"))
+    memberships = union_all(
+        accepted.selectExpr("delivery_id", "batch_name", f"{literal(name)} AS version")
         for name, accepted in versions.items()
     )
-    members = listed.groupBy("delivery_id", "batch_name").agg(F.collect_set("version").alias("in"))
-    sources = union_sources(baseline, materialize(members), rows, contract, "in")
-    row = F.struct(SOURCE, *contract.attributes)
-    winners = [
-        F.max(F.when(F.isnull("in") | F.array_contains("in", name), row)).alias(name)
+    members = aggregate(memberships, ["delivery_id", "batch_name"], _in="collect_set(version)")
+    row = f"struct({listed([SOURCE, *contract.attributes])})"
+    winners = {
+        name: f"max(IF(_in IS NULL OR array_contains(_in, {literal(name)}), {row}, NULL))"
         for name in versions
-    ]
-    return sources.groupBy(*contract.key).agg(*winners)
+    }
+    sources = union_sources(baseline, materialize(members), rows, contract, "_in")
+    return aggregate(sources, contract.key, **winners)
 
 
 def version_diff(versions: DataFrame, contract: Contract, old: str, new: str) -> DataFrame:
     """The keys that were added, removed or changed in value between two curated versions."""
+    old, new = quoted(old), quoted(new)
     differing = [
-        F.when(F.col(old)[name] != F.col(new)[name], name) for name in contract.attributes
+        first_label({name: f"{old}.{quoted(name)} != {new}.{quoted(name)}"})
+        for name in contract.attributes
     ]
-    change = (
-        F.when(F.isnull(old) & F.isnotnull(new), "added")
-        .when(F.isnotnull(old) & F.isnull(new), "removed")
-        .when(F.isnotnull("changed_columns"), "changed")
-    )
+    changes = {
+        "added": f"{old} IS NULL AND {new} IS NOT NULL",
+        "removed": f"{old} IS NOT NULL AND {new} IS NULL",
+        "changed": "_differing != ''",
+    }
     return (
-        versions.withColumn("changed_columns", F.nullif(F.concat_ws(",", *differing), F.lit("")))
-        .select(
-            *contract.key,
-            change.alias("change"),
-            "changed_columns",
-            F.col(old)[SOURCE].alias("old_batch"),
-            F.col(new)[SOURCE].alias("new_batch"),
+        versions.selectExpr("*", f"concat_ws(',', {', '.join(differing)}) AS _differing")
+        .selectExpr(
+            *map(quoted, contract.key),
+            f"{first_label(changes)} AS change",
+            "nullif(_differing, '') AS changed_columns",
+            f"{old}.{SOURCE} AS old_batch",
+            f"{new}.{SOURCE} AS new_batch",
         )
         .where("change IS NOT NULL")
     )
@@ -85,13 +87,10 @@ def version_diff(versions: DataFrame, contract: Contract, old: str, new: str) ->
 
 def summarize_sources(sources: DataFrame, accepted: DataFrame, contract: Contract) -> DataFrame:
     """One row: the sources and rows that go in, the rows that come out and the difference."""
-    source_count = accepted.agg(F.count("*") + 1).scalar()
-    totals = sources.agg(
-        F.count("*").alias("input_row_count"),
-        F.count_distinct(*contract.key).alias("output_row_count"),
-    )
-    removed = F.expr("input_row_count - output_row_count AS duplicate_key_count")
-    return totals.select(source_count.alias("source_count"), "*", removed)
+    totals = sources.selectExpr(
+        "count(*) AS input_row_count", f"count(DISTINCT {listed(contract.key)}) AS output_row_count"
+    ).selectExpr("*", "input_row_count - output_row_count AS duplicate_key_count")
+    return totals.select(accepted.selectExpr("count(*) + 1").scalar().alias("source_count"), "*")
 
 
 def source_sequence(baseline: DataFrame, batches: DataFrame) -> DataFrame:
@@ -99,36 +98,35 @@ def source_sequence(baseline: DataFrame, batches: DataFrame) -> DataFrame:
 
     Adds ``source_order`` and ``first_row``, the place of the source's first row, both from 0.
     """
-    listed = materialize(union_all([batches, baseline.agg(F.count("*").alias("row_count"))]))
+    sources = materialize(union_all([batches, baseline.selectExpr("count(*) AS row_count")]))
     places = {"source_order": rows_before(), "first_row": sum_before("row_count")}
-    return running(listed, [], ["batch_name", "delivery_id"], **places)
+    return running(sources, [], ["batch_name", "delivery_id"], **places)
 
 
 def source_lineage(
     baseline: DataFrame, accepted: DataFrame, rows: DataFrame, contract: Contract
 ) -> DataFrame:
     """Per source, in order of precedence: its rows, those that survive and the keys it adds."""
-    sequence = source_sequence(baseline, accepted.select("delivery_id", "batch_name", "row_count"))
-    numbered = materialize(sequence.withColumnRenamed("row_count", "input_rows"))
-    order = F.zeroifnull("source_order")
-    ends = (
-        union_sources(baseline, numbered, rows, contract, "source_order")
-        .groupBy(*contract.key)
-        .agg(F.min(order).alias("first"), F.max(order).alias("last"))
+    batches = accepted.select("delivery_id", "batch_name", "row_count")
+    sequence = source_sequence(baseline, batches).withColumnRenamed("row_count", "input_rows")
+    ends = aggregate(
+        union_sources(baseline, sequence, rows, contract, "source_order"),
+        contract.key,
+        _first="min(coalesce(source_order, 0))",
+        _last="max(coalesce(source_order, 0))",
     )
     credits = [
-        {"source_order": F.col("last"), "is_kept": F.lit(True)},
-        {"source_order": F.col("first"), "is_kept": F.lit(False)},
+        {"source_order": "_last", "is_kept": "true"},
+        {"source_order": "_first", "is_kept": "false"},
     ]
-    counts = (
-        melt(ends, [], credits)
-        .groupBy("source_order")
-        .agg(F.expr("count_if(is_kept) AS kept_rows"), F.expr("count_if(NOT is_kept) AS new_keys"))
+    counts = aggregate(
+        melt(ends, [], credits),
+        ["source_order"],
+        kept_rows="count_if(is_kept)",
+        new_keys="count_if(NOT is_kept)",
     )
-    return (
-        numbered.join(counts, "source_order", "left")
-        .fillna(0, ["kept_rows", "new_keys"])
-        .select("source_order", "batch_name", "delivery_id", "input_rows", "kept_rows", "new_keys")
+    return join_counts(sequence, counts, "source_order").select(
+        "source_order", "batch_name", "delivery_id", "input_rows", "kept_rows", "new_keys"
     )
 
 
@@ -137,14 +135,10 @@ def overlap(sources: DataFrame, holdout: DataFrame, contract: Contract) -> DataF
 
     Joining first means that only shared keys have to be deduplicated.
     """
-    features = F.struct(*contract.features)
-    held = holdout.select(
-        *contract.key, F.col(contract.target).alias("_label"), features.alias("_features")
-    )
-    shared = sources.join(held, contract.key).select(
-        *contract.key,
-        SOURCE,
-        (F.col(contract.target) == F.col("_label")).alias("same_label"),
-        (features == F.col("_features")).alias("same_features"),
+    key, label = list(map(quoted, contract.key)), quoted(contract.target)
+    features = f"struct({listed(contract.features)})"
+    held = holdout.selectExpr(*key, f"{label} AS _label", f"{features} AS _features")
+    shared = sources.join(held, contract.key).selectExpr(
+        *key, SOURCE, f"{label} = _label AS same_label", f"{features} = _features AS same_features"
     )
     return curate(shared, contract)

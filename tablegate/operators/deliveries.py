@@ -9,13 +9,14 @@ from __future__ import annotations
 from datetime import date
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tablegate.contract import Contract
-from tablegate.functions.hashing import HASH_WORDS, exact, row_hash, version_of
+from tablegate.functions.hashing import HASH_WORDS, hash_sums, version_of
+from tablegate.functions.sql import listed, literal
 from tablegate.operators.records import typed
-from tablegate.operators.relational import keep_last
+from tablegate.operators.relational import aggregate, keep_last, with_columns
 from tablegate.operators.running import max_before, min_before, running
+from tablegate.operators.validation import header_names
 
 ARRIVAL_ORDER = ["received_at", "delivery_id"]
 
@@ -32,13 +33,13 @@ def accepted(verdicts: DataFrame) -> DataFrame:
 
 def received_before(deliveries: DataFrame, day: date) -> DataFrame:
     """The deliveries that had arrived when ``day`` began."""
-    return deliveries.where(F.col("received_at") < F.lit(day).cast("timestamp_ntz"))
+    return deliveries.where(f"received_at < TIMESTAMP_NTZ '{day}'")
 
 
 def within_id_range(rows: DataFrame, deliveries: DataFrame) -> DataFrame:
     """Let the scan of a long history skip the files that cannot hold these deliveries' rows."""
-    first, last = deliveries.agg(F.min("delivery_id"), F.max("delivery_id")).first()
-    return rows.where(F.col("delivery_id").between(first, last))
+    first, last = deliveries.selectExpr("min(delivery_id)", "max(delivery_id)").first()
+    return rows.where(f"delivery_id >= {literal(first)} AND delivery_id <= {literal(last)}")
 
 
 def records_of(valid: DataFrame, rows: DataFrame, contract: Contract, *labels: str) -> DataFrame:
@@ -48,15 +49,13 @@ def records_of(valid: DataFrame, rows: DataFrame, contract: Contract, *labels: s
 
 def with_fingerprints(deliveries: DataFrame, rows: DataFrame, contract: Contract) -> DataFrame:
     """Add ``row_count`` and a ``fingerprint`` of the header and the raw rows, in any order."""
-    sums = [F.sum(exact(word)).alias(name) for name, word in row_hash(contract.names).items()]
-    totals = rows.groupBy("delivery_id").agg(F.count("*").alias("_rows"), *sums)
-    header = F.concat_ws(",", "header")
-    return (
-        deliveries.join(totals, "delivery_id", "left")
-        .withColumn("row_count", F.zeroifnull("_rows"))
-        .withColumn("fingerprint", version_of(header, F.col("_rows"), list(map(F.col, HASH_WORDS))))
-        .drop("_rows", *HASH_WORDS)
-    )
+    totals = aggregate(rows, ["delivery_id"], _rows="count(*)", **hash_sums(contract.names))
+    described = {
+        "row_count": "coalesce(_rows, 0)",
+        "fingerprint": version_of(header_names(deliveries), "_rows", HASH_WORDS),
+    }
+    joined = deliveries.join(totals, "delivery_id", "left")
+    return with_columns(joined, described).drop("_rows", *HASH_WORDS)
 
 
 def with_first_copy(items: DataFrame, version: str, order: list[str], name: str) -> DataFrame:
@@ -65,24 +64,23 @@ def with_first_copy(items: DataFrame, version: str, order: list[str], name: str)
     ``order`` says which is first and ends with the id column.
     """
     item_id = order[-1]
-    ranked = running(items, [version], order, _first=min_before(F.struct(*order)))
-    return ranked.withColumn(name, F.coalesce(f"_first.{item_id}", item_id)).drop("_first")
+    ranked = running(items, [version], order, _first=min_before(f"struct({listed(order)})"))
+    return with_columns(ranked, {name: f"coalesce(_first.{item_id}, {item_id})"}).drop("_first")
 
 
 def quality_by_month(verdicts: DataFrame) -> DataFrame:
     """Per month of arrival: rejections, redeliveries, repairs and the clean rows held back."""
-    outcome = F.struct(*ARRIVAL_ORDER, "is_valid")
-    return (
-        running(verdicts, ["batch_name"], ARRIVAL_ORDER, previous=max_before(outcome))
-        .groupBy(F.trunc("received_at", "month").alias("month"))
-        .agg(
-            F.expr("count(*) AS delivery_count"),
-            F.expr("count_if(NOT is_valid) AS rejected_count"),
-            F.expr("count_if(NOT is_valid) / count(*) AS rejection_rate"),
-            F.expr("count(previous) AS redelivery_count"),
-            F.expr("count_if(is_valid AND NOT previous.is_valid) AS repaired_count"),
-            F.expr("sum(row_count) AS row_count"),
-            F.expr("sum(unclean_rows) AS unclean_rows"),
-            F.expr("sum(IF(is_valid, 0, row_count - unclean_rows)) AS clean_rows_rejected"),
-        )
+    previous = max_before(f"struct({listed(ARRIVAL_ORDER)}, is_valid)")
+    followed = running(verdicts, ["batch_name"], ARRIVAL_ORDER, previous=previous)
+    return aggregate(
+        followed.selectExpr("*", "trunc(received_at, 'month') AS month"),
+        ["month"],
+        delivery_count="count(*)",
+        rejected_count="count_if(NOT is_valid)",
+        rejection_rate="count_if(NOT is_valid) / count(*)",
+        redelivery_count="count(previous)",
+        repaired_count="count_if(is_valid AND NOT previous.is_valid)",
+        row_count="sum(row_count)",
+        unclean_rows="sum(unclean_rows)",
+        clean_rows_rejected="sum(IF(is_valid, 0, row_count - unclean_rows))",
     )

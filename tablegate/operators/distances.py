@@ -1,4 +1,4 @@
-"""Exact two-sample statistics between histograms.
+"""Exact two-sample statistics between stored histograms.
 
 Any number of ``groups`` is compared with one baseline, or with the part of the baseline that has
 the same ``strata`` columns. The baseline is never copied per group: each group only looks up
@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablegate.functions.significance import (
@@ -19,9 +19,11 @@ from tablegate.functions.significance import (
     normal_p_value,
     two_proportion_z,
 )
+from tablegate.functions.sql import all_of, literal
 from tablegate.operators.histogram import VALUE, regroup
+from tablegate.operators.relational import aggregate, with_columns
 from tablegate.operators.running import group_sum, max_before, running, sum_before
-from tablegate.sources.scratch import materialize
+from tablegate.sources.scratch import materialize, reusable
 
 # Wasserstein distances are in baseline standard deviations, but never in a unit below this.
 SMALLEST_DEVIATION = 0.001
@@ -40,52 +42,50 @@ def share_measures(
     baseline lacks) and ``z`` for the share of the baseline's greatest value, with p-values.
     """
     column, result = [*strata, "column_name"], [*groups, "column_name"]
-    value = F.struct(*VALUE).alias("value")
-    base = baseline.select(*column, value, F.col("count").alias("base_count"))
-    base_totals = base.groupBy(*column).agg(
-        F.expr("sum(base_count) AS base_size"),
-        F.expr("count(*) AS base_distinct"),
-        F.expr("max(value) AS greatest"),
-        F.expr("max_by(base_count, value) AS base_hits"),
+    value = "struct(number, category) AS value"
+    base = baseline.selectExpr(*column, value, "count AS base_count")
+    base_totals = aggregate(
+        base,
+        column,
+        base_size="sum(base_count)",
+        base_distinct="count(*)",
+        greatest="max(value)",
+        base_hits="max_by(base_count, value)",
     )
     shares = (
         running(current, result, VALUE, size=group_sum("count"))
-        .withColumn("value", value)
+        .selectExpr("*", value)
         .join(base_totals, column)
         .join(base, [*column, "value"], "left")
         .selectExpr("*", "base_count / base_size AS p", "count / size AS q")
     )
-    sums = shares.groupBy(*result).agg(
-        F.expr("sum(count) AS value_count"),
-        F.expr("max(base_size) AS base_size"),
-        F.expr("max(base_distinct) + count_if(p IS NULL) AS distinct_count"),
-        F.expr("count_if(p IS NULL) AS foreign_values"),
+    sums = aggregate(
+        shares,
+        result,
+        value_count="sum(count)",
+        base_size="max(base_size)",
+        distinct_count="max(base_distinct) + count_if(p IS NULL)",
+        foreign_values="count_if(p IS NULL)",
         # The baseline share of the values that the group lacks; their terms have a closed form.
-        F.expr("(max(base_size) - sum(zeroifnull(base_count))) / max(base_size) AS absent"),
-        F.expr(
-            """sum(zeroifnull(p * ln(2 * p / (p + q))) + q * ln(2 * q / (zeroifnull(p) + q)))
-            AS divergence"""
-        ),
-        F.expr("sum(pow(q - p, 2) / p) AS misfit"),
-        F.expr("sum(IF(value = greatest, count, 0)) AS hits"),
-        F.expr("max(base_hits) AS base_hits"),
+        absent="(max(base_size) - sum(coalesce(base_count, 0))) / max(base_size)",
+        divergence="sum(coalesce(p * ln(2 * p / (p + q)) + q * ln(2 * q / (p + q)), q * ln(2)))",
+        misfit="sum(pow(q - p, 2) / p)",
+        hits="sum(IF(value = greatest, count, 0))",
+        base_hits="max(base_hits)",
     )
-    sizes = map(F.col, ["hits", "value_count", "base_hits", "base_size"])
-    statistics = sums.select(
+    fit = chi_square_p_value("chi_square", "distinct_count - 1")
+    return sums.selectExpr(
         *result,
         "value_count",
         "base_size",
         "distinct_count",
-        F.expr("sqrt(greatest(divergence + absent * ln(2), 0) / 2) AS jensen_shannon"),
-        F.expr("IF(foreign_values = 0, value_count * (misfit + absent), NULL) AS chi_square"),
-        two_proportion_z(*sizes).alias("z"),
-    )
-    fit = chi_square_p_value(F.col("chi_square"), F.col("distinct_count") - 1)
-    return statistics.withColumns(
-        {
-            "chi_square_p_value": F.when(F.isnull("chi_square"), 0.0).otherwise(fit),
-            "z_p_value": normal_p_value(F.col("z")),
-        }
+        "sqrt(greatest(divergence + absent * ln(2), 0) / 2) AS jensen_shannon",
+        "IF(foreign_values = 0, value_count * (misfit + absent), NULL) AS chi_square",
+        f"{two_proportion_z('hits', 'value_count', 'base_hits', 'base_size')} AS z",
+    ).selectExpr(
+        "*",
+        f"IF(chi_square IS NULL, 0D, {fit}) AS chi_square_p_value",
+        f"{normal_p_value('z')} AS z_p_value",
     )
 
 
@@ -105,60 +105,61 @@ def order_measures(
     column, result = [*strata, "column_name"], [*groups, "column_name"]
     current = current.where("number IS NOT NULL")
     curve = _baseline_curve(baseline.where("number IS NOT NULL"), current, strata)
-    steps = running(
-        current.join(curve, [*column, "number"]),
+    last_points = curve.selectExpr(
+        *column, "number AS last_number", "share_through AS last_share", "integral AS last_integral"
+    )
+    ranked = running(
+        current,
         result,
         ["number"],
         below=sum_before("count"),
         size=group_sum("count"),
         last_number=max_before("number"),
-        last_share=max_before("share_through"),
-        last_integral=max_before("integral"),
-    ).selectExpr("*", "below / size AS level")
-    crossing_block = "IF(last_share < level AND level < share_below, floor(level * blocks), NULL)"
-    crossed = _with_crossings(steps.withColumn("block", F.expr(crossing_block)), curve, column)
+    )
+    steps = (
+        ranked.join(curve, [*column, "number"])
+        .join(last_points, [*column, "last_number"], "left")
+        .selectExpr("*", "below / size AS level")
+    )
     area_before = """CASE
         WHEN below = 0 THEN integral
-        WHEN block IS NULL THEN abs(integral - last_integral - level * (number - last_number))
+        WHEN block < 0 THEN abs(integral - last_integral - level * (number - last_number))
         ELSE integral + last_integral - 2 * crossing.integral
              - level * (number + last_number - 2 * crossing.number) END"""
-    sums = crossed.groupBy(*result).agg(
-        F.expr("sum(count) AS value_count"),
-        F.expr("max(base_size) AS base_size"),
-        F.expr("max(base_distinct) + count_if(base_count = 0) AS distinct_count"),
-        F.expr("max(greatest(share_below - level, (below + count) / size - share_through)) AS ks"),
-        F.expr(f"sum({area_before} + IF(below + count = size, area_above, 0)) AS area"),
-    )
-    deviations = curve.groupBy(*column).agg(F.expr("sqrt(sum(variance_part)) AS deviation"))
-    effective_size = F.expr("value_count / (value_count + base_size) * base_size")
-    return (
-        sums.join(deviations, column)
-        .withColumn("area", F.expr("IF(ks = 0, 0D, greatest(area, 0D))"))
-        .withColumn("wasserstein", F.col("area") / deviation_unit("deviation"))
-        .withColumn("ks_p_value", kolmogorov_p_value(F.col("ks") * F.sqrt(effective_size)))
+    sums = aggregate(
+        _with_crossings(steps, curve, column),
+        result,
+        value_count="sum(count)",
+        base_size="max(base_size)",
+        distinct_count="max(base_distinct) + count_if(base_count = 0)",
+        ks="max(greatest(share_below - level, (below + count) / size - share_through))",
+        area=f"sum({area_before} + IF(below + count = size, area_above, 0))",
     )
+    units = aggregate(curve, column, _unit=deviation_unit("sqrt(sum(variance_part))"))
+    area = "IF(ks = 0, 0D, greatest(area, 0D))"
+    t = "ks * sqrt(value_count / (value_count + base_size) * base_size)"
+    scores = {"area": area, "wasserstein": f"{area} / _unit", "ks_p_value": kolmogorov_p_value(t)}
+    return with_columns(sums.join(units, column, "left"), scores).drop("_unit")
 
 
-def deviation_unit(deviation: Column | str) -> Column:
+def deviation_unit(deviation: str) -> str:
     """The unit in which areas between distribution functions are reported."""
-    return F.greatest(deviation, F.lit(SMALLEST_DEVIATION))
+    return f"greatest({deviation}, {literal(SMALLEST_DEVIATION)})"
 
 
 def _baseline_curve(baseline: DataFrame, current: DataFrame, strata: Sequence[str]) -> DataFrame:
     """The baseline's distribution function and its integral, at every value of either side."""
     column = [*strata, "column_name"]
-    probes = current.select(*column, *VALUE, F.lit(0).alias("count"))
-    points = materialize(regroup(baseline.select(probes.columns).union(probes), strata))
-    mass = F.expr("count * number")
+    probes = current.selectExpr(*column, *VALUE, "0 AS count")
     totals = running(
-        points,
+        reusable(regroup(baseline.selectExpr(*column, *VALUE, "count").union(probes), strata)),
         column,
         ["number"],
         below=sum_before("count"),
-        mass_below=sum_before(mass),
+        mass_below=sum_before("count * number"),
         size=group_sum("count"),
-        mass=group_sum(mass),
-        base_distinct=group_sum(F.expr("least(count, 1)")),
+        mass=group_sum("count * number"),
+        base_distinct=group_sum("least(count, 1)"),
     )
     curve = totals.where("size > 0").selectExpr(
         *column,
@@ -177,12 +178,17 @@ def _baseline_curve(baseline: DataFrame, current: DataFrame, strata: Sequence[st
 
 
 def _with_crossings(steps: DataFrame, curve: DataFrame, column: Sequence[str]) -> DataFrame:
-    """Add the baseline value at which F passes ``level``, to the steps that have a ``block``."""
+    """Add the baseline value at which F passes a step's ``level``, and its ``block`` of ranks.
+
+    Most steps have none. They get a negative block of their own, so as not to meet in one task.
+    """
+    block = """IF(last_share < level AND level < share_below, floor(level * blocks),
+        -1 - shiftrightunsigned(xxhash64(number, below, size), 1)) AS block"""
     rises = curve.where("base_count > 0").selectExpr(
         *(f"{name} AS _{name}" for name in column),
         "explode(sequence(floor(share_below * blocks), floor(share_through * blocks))) AS _block",
         "struct(number, integral, share_below, share_through) AS crossing",
     )
-    same_block = " AND ".join(f"{name} = _{name}" for name in [*column, "block"])
+    same_block = all_of(f"{name} = _{name}" for name in [*column, "block"])
     passes = "crossing.share_below < level AND level <= crossing.share_through"
-    return steps.join(rises, F.expr(f"{same_block} AND {passes}"), "left")
+    return steps.selectExpr("*", block).join(rises, F.expr(f"{same_block} AND {passes}"), "left")

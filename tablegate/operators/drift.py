@@ -8,19 +8,29 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from tablegate.contract import Contract
+from tablegate.errors import ConfigurationError, InvalidDataError
 from tablegate.functions.significance import normal_p_value, two_proportion_z
+from tablegate.functions.sql import first_label, is_in, listed, literal, quoted
 from tablegate.operators.distances import order_measures, share_measures
 from tablegate.operators.histogram import histogram
+from tablegate.operators.relational import aggregate, union_all
 from tablegate.session import collect_bounded
-from tablegate.settings import DriftPolicy
+from tablegate.settings import DRIFT_TESTS, DriftPolicy
 from tablegate.sources.scratch import materialize
 
 _MAX_COLUMNS = 10_000
 
+# Where each method finds its score.
+_ORDER_SCORES = {"ks": "ks_p_value", "wasserstein": "wasserstein"}
+_SHARE_SCORES = {
+    "chi_square": "chi_square_p_value",
+    "z_test": "z_p_value",
+    "jensen_shannon": "jensen_shannon",
+}
+
 
 def feature_counts(table: DataFrame, contract: Contract, groups: Sequence[str] = ()) -> DataFrame:
     """The stored histogram of the features that are not themselves used for grouping."""
@@ -47,10 +57,13 @@ def column_distances(
     """
     kept = [*groups, "column_name", "value_count"]
     categories = [side.where("category IS NOT NULL") for side in (baseline, current)]
-    moved = order_measures(baseline, current, groups, strata).select(*kept, "wasserstein")
-    mixed = share_measures(*categories, groups, strata).select(*kept, "jensen_shannon")
-    distances = moved.union(mixed).toDF(*kept, "distance")
-    return distances.withColumn("is_drifted", F.col("distance") >= policy.distance_threshold)
+    moved = order_measures(baseline, current, groups, strata)
+    mixed = share_measures(*categories, groups, strata)
+    return (
+        moved.selectExpr(*kept, "wasserstein AS distance")
+        .union(mixed.selectExpr(*kept, "jensen_shannon"))
+        .selectExpr("*", f"{policy.is_far('distance')} AS is_drifted")
+    )
 
 
 def column_verdicts(
@@ -69,36 +82,38 @@ def column_verdicts(
     one or two                  z_test          jensen_shannon
     ==========================  ==============  ==============
 
-    A test's score is its p-value and drifts below the threshold; a distance drifts from the
-    threshold upward.
+    The policy may name another method for a column. A test's score is its p-value and drifts
+    below the threshold; a distance drifts from the threshold upward.
     """
-    shapes = baseline.groupBy("column_name").agg(F.sum("count"), F.count("number"))
-    shapes = collect_bounded(shapes, _MAX_COLUMNS, "compared columns")
-    is_tested = all(size <= policy.largest_tested_baseline for _, size, _ in shapes)
-    numeric = F.col("column_name").isin([name for name, _, numbers in shapes if numbers])
-    discrete = F.col("column_name").isin([n for n, _, k in shapes if k <= policy.few_values])
-    many_numbers = numeric & (F.col("distinct_count") > policy.few_values)
-
-    by_order = order_measures(baseline, current, groups).where(many_numbers)
-    by_share = share_measures(baseline.where(discrete), current.where(discrete), groups)
-    if is_tested:
-        order_score = ["'ks'", "ks_p_value"]
-        share_score = [
-            "IF(distinct_count > 2, 'chi_square', 'z_test')",
-            "IF(distinct_count > 2, chi_square_p_value, z_p_value)",
-        ]
-        threshold, drifts = policy.p_value_threshold, "score < threshold"
-    else:
-        order_score = ["'wasserstein'", "wasserstein"]
-        share_score = ["'jensen_shannon'", "jensen_shannon"]
-        threshold, drifts = policy.distance_threshold, "score >= threshold"
-    keys = [*groups, "column_name"]
-    return (
-        by_order.selectExpr(*keys, *order_score)
-        .union(by_share.where(~many_numbers).selectExpr(*keys, *share_score))
-        .toDF(*keys, "method", "score")
-        .withColumn("threshold", F.lit(float(threshold)))
-        .withColumn("is_drifted", F.expr(drifts))
+    shapes = aggregate(baseline, ["column_name"], size="sum(count)", numbers="count(number)")
+    choices = {
+        name: _methods(name, size, numbers, policy)
+        for name, size, numbers in collect_bounded(shapes, _MAX_COLUMNS, "compared columns")
+    }
+    if not choices:
+        raise InvalidDataError("the baseline has no values to compare with")
+    cases = [f"WHEN {literal(name)} THEN {first_label(own)}" for name, own in choices.items()]
+    method = f"CASE column_name {' '.join(cases)} END AS method"
+
+    comparisons = []
+    for measures, scores in ((order_measures, _ORDER_SCORES), (share_measures, _SHARE_SCORES)):
+        names = [name for name, own in choices.items() if own.keys() & scores.keys()]
+        used = [m for m in scores if any(m in own for own in choices.values())]
+        if names:
+            sides = [side.where(is_in("column_name", names)) for side in (baseline, current)]
+            score = " ".join(f"WHEN '{m}' THEN {scores[m]}" for m in used)
+            comparisons.append(
+                measures(*sides, groups)
+                .selectExpr("*", method)
+                .where(is_in("method", used))
+                .selectExpr(*groups, "column_name", "method", f"CASE method {score} END AS score")
+            )
+    is_test = is_in("method", DRIFT_TESTS)
+    p_value, distance = map(literal, (policy.p_value_threshold, policy.distance_threshold))
+    return union_all(comparisons).selectExpr(
+        "*",
+        f"double(IF({is_test}, {p_value}, {distance})) AS threshold",
+        f"IF({is_test}, {policy.is_unlikely('score')}, {policy.is_far('score')}) AS is_drifted",
     )
 
 
@@ -110,7 +125,7 @@ def with_significance(
 ) -> DataFrame:
     """Repeat each group's ``drift_share`` and ``is_significant`` on all of its column verdicts."""
     gated = drift_gate(verdicts, contract, groups, policy)
-    return gated.select(*groups, F.inline("columns"), "drift_share", "is_significant")
+    return gated.selectExpr(*groups, "inline(columns)", "drift_share", "is_significant")
 
 
 def drift_gate(
@@ -124,49 +139,48 @@ def drift_gate(
     Gives ``drifted_features`` in contract order, ``drifted_count``, ``drift_share`` and
     ``is_significant``. ``columns`` keeps the verdicts themselves, in contract order too.
     """
-    details = [name for name in verdicts.columns if name not in groups]
-    position = F.array_position(F.lit(contract.names), F.col("column_name"))
-    placed = F.struct(position.alias("position"), F.struct(*details).alias("verdict"))
-    drifted = F.expr("filter(columns, verdict -> verdict.is_drifted).column_name")
+    details = listed(name for name in verdicts.columns if name not in groups)
+    position = f"array_position({literal(contract.names)}, column_name)"
+    placed = f"struct({position} AS position, struct({details}) AS verdict)"
+    is_drifted_feature = f"v.is_drifted AND {is_in('v.column_name', contract.features)}"
     return (
-        verdicts.groupBy(*groups)
-        .agg(F.sort_array(F.collect_list(placed))["verdict"].alias("columns"))
-        .withColumn("drifted_features", F.array_intersect(drifted, F.lit(contract.features)))
-        .withColumn("drifted_count", F.size("drifted_features").cast("bigint"))
-        .withColumn("drift_share", F.col("drifted_count") / len(contract.features))
-        .withColumn("is_significant", F.col("drift_share") >= policy.significant_share)
+        aggregate(verdicts, groups, columns=f"sort_array(collect_list({placed})).verdict")
+        .selectExpr(
+            "*", f"filter(columns, v -> {is_drifted_feature}).column_name AS drifted_features"
+        )
+        .selectExpr("*", "bigint(size(drifted_features)) AS drifted_count")
+        .selectExpr("*", f"drifted_count / {len(contract.features)} AS drift_share")
+        .selectExpr("*", f"drift_share >= {literal(policy.significant_share)} AS is_significant")
     )
 
 
 def distances_from_previous(counts: DataFrame, period: str, previous: str) -> DataFrame:
     """``column_distances`` of each calendar period from the nearest earlier one that has data."""
     # One row per calendar period, so this unpartitioned window stays tiny.
-    earlier = F.lag(period).over(Window.orderBy(period))
-    pairs = materialize(counts.select(period).distinct().withColumn(previous, earlier).dropna())
-    baseline = counts.withColumnRenamed(period, previous)
-    return column_distances(baseline, counts.join(pairs, period), [period, previous], [previous])
+    earlier = f"lag({period}) OVER (ORDER BY {period}) AS {previous}"
+    pairs = counts.select(period).distinct().selectExpr(period, earlier).dropna()
+    baseline, current = counts.withColumnRenamed(period, previous), counts.join(pairs, period)
+    return column_distances(baseline, materialize(current), [period, previous], [previous])
 
 
 def rate_tests(
     baseline: DataFrame, current: DataFrame, column: str, groups: Sequence[str]
 ) -> DataFrame:
     """Per group of rows: the two-proportion test of a 0/1 column's rate against the baseline's."""
-    counters = [F.sum(column).alias("hits"), F.count("*").alias("value_count")]
-    is_binary = F.col(column).isin(0, 1)
-    base_hits, base_size = map(F.lit, baseline.where(is_binary).agg(*counters).first())
-    z = two_proportion_z(F.col("hits"), F.col("value_count"), base_hits, base_size)
+    flag = quoted(column)
+    counters = {"hits": f"count_if({flag} = 1)", "value_count": f"count_if({flag} IN (0, 1))"}
+    base_hits, base_size = map(literal, aggregate(baseline, [], **counters).first())
     return (
-        current.where(is_binary)
-        .groupBy(*groups)
-        .agg(*counters)
-        .select(
+        aggregate(current, groups, **counters)
+        .where("value_count > 0")
+        .selectExpr(
             *groups,
             "value_count",
-            (base_hits / base_size).alias("baseline_rate"),
-            F.expr("hits / value_count AS current_rate"),
-            z.alias("z"),
+            f"{base_hits} / {base_size} AS baseline_rate",
+            "hits / value_count AS current_rate",
+            f"{two_proportion_z('hits', 'value_count', base_hits, base_size)} AS z",
         )
-        .withColumn("p_value", normal_p_value(F.col("z")))
+        .selectExpr("*", f"{normal_p_value('z')} AS p_value")
     )
 
 
@@ -174,12 +188,25 @@ def label_distribution(
     counts: DataFrame, contract: Contract, groups: Sequence[str] = ()
 ) -> DataFrame:
     """Per group, the ``distribution`` of the label: a map from each allowed label to its share."""
-    labels = [str(label) for label in contract[contract.target].allowed]
+    labels = [literal(str(label)) for label in contract[contract.target].allowed]
+    shares = [f"{label}, sum(IF(category = {label}, count, 0)) / sum(count)" for label in labels]
+    label_counts = counts.where(f"column_name = {literal(contract.target)}")
+    return aggregate(label_counts, groups, distribution=f"map({', '.join(shares)})")
+
 
-    def share(label: str) -> Column:
-        matching = F.when(F.col("category") == label, F.col("count")).otherwise(0)
-        return F.sum(matching) / F.sum("count")
+def _methods(name: str, size: int, numbers: int, policy: DriftPolicy) -> dict[str, str]:
+    """The methods that a baseline column may get, each with its condition; the first one counts.
 
-    distribution = F.map_from_arrays(F.lit(labels), F.array(*map(share, labels)))
-    label_counts = counts.where(F.col("column_name") == contract.target)
-    return label_counts.groupBy(*groups).agg(distribution.alias("distribution"))
+    ``numbers`` counts its distinct values, and is 0 unless it is numeric.
+    """
+    if chosen := policy.methods.get(name):
+        if chosen in _ORDER_SCORES and not numbers:
+            raise ConfigurationError(f"{chosen} cannot compare the categories of {name}")
+        return {chosen: "true"}
+    if size <= policy.largest_tested_baseline:
+        by_order, by_share = "ks", {"chi_square": "distinct_count > 2", "z_test": "true"}
+    else:
+        by_order, by_share = "wasserstein", {"jensen_shannon": "true"}
+    if numbers > policy.few_values:
+        return {by_order: "true"}
+    return {by_order: f"distinct_count > {policy.few_values}", **by_share} if numbers else by_share

@@ -10,12 +10,13 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
+from tablegate.functions.sql import quoted
 from tablegate.operators.distances import deviation_unit, order_measures
 from tablegate.operators.histogram import histogram
+from tablegate.operators.relational import aggregate
 from tablegate.operators.running import group_sum, running, sum_before
-from tablegate.sources.scratch import materialize
+from tablegate.sources.scratch import reusable
 
 SHARE_ERROR = 0.005
 SHIFT_ERROR = 0.01
@@ -23,22 +24,23 @@ SHIFT_ERROR = 0.01
 
 def summarize_baseline(baseline: DataFrame, columns: Sequence[str]) -> DataFrame:
     """A coarse histogram of each column, with the ``unit`` of its Wasserstein distances."""
-    units = baseline.agg(*(deviation_unit(F.stddev_pop(name)).alias(name) for name in columns))
+    deviations = {name: deviation_unit(f"stddev_pop({quoted(name)})") for name in columns}
+    units = aggregate(baseline, [], **deviations).unpivot([], list(columns), "column_name", "unit")
     ranked = running(
-        materialize(histogram(baseline, numeric=columns)),
+        reusable(histogram(baseline, numeric=columns)),
         ["column_name"],
         ["number"],
         below=sum_before("count"),
         size=group_sum("count"),
     )
-    return (
-        ranked.join(units.unpivot([], list(columns), "column_name", "unit"), "column_name")
-        .withColumn("rank_cell", F.floor(F.col("below") / F.col("size") / SHARE_ERROR))
-        .withColumn("value_cell", F.floor(F.col("number") / F.col("unit") / SHIFT_ERROR))
-        .groupBy("column_name", "category", "unit", "rank_cell", "value_cell")
-        .agg(F.max("number").alias("number"), F.sum("count").alias("count"))
-        .drop("rank_cell", "value_cell")
+    cells = ranked.join(units, "column_name").selectExpr(
+        "*",
+        f"floor(below / size / {SHARE_ERROR}) AS rank_cell",
+        f"floor(number / unit / {SHIFT_ERROR}) AS value_cell",
     )
+    cell = ["column_name", "category", "unit", "rank_cell", "value_cell"]
+    merged = aggregate(cells, cell, number="max(number)", count="sum(count)")
+    return merged.drop("rank_cell", "value_cell")
 
 
 def screen(summary: DataFrame, current: DataFrame, groups: Sequence[str]) -> DataFrame:

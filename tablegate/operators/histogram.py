@@ -10,10 +10,9 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from tablegate.functions.logic import is_finite
-from tablegate.operators.relational import melt
+from tablegate.functions.sql import NO_NUMBER, NO_TEXT, is_finite, literal, quoted
+from tablegate.operators.relational import aggregate, melt
 
 VALUE = ["number", "category"]
 
@@ -25,19 +24,18 @@ def histogram(
     categorical: Sequence[str] = (),
 ) -> DataFrame:
     """Count the values of the named columns per group. Null, NaN and infinity are left out."""
-    no_number, no_category = F.lit(None).cast("double"), F.lit(None).cast("string")
     parts = [
-        {"column_name": F.lit(name), "number": F.col(name).cast("double"), "category": no_category}
+        {"column_name": literal(name), "number": f"double({quoted(name)})", "category": NO_TEXT}
         for name in numeric
     ]
     parts += [
-        {"column_name": F.lit(name), "number": no_number, "category": F.col(name).cast("string")}
+        {"column_name": literal(name), "number": NO_NUMBER, "category": f"string({quoted(name)})"}
         for name in categorical
     ]
-    values = melt(table, groups, parts).where(is_finite(F.col("number")) | F.isnotnull("category"))
+    values = melt(table, groups, parts).where(f"{is_finite('number')} OR category IS NOT NULL")
     return values.groupBy(*groups, "column_name", *VALUE).count()
 
 
 def regroup(counts: DataFrame, groups: Sequence[str] = ()) -> DataFrame:
     """Merge the rows of a histogram that name the same group, column and value."""
-    return counts.groupBy(*groups, "column_name", *VALUE).agg(F.sum("count").alias("count"))
+    return aggregate(counts, [*groups, "column_name", *VALUE], count="sum(count)")

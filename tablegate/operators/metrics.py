@@ -8,68 +8,65 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from tablegate.functions.logic import is_true, ratio_or_zero
+from tablegate.functions.sql import is_true, literal
+from tablegate.operators.relational import aggregate, window
 from tablegate.operators.running import running, sum_before
-from tablegate.sources.scratch import materialize
+from tablegate.sources.scratch import materialize, reusable
 
-CONFUSION = {"tn": (0, 0), "fp": (0, 1), "fn": (1, 0), "tp": (1, 1)}
+# 1 above a probability of one half, 0 up to it, and null without a probability.
+PREDICTED_CLASS = "bigint(probability > 0.5D) AS predicted_class"
+IS_LEGAL_PROBABILITY = "(probability >= 0 AND probability <= 1)"
+
+CONFUSION_COUNTS = {
+    "tn": "count_if(label = 0 AND predicted_class = 0)",
+    "fp": "count_if(label = 0 AND predicted_class = 1)",
+    "fn": "count_if(label = 1 AND predicted_class = 0)",
+    "tp": "count_if(label = 1 AND predicted_class = 1)",
+}
 
 # Metrics are compared at this precision, so the order of summation never decides a tie.
-COMPARED_DECIMALS = 12
+_COMPARED_DECIMALS = 12
 
 _SCORE_BINS = 4096
 
+_ABOVE = {"positives_above": sum_before("positives"), "negatives_above": sum_before("negatives")}
+
 # Both are sums over descending scores. Tied rows enter together, and a tied pair counts half.
 _ROC_AUC = """try_divide(
-    sum(negatives * (positives_above + positives / 2)), DOUBLE(sum(positives)) * sum(negatives))"""
+    sum(negatives * (positives_above + positives / 2)), double(sum(positives)) * sum(negatives))"""
 _PRECISION_HERE = """(positives_above + positives)
     / (positives_above + positives + negatives_above + negatives)"""
 _PR_AUC = f"try_divide(sum(positives * ({_PRECISION_HERE})), sum(positives))"
 
 
-def predicted_class(probability: Column | str) -> Column:
-    """1 above a probability of one half, 0 up to it, and null without a probability."""
-    probability = F.col(probability) if isinstance(probability, str) else probability
-    return (probability > 0.5).cast("bigint")
-
-
 def usable(predictions: DataFrame) -> DataFrame:
     """The predictions that can be measured: binary classes and a probability in 0..1."""
-    return predictions.where(
-        "label IN (0, 1) AND predicted_class IN (0, 1) AND probability BETWEEN 0 AND 1"
-    )
+    is_binary = "label IN (0, 1) AND predicted_class IN (0, 1)"
+    return predictions.where(f"{is_binary} AND {IS_LEGAL_PROBABILITY}")
 
 
 def serving_compliance(predictions: DataFrame, groups: Sequence[str]) -> DataFrame:
     """Per group, the predictions that no caller may be given. An absent probability is legal."""
-    counts = predictions.groupBy(*groups).agg(
-        F.count("*").alias("row_count"),
-        F.count_if(~is_true(F.col("predicted_class").isin(0, 1))).alias("bad_class_rows"),
-        F.expr("count_if(probability NOT BETWEEN 0 AND 1) AS bad_probability_rows"),
-        F.expr("count_if(probability IS NULL) AS absent_probability_rows"),
+    counts = aggregate(
+        predictions,
+        groups,
+        row_count="count(*)",
+        bad_class_rows=f"count_if(NOT {is_true('predicted_class IN (0, 1)')})",
+        bad_probability_rows=f"count_if(NOT {IS_LEGAL_PROBABILITY})",
+        absent_probability_rows="count_if(probability IS NULL)",
     )
     return counts.selectExpr("*", "bad_class_rows + bad_probability_rows = 0 AS is_compatible")
 
 
-def confusion_counts() -> list[Column]:
-    """Aggregate ``tn``, ``fp``, ``fn`` and ``tp``."""
-    return [
-        F.expr(f"count_if(label = {label} AND predicted_class = {predicted}) AS {cell}")
-        for cell, (label, predicted) in CONFUSION.items()
-    ]
-
-
 def with_class_metrics(counts: DataFrame) -> DataFrame:
     """Add ``precision``, ``recall`` and ``f1`` to confusion counts; 0 on a zero denominator."""
-    return counts.withColumns(
-        {
-            "precision": ratio_or_zero("tp", F.expr("tp + fp")),
-            "recall": ratio_or_zero("tp", F.expr("tp + fn")),
-            "f1": ratio_or_zero(F.expr("2 * tp"), F.expr("2 * tp + fp + fn")),
-        }
+    return counts.selectExpr(
+        "*",
+        "IF(tp = 0, 0D, tp / (tp + fp)) AS precision",
+        "IF(tp = 0, 0D, tp / (tp + fn)) AS recall",
+        "IF(tp = 0, 0D, 2 * tp / (2 * tp + fp + fn)) AS f1",
     )
 
 
@@ -80,22 +77,17 @@ def evaluate(predictions: DataFrame, groups: Sequence[str]) -> DataFrame:
     ``precision``, ``recall``, ``f1``, ``roc_auc`` (null unless both labels occur), ``pr_auc``
     (average precision; null without positives) and whether all probabilities are legal.
     """
-    by_score = predictions.groupBy(*groups, "probability").agg(*confusion_counts())
-    ranked = running(
-        materialize(by_score).selectExpr("*", "fn + tp AS positives", "tn + fp AS negatives"),
+    by_score = aggregate(predictions, [*groups, "probability"], **CONFUSION_COUNTS)
+    sides = reusable(by_score.selectExpr("*", "fn + tp AS positives", "tn + fp AS negatives"))
+    totals = aggregate(
+        running(sides, groups, ["probability"], descending=True, **_ABOVE),
         groups,
-        ["probability"],
-        descending=True,
-        positives_above=sum_before("positives"),
-        negatives_above=sum_before("negatives"),
-    )
-    totals = ranked.groupBy(*groups).agg(
-        *(F.sum(name).alias(name) for name in [*CONFUSION, "positives", "negatives"]),
-        F.expr("sum(positives + negatives) AS row_count"),
-        F.expr("count(*) AS threshold_count"),
-        F.expr(f"{_ROC_AUC} AS roc_auc"),
-        F.expr(f"{_PR_AUC} AS pr_auc"),
-        F.expr("count_if(probability NOT BETWEEN 0 AND 1) = 0 AS is_compatible"),
+        **{name: f"sum({name})" for name in [*CONFUSION_COUNTS, "positives", "negatives"]},
+        row_count="sum(positives + negatives)",
+        threshold_count="count(*)",
+        roc_auc=_ROC_AUC,
+        pr_auc=_PR_AUC,
+        is_compatible=f"count_if(NOT {IS_LEGAL_PROBABILITY}) = 0",
     )
     return with_class_metrics(totals)
 
@@ -109,29 +101,28 @@ def estimate_ranking(
     thousand rows before the shuffle. Only the order inside a bin is lost, and the most that it
     could matter is summed up. A group for which that exceeds an error is evaluated exactly.
     """
-    bins = predictions.groupBy(*groups, F.floor(F.col("probability") * _SCORE_BINS).alias("bin"))
-    counts = bins.agg(
-        F.expr("count_if(label = 1) AS positives"),
-        F.expr("count_if(label = 0) AS negatives"),
-        F.expr("min(probability) < max(probability) AS is_mixed"),
-    )
-    higher = Window.partitionBy(*groups).orderBy(F.desc("bin"))
-    higher = higher.rowsBetween(Window.unboundedPreceding, -1)
-    ranked = counts.withColumns(
-        {f"{n}_above": F.zeroifnull(F.sum(n).over(higher)) for n in ("positives", "negatives")}
+    counts = aggregate(
+        predictions.selectExpr("*", f"floor(probability * {_SCORE_BINS}) AS bin"),
+        [*groups, "bin"],
+        positives="count_if(label = 1)",
+        negatives="count_if(label = 0)",
+        is_mixed="min(probability) < max(probability)",
     )
+    downward = window(groups, ["bin DESC"])
+    above = [f"{m.over(downward)} AS {name}" for name, m in _ABOVE.items()]
     best = "(positives_above + positives) / (positives_above + positives + negatives_above)"
     worst = "(positives_above + 1) / (positives_above + 1 + negatives_above + negatives)"
-    is_close = f"""
-        sum(IF(is_mixed, positives / 2 * negatives, 0))
-            <= {roc_auc_error}D * sum(positives) * sum(negatives)
-        AND sum(IF(is_mixed AND positives > 0, positives * ({best} - {worst}), 0))
-            <= {pr_auc_error}D * sum(positives)"""
-    estimates = ranked.groupBy(*groups).agg(
-        F.expr("sum(positives + negatives) AS row_count"),
-        F.expr(f"{_ROC_AUC} AS roc_auc"),
-        F.expr(f"{_PR_AUC} AS pr_auc"),
-        F.expr(f"{is_close} AS is_close"),
+    estimates = aggregate(
+        counts.selectExpr("*", *above),
+        groups,
+        row_count="sum(positives + negatives)",
+        roc_auc=_ROC_AUC,
+        pr_auc=_PR_AUC,
+        is_close=f"""
+            sum(IF(is_mixed, positives / 2 * negatives, 0))
+                <= {literal(roc_auc_error)} * sum(positives) * sum(negatives)
+            AND sum(IF(is_mixed AND positives > 0, positives * ({best} - {worst}), 0))
+                <= {literal(pr_auc_error)} * sum(positives)""",
     )
     estimates = materialize(estimates.where("roc_auc IS NOT NULL"))
     close, unsure = estimates.where("is_close").drop("is_close"), estimates.where("NOT is_close")
@@ -150,20 +141,19 @@ def sweep_cutoffs(
     cutoff that they exceed, so only those counts are repeated per cutoff.
     """
     descending = sorted(percents, reverse=True)
-    cases = " ".join(f"WHEN probability > {p / 100!r}D THEN {p}" for p in descending)
-    counts = (
-        predictions.groupBy(*groups, "label", F.expr(f"CASE {cases} ELSE -1 END AS exceeded"))
-        .count()
-        .withColumn("cutoff_percent", F.explode(F.lit(list(percents))))
-        .groupBy(*groups, "cutoff_percent")
-        .agg(
-            F.expr("sum(IF(exceeded >= cutoff_percent AND label = 1, count, 0)) AS tp"),
-            F.expr("sum(IF(exceeded >= cutoff_percent AND label = 0, count, 0)) AS fp"),
-            F.expr("sum(IF(exceeded < cutoff_percent AND label = 1, count, 0)) AS fn"),
-        )
+    cases = " ".join(f"WHEN probability > {literal(p / 100)} THEN {p}" for p in descending)
+    placed = predictions.selectExpr("*", f"CASE {cases} ELSE -1 END AS exceeded")
+    sizes = aggregate(placed, [*groups, "label", "exceeded"], size="count(*)")
+    counts = aggregate(
+        sizes.selectExpr("*", f"explode({literal(percents)}) AS cutoff_percent"),
+        [*groups, "cutoff_percent"],
+        tp="sum(IF(exceeded >= cutoff_percent AND label = 1, size, 0))",
+        fp="sum(IF(exceeded >= cutoff_percent AND label = 0, size, 0))",
+        fn="sum(IF(exceeded < cutoff_percent AND label = 1, size, 0))",
     )
-    by_merit = Window.partitionBy(*groups).orderBy(_best_first("f1"), "cutoff_percent")
-    return with_class_metrics(counts).withColumn("is_best", F.row_number().over(by_merit) == 1)
+    by_merit = window(groups, [f"{as_compared('f1')} DESC", "cutoff_percent"])
+    is_best = f"row_number() OVER ({by_merit}) = 1 AS is_best"
+    return with_class_metrics(counts).selectExpr("*", is_best)
 
 
 def with_rank(
@@ -173,10 +163,11 @@ def with_rank(
 
     The ``primary`` metric decides, then ROC-AUC, F1 and recall, and last the least ``names``.
     """
-    merits = [_best_first(metric) for metric in (primary, "roc_auc", "f1", "recall")]
-    contest = Window.partitionBy(*groups).orderBy(*merits, *names)
-    return candidates.withColumn("rank", F.row_number().over(contest))
+    merits = [f"{as_compared(metric)} DESC" for metric in (primary, "roc_auc", "f1", "recall")]
+    contest = window(groups, [*merits, *names])
+    return candidates.selectExpr("*", f"row_number() OVER ({contest}) AS rank")
 
 
-def _best_first(metric: str) -> Column:
-    return F.round(metric, COMPARED_DECIMALS).desc()
+def as_compared(metric: str) -> str:
+    """A metric at the precision at which it is compared with others."""
+    return f"round({metric}, {_COMPARED_DECIMALS})"

@@ -4,19 +4,18 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from tablegate.contract import Contract
 from tablegate.functions.cells import is_allowed, is_missing
-from tablegate.functions.logic import is_finite
+from tablegate.functions.sql import aliased, is_finite, literal, quoted, struct
 from tablegate.operators.histogram import histogram
 from tablegate.operators.records import parse, raw
-from tablegate.operators.relational import melt
+from tablegate.operators.relational import aggregate, join_counts, melt, with_columns
 from tablegate.operators.running import group_sum, running, sum_before
 from tablegate.operators.violations import repeated_records
 from tablegate.session import collect_bounded, local_table
-from tablegate.sources.scratch import materialize
+from tablegate.sources.scratch import reusable
 
 NUMERIC_STATISTICS = ["minimum", "maximum", "mean", "median", "standard_deviation"]
 
@@ -29,19 +28,16 @@ _DISTINCT_SKETCH_BITS = 14
 
 def missing_cells(rows: DataFrame, contract: Contract, groups: Sequence[str]) -> DataFrame:
     """Per group and column: ``row_count``, ``missing_count`` and ``unreadable_count``."""
-    counters = []
-    for name in contract.names:
-        missing = F.count_if(is_missing(raw(name), contract))
-        counters.append(
-            F.struct(
-                F.lit(name).alias("column_name"),
-                F.count("*").alias("row_count"),
-                missing.alias("missing_count"),
-                (F.count_if(F.isnull(name)) - missing).alias("unreadable_count"),
-            )
-        )
-    counted = parse(rows, contract).groupBy(*groups).agg(F.array(*counters).alias("columns"))
-    return counted.select(*groups, F.inline("columns"))
+
+    def counters(name: str) -> dict[str, str]:
+        missing = f"count_if({is_missing(raw(name), contract)})"
+        return {
+            "row_count": "count(*)",
+            "missing_count": missing,
+            "unreadable_count": f"count(*) - count({quoted(name)}) - {missing}",
+        }
+
+    return _per_column(parse(rows, contract), groups, {n: counters(n) for n in contract.names})
 
 
 def category_counts(rows: DataFrame, contract: Contract, groups: Sequence[str]) -> DataFrame:
@@ -51,45 +47,48 @@ def category_counts(rows: DataFrame, contract: Contract, groups: Sequence[str])
     """
     parts = [
         {
-            "column_name": F.lit(name),
-            "category": F.col(name),
-            "is_allowed": is_allowed(F.col(name), contract[name]),
+            "column_name": literal(name),
+            "category": quoted(name),
+            "is_allowed": is_allowed(quoted(name), contract[name]),
         }
         for name in contract.categoricals
     ]
-    return (
-        melt(parse(rows, contract), groups, parts)
-        .groupBy(*groups, "column_name", "category")
-        .agg(F.count("*").alias("row_count"), F.bool_and("is_allowed").alias("is_allowed"))
+    return aggregate(
+        melt(parse(rows, contract), groups, parts),
+        [*groups, "column_name", "category"],
+        row_count="count(*)",
+        is_allowed="bool_and(is_allowed)",
     )
 
 
 def label_shares(rows: DataFrame, contract: Contract, groups: Sequence[str]) -> DataFrame:
     """Per group and ``label``, allowed or not: its rows, and their share of the labelled rows."""
-    labels = parse(rows, contract).groupBy(*groups, F.col(contract.target).alias("label"))
-    counts = materialize(labels.agg(F.count("*").alias("row_count"))).where("label IS NOT NULL")
-    totals = running(counts, groups, ["label"], total=group_sum("row_count"))
+    labels = parse(rows, contract).withColumnRenamed(contract.target, "label")
+    counts = aggregate(labels, [*groups, "label"], row_count="count(label)").where("row_count > 0")
+    totals = running(reusable(counts), groups, ["label"], total=group_sum("row_count"))
     return totals.selectExpr(*groups, "label", "row_count", "row_count / total AS share")
 
 
 def surplus_rows(rows: DataFrame, contract: Contract) -> DataFrame:
     """Per delivery: ``row_count``, and the rows beyond the first of each record and of each key."""
-    per_key = (
-        repeated_records(rows, contract)
-        .groupBy("delivery_id", *contract.key, "key_copies")
-        .agg(F.expr("sum(row_copies - 1) AS surplus"))
+    per_key = aggregate(
+        repeated_records(rows, contract),
+        ["delivery_id", *contract.key, "key_copies"],
+        surplus="sum(row_copies - 1)",
     )
-    surplus = per_key.groupBy("delivery_id").agg(
-        F.expr("sum(surplus) AS duplicate_row_count"),
-        F.expr("sum(key_copies - 1) AS duplicate_key_count"),
+    surplus = aggregate(
+        per_key,
+        ["delivery_id"],
+        duplicate_row_count="sum(surplus)",
+        duplicate_key_count="sum(key_copies - 1)",
     )
-    sizes = rows.groupBy("delivery_id").agg(F.count("*").alias("row_count"))
-    return sizes.join(surplus, "delivery_id", "left").fillna(0, surplus.columns[1:])
+    sizes = aggregate(rows, ["delivery_id"], row_count="count(*)")
+    return join_counts(sizes, surplus, "delivery_id")
 
 
 def summarize_groups(table: DataFrame, groups: Sequence[str], columns: Sequence[str]) -> DataFrame:
     """Per group and column with values: ``value_count`` and the exact ``NUMERIC_STATISTICS``."""
-    return summarize_counts(materialize(histogram(table, groups, columns)), groups)
+    return summarize_counts(reusable(histogram(table, groups, columns)), groups)
 
 
 def summarize_counts(counts: DataFrame, groups: Sequence[str]) -> DataFrame:
@@ -101,17 +100,19 @@ def summarize_counts(counts: DataFrame, groups: Sequence[str]) -> DataFrame:
         ["number"],
         below=sum_before("count"),
         size=group_sum("count"),
-        mass=group_sum(F.expr("count * number")),
+        mass=group_sum("count * number"),
     )
     deviation = "sqrt(sum(count * pow(number - mass / size, 2)) / sum(count))"
-    return ranked.groupBy(*keys).agg(
-        F.expr("sum(count) AS value_count"),
-        F.expr("min(number) AS minimum"),
-        F.expr("max(number) AS maximum"),
-        F.expr("IF(count(*) = 1, min(number), min(mass / size)) AS mean"),
+    return aggregate(
+        ranked,
+        keys,
+        value_count="sum(count)",
+        minimum="min(number)",
+        maximum="max(number)",
+        mean=f"IF(count(*) = 1, min(number), {_mean('number', 'count')})",
         # The one or two values that touch the middle rank.
-        F.expr("avg(IF(size BETWEEN 2 * below AND 2 * (below + count), number, NULL)) AS median"),
-        F.expr(f"IF(count(*) = 1, 0D, {deviation}) AS standard_deviation"),
+        median="avg(IF(size BETWEEN 2 * below AND 2 * (below + count), number, NULL))",
+        standard_deviation=f"IF(count(*) = 1, 0D, {deviation})",
     )
 
 
@@ -122,17 +123,20 @@ def summarize_table(table: DataFrame, columns: Sequence[str]) -> DataFrame:
     first scan also brackets each median with a sketch, and the second clamps all values to that
     bracket, which leaves the median where it is and few distinct values to rank.
     """
-    numbers = {name: F.col(name).cast("double") for name in columns}
-    finite = table.select([F.when(is_finite(x), x).alias(name) for name, x in numbers.items()])
-    overview = dict(zip(columns, finite.agg(*map(_overview, columns)).first(), strict=True))
-    brackets = {name: facts["bracket"] for name, facts in overview.items() if facts["bracket"]}
+    numbers = {name: f"double({quoted(name)})" for name in columns}
+    finite = table.selectExpr(
+        *aliased({name: f"IF({is_finite(x)}, {x}, NULL)" for name, x in numbers.items()})
+    )
+    overview = _per_column(finite, [], {name: _overview(quoted(name)) for name in columns})
+    facts = collect_bounded(overview, len(columns), "columns")
+    brackets = {row.column_name: row.bracket for row in facts if row.bracket}
     medians = _medians(finite, brackets) if brackets else {}
     return local_table(
         table.sparkSession,
-        [(name, *facts[:-1], medians.get(name)) for name, facts in overview.items()],
+        [(*row[:-1], medians.get(row.column_name)) for row in facts],
         """column_name string, missing_count bigint, value_count bigint, minimum double,
         maximum double, mean double, standard_deviation double, median double""",
-    ).select("column_name", "missing_count", "value_count", *NUMERIC_STATISTICS)
+    ).selectExpr("column_name", "missing_count", "value_count", *NUMERIC_STATISTICS)
 
 
 def approximate_quantiles(
@@ -140,19 +144,14 @@ def approximate_quantiles(
 ) -> DataFrame:
     """Per column and ``percent``: a value whose rank is off by at most 0.05 percent of the rows."""
     shares = [percent / 100 for percent in percents]
-    sketches = [
-        F.struct(
-            F.lit(name).alias("column_name"),
-            F.count(name).alias("value_count"),
-            F.percentile_approx(F.col(name).cast("double"), shares, _SKETCH_ACCURACY).alias("at"),
-        )
+    sketches = {
+        name: {"value_count": f"count({quoted(name)})", "estimates": _sketch(quoted(name), shares)}
         for name in columns
-    ]
-    by_percent = F.explode(F.map_from_arrays(F.lit(list(percents)), "at"))
+    }
+    by_percent = f"explode(map_from_arrays({literal(percents)}, estimates)) AS (percent, estimate)"
     return (
-        table.agg(F.array(*sketches).alias("sketches"))
-        .select(F.inline("sketches"))
-        .select("column_name", "value_count", by_percent.alias("percent", "estimate"))
+        _per_column(table, [], sketches)
+        .selectExpr("*", by_percent)
         .select("column_name", "percent", "value_count", "estimate")
     )
 
@@ -163,35 +162,56 @@ def approximate_reach(table: DataFrame, period: str, key: str) -> DataFrame:
     Sketches merge, so the running figure needs no second scan. The window below sees one sketch
     per calendar period.
     """
-    sketches = table.groupBy(period).agg(
-        F.count(key).alias("row_count"),
-        F.hll_sketch_agg(key, _DISTINCT_SKETCH_BITS).alias("sketch"),
+    sketches = aggregate(
+        table,
+        [period],
+        row_count=f"count({quoted(key)})",
+        sketch=f"hll_sketch_agg({quoted(key)}, {_DISTINCT_SKETCH_BITS})",
     )
-    to_date = F.hll_union_agg("sketch").over(Window.orderBy(period))
-    return sketches.where("row_count > 0").select(
+    to_date = f"hll_union_agg(sketch) OVER (ORDER BY {period})"
+    return sketches.where("row_count > 0").selectExpr(
         period,
         "row_count",
-        F.hll_sketch_estimate("sketch").alias("keys"),
-        F.hll_sketch_estimate(to_date).alias("keys_to_date"),
+        "hll_sketch_estimate(sketch) AS keys",
+        f"hll_sketch_estimate({to_date}) AS keys_to_date",
     )
 
 
-def _overview(name: str) -> Column:
-    return F.struct(
-        F.count_if(F.isnull(name)),
-        F.count(name),
-        F.min(name),
-        F.max(name),
-        F.avg(name),
-        F.stddev_pop(name),
-        F.percentile_approx(name, _MEDIAN_BRACKET, _SKETCH_ACCURACY).alias("bracket"),
-    ).alias(name)
+def _per_column(
+    table: DataFrame, groups: Sequence[str], measures: Mapping[str, Mapping[str, str]]
+) -> DataFrame:
+    """Aggregate every column's measures in one pass, into one row per ``column_name``."""
+    entries = [struct({"column_name": literal(name), **own}) for name, own in measures.items()]
+    totals = aggregate(table, groups, _columns=f"array({', '.join(entries)})")
+    return totals.selectExpr(*groups, "inline(_columns)")
 
 
-def _medians(table: DataFrame, brackets: Mapping[str, Sequence[float]]) -> dict[str, float]:
-    clamped = {
-        name: F.when(F.isnotnull(name), F.least(F.greatest(name, F.lit(low)), F.lit(high)))
-        for name, (low, high) in brackets.items()
+def _mean(value: str, weight: str) -> str:
+    """Huge values are summed apart, or they would swallow the others even where they cancel."""
+    sums = [f"sum(IF(abs({value}) {side} 1e9, {weight} * {value}, 0))" for side in ("<", ">=")]
+    return f"try_divide({' + '.join(sums)}, sum({weight}))"
+
+
+def _sketch(value: str, shares: Sequence[float]) -> str:
+    return f"percentile_approx(double({value}), {literal(shares)}, {_SKETCH_ACCURACY})"
+
+
+def _overview(value: str) -> dict[str, str]:
+    return {
+        "missing_count": f"count(*) - count({value})",
+        "value_count": f"count({value})",
+        "minimum": f"min({value})",
+        "maximum": f"max({value})",
+        "mean": _mean(value, f"int({value} IS NOT NULL)"),
+        "standard_deviation": f"stddev_pop({value})",
+        "bracket": _sketch(value, _MEDIAN_BRACKET),
     }
-    summary = summarize_groups(table.withColumns(clamped), [], list(brackets))
+
+
+def _medians(table: DataFrame, brackets: Mapping[str, Sequence[float]]) -> dict[str, float]:
+    clamped = {}
+    for name, bracket in brackets.items():
+        value, (low, high) = quoted(name), map(literal, bracket)
+        clamped[name] = f"IF({value} IS NULL, NULL, least(greatest({value}, {low}), {high}))"
+    summary = summarize_groups(with_columns(table, clamped), [], list(brackets))
     return dict(collect_bounded(summary.select("column_name", "median"), len(brackets), "medians"))

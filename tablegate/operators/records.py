@@ -2,17 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from tablegate.contract import Contract, RowRule
 from tablegate.functions.cells import is_allowed, read_cell
-from tablegate.functions.logic import all_of, is_true
+from tablegate.functions.sql import all_of, is_true, quoted
+from tablegate.operators.relational import with_columns
 
 
-def raw(name: str) -> Column:
+def raw(name: str) -> str:
     """The cell as it was delivered, in the output of ``parse``."""
-    return F.col(f"raw_{name}")
+    return quoted(f"_raw_{name}")
 
 
 def parse(rows: DataFrame, contract: Contract) -> DataFrame:
@@ -21,34 +21,36 @@ def parse(rows: DataFrame, contract: Contract) -> DataFrame:
     A missing or unreadable cell has a null value. Columns that are typed already stay as they
     are, except that NaN counts as missing. Other columns pass through.
     """
-    types = dict(rows.dtypes)
-    columns = [F.col(name) for name in rows.columns if name not in contract.names]
+    types, columns = dict(rows.dtypes), {}
     for field in contract.fields:
-        cell = F.col(field.name)
+        cell = quoted(field.name)
         if types[field.name] in ("float", "double"):
-            cell = F.nanvl(cell, F.lit(None))
-        value = read_cell(cell, field, contract) if types[field.name] == "string" else cell
-        columns += [value.alias(field.name), cell.alias(f"raw_{field.name}")]
-    return rows.select(columns)
+            cell = f"nanvl({cell}, NULL)"
+        is_text = types[field.name] == "string"
+        columns[field.name] = read_cell(cell, field, contract) if is_text else cell
+        columns[f"_raw_{field.name}"] = cell
+    return with_columns(rows, columns)
 
 
 def typed(valid_rows: DataFrame, contract: Contract) -> DataFrame:
     """Type rows that passed validation, which needs no second look at their spelling."""
-    casts = {field.name: F.col(field.name).try_cast(field.kind.value) for field in contract.fields}
-    return valid_rows.withColumns(casts)
+    casts = {f.name: f"try_cast({quoted(f.name)} AS {f.kind})" for f in contract.fields}
+    return with_columns(valid_rows, casts)
 
 
 def labelled(records: DataFrame, contract: Contract, *others: str) -> DataFrame:
     """What measuring a model takes: the features, the target as ``label`` and any ``others``."""
-    return records.select(*others, *contract.features, F.col(contract.target).alias("label"))
+    kept = map(quoted, [*others, *contract.features])
+    return records.selectExpr(*kept, f"{quoted(contract.target)} AS label")
 
 
-def breaks(rule: RowRule) -> Column:
+def breaks(rule: RowRule) -> str:
     """Whether a parsed row breaks a cross-column rule. Never null."""
-    return is_true(F.expr(f"NOT ({rule.holds})"))
+    return is_true(f"NOT ({rule.holds})")
 
 
-def is_clean(contract: Contract) -> Column:
-    """Whether a parsed row has an allowed value in every cell and breaks no rule. Never null."""
-    cells = [is_allowed(F.col(field.name), field) for field in contract.fields]
-    return all_of([*cells, *(~breaks(rule) for rule in contract.row_rules)])
+def is_unclean(contract: Contract) -> str:
+    """Whether a parsed row lacks an allowed value in some cell or breaks a rule. Never null."""
+    cells = [is_allowed(quoted(field.name), field) for field in contract.fields]
+    rules = [f"NOT {breaks(rule)}" for rule in contract.row_rules]
+    return f"(NOT {all_of(cells + rules)})"

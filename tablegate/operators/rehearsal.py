@@ -7,12 +7,12 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from tablegate.contract import Contract, Field, Kind
+from tablegate.functions.sql import listed, literal, quoted
 from tablegate.operators.histogram import regroup
-from tablegate.operators.relational import melt, top_ranked
+from tablegate.operators.relational import aggregate, melt, top_ranked, with_columns
 from tablegate.sources.scratch import materialize
 
 
@@ -43,33 +43,33 @@ def generate(
     how the work is divided and a lost task makes the same ones again.
     """
 
-    def draw(name: str) -> Column:
-        return F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.lit(name), "_row"), 11) / 2.0**53
+    def draw(name: str) -> str:
+        return f"(shiftrightunsigned(xxhash64({seed}, {literal(name)}, _row), 11) / {2**53})"
 
     table = spark.range(row_count).toDF("_row")
     for name in contract.features:
-        table = table.withColumn(name, _feature(contract[name], recipe, draw(name)))
+        table = with_columns(table, {name: _feature(contract[name], recipe, draw(name))})
 
-    log_odds = F.lit(recipe.intercept)
+    log_odds = [literal(recipe.intercept)]
     for name, weight in recipe.risks.items():
         low, high = contract[name].bounds
-        log_odds += (F.col(name) - low) * (weight / (high - low))
+        log_odds.append(f"({quoted(name)} - {literal(low)}) * {literal(weight / (high - low))}")
     for (name, category), weight in recipe.category_risks.items():
-        log_odds += F.when(F.col(name) == category, weight).otherwise(0.0)
-    label = (draw(contract.target) < 1 / (1 + F.exp(-log_odds))).cast("bigint")
-    key = F.concat(F.lit(f"{recipe.key_prefix}-{seed:06d}-"), F.format_string("%06d", "_row"))
-    keys = dict.fromkeys(contract.key, key)
-    return table.withColumns({**keys, contract.target: label}).select(contract.names)
+        log_odds.append(f"IF({quoted(name)} = {literal(category)}, {literal(weight)}, 0)")
+    label = f"bigint({draw(contract.target)} < 1 / (1 + exp(-({' + '.join(log_odds)}))))"
+    prefix = literal(f"{recipe.key_prefix}-{seed:06d}-")
+    key = f"{prefix} || lpad(string(_row), greatest(length(string(_row)), 6), '0')"
+    named = with_columns(table, {**dict.fromkeys(contract.key, key), contract.target: label})
+    return named.select(contract.names)
 
 
 def shift_features(table: DataFrame, contract: Contract, percents: Mapping[str, int]) -> DataFrame:
     """Move features by signed percentages of their ranges. A valid table stays within bounds."""
-    return table.withColumns(
-        {
-            name: _shifted(F.col(name), contract[name], Fraction(percent, 100))
-            for name, percent in percents.items()
-        }
-    )
+    shifted = {
+        name: _shifted(quoted(name), contract[name], Fraction(percent, 100))
+        for name, percent in percents.items()
+    }
+    return with_columns(table, shifted)
 
 
 def shift_histogram(
@@ -80,18 +80,15 @@ def shift_histogram(
     Shifting the distinct values spares making a copy of the table per strength.
     """
 
-    def number_at(strength: int) -> Column:
-        number = F.col("number")
-        moved = [
-            F.when(
-                F.col("column_name") == name,
-                _shifted(number, contract[name], Fraction(percent * strength, 100 * 100)),
-            )
+    def number_at(strength: int) -> str:
+        cases = [
+            f"WHEN {literal(name)} THEN "
+            + _shifted("number", contract[name], Fraction(percent * strength, 100 * 100))
             for name, percent in percents.items()
         ]
-        return F.coalesce(*moved, number)
+        return f"CASE column_name {' '.join(cases)} ELSE number END"
 
-    copies = [{"strength_percent": F.lit(s), "number": number_at(s)} for s in strengths]
+    copies = [{"strength_percent": literal(s), "number": number_at(s)} for s in strengths]
     return regroup(melt(counts, ["column_name", "category", "count"], copies), ["strength_percent"])
 
 
@@ -103,47 +100,48 @@ def plant_violations(
     The first gets an unknown category, the second a value just below its bound and the third the
     key of the first.
     """
-    leading = top_ranked(records, ["delivery_id"], ["row_no"], 3).groupBy("delivery_id")
-    marks = leading.agg(
-        F.sort_array(F.collect_list("row_no")).alias("_leading"),
-        F.min_by(F.struct(*contract.key), "row_no").alias("_donor"),
+    marks = aggregate(
+        top_ranked(records, ["delivery_id"], ["row_no"], 3),
+        ["delivery_id"],
+        _leading="sort_array(collect_list(row_no))",
+        _donor=f"min_by(struct({listed(contract.key)}), row_no)",
     )
     plants = {
-        "category": {category_column: F.lit(f"unsupported-{category_column}")},
-        "range": {range_column: F.lit(contract[range_column].bounds[0] - 1)},
-        "duplicate_key": {name: F.col(f"_donor.{name}") for name in contract.key},
+        "category": {category_column: literal(f"unsupported-{category_column}")},
+        "range": {range_column: literal(contract[range_column].bounds[0] - 1)},
+        "duplicate_key": {name: f"_donor.{quoted(name)}" for name in contract.key},
     }
-    planted = F.get(F.lit(list(plants)), F.expr("INT(array_position(_leading, row_no)) - 1"))
+    planted = f"get({literal(list(plants))}, int(array_position(_leading, row_no)) - 1) AS planted"
     spoiled = {
-        name: F.when(F.col("planted") == plant, value).otherwise(F.col(name))
+        name: f"IF(planted = '{plant}', {value}, {quoted(name)})"
         for plant, values in plants.items()
         for name, value in values.items()
     }
-    marked = records.join(materialize(marks), "delivery_id").withColumn("planted", planted)
-    return marked.withColumns(spoiled).drop("_leading", "_donor")
+    marked = records.join(materialize(marks), "delivery_id").selectExpr("*", planted)
+    return with_columns(marked, spoiled).drop("_leading", "_donor")
 
 
-def _feature(column: Field, recipe: Recipe, draw: Column) -> Column:
+def _feature(column: Field, recipe: Recipe, draw: str) -> str:
     if not column.is_number:
-        return F.lit(list(column.allowed))[F.floor(draw * len(column.allowed)).cast("int")]
-    low, high = column.bounds
+        return f"{literal(column.allowed)}[int({draw} * {len(column.allowed)})]"
+    low, high = map(literal, column.bounds)
     if column.name in recipe.modes:
-        mode = recipe.modes[column.name]
-        rising, falling = F.sqrt(draw * mode), 1 - F.sqrt((1 - draw) * (1 - mode))
-        return _on_grid(low + (high - low) * F.when(draw < mode, rising).otherwise(falling), column)
-    ceiling = F.least(F.lit(high), F.expr(recipe.ceilings.get(column.name, "NULL")))
+        mode = literal(recipe.modes[column.name])
+        share = f"IF({draw} < {mode}, sqrt({draw} * {mode}), 1 - sqrt((1 - {draw}) * (1 - {mode})))"
+        return _on_grid(f"{low} + ({high} - {low}) * {share}", column)
+    span = f"(least({high}, {recipe.ceilings.get(column.name, high)}) - {low})"
     if column.kind is Kind.INTEGER:
-        return _on_grid(low + F.floor(draw * (ceiling - low + 1)), column)
-    return _on_grid(low + draw * (ceiling - low), column)
+        return _on_grid(f"{low} + floor({draw} * ({span} + 1))", column)
+    return _on_grid(f"{low} + {draw} * {span}", column)
 
 
-def _shifted(value: Column, column: Field, share: Fraction) -> Column:
-    low, high = column.bounds
-    step = share * Fraction(high - low)
-    moved = value + (math.trunc(step) if column.kind is Kind.INTEGER else float(step))
-    return _on_grid(F.when(moved < low, low).when(moved > high, high).otherwise(moved), column)
+def _shifted(value: str, column: Field, share: Fraction) -> str:
+    step = share * Fraction(column.bounds[1] - column.bounds[0])
+    moved = f"{value} + {literal(math.trunc(step) if column.kind is Kind.INTEGER else float(step))}"
+    low, high = map(literal, column.bounds)
+    return _on_grid(f"IF({moved} < {low}, {low}, IF({moved} > {high}, {high}, {moved}))", column)
 
 
-def _on_grid(number: Column, column: Field) -> Column:
+def _on_grid(number: str, column: Field) -> str:
     """A whole number for an integer column, two decimals otherwise."""
-    return F.rint(number).cast("bigint") if column.kind is Kind.INTEGER else F.round(number, 2)
+    return f"bigint(rint({number}))" if column.kind is Kind.INTEGER else f"round({number}, 2)"

@@ -4,15 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
-from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablegate.sources.filesystem import Location
-
-# Spark does not cut a file scan into pieces smaller than this.
-_SMALLEST_SPLIT_BYTES = 4 * 1024 * 1024
+from tablegate.functions.sql import aliased, listed, quoted, struct
+from tablegate.session import SMALLEST_SPLIT_BYTES, estimated_bytes
 
 
 def union_all(tables: Iterable[DataFrame]) -> DataFrame:
@@ -20,37 +17,59 @@ def union_all(tables: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda top, rest: top.unionByName(rest, allowMissingColumns=True), tables)
 
 
-def top_ranked(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], count: int
-) -> DataFrame:
-    """The first ``count`` rows of each group, with their ``rank`` from 1.
+def with_columns(rows: DataFrame, columns: Mapping[str, str]) -> DataFrame:
+    """``withColumns`` for expressions given as SQL."""
+    if columns.keys().isdisjoint(rows.columns):
+        return rows.selectExpr("*", *aliased(columns))
+    return rows.selectExpr(*aliased({**{name: quoted(name) for name in rows.columns}, **columns}))
+
+
+def aggregate(rows: DataFrame, keys: Sequence[str], /, **measures: str) -> DataFrame:
+    """``groupBy(keys).agg`` for aggregates given as SQL."""
+    return rows.groupBy(*keys).agg(*map(F.expr, aliased(measures)))
+
+
+def join_counts(rows: DataFrame, counts: DataFrame, key: str) -> DataFrame:
+    """Add the counts to every row, as 0 where there are none."""
+    filled = {name: f"coalesce({quoted(name)}, 0)" for name in counts.columns if name != key}
+    return with_columns(rows.join(counts, key, "left"), filled)
+
+
+def window(keys: Sequence[str], order: Sequence[str]) -> str:
+    """The inside of an ``OVER (...)`` clause, from column names and ordering expressions."""
+    partitioning = f"PARTITION BY {listed(keys)} " if keys else ""
+    return f"{partitioning}ORDER BY {', '.join(order)}"
+
+
+def top_ranked(rows: DataFrame, keys: Sequence[str], order: Sequence[str], count: int) -> DataFrame:
+    """The first ``count`` rows of each group.
 
     Spark applies such a limit before the shuffle too, so a hot group stays small.
     """
-    rank = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
-    return rows.withColumn("rank", rank).where(F.col("rank") <= count)
+    ranked = rows.selectExpr("*", f"row_number() OVER ({window(keys, order)}) AS _rank")
+    return ranked.where(f"_rank <= {count}").drop("_rank")
 
 
 def keep_last(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """The row of each group that is greatest in ``order``; null is less than any value."""
-    return top_ranked(rows, keys, [F.desc(name) for name in order], 1).drop("rank")
+    return top_ranked(rows, keys, [f"{quoted(name)} DESC" for name in order], 1)
 
 
-def compute_once(rows: DataFrame, **columns: Column) -> DataFrame:
+def compute_once(rows: DataFrame, columns: Mapping[str, str]) -> DataFrame:
     """Add columns that later filters read instead of recomputing.
 
     Spark pushes a filter below a projection by copying the projected expressions into it, once
     per mention. That multiplies the cost of parsing. It does not push one below a generator.
     """
-    fields = [column.alias(name) for name, column in columns.items()]
-    return rows.select("*", F.inline(F.array(F.struct(*fields))))
+    return rows.selectExpr("*", f"inline(array({struct(columns)}))")
 
 
-def melt(rows: DataFrame, keep: Sequence[str], parts: Sequence[Mapping[str, Column]]) -> DataFrame:
+def melt(rows: DataFrame, keep: Sequence[str], parts: Sequence[Mapping[str, str]]) -> DataFrame:
     """Turn each row into one row per part. All parts name the same columns, of equal types."""
     names = list(parts[0])
-    cells = [part[name] for part in parts for name in names]
-    return rows.select(*keep, F.stack(F.lit(len(parts)), *cells).alias(*names))
+    cells = ", ".join(part[name] for part in parts for name in names)
+    stacked = f"stack({len(parts)}, {cells}) AS ({listed(names)})"
+    return rows.selectExpr(*map(quoted, keep), stacked)
 
 
 def spread(rows: DataFrame) -> DataFrame:
@@ -60,12 +79,6 @@ def spread(rows: DataFrame) -> DataFrame:
     """
     if rows.isStreaming:
         return rows
-    spark = rows.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    files = rows.inputFiles()
-    if not 0 < len(files) <= cores // 2:
-        return rows
-    size = sum(Location(spark, unquote(file)).size() for file in files)
-    if not _SMALLEST_SPLIT_BYTES // 16 < size < _SMALLEST_SPLIT_BYTES * cores // 2:
-        return rows
-    return rows.repartition(cores)
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    splits = estimated_bytes(rows) / SMALLEST_SPLIT_BYTES
+    return rows.repartition(cores) if 1 / 32 < splits < cores / 2 else rows

@@ -7,13 +7,13 @@ number may be sent as a string or, if it is whole, with a fraction of zero.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from tablegate.contract import Contract, Field, Kind
 from tablegate.functions import json_body
 from tablegate.functions.cells import INVALID_CATEGORY, OUT_OF_RANGE, is_allowed
-from tablegate.operators.relational import compute_once, spread
+from tablegate.functions.sql import NO_TEXT, aliased, all_of, first_label, literal, quoted
+from tablegate.operators.relational import compute_once, spread, with_columns
 
 INVALID_BODY = "invalid_body"
 UNEXPECTED_FIELD = "unexpected_field"
@@ -24,42 +24,37 @@ INVALID_TYPE = "invalid_type"
 def parse_requests(requests: DataFrame, contract: Contract) -> DataFrame:
     """Replace ``body`` by the typed features, ``errors`` and ``is_good``.
 
-    ``errors`` lists a ``field`` and a ``code`` for everything that is wrong. A feature that is in
-    error is null. Of a repeated name the last counts. This also works on a stream.
+    ``errors`` lists a ``field`` and a ``code`` for everything that is wrong. The features of
+    a bad body are null. Of a repeated name the last counts. This also works on a stream.
     """
-    kept = [name for name in requests.columns if name != "body"]
-    fields = [contract[name] for name in contract.features]
-    members = json_body.members(F.col("_sealed"))
-    opened = (
-        requests.withColumn("_sealed", json_body.parse_sealed(F.col("body")))
-        .withColumn("_members", members)
-        .selectExpr(
-            *kept,
-            "reverse(map_keys(_members)) AS _names",
-            "reverse(map_values(_members)) AS _values",
-        )
-    )
-    sent = opened.withColumns({f"_sent_{f.name}": _member(f.name) for f in fields})
-    read = sent.withColumns({f.name: _value(f) for f in fields})
-    coded = read.withColumns({f"_code_{f.name}": _error_code(f) for f in fields})
-
-    own = [_error(F.lit(f.name), F.col(f"_code_{f.name}")) for f in fields]
-    foreign = F.array_except("_names", F.lit([json_body.TAG + f.name for f in fields]))
-    errors = F.concat(
-        F.filter(F.array(*own), lambda error: F.isnotnull(error["code"])),
-        F.transform(foreign, lambda n: _error(json_body.as_string(n), F.lit(UNEXPECTED_FIELD))),
-    )
-    unreadable = F.array(_error(F.lit(None).cast("string"), F.lit(INVALID_BODY)))
+    kept = [quoted(name) for name in requests.columns if name != "body"]
+    fields = dict(enumerate(contract[name] for name in contract.features))
+    steps = [
+        {"_sealed": json_body.parse_sealed("body")},
+        {"_members": json_body.members("_sealed")},
+        {"_names": "reverse(map_keys(_members))", "_values": "reverse(map_values(_members))"},
+        {f"_sent_{i}": _member(field.name) for i, field in fields.items()},
+        {f"_value_{i}": _value(f"_sent_{i}", field) for i, field in fields.items()},
+        {f"_code_{i}": _code(f"_sent_{i}", f"_value_{i}", field) for i, field in fields.items()},
+    ]
+    for step in steps:
+        requests = with_columns(requests, step)
+
+    own = ", ".join(_error(literal(field.name), f"_code_{i}") for i, field in fields.items())
+    expected = literal([json_body.TAG + name for name in contract.features])
+    foreign = _error(json_body.as_string("name"), literal(UNEXPECTED_FIELD))
+    others = f"array_except(_names, {expected})"
+    errors = f"""CASE WHEN is_good THEN array()
+        WHEN _names IS NULL THEN array({_error(NO_TEXT, literal(INVALID_BODY))})
+        ELSE filter(array({own}), error -> error.code IS NOT NULL)
+            || transform({others}, name -> {foreign}) END"""
+    is_good = all_of([*(f"_code_{i} IS NULL" for i in fields), f"size({others}) = 0"])
     features = {
-        f"_typed_{f.name}": F.when(F.isnull(f"_code_{f.name}"), F.col(f.name).try_cast(f.kind.value))
-        for f in fields
+        field.name: f"IF(is_good, try_cast(_value_{i} AS {field.kind}), NULL)"
+        for i, field in fields.items()
     }
-    return compute_once(coded, errors=F.coalesce(errors, unreadable), **features).selectExpr(
-        *kept,
-        *(f"_typed_{name} AS {name}" for name in contract.features),
-        "errors",
-        "size(errors) = 0 AS is_good",
-    )
+    judged = compute_once(requests, {"is_good": is_good})
+    return judged.selectExpr(*kept, *aliased(features), f"{errors} AS errors", "is_good")
 
 
 def distinct_requests(log: DataFrame, contract: Contract, *columns: str) -> DataFrame:
@@ -67,35 +62,33 @@ def distinct_requests(log: DataFrame, contract: Contract, *columns: str) -> Data
 
     Repeated lines are exact copies. They are dropped after parsing, so no body is shuffled.
     """
-    lines = spread(log.select("request_id", *columns, "body"))
+    lines = spread(log).select("request_id", *columns, "body")
     return parse_requests(lines, contract).distinct()
 
 
 def good_requests(log: DataFrame, contract: Contract, *columns: str) -> DataFrame:
     """Like ``distinct_requests``, but only those with a good body, and without the verdict."""
-    lines = spread(log.select("request_id", *columns, "body"))
+    lines = spread(log).select("request_id", *columns, "body")
     return parse_requests(lines, contract).where("is_good").drop("errors", "is_good").distinct()
 
 
-def _member(name: str) -> Column:
-    return F.expr(f"get(_values, INT(array_position(_names, '{json_body.TAG}{name}')) - 1)")
+def _member(name: str) -> str:
+    return f"get(_values, int(array_position(_names, {literal(json_body.TAG + name)})) - 1)"
 
 
-def _value(field: Field) -> Column:
-    sent = F.col(f"_sent_{field.name}")
+def _value(sent: str, field: Field) -> str:
     return json_body.as_number(sent) if field.is_number else json_body.as_string(sent)
 
 
-def _error_code(field: Field) -> Column:
-    value = F.col(field.name)
-    code = F.when(F.isnull(f"_sent_{field.name}"), MISSING_VALUE)
+def _code(sent: str, value: str, field: Field) -> str:
+    missing, refused = f"{sent} IS NULL", f"NOT {is_allowed(value, field)}"
     if not field.is_number:
-        return code.when(~is_allowed(value, field), INVALID_CATEGORY)
-    code = code.when(F.isnull(value), INVALID_TYPE)
+        return first_label({MISSING_VALUE: missing, INVALID_CATEGORY: refused})
+    mistyped = f"{value} IS NULL"
     if field.kind is Kind.INTEGER:
-        code = code.when(value != F.rint(value), INVALID_TYPE)
-    return code.when(~is_allowed(value, field), OUT_OF_RANGE)
+        mistyped += f" OR {value} != rint({value})"
+    return first_label({MISSING_VALUE: missing, INVALID_TYPE: mistyped, OUT_OF_RANGE: refused})
 
 
-def _error(field: Column, code: Column) -> Column:
-    return F.struct(field.alias("field"), code.alias("code"))
+def _error(field: str, code: str) -> str:
+    return f"struct({field} AS field, {code} AS code)"

@@ -7,13 +7,15 @@ slice is windowed by itself, and the totals of a group's earlier slices are carr
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablegate.functions.logic import all_of
+from tablegate.functions.sql import aliased, all_of, quoted
+from tablegate.operators.relational import aggregate, window
+from tablegate.session import is_small
 from tablegate.sources.scratch import materialize
 
 UNSLICED_ROWS_SETTING = "spark.tablegate.window.unslicedRows"
@@ -22,88 +24,89 @@ DEFAULT_UNSLICED_ROWS = 100_000
 _SLICE = "_slice"
 
 
-def _plus(left: Column, right: Column) -> Column:
-    return F.zeroifnull(left) + right
-
-
 @dataclass(frozen=True)
 class Measure:
-    """An aggregate over the earlier rows of a row's group, or over the whole group."""
+    """An aggregate over the earlier rows of a row's group, or over the whole group.
 
-    value: Column | str
-    aggregate: Callable[[Column | str], Column]
-    combine: Callable[[Column, Column], Column]
-    whole_group: bool = False
+    ``merge`` says how the result for other slices, possibly null, joins that for the row's own.
+    """
 
-    def over(self, value: Column | str, group: WindowSpec) -> Column:
-        last = Window.unboundedFollowing if self.whole_group else -1
-        result = self.aggregate(value).over(group.rowsBetween(Window.unboundedPreceding, last))
-        return F.zeroifnull(result) if self.aggregate is F.sum else result
+    function: str
+    value: str
+    merge: str
+    frame_end: str = "1 PRECEDING"
 
+    def over(self, group: str, value: str | None = None) -> str:
+        """The measure as a plain window function, of its own or of another value."""
+        frame = f"ROWS BETWEEN UNBOUNDED PRECEDING AND {self.frame_end}"
+        result = f"{self.function}({value or self.value}) OVER ({group} {frame})"
+        return f"coalesce({result}, 0)" if self.function == "sum" else result
 
-def sum_before(value: Column | str) -> Measure:
+
+def sum_before(value: str) -> Measure:
     """The sum over the earlier rows of the group; 0 on its first row."""
-    return Measure(value, F.sum, _plus)
+    return Measure("sum", value, "coalesce({others}, 0) + {own}")
 
 
-def min_before(value: Column | str) -> Measure:
+def min_before(value: str) -> Measure:
     """The least value on the earlier rows of the group; null on its first row."""
-    return Measure(value, F.min, F.least)
+    return Measure("min", value, "least({others}, {own})")
 
 
-def max_before(value: Column | str) -> Measure:
+def max_before(value: str) -> Measure:
     """The greatest value on the earlier rows of the group; null on its first row.
 
     For a struct that begins with the ordering columns, this is the previous row's struct.
     """
-    return Measure(value, F.max, F.greatest)
+    return Measure("max", value, "greatest({others}, {own})")
 
 
 def rows_before() -> Measure:
     """The row's position in its group, from 0."""
-    return sum_before(F.lit(1))
+    return sum_before("1")
 
 
-def group_sum(value: Column | str) -> Measure:
+def group_sum(value: str) -> Measure:
     """The sum over the whole group."""
-    return Measure(value, F.sum, F.coalesce, whole_group=True)
+    return Measure("sum", value, "coalesce({others}, {own})", "UNBOUNDED FOLLOWING")
 
 
 def running(
     rows: DataFrame,
     keys: Sequence[str],
     order: Sequence[str],
+    /,
     descending: bool = False,
     **measures: Measure,
 ) -> DataFrame:
     """Add one column per measure, computed within ``keys`` along ``order``.
 
-    ``order`` has to tell apart the rows of a group. ``rows`` is read more than once, so it should
-    be a stored table or a cheap step away from one.
+    ``order`` has to tell apart the rows of a group. Unless it is small, ``rows`` is read more
+    than once, so it should be ``reusable`` or a cheap step away from a stored table.
     """
-    ordering = [F.desc(name) if descending else F.asc(name) for name in order]
-    if not _has_hot_group(rows, keys):
-        group = Window.partitionBy(*keys).orderBy(*ordering)
-        return rows.withColumns({name: m.over(m.value, group) for name, m in measures.items()})
+    ordering = [f"{quoted(name)} {'DESC' if descending else 'ASC'}" for name in order]
+    if is_small(rows) or not _has_hot_group(rows, keys):
+        group = window(keys, ordering)
+        results = {name: m.over(group) for name, m in measures.items()}
+        return rows.selectExpr("*", *aliased(results))
 
     # Range bounds come from a sample, so the slices are stored to keep them fixed across reads.
-    ranged = rows.repartitionByRange(*keys, *ordering)
+    ranged = rows.repartitionByRange(*keys, *map(F.desc if descending else F.asc, order))
     sliced = materialize(ranged.withColumn(_SLICE, F.spark_partition_id()))
     piece = [*keys, _SLICE]
-    same_piece = all_of(F.col(name).eqNullSafe(F.col(_carried(name))) for name in piece)
-    joined = sliced.join(F.broadcast(_carry(sliced, keys, measures)), same_piece, "left")
-    within = Window.partitionBy(*piece).orderBy(*ordering)
-    results = [
-        measure.combine(F.col(_carried(name)), measure.over(measure.value, within)).alias(name)
-        for name, measure in measures.items()
-    ]
-    return joined.select(*rows.columns, *results)
+    same_piece = all_of(f"{quoted(name)} <=> {_carried(name)}" for name in piece)
+    joined = sliced.join(F.broadcast(_carry(sliced, keys, measures)), F.expr(same_piece), "left")
+    results = {
+        name: m.merge.format(others=_carried(name), own=m.over(window(piece, ordering)))
+        for name, m in measures.items()
+    }
+    return joined.selectExpr(*map(quoted, rows.columns), *aliased(results))
 
 
 def _has_hot_group(rows: DataFrame, keys: Sequence[str]) -> bool:
     conf = rows.sparkSession.conf
-    sizes = rows.groupBy(*keys).agg(F.count("*").alias("size"))
-    largest, total = sizes.agg(F.max("size"), F.sum("size")).first()
+    sizes = aggregate(rows, keys, _size="count(*)")
+    largest, total = sizes.selectExpr("max(_size)", "sum(_size)").first()
     fair_share = (total or 0) / int(conf.get("spark.sql.shuffle.partitions"))
     unsliced = int(conf.get(UNSLICED_ROWS_SETTING, str(DEFAULT_UNSLICED_ROWS)))
     return (largest or 0) > max(fair_share, unsliced)
@@ -115,17 +118,15 @@ def _carry(sliced: DataFrame, keys: Sequence[str], measures: Mapping[str, Measur
     Only the first and the last group of a slice can reach beyond it, so the result has at most
     two rows per shuffle partition, however large the data is.
     """
-    totals = sliced.groupBy(*keys, _SLICE).agg(
-        *(measure.aggregate(measure.value).alias(name) for name, measure in measures.items())
-    )
-    group = Window.partitionBy(*keys)
-    carried = totals.select(
-        *(F.col(name).alias(_carried(name)) for name in [*keys, _SLICE]),
-        *(m.over(n, group.orderBy(_SLICE)).alias(_carried(n)) for n, m in measures.items()),
-        F.count("*").over(group).alias("_pieces"),
+    piece, group = [*keys, _SLICE], window(keys, [_SLICE])
+    totals = {name: f"{m.function}({m.value})" for name, m in measures.items()}
+    carried = aggregate(sliced, piece, **totals).selectExpr(
+        *(f"{quoted(name)} AS {_carried(name)}" for name in piece),
+        *(f"{m.over(group, quoted(name))} AS {_carried(name)}" for name, m in measures.items()),
+        f"{group_sum('1').over(group)} AS _pieces",
     )
     return carried.where("_pieces > 1")
 
 
 def _carried(name: str) -> str:
-    return f"_carried_{name}"
+    return quoted(f"_carried_{name}")

@@ -7,57 +7,62 @@ from collections import Counter
 from collections.abc import Mapping
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame, Row
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, Row
 
 from tablegate.contract import Contract
 from tablegate.errors import InvalidDataError
 from tablegate.functions.cells import is_missing
-from tablegate.functions.logic import any_of
+from tablegate.functions.sql import any_of, first_label, listed, literal, quoted, struct
 from tablegate.operators.records import parse, raw
+from tablegate.operators.relational import aggregate, join_counts
 from tablegate.operators.running import rows_before, running
 from tablegate.operators.validation import header_names, schema_problems
 from tablegate.session import collect_bounded
-from tablegate.sources.scratch import materialize
+from tablegate.sources.scratch import reusable
 
 TRAINING, VALIDATION = "training", "validation"
 
 _MAX_LABELS = 16
 _DRAW_BUCKET_BITS = 10
 
+# The preconditions of training after the columns, in the order in which they are reported.
+_UNREADY = {
+    "empty": "row_count = 0",
+    "null_values": "incomplete_rows > 0",
+    "bad_labels": "negatives + positives < row_count OR least(negatives, positives) = 0",
+}
+
 
 def precheck_deliveries(deliveries: DataFrame, rows: DataFrame, contract: Contract) -> DataFrame:
     """Per delivery: its label counts and the first precondition of training that it misses."""
     counts = _readiness_counts(rows, contract, "delivery_id")
-    has_columns = header_names(deliveries) == F.lit(contract.names)
-    verdict = F.when(has_columns, _readiness()).otherwise("wrong_columns")
-    return (
-        deliveries.join(counts, "delivery_id", "left")
-        .fillna(0, counts.columns[1:])
-        .select("delivery_id", "row_count", "negatives", "positives", verdict.alias("verdict"))
+    other_columns = f"{header_names(deliveries)} != {literal(contract.names)}"
+    verdict = first_label({"wrong_columns": other_columns, **_UNREADY}, "ok")
+    return join_counts(deliveries, counts, "delivery_id").selectExpr(
+        "delivery_id", "row_count", "negatives", "positives", f"{verdict} AS verdict"
     )
 
 
 def require_trainable(table: DataFrame, contract: Contract, name: str) -> None:
     """Raise unless a typed table has the contract's columns, no missing cell and both labels."""
-    verdict = "wrong_columns"
+    problem = "wrong_columns"
     if not schema_problems(table, contract):
-        verdict = _readiness_counts(table, contract).select(_readiness()).first()[0]
-    if verdict != "ok":
-        raise InvalidDataError(f"{name} cannot be used to fit or test a model: {verdict}")
+        problem = _readiness_counts(table, contract).selectExpr(first_label(_UNREADY)).first()[0]
+    if problem:
+        raise InvalidDataError(f"{name} cannot be used to fit or test a model: {problem}")
 
 
 def with_class_weights(table: DataFrame, label: str) -> DataFrame:
     """Add the ``weight`` n / (2 * rows with this label), under which both labels count equally."""
     counts = dict(collect_bounded(table.groupBy(label).count(), _MAX_LABELS, "labels"))
-    return table.withColumn("weight", class_weight(label, counts))
+    return table.selectExpr("*", f"{class_weight(label, counts)} AS weight")
 
 
-def class_weight(label: str, counts: Mapping[int, int]) -> Column:
+def class_weight(label: str, counts: Mapping[int, int]) -> str:
     """The balanced weight of a row, given how many rows have each label."""
     total = sum(counts.values())
-    weights = [F.when(F.col(label) == value, total / (2 * n)) for value, n in counts.items() if n]
-    return F.coalesce(*weights, F.lit(None).cast("double"))
+    weights = [f"{value}L, {literal(total / (2 * n))}" for value, n in counts.items() if n]
+    return f"CAST(map({', '.join(weights)}) AS map<bigint, double>)[{quoted(label)}]"
 
 
 def validation_quotas(counts: Mapping[int, int], fraction: float) -> dict[int, int]:
@@ -79,16 +84,16 @@ def with_split(table: DataFrame, contract: Contract, fraction: float, seed: int)
     draws in buckets finds the one bucket per label in which the quota ends, and only that bucket
     is ranked to find the last draw that is taken.
     """
-    label = F.col(contract.target)
-    draw = F.xxhash64(F.lit(seed), *contract.key)
-    ticket = F.struct(draw.alias("draw"), *contract.key)
-    bucket = F.shiftright(draw, 64 - _DRAW_BUCKET_BITS)
-    drawn = table.select(label.alias("label"), bucket.alias("bucket"), ticket.alias("ticket"))
-    is_held_back = any_of(
-        (label == value) & (ticket <= F.struct(*(F.lit(last[n]).alias(n) for n in last.asDict())))
+    label, draw = quoted(contract.target), f"xxhash64({seed}, {listed(contract.key)})"
+    ticket = f"struct({draw} AS draw, {listed(contract.key)})"
+    bucket = f"shiftright({draw}, {64 - _DRAW_BUCKET_BITS})"
+    drawn = table.selectExpr(f"{label} AS label", f"{bucket} AS bucket", f"{ticket} AS ticket")
+    limits = {
+        value: struct({name: literal(part) for name, part in last.asDict().items()})
         for value, last in _last_tickets(drawn, fraction).items()
-    )
-    return table.withColumn("split", F.when(is_held_back, VALIDATION).otherwise(TRAINING))
+    }
+    is_held_back = any_of(f"{label} = {v} AND {ticket} <= {last}" for v, last in limits.items())
+    return table.selectExpr("*", f"{first_label({VALIDATION: is_held_back}, TRAINING)} AS split")
 
 
 def _last_tickets(drawn: DataFrame, fraction: float) -> dict[int, Row]:
@@ -102,37 +107,26 @@ def _last_tickets(drawn: DataFrame, fraction: float) -> dict[int, Row]:
     in_last_bucket, is_last = [], []
     for label, bucket, size in sizes:
         if 0 < remaining[label] <= size:
-            in_last_bucket.append(F.expr(f"label = {label} AND bucket = {bucket}"))
-            is_last.append(F.expr(f"label = {label} AND position = {remaining[label] - 1}"))
+            in_last_bucket.append(f"label = {label} AND bucket = {bucket}")
+            is_last.append(f"label = {label} AND position = {remaining[label] - 1}")
         remaining[label] -= size
-    contenders = materialize(drawn.where(any_of(in_last_bucket)))
+    contenders = reusable(drawn.where(any_of(in_last_bucket)))
     ranked = running(contenders, ["label"], ["ticket"], position=rows_before())
     last = ranked.where(any_of(is_last)).select("label", "ticket")
     return dict(collect_bounded(last, _MAX_LABELS, "labels"))
 
 
 def _readiness_counts(rows: DataFrame, contract: Contract, *groups: str) -> DataFrame:
-    types = dict(rows.dtypes)
+    types, label = dict(rows.dtypes), quoted(contract.target)
     has_gap = any_of(
-        is_missing(raw(name), contract) if types[name] == "string" else F.isnull(name)
+        is_missing(raw(name), contract) if types[name] == "string" else f"{raw(name)} IS NULL"
         for name in contract.names
     )
-    return (
-        parse(rows, contract)
-        .groupBy(*groups)
-        .agg(
-            F.count("*").alias("row_count"),
-            F.count_if(has_gap).alias("incomplete_rows"),
-            F.count_if(F.col(contract.target) == 0).alias("negatives"),
-            F.count_if(F.col(contract.target) == 1).alias("positives"),
-        )
-    )
-
-
-def _readiness() -> Column:
-    return F.expr(
-        """CASE WHEN row_count = 0 THEN 'empty'
-        WHEN incomplete_rows > 0 THEN 'null_values'
-        WHEN negatives + positives < row_count OR least(negatives, positives) = 0 THEN 'bad_labels'
-        ELSE 'ok' END"""
+    return aggregate(
+        parse(rows, contract),
+        groups,
+        row_count="count(*)",
+        incomplete_rows=f"count_if({has_gap})",
+        negatives=f"count_if({label} = 0)",
+        positives=f"count_if({label} = 1)",
     )

@@ -7,65 +7,56 @@ cell or repeated key rejects a whole delivery, and nothing is repaired.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from tablegate.contract import Contract
 from tablegate.errors import ConfigurationError, InvalidDataError
 from tablegate.functions import cells
 from tablegate.functions.hashing import data_version
 from tablegate.functions.headers import header_fits
-from tablegate.functions.logic import all_of, any_of
-from tablegate.operators.records import breaks, is_clean, parse
-from tablegate.operators.relational import spread
+from tablegate.functions.sql import all_of, any_of, quoted
+from tablegate.operators.records import breaks, is_unclean, parse
+from tablegate.operators.relational import aggregate, join_counts, with_columns
 from tablegate.session import concurrently
 
 
-def header_names(deliveries: DataFrame) -> Column:
+def header_names(deliveries: DataFrame) -> str:
     """A delivery's column names. ``header`` is an array of them, or one comma-separated text."""
-    is_text = dict(deliveries.dtypes)["header"] == "string"
-    return F.split("header", ",") if is_text else F.col("header")
+    return "split(header, ',')" if dict(deliveries.dtypes)["header"] == "string" else "header"
 
 
-def has_key(contract: Contract) -> Column:
+def has_key(contract: Contract) -> str:
     """Whether a parsed row has a whole key. A key with a missing part never repeats."""
-    return all_of(F.isnotnull(name) for name in contract.key)
+    return all_of(f"{quoted(name)} IS NOT NULL" for name in contract.key)
 
 
-def count_by_key(
-    parsed: DataFrame, contract: Contract, batch: str, flags: Mapping[str, Column]
-) -> DataFrame:
-    """Per batch and key: the number of ``copies``, and of those on which each flag is true."""
-    flagged = [F.count_if(flag).alias(name) for name, flag in flags.items()]
-    return parsed.groupBy(batch, *contract.key).agg(F.count("*").alias("copies"), *flagged)
+def rows_pass(contract: Contract, unclean: str = "unclean_rows") -> str:
+    """Whether a tallied batch has enough rows, all clean, and no key twice."""
+    return f"(row_count >= {contract.minimum_rows} AND {unclean} + duplicate_key_rows = 0)"
 
 
-def tally(
-    parsed: DataFrame, contract: Contract, batch: str, flags: Mapping[str, Column]
-) -> DataFrame:
-    """Per batch: ``row_count``, the rows on which each flag is true, and ``duplicate_key_rows``.
+def tally(rows: DataFrame, contract: Contract, batch: str, flags: Mapping[str, str]) -> DataFrame:
+    """Per batch: ``row_count``, the parsed rows on which each flag holds, ``duplicate_key_rows``.
 
     The only large shuffle is by batch and key and carries counters, so neither a huge batch nor
     a placeholder key that fills a batch weighs on one task.
     """
-    repeated = F.when(has_key(contract) & (F.col("copies") > 1), F.col("copies")).otherwise(0)
-    return (
-        count_by_key(parsed, contract, batch, flags)
-        .groupBy(batch)
-        .agg(
-            F.sum("copies").alias("row_count"),
-            *(F.sum(name).alias(name) for name in flags),
-            F.sum(repeated).alias("duplicate_key_rows"),
-        )
+    per_key = aggregate(
+        parse(rows, contract),
+        [batch, *contract.key],
+        _copies="count(*)",
+        **{name: f"count_if({flag})" for name, flag in flags.items()},
+    )
+    return aggregate(
+        per_key,
+        [batch],
+        row_count="sum(_copies)",
+        **{name: f"sum({quoted(name)})" for name in flags},
+        duplicate_key_rows=f"sum(IF({has_key(contract)} AND _copies > 1, _copies, 0))",
     )
-
-
-def rows_pass(contract: Contract, unclean: str = "unclean_rows") -> Column:
-    """Whether a tallied batch has enough rows, all clean, and no key twice."""
-    return F.expr(f"row_count >= {contract.minimum_rows} AND {unclean} + duplicate_key_rows = 0")
 
 
 def judge(deliveries: DataFrame, rows: DataFrame, contract: Contract) -> DataFrame:
@@ -74,12 +65,12 @@ def judge(deliveries: DataFrame, rows: DataFrame, contract: Contract) -> DataFra
     The new columns are ``row_count``, ``unclean_rows``, ``duplicate_key_rows``, ``column_count``
     and ``is_valid``. Rows of deliveries that are not listed are ignored.
     """
-    counted = _with_tally(deliveries, rows, contract, {"unclean_rows": ~is_clean(contract)})
-    return counted.withColumns(
-        {
-            "column_count": F.size(header_names(deliveries)).cast("bigint"),
-            "is_valid": _passes(deliveries, contract, "unclean_rows"),
-        }
+    counts = tally(rows, contract, "delivery_id", {"unclean_rows": is_unclean(contract)})
+    names = header_names(deliveries)
+    return join_counts(deliveries, counts, "delivery_id").selectExpr(
+        "*",
+        f"bigint(size({names})) AS column_count",
+        f"{header_fits(names, contract)} AND {rows_pass(contract)} AS is_valid",
     )
 
 
@@ -93,33 +84,31 @@ def judge_under(
     readings = {(c.schema, tuple(c.key), c.missing_tokens) for c in contracts.values()}
     if len(readings) != 1:
         raise ConfigurationError("compared contracts must share columns, key and missing tokens")
-    flags = {f"unclean_{label}": ~is_clean(contract) for label, contract in contracts.items()}
-    counted = _with_tally(deliveries, rows, next(iter(contracts.values())), flags)
-    return counted.withColumns(
-        {
-            f"valid_{label}": _passes(deliveries, contract, f"unclean_{label}")
-            for label, contract in contracts.items()
-        }
-    )
+    flags = {f"unclean_{label}": is_unclean(contract) for label, contract in contracts.items()}
+    counts = tally(rows, next(iter(contracts.values())), "delivery_id", flags)
+    names = header_names(deliveries)
+    verdicts = {
+        f"valid_{label}": f"{header_fits(names, c)} AND {rows_pass(c, quoted(f'unclean_{label}'))}"
+        for label, c in contracts.items()
+    }
+    return with_columns(join_counts(deliveries, counts, "delivery_id"), verdicts)
 
 
 def judge_batches(table: DataFrame, contract: Contract, batch: str) -> DataFrame:
     """Judge a typed table batch by batch, counting the rows that break each kind of rule."""
-    checks = [
-        check
+    failures = [
+        (code == cells.OUT_OF_RANGE, f"NOT {met}")
         for field in contract.fields
-        for check in cells.value_checks(F.col(field.name), field).items()
+        for code, met in cells.value_checks(quoted(field.name), field).items()
     ]
     flags = {
-        "null_rows": any_of(F.isnull(name) for name in contract.names),
-        "range_rows": any_of(~met for code, met in checks if code == cells.OUT_OF_RANGE),
-        "category_rows": any_of(~met for code, met in checks if code != cells.OUT_OF_RANGE),
-        "cross_rule_rows": any_of(breaks(rule) for rule in contract.row_rules),
+        "null_rows": any_of(f"{quoted(name)} IS NULL" for name in contract.names),
+        "range_rows": any_of(failure for of_range, failure in failures if of_range),
+        "category_rows": any_of(failure for of_range, failure in failures if not of_range),
+        "cross_rule_rows": any_of(map(breaks, contract.row_rules)),
     }
-    failures = F.greatest(*flags, "duplicate_key_rows")
-    return tally(parse(spread(table), contract), contract, batch, flags).withColumn(
-        "is_valid", (F.col("row_count") >= contract.minimum_rows) & (failures == 0)
-    )
+    is_valid = rows_pass(contract, " + ".join(flags))
+    return tally(table, contract, batch, flags).selectExpr("*", f"{is_valid} AS is_valid")
 
 
 @dataclass(frozen=True)
@@ -153,16 +142,18 @@ def certify(table: DataFrame, contract: Contract, name: str) -> Certified:
     if problems := schema_problems(table, contract):
         raise InvalidDataError(f"{name} breaks its contract: {'; '.join(problems)}")
     checks = {
-        **{f"bad {f.name}": ~cells.is_allowed(F.col(f.name), f) for f in contract.fields},
+        **{f"bad {f.name}": f"NOT {cells.is_allowed(quoted(f.name), f)}" for f in contract.fields},
         **{rule.code: breaks(rule) for rule in contract.row_rules},
     }
     parsed = parse(table, contract)
-    totals = parsed.agg(
-        F.count("*"), data_version(contract.names), *map(F.count_if, checks.values())
+    totals = parsed.selectExpr(
+        "count(*)",
+        f"{data_version(contract.names)} AS data_version",
+        *(f"count_if({failure}) AS {quoted(check)}" for check, failure in checks.items()),
     )
-    repeats = parsed.where(has_key(contract)).groupBy(*contract.key).count().where("count > 1")
+    keys = aggregate(parsed.where(has_key(contract)), contract.key, _copies="count(*)")
     (row_count, version, *failures), repeated = concurrently(
-        table.sparkSession, totals.first, repeats.count
+        table.sparkSession, totals.first, keys.where("_copies > 1").count
     )
     problems = [f"{check} in {n} rows" for check, n in zip(checks, failures, strict=True) if n]
     if repeated:
@@ -172,14 +163,3 @@ def certify(table: DataFrame, contract: Contract, name: str) -> Certified:
     if problems:
         raise InvalidDataError(f"{name} breaks its contract: {'; '.join(problems)}")
     return Certified(table, name, row_count, version)
-
-
-def _with_tally(
-    deliveries: DataFrame, rows: DataFrame, contract: Contract, flags: Mapping[str, Column]
-) -> DataFrame:
-    counts = tally(parse(spread(rows), contract), contract, "delivery_id", flags)
-    return deliveries.join(counts, "delivery_id", "left").fillna(0, counts.columns[1:])
-
-
-def _passes(deliveries: DataFrame, contract: Contract, unclean: str) -> Column:
-    return header_fits(header_names(deliveries), contract) & rows_pass(contract, unclean)

@@ -2,14 +2,13 @@
 
 from __future__ import annotations
 
-from itertools import chain
-
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from tablegate.contract import Contract
 from tablegate.functions import cells
+from tablegate.functions.sql import literal, sorted_struct
 from tablegate.operators import violations
+from tablegate.operators.relational import aggregate
 
 # Keys are in alphabetical order, so equal input gives identical JSON text.
 REPORT_SCHEMA = """
@@ -28,9 +27,9 @@ REPORT_SCHEMA = """
         status: string>"""
 
 
-def dataset_name(path: Column | str) -> Column:
+def dataset_name(path: str) -> str:
     """A file's name without its folders, which reports should not reveal."""
-    return F.substring_index(F.substring_index(path, "/", -1), "\\", -1)
+    return rf"substring_index(substring_index({path}, '/', -1), '\\', -1)"
 
 
 def validation_reports(verdicts: DataFrame, rows: DataFrame, contract: Contract) -> DataFrame:
@@ -38,72 +37,65 @@ def validation_reports(verdicts: DataFrame, rows: DataFrame, contract: Contract)
 
     A report has one entry per check and header name at most, however many rows fail.
     """
-    wording = _wording(contract)[F.col("code")]
-    issue = F.struct(
-        F.replace(wording[0], F.lit("{}"), F.coalesce("column_name", F.lit(""))).alias("check"),
-        "code",
-        F.col("column_name").alias("column"),
-        F.coalesce("examples", F.array()).alias("examples"),
-        "failure_count",
-        wording[1].alias("message"),
+    issue = sorted_struct(
+        {
+            "code": "code",
+            "column": "column_name",
+            "check": "replace(wording[0], '{}', coalesce(column_name, ''))",
+            "message": "wording[1]",
+            "failure_count": "failure_count",
+            "examples": "coalesce(examples, array())",
+        }
     )
-    ordered = F.sort_array(F.collect_list(F.struct("code", "column_name", issue.alias("issue"))))
-    listed = (
-        violations.issues(verdicts, rows, contract)
-        .groupBy("delivery_id")
-        .agg(ordered["issue"].alias("issues"))
+    found = violations.issues(verdicts, rows, contract)
+    listed = aggregate(
+        found.selectExpr("*", f"{_wording(contract)}[code] AS wording"),
+        ["delivery_id"],
+        issues=f"sort_array(collect_list(struct(code, column_name, {issue} AS issue))).issue",
     )
-    found = F.coalesce("issues", F.array())
-    report = F.struct(
-        "column_count",
-        dataset_name("batch_name").alias("dataset_name"),
-        "is_valid",
-        F.size(found).cast("bigint").alias("issue_count"),
-        found.alias("issues"),
-        "row_count",
-        F.lit(contract.schema_version).alias("schema_version"),
-        F.expr("IF(is_valid, 'accepted', 'rejected')").alias("status"),
+    report = sorted_struct(
+        {
+            "schema_version": literal(contract.schema_version),
+            "dataset_name": dataset_name("batch_name"),
+            "is_valid": "is_valid",
+            "status": "IF(is_valid, 'accepted', 'rejected')",
+            "row_count": "row_count",
+            "column_count": "column_count",
+            "issue_count": "coalesce(array_size(issues), 0L)",
+            "issues": "coalesce(issues, array())",
+        }
     )
     joined = verdicts.join(listed, "delivery_id", "left")
-    return joined.select("delivery_id", "batch_name", report.alias("report"))
+    return joined.selectExpr("delivery_id", "batch_name", f"{report} AS report")
 
 
-def as_json(report: Column) -> Column:
+def as_json(report: str) -> str:
     """A report as JSON text that keeps its null fields."""
-    return F.to_json(report, {"ignoreNullFields": "false"})
+    return f"to_json({report}, map('ignoreNullFields', 'false'))"
 
 
-def as_markdown(report: Column) -> Column:
+def as_markdown(report: str) -> str:
     """A report as a short Markdown page for the sender."""
-    heading = F.format_string(
-        "# %s: %s\n\n%d rows in %d columns, checked against contract version %s.\n",
-        _escaped(report["dataset_name"]),
-        report["status"],
-        report["row_count"],
-        report["column_count"],
-        report["schema_version"],
-    )
-    return F.concat(heading, F.concat_ws("", F.transform(report["issues"], _issue_section)))
-
-
-def _issue_section(issue: Column) -> Column:
-    examples = F.transform(issue["examples"], lambda text: F.concat(F.lit("\n- "), _escaped(text)))
-    return F.format_string(
-        "\n## %s (%d)\n\n%s\n%s\n",
-        F.concat_ws(" in ", issue["code"], _escaped(issue["column"])),
-        issue["failure_count"],
-        issue["message"],
-        F.concat_ws("", examples),
-    )
-
-
-def _escaped(text: Column) -> Column:
+    heading = rf"""format_string(
+        '# %s: %s\n\n%d rows in %d columns, checked against contract version %s.\n',
+        {_escaped(f"{report}.dataset_name")}, {report}.status,
+        {report}.row_count, {report}.column_count, {report}.schema_version)"""
+    section = rf"""format_string(
+        '\n## %s (%d)\n\n%s\n%s\n',
+        concat_ws(' in ', issue.code, {_escaped("issue.column")}), issue.failure_count,
+        issue.message,
+        concat_ws('', transform(issue.examples, example -> '\n- ' || {_escaped("example")})))"""
+    return f"concat_ws('', {heading}, transform({report}.issues, issue -> {section}))"
+
+
+def _escaped(text: str) -> str:
     """Delivered text made harmless: it stays on its line and cannot add links or markup."""
-    return F.regexp_replace(F.translate(text, "\r\n", "  "), r"([\\`*\[\]<>|])", r"\\$1")
+    markup, with_backslash = literal(r"([\\`*\[\]<>|])"), literal(r"\\$1")
+    return rf"regexp_replace(translate({text}, '\r\n', '  '), {markup}, {with_backslash})"
 
 
-def _wording(contract: Contract) -> Column:
-    """Each issue code's check name and message; ``{}`` stands for the column."""
+def _wording(contract: Contract) -> str:
+    """A map of each issue code's check name and message; ``{}`` stands for the column."""
     wording = {
         violations.MISSING_COLUMN: ("{}_present", "The header lacks this column."),
         violations.UNEXPECTED_COLUMN: ("known_columns", "This name is foreign or repeated."),
@@ -125,5 +117,5 @@ def _wording(contract: Contract) -> Column:
         },
         **{rule.code: (f"no_{rule.code}", rule.message) for rule in contract.row_rules},
     }
-    entries = ((F.lit(code), F.lit(list(texts))) for code, texts in wording.items())
-    return F.create_map(*chain.from_iterable(entries))
+    entries = (f"{literal(code)}, {literal(texts)}" for code, texts in wording.items())
+    return f"map({', '.join(entries)})"

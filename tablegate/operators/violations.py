@@ -5,15 +5,14 @@ from __future__ import annotations
 from collections.abc import Callable
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from tablegate.contract import Contract
-from tablegate.functions.cells import NULL_VALUE, cell_fault, is_missing
+from tablegate.functions.cells import NULL_VALUE, cell_fault, unless_missing
 from tablegate.functions.headers import header_fits, judged_names, misplaced_count
-from tablegate.functions.logic import all_of
-from tablegate.operators.records import breaks, is_clean, parse, raw
-from tablegate.operators.relational import compute_once, melt, union_all
+from tablegate.functions.sql import NO_TEXT, all_of, first_label, listed, literal, quoted, struct
+from tablegate.operators.records import breaks, is_unclean, parse, raw
+from tablegate.operators.relational import aggregate, compute_once, melt, union_all, window
 from tablegate.operators.running import group_sum, running
 from tablegate.operators.validation import header_names
 from tablegate.sources.scratch import materialize
@@ -42,24 +41,22 @@ def header_faults(deliveries: DataFrame, contract: Contract) -> DataFrame:
     is missing and positive if it is foreign or repeated.
     """
     names = header_names(deliveries)
-    entries = F.concat(
-        F.transform(judged_names(names, contract), lambda name: _entry(name, F.lit(1))),
-        F.transform(F.lit(contract.names), lambda name: _entry(name, F.lit(-1))),
-        F.array(_entry(F.lit(None).cast("string"), misplaced_count(names, contract))),
+    entries = f"""concat(
+        transform({judged_names(names, contract)}, n -> struct(n AS column_name, 1 AS weight)),
+        transform({literal(contract.names)}, n -> struct(n AS column_name, -1 AS weight)),
+        array(struct({NO_TEXT} AS column_name, {misplaced_count(names, contract)} AS weight)))"""
+    unfit = deliveries.where(f"NOT {header_fits(names, contract)}")
+    balances = aggregate(
+        unfit.selectExpr("delivery_id", f"inline({entries})"),
+        ["delivery_id", "column_name"],
+        balance="sum(weight)",
     )
-    code = (
-        F.when(F.isnull("column_name"), INCORRECT_COLUMN_ORDER)
-        .when(F.col("balance") < 0, MISSING_COLUMN)
-        .otherwise(UNEXPECTED_COLUMN)
-    )
-    return (
-        deliveries.where(~header_fits(names, contract))
-        .select("delivery_id", F.inline(entries))
-        .groupBy("delivery_id", "column_name")
-        .agg(F.sum("weight").alias("balance"))
-        .where("balance != 0")
-        .withColumns({"code": code, "failure_count": F.abs("balance")})
-        .select(*ISSUE_KEY, "failure_count")
+    codes = {INCORRECT_COLUMN_ORDER: "column_name IS NULL", MISSING_COLUMN: "balance < 0"}
+    return balances.where("balance != 0").selectExpr(
+        "delivery_id",
+        f"{first_label(codes, UNEXPECTED_COLUMN)} AS code",
+        "column_name",
+        "abs(balance) AS failure_count",
     )
 
 
@@ -69,30 +66,29 @@ def row_faults(rows: DataFrame, contract: Contract) -> DataFrame:
     The columns are ``delivery_id``, ``row_no``, ``column_name``, ``code`` and ``cell_text``. A
     broken rule has no column and no cell. Only unclean rows are taken apart.
     """
-    nothing = F.lit(None).cast("string")
     parts = [
         {
-            "column_name": F.lit(field.name),
-            "code": cell_fault(raw(field.name), F.col(field.name), field, contract),
-            "cell_text": raw(field.name).cast("string"),
+            "column_name": literal(field.name),
+            "code": cell_fault(raw(field.name), quoted(field.name), field, contract),
+            "cell_text": f"string({raw(field.name)})",
         }
         for field in contract.fields
     ]
-    parts += [
-        {"column_name": nothing, "code": F.when(breaks(rule), rule.code), "cell_text": nothing}
-        for rule in contract.row_rules
-    ]
-    unclean = compute_once(parse(rows, contract), _clean=is_clean(contract)).where("NOT _clean")
-    return melt(unclean, ["delivery_id", "row_no"], parts).where("code IS NOT NULL")
+    parts += [_row_failure(rule.code, breaks(rule)) for rule in contract.row_rules]
+    flagged = compute_once(parse(rows, contract), {"_is_unclean": is_unclean(contract)})
+    faults = melt(flagged.where("_is_unclean"), ["delivery_id", "row_no"], parts)
+    return faults.where("code IS NOT NULL")
 
 
 def in_sent_columns(faults: DataFrame, deliveries: DataFrame, contract: Contract) -> DataFrame:
     """Drop the faults of unlisted deliveries, and of cells whose column the header lacks."""
-    unsent = F.array_except(F.lit(contract.names), header_names(deliveries))
-    of_one_cell = F.isnotnull("column_name") & (F.col("code") != duplicate_key_code(contract))
-    joined = faults.join(deliveries.select("delivery_id", unsent.alias("_unsent")), "delivery_id")
-    is_moot = of_one_cell & F.array_contains("_unsent", F.col("column_name"))
-    return joined.where(~is_moot).drop("_unsent")
+    unsent = f"array_except({literal(contract.names)}, {header_names(deliveries)}) AS _unsent"
+    of_one_cell = f"column_name IS NOT NULL AND code != {literal(duplicate_key_code(contract))}"
+    return (
+        faults.join(deliveries.selectExpr("delivery_id", unsent), "delivery_id")
+        .where(f"NOT ({of_one_cell} AND array_contains(_unsent, column_name))")
+        .drop("_unsent")
+    )
 
 
 def repeated_rows(rows: DataFrame, contract: Contract) -> DataFrame:
@@ -101,24 +97,17 @@ def repeated_rows(rows: DataFrame, contract: Contract) -> DataFrame:
     Each has its place, its key cells, ``key_copies`` (null if the key is missing) and
     ``row_copies``. Cells compare as exact text, except that all missing cells are equal.
     """
-    counted = running(
-        materialize(_rows_sharing_a_key(rows, contract)),
-        ["delivery_id", "_record"],
-        ["row_no"],
-        row_copies=group_sum(F.lit(1)),
-    )
+    suspects = materialize(_rows_sharing_a_key(rows, contract))
+    counted = running(suspects, ["delivery_id", "_record"], ["row_no"], row_copies=group_sum("1"))
     return counted.where("key_copies > 1 OR row_copies > 1").drop("_record")
 
 
 def repeated_records(rows: DataFrame, contract: Contract) -> DataFrame:
     """``key_copies`` and ``row_copies``, once per distinct record whose key is not unique."""
-    return (
-        _rows_sharing_a_key(rows, contract)
-        .groupBy("delivery_id", "_record", "key_copies")
-        .agg(F.count("*").alias("row_copies"))
-        .withColumns({name: F.col(f"_record.{name}") for name in contract.key})
-        .drop("_record")
-    )
+    suspects = _rows_sharing_a_key(rows, contract)
+    records = aggregate(suspects, ["delivery_id", "_record", "key_copies"], row_copies="count(*)")
+    key = [f"_record.{quoted(name)}" for name in contract.key]
+    return records.selectExpr("delivery_id", *key, "key_copies", "row_copies")
 
 
 def issues(verdicts: DataFrame, rows: DataFrame, contract: Contract) -> DataFrame:
@@ -133,7 +122,7 @@ def issues(verdicts: DataFrame, rows: DataFrame, contract: Contract) -> DataFram
 
 def failed_checks(verdicts: DataFrame, rows: DataFrame, contract: Contract) -> DataFrame:
     """Only the ``ISSUE_KEY`` of each issue, which spares ranking the examples."""
-    found = _issues(verdicts, rows, contract, lambda failures: failures.select(ISSUE_KEY).distinct())
+    found = _issues(verdicts, rows, contract, lambda failed: failed.select(ISSUE_KEY).distinct())
     return found.select(ISSUE_KEY)
 
 
@@ -144,67 +133,61 @@ def _issues(
     summarize: Callable[[DataFrame], DataFrame],
 ) -> DataFrame:
     rejected = verdicts.where("NOT is_valid")
-    with_bad_rows = rejected.where("unclean_rows + duplicate_key_rows > 0")
-    failures = _row_failures(rows.join(with_bad_rows, "delivery_id", "left_semi"), contract)
-    too_small = rejected.where(F.col("row_count") < contract.minimum_rows).select(
-        "delivery_id", F.lit(MINIMUM_BATCH_SIZE).alias("code"), F.lit(1).alias("failure_count")
+    unclean, repeating = (
+        rows.join(rejected.where(f"{count} > 0"), "delivery_id", "left_semi")
+        # Rows without a key are unclean, and may repeat as whole records all the same.
+        for count in ("unclean_rows", "unclean_rows + duplicate_key_rows")
     )
-    row_issues = in_sent_columns(summarize(failures), rejected, contract)
+    shown = f"IF(code = '{NULL_VALUE}', '<null>', cell_text)"
+    failures = row_faults(unclean, contract).unionByName(_repeat_faults(repeating, contract))
+    example = f"concat_ws(', value=', 'row=' || row_no, {shown}) AS example"
+    too_small = rejected.where(f"row_count < {contract.minimum_rows}").selectExpr(
+        "delivery_id", f"'{MINIMUM_BATCH_SIZE}' AS code", "1L AS failure_count"
+    )
+    row_issues = in_sent_columns(summarize(failures.selectExpr("*", example)), rejected, contract)
     return union_all([row_issues, header_faults(rejected, contract), too_small])
 
 
-def _entry(name: Column, weight: Column) -> Column:
-    return F.struct(name.alias("column_name"), weight.alias("weight"))
+def _row_failure(code: str, condition: str) -> dict[str, str]:
+    return {"column_name": NO_TEXT, "code": first_label({code: condition}), "cell_text": NO_TEXT}
 
 
 def _rows_sharing_a_key(rows: DataFrame, contract: Contract) -> DataFrame:
     """Equal records have equal keys, so only keys need to be shuffled for the whole table."""
-    cell = {n: F.when(~is_missing(F.col(n), contract), F.col(n)).alias(n) for n in contract.names}
-    keyed = rows.withColumn("_key", F.struct(*(cell[name] for name in contract.key)))
-    shared = materialize(keyed.groupBy("delivery_id", "_key").count().where("count > 1"))
-    whole_key = all_of(F.isnotnull(f"_key.{name}") for name in contract.key)
-    return keyed.join(shared, ["delivery_id", "_key"]).select(
+    cells = {name: unless_missing(quoted(name), contract) for name in contract.names}
+    keyed = rows.selectExpr("*", f"{struct({name: cells[name] for name in contract.key})} AS _key")
+    counts = aggregate(keyed, ["delivery_id", "_key"], _copies="count(*)")
+    whole_key = all_of(f"_key.{quoted(name)} IS NOT NULL" for name in contract.key)
+    return keyed.join(materialize(counts.where("_copies > 1")), ["delivery_id", "_key"]).selectExpr(
         "delivery_id",
         "row_no",
-        *contract.key,
-        F.when(whole_key, F.col("count")).alias("key_copies"),
-        F.struct(*cell.values()).alias("_record"),
+        *map(quoted, contract.key),
+        f"IF({whole_key}, _copies, NULL) AS key_copies",
+        f"{struct(cells)} AS _record",
     )
 
 
-def _row_failures(rows: DataFrame, contract: Contract) -> DataFrame:
-    nothing = F.lit(None).cast("string")
+def _repeat_faults(rows: DataFrame, contract: Contract) -> DataFrame:
     repeated_key = {
-        "column_name": F.lit(",".join(contract.key)),
-        "code": F.when(F.col("key_copies") > 1, duplicate_key_code(contract)),
-        "cell_text": F.concat_ws(",", *contract.key),
-    }
-    repeated_record = {
-        "column_name": nothing,
-        "code": F.when(F.col("row_copies") > 1, DUPLICATE_ROWS),
-        "cell_text": nothing,
+        "column_name": literal(",".join(contract.key)),
+        "code": first_label({duplicate_key_code(contract): "key_copies > 1"}),
+        "cell_text": f"concat_ws(',', {listed(contract.key)})",
     }
-    repeats = melt(
-        repeated_rows(rows, contract), ["delivery_id", "row_no"], [repeated_key, repeated_record]
-    )
-    shown = F.when(F.col("code") == NULL_VALUE, "<null>").otherwise(F.col("cell_text"))
-    example = F.concat_ws(", value=", F.concat(F.lit("row="), "row_no"), shown)
-    failures = row_faults(rows, contract).unionByName(repeats.where("code IS NOT NULL"))
-    return failures.select(*ISSUE_KEY, "row_no", example.alias("example"))
+    parts = [repeated_key, _row_failure(DUPLICATE_ROWS, "row_copies > 1")]
+    faults = melt(repeated_rows(rows, contract), ["delivery_id", "row_no"], parts)
+    return faults.where("code IS NOT NULL")
 
 
 def _with_counts_and_examples(failures: DataFrame, limit: int) -> DataFrame:
     """Count each issue and keep its first examples, without gathering a huge issue anywhere."""
-    part = F.expr(f"pmod(xxhash64(row_no DIV {_NEIGHBOURING_ROWS}), {_EXAMPLE_PARTS})")
-    in_part = Window.partitionBy(*ISSUE_KEY, "_part").orderBy("example")
-    whole_part = in_part.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    return (
-        failures.withColumn("_part", part)
-        .withColumns({"rank": F.row_number().over(in_part), "size": F.count("*").over(whole_part)})
-        .where(F.col("rank") <= limit)
-        .groupBy(*ISSUE_KEY)
-        .agg(
-            F.expr("sum(size) FILTER (WHERE rank = 1)").alias("failure_count"),
-            F.slice(F.sort_array(F.collect_list("example")), 1, limit).alias("examples"),
-        )
+    part = f"pmod(xxhash64(row_no DIV {_NEIGHBOURING_ROWS}), {_EXAMPLE_PARTS}) AS part"
+    in_part = window([*ISSUE_KEY, "part"], ["example"])
+    ranked = failures.selectExpr(*ISSUE_KEY, "example", part).selectExpr(
+        "*", f"row_number() OVER ({in_part}) AS rank", f"{group_sum('1').over(in_part)} AS size"
+    )
+    return aggregate(
+        ranked.where(f"rank <= {limit}"),
+        ISSUE_KEY,
+        failure_count="sum(size) FILTER (WHERE rank = 1)",
+        examples=f"slice(sort_array(collect_list(example)), 1, {limit})",
     )

@@ -2,19 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablegate.customers import CUSTOMERS
 from tablegate.functions.cells import is_allowed
 from tablegate.operators import drift
-from tablegate.operators.deliveries import records_of
+from tablegate.operators.deliveries import records_of, with_fingerprints
 from tablegate.operators.distances import order_measures, share_measures
 from tablegate.operators.drift_reports import Baseline, reported_verdicts
 from tablegate.operators.drift_summary import screen, summarize_baseline
 from tablegate.operators.histogram import histogram
-from tablegate.operators.records import parse
-from tablegate.operators.relational import spread
+from tablegate.operators.relational import with_columns
 from tablegate.plans.inputs import PER_DELIVERY, Inputs, month_of
 from tablegate.session import concurrently
 from tablegate.settings import DriftPolicy
@@ -33,7 +32,8 @@ def drift_report(spark: SparkSession, data_dir: str, workspace: str | None = Non
     baseline, accepted = concurrently(
         spark, lambda: Baseline.prepare(inputs.baseline, CUSTOMERS), inputs.accepted
     )
-    publish_drift_reports(store, baseline, accepted, inputs.rows, CUSTOMERS, POLICY)
+    versioned = with_fingerprints(accepted, inputs.rows, CUSTOMERS)
+    publish_drift_reports(store, baseline, versioned, inputs.rows, CUSTOMERS, POLICY)
     return reported_verdicts(store.read(DRIFT_REPORTS).join(accepted, PER_DELIVERY, "left_semi"))
 
 
@@ -43,7 +43,7 @@ def drift_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     baseline, verdicts = concurrently(
         spark, lambda: drift.feature_counts(inputs.baseline, CUSTOMERS), inputs.verdicts
     )
-    valid = records_of(verdicts.where("is_valid"), spread(inputs.rows), CUSTOMERS)
+    valid = records_of(verdicts.where("is_valid"), inputs.rows, CUSTOMERS)
     counts = drift.feature_counts(valid, CUSTOMERS, PER_DELIVERY)
     columns = drift.column_verdicts(baseline, counts, PER_DELIVERY, POLICY)
     gate = drift.drift_gate(columns, CUSTOMERS, PER_DELIVERY, POLICY)
@@ -80,7 +80,7 @@ def drift_target(spark: SparkSession, data_dir: str) -> DataFrame:
 def drift_ks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test every delivery's numeric features with the two-sample Kolmogorov-Smirnov test."""
     measured = _numeric_measures(Inputs(spark, data_dir))
-    return _select(measured, "value_count", F.col("ks").alias("statistic"), *_tested("ks_p_value"))
+    return _select(measured, "value_count", "ks AS statistic", *_tested("ks_p_value"))
 
 
 def drift_wasserstein(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,27 +92,23 @@ def drift_chi_square(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test whether every delivery's category counts fit the baseline's shares."""
     return _select(
         _category_measures(Inputs(spark, data_dir)),
-        F.expr("distinct_count - 1 AS degrees_of_freedom"),
-        F.col("chi_square").alias("statistic"),
+        "distinct_count - 1 AS degrees_of_freedom",
+        "chi_square AS statistic",
         *_tested("chi_square_p_value"),
     )
 
 
 def drift_jensen_shannon(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how far every delivery's mix of categories has moved from the baseline's."""
-    return _select(
-        _category_measures(Inputs(spark, data_dir)),
-        F.col("distinct_count").alias("category_count"),
-        *_far("jensen_shannon"),
-    )
+    measured = _category_measures(Inputs(spark, data_dir))
+    return _select(measured, "distinct_count AS category_count", *_far("jensen_shannon"))
 
 
 def drift_z_test(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test whether every delivery's churn rate differs from the baseline's."""
     inputs = Inputs(spark, data_dir)
-    values = parse(inputs.rows, CUSTOMERS)
-    tests = drift.rate_tests(inputs.baseline, values, CUSTOMERS.target, PER_DELIVERY)
-    return tests.withColumn("is_drifted", F.col("p_value") < POLICY.p_value_threshold)
+    tests = drift.rate_tests(inputs.baseline, inputs.values(), CUSTOMERS.target, PER_DELIVERY)
+    return with_columns(tests, {"is_drifted": POLICY.is_unlikely("p_value")})
 
 
 def approx_drift_distances(
@@ -120,8 +116,8 @@ def approx_drift_distances(
 ) -> DataFrame:
     """Screen every delivery's allowed numbers against a small stored summary of the baseline."""
     inputs, numerics = Inputs(spark, data_dir), CUSTOMERS.numerics
-    allowed = {name: F.when(is_allowed(F.col(name), CUSTOMERS[name]), F.col(name)) for name in numerics}
-    store, values = Store(spark, workspace), inputs.values().withColumns(allowed)
+    allowed = {name: f"IF({is_allowed(name, CUSTOMERS[name])}, {name}, NULL)" for name in numerics}
+    store, values = Store(spark, workspace), with_columns(inputs.values(), allowed)
     summary, counts = concurrently(
         spark,
         lambda: store.replace(BASELINE_SUMMARY, summarize_baseline(inputs.baseline, numerics)),
@@ -185,36 +181,32 @@ def request_drift_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
 def _accepted_by(inputs: Inputs, period: str) -> DataFrame:
     """The accepted rows, each with the first day of the calendar period in which it arrived."""
     dated = inputs.accepted().withColumn(period, F.trunc("received_at", period))
-    return records_of(dated, spread(inputs.rows), CUSTOMERS, period)
+    return records_of(dated, inputs.rows, CUSTOMERS, period)
 
 
 def _numeric_measures(inputs: Inputs) -> DataFrame:
-    sides = _both_sides(inputs, inputs.values(), numeric=CUSTOMERS.numerics)
-    return order_measures(*sides, PER_DELIVERY)
+    return order_measures(*_both_sides(inputs, numeric=CUSTOMERS.numerics), PER_DELIVERY)
 
 
 def _category_measures(inputs: Inputs) -> DataFrame:
-    sides = _both_sides(inputs, parse(inputs.rows, CUSTOMERS), categorical=CUSTOMERS.categoricals)
-    return share_measures(*sides, PER_DELIVERY)
+    return share_measures(*_both_sides(inputs, categorical=CUSTOMERS.categoricals), PER_DELIVERY)
 
 
-def _both_sides(inputs: Inputs, values: DataFrame, **columns: list[str]) -> list[DataFrame]:
+def _both_sides(inputs: Inputs, **columns: list[str]) -> list[DataFrame]:
     return concurrently(
         inputs.spark,
         lambda: materialize(histogram(inputs.baseline, **columns)),
-        lambda: materialize(histogram(values, PER_DELIVERY, **columns)),
+        lambda: materialize(histogram(inputs.values(), PER_DELIVERY, **columns)),
     )
 
 
-def _select(measured: DataFrame, *columns: Column | str) -> DataFrame:
-    return measured.select("delivery_id", "column_name", *columns)
+def _select(measured: DataFrame, *columns: str) -> DataFrame:
+    return measured.selectExpr("delivery_id", "column_name", *columns)
 
 
-def _tested(p_value: str) -> list[Column]:
-    score = F.col(p_value)
-    return [score.alias("p_value"), (score < POLICY.p_value_threshold).alias("is_drifted")]
+def _tested(p_value: str) -> list[str]:
+    return [f"{p_value} AS p_value", f"{POLICY.is_unlikely(p_value)} AS is_drifted"]
 
 
-def _far(distance: str) -> list[Column]:
-    score = F.col(distance)
-    return [score.alias("distance"), (score >= POLICY.distance_threshold).alias("is_drifted")]
+def _far(distance: str) -> list[str]:
+    return [f"{distance} AS distance", f"{POLICY.is_far(distance)} AS is_drifted"]

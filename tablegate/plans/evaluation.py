@@ -9,8 +9,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tablegate.functions.sql import literal
 from tablegate.operators import metrics
-from tablegate.operators.relational import melt
+from tablegate.operators.relational import aggregate, melt
 from tablegate.plans.inputs import Inputs
 from tablegate.settings import METRICS
 
@@ -21,8 +22,8 @@ CUTOFF_PERCENTS = range(5, 100, 5)
 
 def confusion_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each run its confusion matrix, class counts, precision, recall and F1."""
-    runs = Inputs(spark, data_dir).usable_predictions().groupBy(PER_RUN)
-    counts = runs.agg(*metrics.confusion_counts())
+    predictions = Inputs(spark, data_dir).usable_predictions()
+    counts = aggregate(predictions, PER_RUN, **metrics.CONFUSION_COUNTS)
     totals = counts.selectExpr("*", "tn + fp AS retained_count", "fn + tp AS churned_count")
     return metrics.with_class_metrics(totals)
 
@@ -56,7 +57,7 @@ def select_best_candidate(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = Inputs(spark, data_dir)
     measured = metrics.evaluate(inputs.usable_predictions(), PER_RUN).where("roc_auc IS NOT NULL")
     rivals = inputs.table("candidate_runs").where("failure IS NULL").join(measured, PER_RUN)
-    choices = [{"primary_metric": F.lit(name), "selected_value": F.col(name)} for name in METRICS]
+    choices = [{"primary_metric": literal(name), "selected_value": name} for name in METRICS]
     entries = melt(rivals, ["training_id", "run_id", "algorithm", *METRICS], choices)
     contest = ["training_id", "primary_metric"]
     return (

@@ -16,7 +16,8 @@ def training_precheck(spark: SparkSession, data_dir: str) -> DataFrame:
     """Name the first precondition of training that each delivery would miss, or ``ok``."""
     inputs = Inputs(spark, data_dir)
     verdicts = precheck_deliveries(inputs.deliveries, inputs.rows, CUSTOMERS)
-    return verdicts.withColumnsRenamed({"negatives": "retained_count", "positives": "churned_count"})
+    names = {"negatives": "retained_count", "positives": "churned_count"}
+    return verdicts.withColumnsRenamed(names)
 
 
 def stratified_split(

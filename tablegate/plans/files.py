@@ -67,12 +67,11 @@ def scan_csv_folder(spark: SparkSession, data_dir: str) -> DataFrame:
 def export_customers_csv(
     spark: SparkSession, data_dir: str, workspace: str | None = None
 ) -> DataFrame:
-    """Publish the baseline as reproducible CSV, and return each record as it stands in the files."""
+    """Publish the baseline as reproducible CSV, and return each record as it was written."""
     with Store(spark, workspace).folder(EXPORT) as folder:
         write_csv(Inputs(spark, data_dir).baseline, CUSTOMERS, folder)
     records = CsvFolder(spark, folder).records().where("record_no > 0")
-    line = F.col("text")
-    return records.select(split_fields(line)[0].alias("customer_id"), line.alias("line"))
+    return records.selectExpr(f"{split_fields('text')}[0] AS customer_id", "text AS line")
 
 
 def file_data_versions(spark: SparkSession, data_dir: str) -> DataFrame:

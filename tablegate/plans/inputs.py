@@ -11,7 +11,6 @@ from tablegate.operators.curation import curate, union_sources
 from tablegate.operators.deliveries import current
 from tablegate.operators.metrics import usable
 from tablegate.operators.records import parse
-from tablegate.operators.relational import spread
 from tablegate.operators.requests import good_requests
 from tablegate.operators.validation import judge
 from tablegate.session import with_runtime_defaults
@@ -62,7 +61,7 @@ class Inputs:
 
     def values(self) -> DataFrame:
         """All delivered rows as typed values, allowed or not; null where there is no value."""
-        return parse(spread(self.rows), CUSTOMERS)
+        return parse(self.rows, CUSTOMERS)
 
     def verdicts(self) -> DataFrame:
         """Every delivery with its verdict."""

@@ -18,7 +18,7 @@ POLICY = PromotionPolicy()
 def register_candidate_runs(
     spark: SparkSession, data_dir: str, workspace: str | None = None
 ) -> DataFrame:
-    """Log every successful run with its metrics and lineage, and register each training's winner."""
+    """Log every successful run with metrics and lineage, and register each training's winner."""
     inputs = Inputs(spark, data_dir)
     ledger = _ledger(inputs, workspace)
     measured = evaluate(inputs.usable_predictions(), ["run_id"]).select("run_id", *METRICS)

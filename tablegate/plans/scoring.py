@@ -3,15 +3,15 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tablegate.customers import CUSTOMERS
-from tablegate.functions.logic import all_of, is_true
+from tablegate.functions.sql import all_of, is_true, literal
 from tablegate.models import serving
 from tablegate.models.scoring import MODEL_KEY
 from tablegate.operators import metrics
 from tablegate.operators.deliveries import records_of
 from tablegate.operators.records import labelled
+from tablegate.operators.relational import aggregate
 from tablegate.operators.requests import distinct_requests
 from tablegate.plans.inputs import Inputs, month_of
 from tablegate.session import concurrently
@@ -77,10 +77,12 @@ def late_label_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
         records.withColumnRenamed(CUSTOMERS.target, "label"),
         CUSTOMERS.key,
     )
-    counts = matched.groupBy("model_name", month_of("requested_at")).agg(
-        F.count("*").alias("scored_count"),
-        F.count("label").alias("labelled_count"),
-        *metrics.confusion_counts(),
+    counts = aggregate(
+        matched.select("*", month_of("requested_at")),
+        ["model_name", "month"],
+        scored_count="count(*)",
+        labelled_count="count(label)",
+        **metrics.CONFUSION_COUNTS,
     )
     return metrics.with_class_metrics(counts).drop("precision", "recall")
 
@@ -103,8 +105,8 @@ def champion_on_deliveries(
     accepted, champions = concurrently(spark, inputs.accepted, inputs.registry().load_champions)
     records = labelled(records_of(accepted, inputs.rows, CUSTOMERS), CUSTOMERS, "delivery_id")
     meets = all_of(
-        is_true(F.round(name, metrics.COMPARED_DECIMALS) >= least)
+        is_true(f"{metrics.as_compared(name)} >= {literal(least)}")
         for name, least in policy.minimums.items()
     )
     measured = metrics.evaluate(champions.score_with_each(records), keys)
-    return measured.select(*keys, "row_count", *policy.minimums, meets.alias("meets_minimums"))
+    return measured.selectExpr(*keys, "row_count", *policy.minimums, f"{meets} AS meets_minimums")

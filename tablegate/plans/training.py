@@ -17,7 +17,7 @@ from tablegate.models.catalog import DEFAULT_PLAN, LOGISTIC_REGRESSION, RANDOM_F
 from tablegate.models.training import Experiment, Fitter, measure
 from tablegate.operators.curation import curate_versions
 from tablegate.operators.deliveries import accepted, received_before
-from tablegate.operators.metrics import predicted_class
+from tablegate.operators.metrics import PREDICTED_CLASS
 from tablegate.operators.records import labelled
 from tablegate.operators.relational import spread, union_all
 from tablegate.plans.inputs import Inputs
@@ -168,11 +168,8 @@ def retraining_gain(
 
 def _predict_holdout(inputs: Inputs, algorithm: str) -> DataFrame:
     model = Fitter(inputs.baseline, CUSTOMERS, POLICY.seed).fit(Candidate(algorithm))
-    return with_probability(spread(inputs.holdout), model, "churn_probability").select(
-        "customer_id",
-        "churned",
-        "churn_probability",
-        predicted_class("churn_probability").alias("predicted_class"),
+    return with_probability(spread(inputs.holdout), model, "probability").selectExpr(
+        "customer_id", "churned", "probability AS churn_probability", PREDICTED_CLASS
     )
 
 

@@ -97,13 +97,13 @@ def validation_report_json(
     verdicts = materialize(judge(current(inputs.deliveries), inputs.rows, CUSTOMERS))
     store.replace(CURRENT_REPORTS, validation_reports(verdicts, inputs.rows, CUSTOMERS), "json")
     brief = "concat_ws(':', issue.code, coalesce(issue.column, ''), issue.failure_count)"
-    return spark.read.json(store.folders(CURRENT_REPORTS), REPORT_SCHEMA).select(
+    return spark.read.json(store.folders(CURRENT_REPORTS), REPORT_SCHEMA).selectExpr(
         "batch_name",
         "report.status",
         "report.row_count",
         "report.issue_count",
-        F.expr(f"array_join(transform(report.issues, issue -> {brief}), ';') AS issue_list"),
-        as_json(F.col("report")).alias("report"),
+        f"array_join(transform(report.issues, issue -> {brief}), ';') AS issue_list",
+        f"{as_json('report')} AS report",
     )
 
 

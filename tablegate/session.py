@@ -17,6 +17,10 @@ from tablegate.errors import SizeLimitError
 
 MAX_CONCURRENT_JOBS = 6
 
+# Spark does not cut a file scan into pieces smaller than this.
+SMALLEST_SPLIT_BYTES = 4 * 1024 * 1024
+SMALL_BYTES_SETTING = "spark.tablegate.smallTableBytes"
+
 # What the jobs count on at scale. These can be set on a session that is already running.
 RUNTIME_DEFAULTS = {
     # Split a skewed join even where that costs the next operator a shuffle.
@@ -34,6 +38,8 @@ STARTUP_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     # Recording the Python call site of every expression triples the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # One pass through the lifecycle generates more classes than the default cache holds.
+    "spark.sql.codegen.cache.maxEntries": "4000",
 }
 
 
@@ -46,7 +52,11 @@ def get_session(overrides: Mapping[str, str] | None = None) -> SparkSession:
 
 def with_runtime_defaults(spark: SparkSession) -> SparkSession:
     """Apply those ``RUNTIME_DEFAULTS`` that the session's owner has not decided otherwise."""
-    for name, value in RUNTIME_DEFAULTS.items():
+    defaults, context = dict(RUNTIME_DEFAULTS), spark.sparkContext
+    if context.master.startswith("local"):
+        # A stream opens a state store per partition, and Spark's 200 are too many for one machine.
+        defaults["spark.sql.shuffle.partitions"] = str(context.defaultParallelism)
+    for name, value in defaults.items():
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)
     return spark
@@ -63,6 +73,17 @@ def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     return [future.result() for future in futures]
 
 
+def estimated_bytes(table: DataFrame) -> int:
+    """The optimizer's estimate of a table's size, from the files that it is computed from."""
+    return int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
+def is_small(table: DataFrame) -> bool:
+    """Whether a table is no more than one task's work, which is known without running a job."""
+    limit = table.sparkSession.conf.get(SMALL_BYTES_SETTING, str(SMALLEST_SPLIT_BYTES))
+    return estimated_bytes(table) <= int(limit)
+
+
 def collect_bounded(table: DataFrame, limit: int, what: str) -> list[Row]:
     """Fetch a table that has to be small, and fail rather than cut it off if it is not."""
     rows = table.take(limit + 1)

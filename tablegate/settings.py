@@ -3,16 +3,20 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from typing import Any
 
 from tablegate.contract import Contract
 from tablegate.customers import CUSTOMERS
 from tablegate.errors import ConfigurationError
+from tablegate.functions.sql import literal
 from tablegate.models.catalog import DEFAULT_PLAN, Candidate
 
 METRICS = ("roc_auc", "pr_auc", "f1", "precision", "recall")
 
+DRIFT_TESTS = ("ks", "chi_square", "z_test")
+DRIFT_DISTANCES = ("wasserstein", "jensen_shannon")
+
 
 def _require_shares(policy: object, *names: str) -> None:
     for name in names:
@@ -26,7 +30,8 @@ class DriftPolicy:
 
     Against a large baseline a significance test flags shifts too small to matter, so tests are
     used up to ``largest_tested_baseline`` rows and distances beyond. A numeric column with at
-    most ``few_values`` distinct values is compared like a categorical one.
+    most ``few_values`` distinct values is compared like a categorical one. ``methods`` overrides
+    that choice for the columns that it names.
     """
 
     significant_share: float = 0.25
@@ -34,9 +39,20 @@ class DriftPolicy:
     distance_threshold: float = 0.1
     largest_tested_baseline: int = 1000
     few_values: int = 5
+    methods: Mapping[str, str] = field(default_factory=dict, hash=False)
 
     def __post_init__(self) -> None:
         _require_shares(self, "significant_share", "p_value_threshold")
+        if unknown := set(self.methods.values()) - {*DRIFT_TESTS, *DRIFT_DISTANCES}:
+            raise ConfigurationError(f"unknown drift methods: {', '.join(sorted(unknown))}")
+
+    def is_unlikely(self, p_value: str) -> str:
+        """SQL for whether a test's p-value means drift."""
+        return f"{p_value} < {literal(self.p_value_threshold)}"
+
+    def is_far(self, distance: str) -> str:
+        """SQL for whether a distance means drift."""
+        return f"{distance} >= {literal(self.distance_threshold)}"
 
 
 @dataclass(frozen=True)

@@ -12,6 +12,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablegate.functions import csv_text
+from tablegate.functions.sql import listed
+from tablegate.operators.relational import aggregate, with_columns
 from tablegate.operators.running import max_before, running, sum_before
 from tablegate.session import local_table
 from tablegate.sources.scratch import materialize
@@ -46,8 +48,8 @@ class CsvFolder:
         """The ``text`` of every record by ``file`` and ``record_no``; the header is number 0."""
         limit = self._spark.conf.get(WHOLE_FILE_BYTES_SETTING, str(DEFAULT_WHOLE_FILE_BYTES))
         is_large = F.col("_metadata.file_size") > int(limit)
-        cut = F.posexplode(csv_text.split_records(F.col("content").cast("string")))
-        records = self._scan.where(~is_large).select(_file(), cut.alias("record_no", "text"))
+        cut = f"posexplode({csv_text.split_records('string(content)')}) AS (record_no, text)"
+        records = self._scan.where(~is_large).select(_file(), F.expr(cut))
         if self._scan.where(is_large).isEmpty():
             return records
         large = self._spark.read.text(self._path, lineSep="\n", **self._options).where(is_large)
@@ -56,9 +58,9 @@ class CsvFolder:
             F.col("_metadata.file_block_start").alias("split"),
             F.col("value").alias("text"),
         )
-        if not lines.where(csv_text.ends_inside_quotes(F.col("text"))).isEmpty():
+        if not lines.where(csv_text.ends_inside_quotes("text")).isEmpty():
             lines = _rejoined(lines)
-        trimmed = lines.withColumn("text", csv_text.without_carriage_return(F.col("text")))
+        trimmed = with_columns(lines, {"text": csv_text.without_carriage_return("text")})
         return records.unionByName(_numbered(trimmed.where("text != ''")))
 
 
@@ -81,19 +83,21 @@ def _numbered(records: DataFrame) -> DataFrame:
 
 def _rejoined(lines: DataFrame) -> DataFrame:
     """Join the lines of each record. A record stays in the split in which it starts."""
-    place = F.struct(*_LINE_ORDER)
-    start, end = F.when(~F.col("starts_inside"), place), F.when(~F.col("ends_inside"), place)
+    place = f"struct({listed(_LINE_ORDER)})"
+    start = f"IF(starts_inside, NULL, {place})"
     marked = _with_quote_state(lines)
-    last_ends = marked.groupBy("file").agg(F.max(end).alias("last_end"))
-    pieces = F.sort_array(F.collect_list(F.struct(*_LINE_ORDER, "text")))["text"]
-    return (
+    last_ends = aggregate(marked, ["file"], last_end=f"max(IF(ends_inside, NULL, {place}))")
+    pieces = (
         running(marked, ["file"], _LINE_ORDER, earlier_start=max_before(start))
         .join(last_ends, "file")
         # A quote that never closes spoils the file. Its first line shows that, so the rest of
         # the file need not be gathered into the record.
-        .where(~F.col("starts_inside") | (place <= F.col("last_end")))
-        .groupBy("file", F.coalesce(start, "earlier_start").alias("start"))
-        .agg(F.array_join(pieces, "\n").alias("text"))
+        .where(f"NOT starts_inside OR {place} <= last_end")
+        .selectExpr("*", f"coalesce({start}, earlier_start) AS start")
+    )
+    in_order = f"sort_array(collect_list(struct({place}, text))).text"
+    return (
+        aggregate(pieces, ["file", "start"], text=rf"array_join({in_order}, '\n')")
         .select("file", "start.*", "text")
         .repartition("file", "split")
         .sortWithinPartitions("file", *_LINE_ORDER)
@@ -107,18 +111,18 @@ def _with_quote_state(lines: DataFrame) -> DataFrame:
     A line keeps the state, flips it, or fixes it whatever it was. So the state before a line is
     the last fixed one, flipped as often as there were flips since.
     """
-    text = F.col("text")
-    effects = {
-        "line": F.monotonically_increasing_id(),
-        "opens": csv_text.ends_inside_quotes(text),
-        "stays": csv_text.ends_inside_quotes(F.concat(F.lit('"'), text)),
-    }
-    flips = sum_before(F.expr("INT(opens AND NOT stays)"))
-    counted = running(materialize(lines.withColumns(effects)), ["file"], _LINE_ORDER, flips=flips)
-    fixed = F.expr("IF(opens = stays, struct(split, line, flips + INT(opens) AS parity), NULL)")
+    effects = lines.selectExpr(
+        "*",
+        "monotonically_increasing_id() AS line",
+        f"{csv_text.ends_inside_quotes('text')} AS opens",
+        f"{csv_text.stays_inside_quotes('text')} AS stays",
+    )
+    flips = sum_before("int(opens AND NOT stays)")
+    counted = running(materialize(effects), ["file"], _LINE_ORDER, flips=flips)
+    fixed = max_before("IF(opens = stays, struct(split, line, flips + int(opens) AS parity), NULL)")
     return materialize(
-        running(materialize(counted), ["file"], _LINE_ORDER, fixed=max_before(fixed))
-        .withColumn("starts_inside", F.expr("(flips + zeroifnull(fixed.parity)) % 2 = 1"))
-        .withColumn("ends_inside", F.expr("IF(starts_inside, stays, opens)"))
+        running(materialize(counted), ["file"], _LINE_ORDER, fixed=fixed)
+        .selectExpr("*", "(flips + coalesce(fixed.parity, 0)) % 2 = 1 AS starts_inside")
+        .selectExpr("*", "IF(starts_inside, stays, opens) AS ends_inside")
         .select("file", *_LINE_ORDER, "text", "starts_inside", "ends_inside")
     )

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from urllib.parse import quote
 from uuid import uuid4
@@ -59,7 +60,7 @@ def write_files(files: DataFrame, folder: str) -> None:
     """
     location = Location(files.sparkSession, folder)
     location.make_folder()
-    address = quote(str(location), safe=":/@")
+    address = quote(re.sub(r"\As3a:", "s3:", str(location)), safe=":/@")
 
     # Uses nothing from this package, which therefore need not be installed on the executors.
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -24,10 +24,6 @@ class Location:
     def exists(self) -> bool:
         return self._fs.exists(self._path)
 
-    def size(self) -> int:
-        """The bytes in this file, or in all files below this folder."""
-        return self._fs.getContentSummary(self._path).getLength()
-
     def names(self) -> list[str]:
         """The sorted names directly in this folder; none if the folder is absent."""
         if not self.exists():

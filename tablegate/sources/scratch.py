@@ -15,6 +15,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 
 from tablegate.errors import ConfigurationError
+from tablegate.session import is_small
 from tablegate.sources.filesystem import Location
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -60,6 +61,11 @@ def materialize(
     return spark.read.schema(table.schema).parquet(folder)
 
 
+def reusable(table: DataFrame) -> DataFrame:
+    """Prepare a table for being read several times: store it, unless it is small."""
+    return table if is_small(table) else materialize(table)
+
+
 @contextmanager
 def scratch_scope() -> Iterator[None]:
     """Release the scratch folders made inside the block, so a stream does not pile them up."""

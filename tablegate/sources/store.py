@@ -17,6 +17,7 @@ import logging
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from copy import deepcopy
+from dataclasses import dataclass
 from typing import Any
 from uuid import uuid4
 
@@ -31,6 +32,15 @@ from tablegate.sources.scratch import fresh_path, materialize
 log = logging.getLogger(__name__)
 
 
+@dataclass(frozen=True)
+class Staged:
+    """Rows that lie in a store, partitioned ``by`` a column, but that no manifest names yet."""
+
+    folder: str
+    by: str
+    rows: DataFrame
+
+
 class Store:
     """The outputs under one folder, as of the latest manifest or of an earlier ``version``.
 
@@ -103,16 +113,32 @@ class Store:
             rows = rows.unionByName(self.read(name).join(rows, list(key), "left_anti"))
         self.replace(name, rows)
 
-    def distribute(self, rows: DataFrame, by: str, names: Sequence[str]) -> None:
-        """In one pass, append each row to the one of these tables that its column ``by`` names."""
-        relative = f"{by}/{uuid4().hex}"
-        schema = rows.drop(by).schema.jsonValue()
+    def stage(self, rows: DataFrame, by: str) -> Staged:
+        """Write rows in one pass, in a part per value of a column, without publishing them."""
+        folder = f"{by}/{uuid4().hex}"
+        rows.write.parquet(f"{self.root}/{folder}", partitionBy=by)
+        written = self.spark.read.schema(rows.schema).parquet(f"{self.root}/{folder}")
+        return Staged(folder, by, written)
+
+    def attach(self, name: str, staged: Staged, value: str | int) -> None:
+        """Append to a table the staged rows that have this value. Nothing is copied."""
+        part = f"{staged.folder}/{staged.by}={value}"
+        schema = StructType([field for field in staged.rows.schema if field.name != staged.by])
+        Location(self.spark, f"{self.root}/{part}").make_folder()
+        with self.transaction():
+            self._enter(name, part, append=True, format="parquet", schema=schema.jsonValue())
+
+    def distribute(self, rows: DataFrame, by: str, names: Sequence[str]) -> DataFrame:
+        """Append each row to the one of these tables that ``by`` names, and scan what was added."""
+        staged = self.stage(rows, by)
         with self.transaction():
-            rows.write.parquet(f"{self.root}/{relative}", partitionBy=by)
             for name in names:
-                part = f"{relative}/{by}={name}"
-                Location(self.spark, f"{self.root}/{part}").make_folder()
-                self._enter(name, part, append=True, format="parquet", schema=schema)
+                self.attach(name, staged, name)
+        return staged.rows
+
+    def compact(self, name: str) -> None:
+        """Rewrite a table that many small appends have scattered, as one folder."""
+        self.replace(name, self.read(name), self._state["outputs"][name]["format"])
 
     def withdraw(self, name: str) -> None:
         """Stop publishing an output. Its files stay, for readers of earlier versions."""

@@ -4,11 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from tablegate.functions.logic import is_true
+from tablegate.functions.sql import is_true
 from tablegate.sources.scratch import scratch_folder, scratch_scope
 from tablegate.sources.store import Store
 
@@ -54,14 +54,14 @@ def start(
     )
 
 
-def replay(table: DataFrame, comes_first: Column, job: Callable[[DataFrame], StreamingQuery]) -> None:
+def replay(table: DataFrame, comes_first: str, job: Callable[[DataFrame], StreamingQuery]) -> None:
     """Backfill a streaming job with a whole stored table.
 
-    The rows arrive as files in two waves. The job stops after the first wave and is started
-    again, from its saved progress, for the rest.
+    The rows arrive as files in two waves, beginning with those on which ``comes_first`` holds.
+    The job stops after that wave and is started again, from its saved progress, for the rest.
     """
     spark = table.sparkSession
     inbox = scratch_folder(spark)
-    for in_wave in (is_true(comes_first), ~is_true(comes_first)):
+    for in_wave in (is_true(comes_first), f"NOT {is_true(comes_first)}"):
         table.where(in_wave).write.parquet(inbox, mode="append")
         job(read_inbox(spark, inbox, table.schema)).awaitTermination()

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tablegate.contract import Contract
-from tablegate.operators.records import is_clean, parse
+from tablegate.operators.records import is_unclean, parse
+from tablegate.operators.relational import aggregate, join_counts
 from tablegate.operators.validation import has_key, rows_pass
 from tablegate.sources.scratch import materialize
 from tablegate.sources.store import Store
@@ -29,30 +30,25 @@ def validate_rows(
     per_key = ["delivery_id", *contract.key]
     counts = (
         parse(rows, contract)
-        .select(*per_key, (~is_clean(contract)).alias("is_unclean"))
+        .select(*per_key, F.expr(is_unclean(contract)).alias("is_unclean"))
         .groupingSets([["delivery_id"], per_key], *per_key)
         .agg(
             F.count("*").alias("row_count"),
             F.count_if("is_unclean").alias("unclean_rows"),
             (F.grouping_id() > 0).alias("is_total"),
         )
-        .where(F.col("is_total") | (has_key(contract) & (F.col("row_count") > 1)))
+        .where(f"is_total OR {has_key(contract)} AND row_count > 1")
     )
 
     def revise(changed: DataFrame) -> None:
         changed = materialize(changed, reader=store.spark)
         totals = changed.where("is_total").select("delivery_id", "row_count", "unclean_rows")
         store.append(REPEATED_KEYS, changed.where("NOT is_total").select(*per_key, "row_count"))
-        repeats = (
-            store.read(REPEATED_KEYS)
-            .join(totals, "delivery_id", "left_semi")
-            .groupBy(per_key)
-            .agg(F.max("row_count").alias("copies"))
-            .groupBy("delivery_id")
-            .agg(F.sum("copies").alias("duplicate_key_rows"))
-        )
-        tallies = totals.join(repeats, "delivery_id", "left").fillna({"duplicate_key_rows": 0})
-        verdicts = tallies.withColumn("rows_pass", rows_pass(contract))
+        known = store.read(REPEATED_KEYS).join(totals, "delivery_id", "left_semi")
+        copies = aggregate(known, per_key, copies="max(row_count)")
+        repeats = aggregate(copies, ["delivery_id"], duplicate_key_rows="sum(copies)")
+        tallies = join_counts(totals, repeats, "delivery_id")
+        verdicts = tallies.selectExpr("*", f"{rows_pass(contract)} AS rows_pass")
         store.upsert(UPLOAD_VERDICTS, verdicts, ["delivery_id"])
 
     return start(counts, store, "validate_rows", revise, every, output_mode="update")

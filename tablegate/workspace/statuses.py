@@ -7,11 +7,11 @@ the history of the curated set, so a year of deliveries costs about one curation
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tablegate.operators import retraining
 from tablegate.operators.deliveries import ARRIVAL_ORDER
-from tablegate.operators.history import offers, with_curated_state
+from tablegate.operators.history import History
+from tablegate.operators.relational import join_counts
 from tablegate.operators.running import rows_before, running
 from tablegate.sources.scratch import materialize
 from tablegate.workspace.intake import Intake
@@ -32,14 +32,13 @@ def decide_statuses(intake: Intake, baseline: DataFrame, force: bool = False) ->
     if not last_step:
         return ledger
     numbered = running(new, [], ARRIVAL_ORDER, earlier=rows_before())
-    steps = materialize(numbered.withColumn("step", F.col("earlier") + 1))
-    timeline = intake.verdicts().join(steps.select("delivery_id", "step"), "delivery_id", "left")
-    offered = offers(
-        baseline, timeline.fillna({"step": 0}), intake.valid_rows(), contract, last_step
-    )
+    steps = materialize(numbered.selectExpr("*", "earlier + 1 AS step"))
+    timeline = join_counts(intake.verdicts(), steps.select("delivery_id", "step"), "delivery_id")
+    history = History.of(baseline, materialize(timeline), intake.valid_rows(), contract, last_step)
     triggers = steps.where(retraining.calls_for_training(force)).select("step")
-    states = materialize(with_curated_state(triggers, offered, contract, last_step))
-    earlier = ledger.agg(F.count("registration_no"), F.max_by("data_version", "registration_no"))
+    states = materialize(history.with_curated_state(triggers))
+    earlier = ledger.selectExpr("count(registration_no)", "max_by(data_version, registration_no)")
     decided = steps.join(retraining.with_registrations(states, *earlier.first()), "step", "left")
-    store.append(STATUSES, decided.withColumn("status", retraining.status()).select(ledger.columns))
+    entries = decided.selectExpr("*", f"{retraining.STATUS} AS status")
+    store.append(STATUSES, entries.select(ledger.columns))
     return store.read(STATUSES)

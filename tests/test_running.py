@@ -1,0 +1,38 @@
+"""Running aggregates are the same whether or not a group is cut into slices."""
+
+from random import Random
+
+import pytest
+
+from tablegate.operators.running import group_sum, max_before, min_before, running, sum_before
+from tests.builders import stored
+
+
+@pytest.fixture(scope="module")
+def skewed(spark):
+    draw = Random(0)
+    groups = ["hot"] * 300 + [None] * 120 + ["a", "b", "b", "z"]
+    rows = [(group, place, draw.randint(-50, 50)) for place, group in enumerate(groups)]
+    return rows, stored(spark, draw.sample(rows, len(rows)), "name string, place int, size bigint")
+
+
+@pytest.mark.parametrize("descending", [False, True])
+def test_measures_match_a_loop(skewed, at_any_size, descending):
+    rows, table = skewed
+    measures = {"total": sum_before, "low": min_before, "high": max_before, "whole": group_sum}
+    measures = {name: measure("size") for name, measure in measures.items()}
+    found = running(table, ["name"], ["place"], descending, **measures).collect()
+    assert len(found) == len(rows)
+    for row in found:
+        group = [(place, size) for name, place, size in rows if name == row.name]
+        group.sort(reverse=descending)
+        earlier = [size for _, size in group[: group.index((row.place, row.size))]]
+        assert row.total == sum(earlier)
+        assert (row.low, row.high) == (min(earlier, default=None), max(earlier, default=None))
+        assert row.whole == sum(size for _, size in group)
+
+
+def test_a_hot_group_is_shared_by_several_tasks(skewed, as_if_large):
+    summed = running(skewed[1], ["name"], ["place"], total=sum_before("size"))
+    placed = summed.selectExpr("name", "total", "spark_partition_id() AS task").collect()
+    assert len({row.task for row in placed if row.name == "hot"}) > 1
