@@ -15,7 +15,7 @@ from tablegate.functions.sql import first_label, listed, literal, quoted
 from tablegate.operators.deliveries import records_of
 from tablegate.operators.relational import aggregate, join_counts, keep_last, melt, union_all
 from tablegate.operators.running import rows_before, running, sum_before
-from tablegate.sources.scratch import materialize
+from tablegate.sources.scratch import materialize, reusable
 
 SOURCE = "source_batch"
 
@@ -46,11 +46,12 @@ def curate_versions(
     The result has one row per key and one struct column per version, holding ``source_batch``
     and the other columns of the winning row. It is null where the version lacks the key.
     """
+    delivery = ["delivery_id", "batch_name", "row_count"]
     memberships = union_all(
-        accepted.selectExpr("delivery_id", "batch_name", f"{literal(name)} AS version")
+        accepted.selectExpr(*delivery, f"{literal(name)} AS version")
         for name, accepted in versions.items()
     )
-    members = aggregate(memberships, ["delivery_id", "batch_name"], _in="collect_set(version)")
+    members = aggregate(memberships, delivery, _in="collect_set(version)")
     row = f"struct({listed([SOURCE, *contract.attributes])})"
     winners = {
         name: f"max(IF(_in IS NULL OR array_contains(_in, {literal(name)}), {row}, NULL))"
@@ -108,7 +109,7 @@ def source_lineage(
 ) -> DataFrame:
     """Per source, in order of precedence: its rows, those that survive and the keys it adds."""
     batches = accepted.select("delivery_id", "batch_name", "row_count")
-    sequence = source_sequence(baseline, batches).withColumnRenamed("row_count", "input_rows")
+    sequence = reusable(source_sequence(baseline, batches))
     ends = aggregate(
         union_sources(baseline, sequence, rows, contract, "source_order"),
         contract.key,
@@ -125,9 +126,10 @@ def source_lineage(
         kept_rows="count_if(is_kept)",
         new_keys="count_if(NOT is_kept)",
     )
-    return join_counts(sequence, counts, "source_order").select(
-        "source_order", "batch_name", "delivery_id", "input_rows", "kept_rows", "new_keys"
+    sources = sequence.selectExpr(
+        "source_order", "batch_name", "delivery_id", "row_count AS input_rows"
     )
+    return join_counts(sources, counts, "source_order")
 
 
 def overlap(sources: DataFrame, holdout: DataFrame, contract: Contract) -> DataFrame:

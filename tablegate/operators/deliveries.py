@@ -16,6 +16,7 @@ from tablegate.functions.sql import listed, literal
 from tablegate.operators.records import typed
 from tablegate.operators.relational import aggregate, keep_last, with_columns
 from tablegate.operators.running import max_before, min_before, running
+from tablegate.operators.skew import join_salted
 from tablegate.operators.validation import header_names
 
 ARRIVAL_ORDER = ["received_at", "delivery_id"]
@@ -42,9 +43,15 @@ def within_id_range(rows: DataFrame, deliveries: DataFrame) -> DataFrame:
     return rows.where(f"delivery_id >= {literal(first)} AND delivery_id <= {literal(last)}")
 
 
+def rows_of(verdicts: DataFrame, rows: DataFrame, *labels: str) -> DataFrame:
+    """The raw rows of judged deliveries, each with the named columns of its delivery."""
+    lookup = verdicts.selectExpr("delivery_id", "row_count", *labels)
+    return join_salted(rows, lookup, ["delivery_id"], size="row_count")
+
+
 def records_of(valid: DataFrame, rows: DataFrame, contract: Contract, *labels: str) -> DataFrame:
-    """The typed rows of valid deliveries, each with the named columns of its delivery."""
-    return typed(rows.join(valid.select("delivery_id", *labels), "delivery_id"), contract)
+    """Like ``rows_of``, but typed, for deliveries that were found valid."""
+    return typed(rows_of(valid, rows, *labels), contract)
 
 
 def with_fingerprints(deliveries: DataFrame, rows: DataFrame, contract: Contract) -> DataFrame:

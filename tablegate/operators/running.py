@@ -15,12 +15,10 @@ from pyspark.sql import functions as F
 
 from tablegate.functions.sql import aliased, all_of, quoted
 from tablegate.operators.relational import aggregate, window
+from tablegate.operators.skew import largest_ordinary_group
 from tablegate.session import is_small
 from tablegate.sources.scratch import materialize
 
-UNSLICED_ROWS_SETTING = "spark.tablegate.window.unslicedRows"
-DEFAULT_UNSLICED_ROWS = 100_000
-
 _SLICE = "_slice"
 
 
@@ -104,12 +102,9 @@ def running(
 
 
 def _has_hot_group(rows: DataFrame, keys: Sequence[str]) -> bool:
-    conf = rows.sparkSession.conf
     sizes = aggregate(rows, keys, _size="count(*)")
     largest, total = sizes.selectExpr("max(_size)", "sum(_size)").first()
-    fair_share = (total or 0) / int(conf.get("spark.sql.shuffle.partitions"))
-    unsliced = int(conf.get(UNSLICED_ROWS_SETTING, str(DEFAULT_UNSLICED_ROWS)))
-    return (largest or 0) > max(fair_share, unsliced)
+    return (largest or 0) > largest_ordinary_group(rows.sparkSession, total or 0)
 
 
 def _carry(sliced: DataFrame, keys: Sequence[str], measures: Mapping[str, Measure]) -> DataFrame:

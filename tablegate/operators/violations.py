@@ -11,9 +11,11 @@ from tablegate.contract import Contract
 from tablegate.functions.cells import NULL_VALUE, cell_fault, unless_missing
 from tablegate.functions.headers import header_fits, judged_names, misplaced_count
 from tablegate.functions.sql import NO_TEXT, all_of, first_label, listed, literal, quoted, struct
+from tablegate.operators.deliveries import rows_of
 from tablegate.operators.records import breaks, is_unclean, parse, raw
 from tablegate.operators.relational import aggregate, compute_once, melt, union_all, window
 from tablegate.operators.running import group_sum, running
+from tablegate.operators.skew import join_salted
 from tablegate.operators.validation import header_names
 from tablegate.sources.scratch import materialize
 
@@ -134,7 +136,7 @@ def _issues(
 ) -> DataFrame:
     rejected = verdicts.where("NOT is_valid")
     unclean, repeating = (
-        rows.join(rejected.where(f"{count} > 0"), "delivery_id", "left_semi")
+        rows_of(rejected.where(f"{count} > 0"), rows)
         # Rows without a key are unclean, and may repeat as whole records all the same.
         for count in ("unclean_rows", "unclean_rows + duplicate_key_rows")
     )
@@ -158,7 +160,8 @@ def _rows_sharing_a_key(rows: DataFrame, contract: Contract) -> DataFrame:
     keyed = rows.selectExpr("*", f"{struct({name: cells[name] for name in contract.key})} AS _key")
     counts = aggregate(keyed, ["delivery_id", "_key"], _copies="count(*)")
     whole_key = all_of(f"_key.{quoted(name)} IS NOT NULL" for name in contract.key)
-    return keyed.join(materialize(counts.where("_copies > 1")), ["delivery_id", "_key"]).selectExpr(
+    shared = materialize(counts.where("_copies > 1")).selectExpr("*", "_copies AS _size")
+    return join_salted(keyed, shared, ["delivery_id", "_key"], size="_size").selectExpr(
         "delivery_id",
         "row_no",
         *map(quoted, contract.key),

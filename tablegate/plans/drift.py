@@ -8,12 +8,13 @@ from pyspark.sql import functions as F
 from tablegate.customers import CUSTOMERS
 from tablegate.functions.cells import is_allowed
 from tablegate.operators import drift
-from tablegate.operators.deliveries import records_of, with_fingerprints
+from tablegate.operators.deliveries import current, records_of, with_fingerprints
 from tablegate.operators.distances import order_measures, share_measures
 from tablegate.operators.drift_reports import Baseline, reported_verdicts
 from tablegate.operators.drift_summary import screen, summarize_baseline
 from tablegate.operators.histogram import histogram
 from tablegate.operators.relational import with_columns
+from tablegate.operators.validation import judge
 from tablegate.plans.inputs import PER_DELIVERY, Inputs, month_of
 from tablegate.session import concurrently
 from tablegate.settings import DriftPolicy
@@ -29,11 +30,13 @@ POLICY = DriftPolicy()
 def drift_report(spark: SparkSession, data_dir: str, workspace: str | None = None) -> DataFrame:
     """Publish a drift report per accepted delivery, and return its verdicts column by column."""
     inputs, store = Inputs(spark, data_dir), Store(spark, workspace)
+    judged = judge(current(inputs.deliveries), inputs.rows, CUSTOMERS)
     baseline, accepted = concurrently(
-        spark, lambda: Baseline.prepare(inputs.baseline, CUSTOMERS), inputs.accepted
+        spark,
+        lambda: Baseline.prepare(inputs.baseline, CUSTOMERS),
+        lambda: materialize(with_fingerprints(judged.where("is_valid"), inputs.rows, CUSTOMERS)),
     )
-    versioned = with_fingerprints(accepted, inputs.rows, CUSTOMERS)
-    publish_drift_reports(store, baseline, versioned, inputs.rows, CUSTOMERS, POLICY)
+    publish_drift_reports(store, baseline, accepted, inputs.rows, CUSTOMERS, POLICY)
     return reported_verdicts(store.read(DRIFT_REPORTS).join(accepted, PER_DELIVERY, "left_semi"))
 
 

@@ -15,6 +15,7 @@ from tablegate.sources.csv_deliveries import CsvDeliveries
 from tablegate.sources.csv_reader import CsvFolder
 from tablegate.sources.csv_writer import write_csv
 from tablegate.sources.files import land_uploads
+from tablegate.sources.filesystem import Location
 from tablegate.sources.scratch import materialize, scratch_folder
 from tablegate.sources.store import Store
 from tablegate.workspace.file_reports import list_unparsable, validate_files
@@ -52,12 +53,14 @@ def scan_csv_folder(spark: SparkSession, data_dir: str) -> DataFrame:
     Says where each source begins in that sequence. An unparsable file takes up no rows.
     """
     inputs = Inputs(spark, data_dir)
-    uploads = inputs.table("csv_files").where(F.col("path").rlike(r"\Aincoming/[^/]*\.csv\z"))
-    landing = scratch_folder(spark)
-    names = uploads.withColumn("path", F.substring_index("path", "/", -1))
-    land_uploads(names, f"{landing}/incoming")
-    incoming = CsvFolder(spark, f"{landing}/incoming", "*.csv")
-    files = CsvDeliveries.from_landed(names, incoming, CUSTOMERS).files
+    uploads, landing = inputs.table("csv_files"), scratch_folder(spark)
+    land_uploads(uploads, landing)
+    incoming = Location(spark, f"{landing}/incoming")
+    incoming.make_folder()
+    expected = uploads.where(F.col("path").rlike(r"\Aincoming/[^/]*\.csv\z"))
+    names = expected.withColumn("path", F.substring_index("path", "/", -1))
+    folder = CsvFolder(spark, str(incoming), "*.csv")
+    files = CsvDeliveries.from_landed(names, folder, CUSTOMERS).files
     sizes = files.selectExpr("delivery_id", "batch_name", "record_count AS row_count")
     return source_sequence(inputs.baseline, sizes).selectExpr(
         "source_order", "batch_name AS file_name", "row_count", "first_row"

@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tablegate.customers import CUSTOMERS
 from tablegate.operators import drift, rehearsal
-from tablegate.operators.deliveries import records_of
+from tablegate.operators.deliveries import rows_of
+from tablegate.operators.records import typed
 from tablegate.plans.inputs import Inputs
 from tablegate.session import concurrently
 from tablegate.sources.scratch import materialize
@@ -53,8 +54,14 @@ def inject_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 def inject_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Plant a bad category, a value out of range and a repeated key in every valid delivery."""
     inputs = Inputs(spark, data_dir)
-    records = records_of(inputs.verdicts().where("is_valid"), inputs.rows, CUSTOMERS)
-    spoiled = rehearsal.plant_violations(records, CUSTOMERS, "region", "age")
+    records = typed(inputs.rows, CUSTOMERS)
+    # Planting before the join lets each scan task find the leading rows of its own split.
+    verdicts, planted = concurrently(
+        spark,
+        inputs.verdicts,
+        lambda: rehearsal.plant_violations(records, CUSTOMERS, "region", "age"),
+    )
+    spoiled = rows_of(verdicts.where("is_valid"), planted)
     return spoiled.select("delivery_id", "row_no", "customer_id", "age", "region", "planted")
 
 

@@ -6,6 +6,8 @@ from contextlib import closing
 
 from pyspark.sql import SparkSession
 
+from tablegate.errors import StoreError
+
 
 class Location:
     """A file or folder reached through the session's Hadoop configuration."""
@@ -42,9 +44,10 @@ class Location:
         with closing(self._fs.create(self._path, False)) as stream:
             stream.write(text.encode())
 
-    def move_to(self, target: Location) -> bool:
-        """Rename this path unless the target is taken, and tell whether that happened."""
-        return not target.exists() and self._fs.rename(self._path, target._path)
+    def move_to(self, target: Location) -> None:
+        """Rename this path; raise ``StoreError`` if the target is taken."""
+        if target.exists() or not self._fs.rename(self._path, target._path):
+            raise StoreError(f"another writer has published {target}; run the job again")
 
     def delete(self) -> None:
         self._fs.cancelDeleteOnExit(self._path)

@@ -7,7 +7,7 @@ only when a small manifest names it::
     <root>/_manifests/000000000007.json        the folders of every output, and a few notes
 
 A job that stops halfway leaves folders that no manifest names, and readers never see them.
-A store has one writer at a time.
+A store has one writer at a time, whose threads may share an open transaction.
 """
 
 from __future__ import annotations
@@ -193,8 +193,7 @@ class Store:
     def _publish(self) -> None:
         draft = self._manifests / f"draft-{uuid4().hex}"
         draft.write_text(json.dumps(self._state, sort_keys=True))
-        if not draft.move_to(self._manifest(self.version + 1)):
-            raise StoreError(f"another writer published to {self.root}; run the job again")
+        draft.move_to(self._manifest(self.version + 1))
         self.version += 1
         log.info("published version %d of %s", self.version, self.root)
 

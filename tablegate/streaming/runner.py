@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from tablegate.functions.sql import is_true
-from tablegate.sources.scratch import scratch_folder, scratch_scope
+from tablegate.sources.filesystem import Location
+from tablegate.sources.scratch import scratch_scope
 from tablegate.sources.store import Store
 
 
@@ -54,14 +56,20 @@ def start(
     )
 
 
-def replay(table: DataFrame, comes_first: str, job: Callable[[DataFrame], StreamingQuery]) -> None:
-    """Backfill a streaming job with a whole stored table.
+def replay(
+    table: DataFrame, comes_first: str, store: Store, job: Callable[[DataFrame], StreamingQuery]
+) -> None:
+    """Backfill a streaming job with a whole stored table, through an inbox in the job's store.
 
     The rows arrive as files in two waves, beginning with those on which ``comes_first`` holds.
     The job stops after that wave and is started again, from its saved progress, for the rest.
+    A wave arrives whole and only once, so replaying again adds nothing.
     """
-    spark = table.sparkSession
-    inbox = scratch_folder(spark)
-    for in_wave in (is_true(comes_first), f"NOT {is_true(comes_first)}"):
-        table.where(in_wave).write.parquet(inbox, mode="append")
-        job(read_inbox(spark, inbox, table.schema)).awaitTermination()
+    inbox = Location(store.spark, f"{store.root}/inbox")
+    for number, in_wave in enumerate([is_true(comes_first), f"NOT {is_true(comes_first)}"]):
+        wave = inbox / f"wave-{number}"
+        if not wave.exists():
+            draft = inbox / f"draft-{uuid4().hex}"
+            table.where(in_wave).write.parquet(str(draft))
+            draft.move_to(wave)
+        job(read_inbox(store.spark, f"{inbox}/wave-*", table.schema)).awaitTermination()

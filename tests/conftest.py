@@ -8,7 +8,7 @@ from collections.abc import Iterator
 import pytest
 from pyspark.sql import SparkSession
 
-from tablegate.operators.running import UNSLICED_ROWS_SETTING
+from tablegate.operators.skew import HOT_GROUP_ROWS_SETTING
 from tablegate.session import SMALL_BYTES_SETTING, get_session
 from tablegate.sources.csv_reader import WHOLE_FILE_BYTES_SETTING
 from tablegate.sources.scratch import CHECKPOINT_SETTING
@@ -57,7 +57,7 @@ def as_if_large(spark: SparkSession) -> Iterator[None]:
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
         SMALL_BYTES_SETTING: "0",
-        UNSLICED_ROWS_SETTING: "0",
+        HOT_GROUP_ROWS_SETTING: "0",
         WHOLE_FILE_BYTES_SETTING: "0",
     }
     with configured(spark, settings):

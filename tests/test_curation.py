@@ -14,14 +14,7 @@ from tablegate.sources.scratch import materialize
 from tablegate.sources.store import Store
 from tablegate.workspace.training_set import CURATED, CURATION_SUMMARY, publish_curated
 from tablegate.workspace.upserts import CuratedTable
-from tests.builders import (
-    Delivery,
-    curated_by_hand,
-    customers,
-    delivery_tables,
-    spoiled,
-    typed_table,
-)
+from tests.builders import Delivery, curated_by_hand, customers, delivery_tables, typed_table
 from tests.support import Stop, assert_same_rows, by_key, stop
 
 BASELINE = customers()
@@ -37,10 +30,12 @@ def test_publishing_merges_the_sources_and_refuses_an_invalid_one(spark, store,
         Delivery(1, "2026-02.csv", [*customers(100, 49), *customers(0, 1, monthly_spend=321.0)]),
         Delivery(2, "2026-01.csv", customers(50), day=9),
     ]
-    publish_curated(store, baseline, *delivery_tables(spark, *sources), CUSTOMERS)
-    bad = Delivery(3, "2026-03.csv", spoiled(200, region="centre"))
-    with pytest.raises(InvalidDataError, match="2026-03.csv"):
-        publish_curated(store, baseline, *delivery_tables(spark, *sources, bad), CUSTOMERS)
+    deliveries, rows = delivery_tables(spark, *sources)
+    accepted = materialize(judge(deliveries, rows, CUSTOMERS))
+    publish_curated(store, baseline, accepted, rows, CUSTOMERS)
+    stricter = CUSTOMERS.amended(bounds={"monthly_spend": (0, 300)})
+    with pytest.raises(InvalidDataError, match="2026-02.csv"):
+        publish_curated(store, baseline, accepted.where("delivery_id = 1"), rows, stricter)
 
     reopened = Store(spark, store.root)
     assert_same_rows(reopened.read(CURATED).collect(), curated_by_hand(BASELINE, sources).values())

@@ -1,10 +1,12 @@
-"""Running aggregates are the same whether or not a group is cut into slices."""
+"""Windows and joins give the same rows whether or not a hot group is split among tasks."""
 
+from collections import Counter
 from random import Random
 
 import pytest
 
 from tablegate.operators.running import group_sum, max_before, min_before, running, sum_before
+from tablegate.operators.skew import join_salted
 from tests.builders import stored
 
 
@@ -36,3 +38,19 @@ def test_a_hot_group_is_shared_by_several_tasks(skewed, as_if_large):
     summed = running(skewed[1], ["name"], ["place"], total=sum_before("size"))
     placed = summed.selectExpr("name", "total", "spark_partition_id() AS task").collect()
     assert len({row.task for row in placed if row.name == "hot"}) > 1
+
+
+def test_a_salted_join_keeps_every_row_and_splits_the_hot_key(spark, as_if_large):
+    sizes = {"hot": 900, "cold": 20, "empty": 0}
+    rows = [(name, n) for name, size in {**sizes, "unlisted": 9}.items() for n in range(size)]
+    lookup = [(name, name.upper(), size) for name, size in sizes.items()]
+    joined = join_salted(
+        stored(spark, rows, "name string, row_no bigint"),
+        stored(spark, lookup, "name string, label string, size bigint"),
+        ["name"],
+        size="size",
+    )
+    found = joined.selectExpr("*", "spark_partition_id() AS task").collect()
+    expected = [(name, n, name.upper()) for name, n in rows if name in sizes]
+    assert sorted(row[:3] for row in found) == sorted(expected)
+    assert max(Counter(row.task for row in found).values()) < 0.8 * sizes["hot"]

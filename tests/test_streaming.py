@@ -11,7 +11,7 @@ from tablegate.sources.store import Store
 from tablegate.sources.tables import SCHEMAS
 from tablegate.streaming import requests, uploads
 from tablegate.streaming.deliveries import DeliveryStream
-from tablegate.streaming.runner import read_inbox
+from tablegate.streaming.runner import read_inbox, replay, start
 from tablegate.workspace.predictions import PREDICTIONS, SET_ASIDE
 from tablegate.workspace.upserts import CuratedTable
 from tests.awkward import body
@@ -94,6 +94,15 @@ def test_a_key_is_found_again_in_later_pieces(feed):
     assert_same_rows(verdicts, [(1, 54, 2, 3, False), (2, 50, 0, 0, True)])
 
 
+def test_replaying_a_table_again_counts_no_row_twice(spark, store):
+    def job(stream):
+        return start(stream, store, "copy", lambda batch: store.append("numbers", batch))
+
+    for _ in range(2):
+        replay(spark.range(5), "nullif(id, 4) < 2", store, job)
+    assert sorted(row.id for row in store.read("numbers").collect()) == [0, 1, 2, 3, 4]
+
+
 def test_an_older_delivery_seen_late_never_displaces_a_newer_one(spark, feed):
     baseline = typed_table(spark, customers())
     newer = Delivery(1, "a.csv", customers(30, age=70), day=9)
