@@ -14,9 +14,10 @@ from tablegate.contract import Contract
 from tablegate.errors import ConfigurationError, InvalidDataError
 from tablegate.functions.significance import normal_p_value, two_proportion_z
 from tablegate.functions.sql import first_label, is_in, listed, literal, quoted
-from tablegate.operators.distances import order_measures, share_measures
 from tablegate.operators.histogram import histogram
+from tablegate.operators.order_distances import order_measures
 from tablegate.operators.relational import aggregate, union_all
+from tablegate.operators.share_distances import share_measures
 from tablegate.session import collect_bounded
 from tablegate.settings import DRIFT_TESTS, DriftPolicy
 from tablegate.sources.scratch import materialize

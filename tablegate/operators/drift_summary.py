@@ -12,8 +12,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from tablegate.functions.sql import quoted
-from tablegate.operators.distances import deviation_unit, order_measures
 from tablegate.operators.histogram import histogram
+from tablegate.operators.order_distances import deviation_unit, order_measures
 from tablegate.operators.relational import aggregate
 from tablegate.operators.running import group_sum, running, sum_before
 from tablegate.sources.scratch import reusable

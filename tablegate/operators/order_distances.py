@@ -1,9 +1,9 @@
-"""Exact two-sample statistics between stored histograms.
+"""Exact two-sample statistics between distribution functions.
 
-Any number of ``groups`` is compared with one baseline, or with the part of the baseline that has
-the same ``strata`` columns. The baseline is never copied per group: each group only looks up
-baseline facts at its own distinct values, so the work grows with the sum of the two sides and
-not with their product.
+Any number of ``groups`` in a stored histogram is compared with the baseline's, or with the part of
+it that has the same ``strata`` columns. A few groups are each sorted together with a copy of the
+baseline. More groups only look up baseline facts at their own distinct values, so that the work
+grows with the sum of the two sides and not with their product.
 """
 
 from __future__ import annotations
@@ -13,12 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablegate.functions.significance import (
-    chi_square_p_value,
-    kolmogorov_p_value,
-    normal_p_value,
-    two_proportion_z,
-)
+from tablegate.functions.significance import kolmogorov_p_value
 from tablegate.functions.sql import all_of, literal
 from tablegate.operators.histogram import VALUE, regroup
 from tablegate.operators.relational import aggregate, with_columns
@@ -28,83 +23,88 @@ from tablegate.sources.scratch import materialize, reusable
 # Wasserstein distances are in baseline standard deviations, but never in a unit below this.
 SMALLEST_DEVIATION = 0.001
 
+# Beyond this, copying the baseline moves more rows than the lookups do.
+MAX_BASELINE_COPIES = 8
+
 # Baseline ranks are found by an equi-join on at most this many equal blocks of ranks.
 _RANK_BLOCKS = 2**20
 
 
-def share_measures(
+def order_measures(
     baseline: DataFrame, current: DataFrame, groups: Sequence[str], strata: Sequence[str] = ()
 ) -> DataFrame:
-    """Compare how often each value occurs, whatever the values' order.
+    """Compare the distribution functions of the numeric columns.
 
     Per group and column: both sides' sizes, the ``distinct_count`` over both, the
-    ``jensen_shannon`` distance, the ``chi_square`` fit (null if the group has a value that the
-    baseline lacks) and ``z`` for the share of the baseline's greatest value, with p-values.
+    Kolmogorov-Smirnov statistic ``ks`` with its p-value, the ``area`` between the two functions
+    and that area in baseline standard deviations, ``wasserstein``.
     """
-    column, result = [*strata, "column_name"], [*groups, "column_name"]
-    value = "struct(number, category) AS value"
-    base = baseline.selectExpr(*column, value, "count AS base_count")
-    base_totals = aggregate(
-        base,
-        column,
-        base_size="sum(base_count)",
-        base_distinct="count(*)",
-        greatest="max(value)",
-        base_hits="max_by(base_count, value)",
+    baseline, current = (side.where("number IS NOT NULL") for side in (baseline, current))
+    pools = current.select(*groups, "column_name").distinct()
+    copies = aggregate(pools, [*strata, "column_name"], _copies="count(*)")
+    if copies.where(f"_copies > {MAX_BASELINE_COPIES}").isEmpty():
+        sums = _side_by_side(baseline, current, pools, strata)
+    else:
+        sums = _by_lookup(baseline, current, groups, strata)
+    area = "IF(ks = 0, 0D, greatest(area, 0D))"
+    t = "ks * sqrt(value_count / (value_count + base_size) * base_size)"
+    scores = {
+        "area": area,
+        "wasserstein": f"{area} / {deviation_unit('deviation')}",
+        "ks_p_value": kolmogorov_p_value(t),
+    }
+    return with_columns(sums, scores)
+
+
+def deviation_unit(deviation: str) -> str:
+    """The unit in which areas between distribution functions are reported."""
+    return f"greatest({deviation}, {literal(SMALLEST_DEVIATION)})"
+
+
+def _side_by_side(
+    baseline: DataFrame, current: DataFrame, pools: DataFrame, strata: Sequence[str]
+) -> DataFrame:
+    """Walk along the values of both sides, and measure the gap just before each."""
+    column, result = [*strata, "column_name"], pools.columns
+    copies = baseline.select(*column, "number", "count").join(pools, column)
+    both = current.selectExpr(*result, "number", "count", "0L AS base_count").union(
+        copies.selectExpr(*result, "number", "0L", "count")
     )
-    shares = (
-        running(current, result, VALUE, size=group_sum("count"))
-        .selectExpr("*", value)
-        .join(base_totals, column)
-        .join(base, [*column, "value"], "left")
-        .selectExpr("*", "base_count / base_size AS p", "count / size AS q")
+    steps = running(
+        reusable(both),
+        result,
+        ["number", "count"],
+        below=sum_before("count"),
+        size=group_sum("count"),
+        base_below=sum_before("base_count"),
+        base_size=group_sum("base_count"),
+        base_mass=group_sum("base_count * number"),
+        last_number=max_before("number"),
     )
-    sums = aggregate(
-        shares,
+    gap = "IF(number > last_number, abs(below / size - base_below / base_size), 0D)"
+    return aggregate(
+        steps.where("base_size > 0"),
         result,
         value_count="sum(count)",
-        base_size="max(base_size)",
-        distinct_count="max(base_distinct) + count_if(p IS NULL)",
-        foreign_values="count_if(p IS NULL)",
-        # The baseline share of the values that the group lacks; their terms have a closed form.
-        absent="(max(base_size) - sum(coalesce(base_count, 0))) / max(base_size)",
-        divergence="sum(coalesce(p * ln(2 * p / (p + q)) + q * ln(2 * q / (p + q)), q * ln(2)))",
-        misfit="sum(pow(q - p, 2) / p)",
-        hits="sum(IF(value = greatest, count, 0))",
-        base_hits="max(base_hits)",
-    )
-    fit = chi_square_p_value("chi_square", "distinct_count - 1")
-    return sums.selectExpr(
-        *result,
-        "value_count",
-        "base_size",
-        "distinct_count",
-        "sqrt(greatest(divergence + absent * ln(2), 0) / 2) AS jensen_shannon",
-        "IF(foreign_values = 0, value_count * (misfit + absent), NULL) AS chi_square",
-        f"{two_proportion_z('hits', 'value_count', 'base_hits', 'base_size')} AS z",
-    ).selectExpr(
-        "*",
-        f"IF(chi_square IS NULL, 0D, {fit}) AS chi_square_p_value",
-        f"{normal_p_value('z')} AS z_p_value",
+        base_size="sum(base_count)",
+        distinct_count="count_if(number IS DISTINCT FROM last_number)",
+        ks=f"max({gap})",
+        area=f"sum({gap} * (number - last_number))",
+        deviation="sqrt(sum(base_count / base_size * pow(number - base_mass / base_size, 2)))",
     )
 
 
-def order_measures(
-    baseline: DataFrame, current: DataFrame, groups: Sequence[str], strata: Sequence[str] = ()
+def _by_lookup(
+    baseline: DataFrame, current: DataFrame, groups: Sequence[str], strata: Sequence[str]
 ) -> DataFrame:
-    """Compare the distribution functions of the numeric columns.
-
-    Per group and column: both sides' sizes, the ``distinct_count`` over both, the
-    Kolmogorov-Smirnov statistic ``ks`` with its p-value, the ``area`` between the two functions
-    and that area in baseline standard deviations, ``wasserstein``.
+    """Walk along each group's own values only.
 
     Between two neighbouring values of a group its function stays at one ``level``, while the
     baseline's function F rises. The area there follows from the integral of F at both ends and,
     if F passes the level on the way, at the value where it does.
     """
     column, result = [*strata, "column_name"], [*groups, "column_name"]
-    current = current.where("number IS NOT NULL")
-    curve = _baseline_curve(baseline.where("number IS NOT NULL"), current, strata)
+    curve = _baseline_curve(baseline, current, strata)
     last_points = curve.selectExpr(
         *column, "number AS last_number", "share_through AS last_share", "integral AS last_integral"
     )
@@ -135,16 +135,7 @@ def order_measures(
         ks="max(greatest(share_below - level, (below + count) / size - share_through))",
         area=f"sum({area_before} + IF(below + count = size, area_above, 0))",
     )
-    units = aggregate(curve, column, _unit=deviation_unit("sqrt(sum(variance_part))"))
-    area = "IF(ks = 0, 0D, greatest(area, 0D))"
-    t = "ks * sqrt(value_count / (value_count + base_size) * base_size)"
-    scores = {"area": area, "wasserstein": f"{area} / _unit", "ks_p_value": kolmogorov_p_value(t)}
-    return with_columns(sums.join(units, column, "left"), scores).drop("_unit")
-
-
-def deviation_unit(deviation: str) -> str:
-    """The unit in which areas between distribution functions are reported."""
-    return f"greatest({deviation}, {literal(SMALLEST_DEVIATION)})"
+    return sums.join(aggregate(curve, column, deviation="sqrt(sum(variance_part))"), column, "left")
 
 
 def _baseline_curve(baseline: DataFrame, current: DataFrame, strata: Sequence[str]) -> DataFrame:

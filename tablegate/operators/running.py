@@ -1,7 +1,7 @@
 """Running sums, minimums and maximums over groups of any size.
 
 A plain window sorts each group in one task. That is used only after a check that no group is
-larger than a task's fair share. Otherwise the rows are range-partitioned into slices, every
+far beyond a task's fair share. Otherwise the rows are range-partitioned into slices, every
 slice is windowed by itself, and the totals of a group's earlier slices are carried into it.
 """
 
@@ -104,7 +104,8 @@ def running(
 def _has_hot_group(rows: DataFrame, keys: Sequence[str]) -> bool:
     sizes = aggregate(rows, keys, _size="count(*)")
     largest, total = sizes.selectExpr("max(_size)", "sum(_size)").first()
-    return (largest or 0) > largest_ordinary_group(rows.sparkSession, total or 0)
+    # Slicing costs a second shuffle, so it has to at least halve the largest task.
+    return (largest or 0) > 2 * largest_ordinary_group(rows.sparkSession, total or 0)
 
 
 def _carry(sliced: DataFrame, keys: Sequence[str], measures: Mapping[str, Measure]) -> DataFrame:

@@ -9,11 +9,12 @@ from tablegate.customers import CUSTOMERS
 from tablegate.functions.cells import is_allowed
 from tablegate.operators import drift
 from tablegate.operators.deliveries import current, records_of, with_fingerprints
-from tablegate.operators.distances import order_measures, share_measures
 from tablegate.operators.drift_reports import Baseline, reported_verdicts
 from tablegate.operators.drift_summary import screen, summarize_baseline
 from tablegate.operators.histogram import histogram
+from tablegate.operators.order_distances import order_measures
 from tablegate.operators.relational import with_columns
+from tablegate.operators.share_distances import share_measures
 from tablegate.operators.validation import judge
 from tablegate.plans.inputs import PER_DELIVERY, Inputs, month_of
 from tablegate.session import concurrently

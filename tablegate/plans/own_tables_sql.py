@@ -27,12 +27,12 @@ SELECT month, count(*) AS row_count,
         AS is_valid
 FROM items GROUP BY month"""
 
-_NUMBERS = "SELECT '#' AS column_name, if(isfinite(#), #, NULL) AS number FROM lineitem"
-
-PROFILE_LINEITEM = f"""
-SELECT column_name, count(*) - count(number) AS missing_count, count(number) AS value_count,
+_ONE_COLUMN = f"""
+SELECT '#' AS column_name, count(*) - count(number) AS missing_count, count(number) AS value_count,
     {STATISTICS}
-FROM ({each(_NUMBERS, _AMOUNTS, " UNION ALL ")}) GROUP BY column_name"""
+FROM (SELECT if(isfinite(#), #, NULL) AS number FROM lineitem)"""
+
+PROFILE_LINEITEM = each(_ONE_COLUMN, _AMOUNTS, " UNION ALL ")
 
 _YEARLY_MEASURES = measures(
     "FROM yearly WHERE pool = first_year",

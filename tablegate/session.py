@@ -25,11 +25,14 @@ SMALL_BYTES_SETTING = "spark.tablegate.smallTableBytes"
 RUNTIME_DEFAULTS = {
     # Split a skewed join even where that costs the next operator a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # The checks of a wide contract can outgrow the longest method that the JVM compiles.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     # Streams remember ids for good, which is more state than belongs on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 STARTUP_DEFAULTS = {

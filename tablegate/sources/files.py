@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from concurrent.futures import ThreadPoolExecutor
+from functools import cache
 from urllib.parse import quote
 from uuid import uuid4
 
@@ -12,11 +14,15 @@ from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tablegate.operators.relational import spread
 from tablegate.sources.filesystem import Location
 
 # Leaves room for an id and a suffix within the 255 bytes that file systems allow a name.
 _LONGEST_NAME = 180
 
+# Creating a small file is mostly waiting, above all on an object store.
+_OPEN_FILES_PER_TASK = 8
+
 
 def safe_name(text: Column) -> Column:
     """Percent-encode text into a name that every file system accepts.
@@ -65,15 +71,20 @@ def write_files(files: DataFrame, folder: str) -> None:
     # Uses nothing from this package, which therefore need not be installed on the executors.
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         filesystem, root = FileSystem.from_uri(address)
-        for batch in batches:
-            for path, content in zip(batch["path"].to_pylist(), batch["content"], strict=True):
-                target = f"{root}/{path}"
-                parent = target.rpartition("/")[0]
-                draft = f"{parent}/.{uuid4().hex}"
-                filesystem.create_dir(parent)
-                with filesystem.open_output_stream(draft) as stream:
-                    stream.write(content.as_buffer())
-                filesystem.move(draft, target)
-            yield batch.select(["path"])
-
-    files.select("path", "content").mapInArrow(write, "path string").count()
+        make_folder = cache(filesystem.create_dir)
+
+        def write_one(path: pa.StringScalar, content: pa.StringScalar) -> None:
+            target = f"{root}/{path.as_py()}"
+            parent = target.rpartition("/")[0]
+            draft = f"{parent}/.{uuid4().hex}"
+            make_folder(parent)
+            with filesystem.open_output_stream(draft) as stream:
+                stream.write(content.as_buffer())
+            filesystem.move(draft, target)
+
+        with ThreadPoolExecutor(_OPEN_FILES_PER_TASK) as pool:
+            for batch in batches:
+                list(pool.map(write_one, batch["path"], batch["content"]))
+                yield batch.select(["path"])
+
+    spread(files.select("path", "content")).mapInArrow(write, "path string").count()

@@ -5,7 +5,7 @@ import pytest
 
 from tablegate import CUSTOMERS, DriftPolicy
 from tablegate.errors import ConfigurationError, InvalidDataError
-from tablegate.operators.distances import order_measures
+from tablegate.operators import order_distances
 from tablegate.operators.drift import column_verdicts
 from tablegate.operators.drift_reports import Baseline
 from tablegate.operators.drift_summary import screen, summarize_baseline
@@ -40,10 +40,12 @@ def samples(spark):
     return baseline, groups, stored(spark, zip(baseline), "x double"), materialize(current)
 
 
-def test_order_statistics_are_exact(samples, at_any_size):
+@pytest.mark.parametrize("copies", [0, 8], ids=["by lookup", "side by side"])
+def test_order_statistics_are_exact(samples, at_any_size, monkeypatch, copies):
+    monkeypatch.setattr(order_distances, "MAX_BASELINE_COPIES", copies)
     baseline, groups, table, current = samples
     counts = materialize(histogram(table, numeric=["x"]))
-    found = by_key(order_measures(counts, current, ["name"]), "name")
+    found = by_key(order_distances.order_measures(counts, current, ["name"]), "name")
     for name, values in groups.items():
         expected = ks_and_wasserstein(baseline, values)
         assert (found[name].ks, found[name].wasserstein) == pytest.approx(expected, rel=1e-9)
