@@ -12,7 +12,6 @@ from tablegate.errors import ExitCode, ModelError
 from tablegate.functions.sql import literal
 from tablegate.models import promotion
 from tablegate.models.promotion import Holdout
-from tablegate.models.registry import VERSION_KEY
 from tablegate.operators import rehearsal
 from tablegate.operators.drift_reports import Baseline
 from tablegate.operators.validation import certify
@@ -21,7 +20,6 @@ from tablegate.settings import Settings
 from tablegate.sources.csv_deliveries import CsvDeliveries
 from tablegate.sources.csv_writer import write_csv
 from tablegate.sources.paths import csv_files_at, read_deliveries, read_typed
-from tablegate.sources.scratch import materialize
 from tablegate.sources.store import Store
 from tablegate.sources.tables import SCHEMAS
 from tablegate.streaming.deliveries import DeliveryStream
@@ -29,7 +27,7 @@ from tablegate.streaming.runner import read_inbox
 from tablegate.workspace.experiments import SELECTION
 from tablegate.workspace.file_reports import FILE_REPORTS, validate_files
 from tablegate.workspace.intake import DRIFT_REPORTS, Intake
-from tablegate.workspace.ledger import PROMOTIONS, Ledger
+from tablegate.workspace.ledger import Ledger
 from tablegate.workspace.lifecycle import Lifecycle, register_training
 from tablegate.workspace.predictions import answer_new_requests
 from tablegate.workspace.stages import Stages
@@ -84,7 +82,7 @@ class Commands:
 
     def register(self) -> ExitCode:
         """Log the last training's candidates, and register its winner as a new version."""
-        return _print_rows(register_training(self.store, self.settings))
+        return _print_rows(register_training(self._ledger, self.settings))
 
     def compare(self, holdout: str, version: int | None) -> ExitCode:
         """Put a version through the promotion gates, without promoting it."""
@@ -95,16 +93,8 @@ class Commands:
 
     def promote(self, holdout: str, version: int | None) -> ExitCode:
         """Make a version the champion, if it passes the promotion gates."""
-        handled = self.store.read(PROMOTIONS, "promotion_id bigint")
-        number = handled.selectExpr("coalesce(max(promotion_id), 0) + 1").first()[0]
-        request = self._version(version).selectExpr(
-            f"{number}L AS promotion_id",
-            *VERSION_KEY,
-            "true AS promote",
-            "localtimestamp() AS requested_at",
-        )
-        self._ledger.promote(self._holdout(holdout), materialize(request), self.settings.promotion)
-        decision = self.store.read(PROMOTIONS).where(f"promotion_id = {number}")
+        candidate, policy = self._version(version), self.settings.promotion
+        decision = self._ledger.promote_now(self._holdout(holdout), candidate, policy)
         _print_rows(decision)
         codes = {promotion.PROMOTED: ExitCode.OK, promotion.REJECTED: ExitCode.REJECTED}
         return codes.get(decision.first().outcome, ExitCode.ERROR)

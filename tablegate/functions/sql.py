@@ -9,6 +9,9 @@ from collections.abc import Iterable, Mapping, Sequence
 NO_TEXT = "CAST(NULL AS string)"
 NO_NUMBER = "CAST(NULL AS double)"
 
+# Times are stored as UTC without a zone, whatever the session's zone is.
+UTC_NOW = "convert_timezone('UTC', localtimestamp())"
+
 
 def literal(value: str | float | Sequence[str | float] | None) -> str:
     """A constant. A sequence becomes an array."""

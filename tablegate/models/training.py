@@ -84,6 +84,10 @@ class Fitter:
 
     def _fit_forest(self, parameters: Mapping[str, float]) -> Model:
         depth = min(parameters["max_depth"], _DEEPEST_MLLIB_TREE)
+        # Similar rows update the same tree nodes, so neighbours find those in the CPU's cache.
+        scaling = self.preprocessing.scaling
+        coarsest_first = sorted(scaling, key=lambda name: scaling[name][1])
+        examples = spread(self._examples).sortWithinPartitions(*coarsest_first, "_label")
         forest = RandomForestClassifier(
             numTrees=parameters["n_estimators"],
             maxDepth=depth,
@@ -91,7 +95,7 @@ class Fitter:
             seed=self._seed,
             cacheNodeIds=True,
             **_COLUMNS,
-        ).fit(spread(self._examples))
+        ).fit(examples)
         # A limit that no tree reached changed nothing. One that was reached cut the trees short.
         if depth < parameters["max_depth"] and any(tree.depth == depth for tree in forest.trees):
             raise TrainingError(f"the trees need more than the {depth} levels that MLlib can grow")

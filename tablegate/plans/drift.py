@@ -7,15 +7,13 @@ from pyspark.sql import functions as F
 
 from tablegate.customers import CUSTOMERS
 from tablegate.functions.cells import is_allowed
-from tablegate.operators import drift
-from tablegate.operators.deliveries import current, records_of, with_fingerprints
+from tablegate.operators import deliveries, drift
 from tablegate.operators.drift_reports import Baseline, reported_verdicts
 from tablegate.operators.drift_summary import screen, summarize_baseline
 from tablegate.operators.histogram import histogram
 from tablegate.operators.order_distances import order_measures
 from tablegate.operators.relational import with_columns
 from tablegate.operators.share_distances import share_measures
-from tablegate.operators.validation import judge
 from tablegate.plans.inputs import PER_DELIVERY, Inputs, month_of
 from tablegate.session import concurrently
 from tablegate.settings import DriftPolicy
@@ -31,14 +29,12 @@ POLICY = DriftPolicy()
 def drift_report(spark: SparkSession, data_dir: str, workspace: str | None = None) -> DataFrame:
     """Publish a drift report per accepted delivery, and return its verdicts column by column."""
     inputs, store = Inputs(spark, data_dir), Store(spark, workspace)
-    judged = judge(current(inputs.deliveries), inputs.rows, CUSTOMERS)
-    baseline, accepted = concurrently(
-        spark,
-        lambda: Baseline.prepare(inputs.baseline, CUSTOMERS),
-        lambda: materialize(with_fingerprints(judged.where("is_valid"), inputs.rows, CUSTOMERS)),
+    baseline, verdicts = concurrently(
+        spark, lambda: Baseline.prepare(inputs.baseline, CUSTOMERS), inputs.fingerprinted_verdicts
     )
-    publish_drift_reports(store, baseline, accepted, inputs.rows, CUSTOMERS, POLICY)
-    return reported_verdicts(store.read(DRIFT_REPORTS).join(accepted, PER_DELIVERY, "left_semi"))
+    compared = deliveries.accepted(verdicts)
+    publish_drift_reports(store, baseline, compared, inputs.rows, CUSTOMERS, POLICY)
+    return reported_verdicts(store.read(DRIFT_REPORTS).join(compared, PER_DELIVERY, "left_semi"))
 
 
 def drift_gate(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,7 +43,7 @@ def drift_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     baseline, verdicts = concurrently(
         spark, lambda: drift.feature_counts(inputs.baseline, CUSTOMERS), inputs.verdicts
     )
-    valid = records_of(verdicts.where("is_valid"), inputs.rows, CUSTOMERS)
+    valid = deliveries.records_of(verdicts.where("is_valid"), inputs.rows, CUSTOMERS)
     counts = drift.feature_counts(valid, CUSTOMERS, PER_DELIVERY)
     columns = drift.column_verdicts(baseline, counts, PER_DELIVERY, POLICY)
     gate = drift.drift_gate(columns, CUSTOMERS, PER_DELIVERY, POLICY)
@@ -67,7 +63,7 @@ def drift_target(spark: SparkSession, data_dir: str) -> DataFrame:
     baseline, accepted = concurrently(
         spark, lambda: materialize(histogram(inputs.baseline, categorical=label)), inputs.accepted
     )
-    records = records_of(accepted, inputs.rows, CUSTOMERS)
+    records = deliveries.records_of(accepted, inputs.rows, CUSTOMERS)
     counts = materialize(histogram(records, PER_DELIVERY, categorical=label))
     sides = {
         "baseline": drift.label_distribution(baseline, CUSTOMERS).scalar(),
@@ -185,7 +181,7 @@ def request_drift_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
 def _accepted_by(inputs: Inputs, period: str) -> DataFrame:
     """The accepted rows, each with the first day of the calendar period in which it arrived."""
     dated = inputs.accepted().withColumn(period, F.trunc("received_at", period))
-    return records_of(dated, inputs.rows, CUSTOMERS, period)
+    return deliveries.records_of(dated, inputs.rows, CUSTOMERS, period)
 
 
 def _numeric_measures(inputs: Inputs) -> DataFrame:

@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 from tablegate.customers import CUSTOMERS
 from tablegate.models.registry import Registry
 from tablegate.operators.curation import curate, union_sources
-from tablegate.operators.deliveries import current
+from tablegate.operators.deliveries import current, with_fingerprints
 from tablegate.operators.metrics import usable
 from tablegate.operators.records import parse
 from tablegate.operators.requests import good_requests
-from tablegate.operators.validation import judge
+from tablegate.operators.validation import Certified, certify, judge
 from tablegate.session import with_runtime_defaults
 from tablegate.sources.scratch import materialize
 from tablegate.sources.tables import read_table
@@ -67,6 +67,14 @@ class Inputs:
         """Every delivery with its verdict."""
         return materialize(judge(self.deliveries, self.rows, CUSTOMERS))
 
+    def fingerprinted_verdicts(self) -> DataFrame:
+        """Every delivery with its verdict and the data version of its content."""
+        judged = judge(self.deliveries, self.rows, CUSTOMERS)
+        return materialize(with_fingerprints(judged, self.rows, CUSTOMERS))
+
+    def certified_baseline(self) -> Certified:
+        return certify(self.baseline, CUSTOMERS, "baseline")
+
     def accepted(self) -> DataFrame:
         """The deliveries that are the last of their name and valid."""
         return materialize(judge(current(self.deliveries), self.rows, CUSTOMERS).where("is_valid"))

@@ -20,16 +20,18 @@ from tablegate.sources.store import Store
 from tablegate.workspace.predictions import answer_new_requests, publish_record_scores
 
 CHURN_PROBABILITY = "probability AS churn_probability"
+ANSWER_COLUMNS = (
+    *("request_id", "model_name", "status"),
+    *("predicted_class", CHURN_PROBABILITY, "model_version", "model_alias"),
+)
 
 
 def score_requests(spark: SparkSession, data_dir: str, workspace: str | None = None) -> DataFrame:
     """Check every logged request and score the good ones with their model's champion."""
     inputs = Inputs(spark, data_dir)
     champions = inputs.registry().load_champions()
-    return answer_new_requests(Store(spark, workspace), inputs.requests, champions).selectExpr(
-        *("request_id", "model_name", "status"),
-        *("predicted_class", CHURN_PROBABILITY, "model_version", "model_alias"),
-    )
+    answers = answer_new_requests(Store(spark, workspace), inputs.requests, champions)
+    return answers.selectExpr(*ANSWER_COLUMNS)
 
 
 def request_errors(spark: SparkSession, data_dir: str) -> DataFrame:
