@@ -46,7 +46,7 @@ def curate_versions(
     The result has one row per key and one struct column per version, holding ``source_batch``
     and the other columns of the winning row. It is null where the version lacks the key.
     """
-    delivery = ["delivery_id", "batch_name", "row_count"]
+    delivery = ["delivery_id", "batch_name"]
     memberships = union_all(
         accepted.selectExpr(*delivery, f"{literal(name)} AS version")
         for name, accepted in versions.items()

@@ -43,10 +43,9 @@ def within_id_range(rows: DataFrame, deliveries: DataFrame) -> DataFrame:
     return rows.where(f"delivery_id >= {literal(first)} AND delivery_id <= {literal(last)}")
 
 
-def rows_of(verdicts: DataFrame, rows: DataFrame, *labels: str) -> DataFrame:
-    """The raw rows of judged deliveries, each with the named columns of its delivery."""
-    lookup = verdicts.selectExpr("delivery_id", "row_count", *labels)
-    return join_salted(rows, lookup, ["delivery_id"], size="row_count")
+def rows_of(deliveries: DataFrame, rows: DataFrame, *labels: str) -> DataFrame:
+    """The rows of these deliveries, each with the named columns of its delivery."""
+    return join_salted(rows, deliveries.selectExpr("delivery_id", *labels), ["delivery_id"])
 
 
 def records_of(valid: DataFrame, rows: DataFrame, contract: Contract, *labels: str) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tablegate.contract import Contract, Field, Kind
 from tablegate.functions.sql import listed, literal, quoted
+from tablegate.operators.deliveries import rows_of
 from tablegate.operators.histogram import regroup
 from tablegate.operators.relational import aggregate, melt, top_ranked, with_columns
 from tablegate.sources.scratch import materialize
@@ -117,7 +118,7 @@ def plant_violations(
         for plant, values in plants.items()
         for name, value in values.items()
     }
-    marked = records.join(materialize(marks), "delivery_id").selectExpr("*", planted)
+    marked = rows_of(materialize(marks), records, "_leading", "_donor").selectExpr("*", planted)
     return with_columns(marked, spoiled).drop("_leading", "_donor")
 
 

@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablegate.operators.relational import aggregate
 from tablegate.session import is_small
+from tablegate.sources.scratch import materialize
 
 HOT_GROUP_ROWS_SETTING = "spark.tablegate.hotGroupRows"
 DEFAULT_HOT_GROUP_ROWS = 100_000
@@ -21,22 +23,30 @@ def largest_ordinary_group(spark: SparkSession, total_rows: int) -> int:
     return max(total_rows // partitions + 1, floor)
 
 
-def join_salted(rows: DataFrame, lookup: DataFrame, keys: list[str], size: str) -> DataFrame:
+def join_salted(
+    rows: DataFrame, lookup: DataFrame, keys: list[str], sizes: DataFrame | None = None
+) -> DataFrame:
     """Inner-join rows that have a ``row_no`` to a stored table with one row per key.
 
-    The lookup's column ``size`` says how many rows have the key, and is left out of the result. A
-    small lookup is broadcast. Otherwise the rows of each hot key are dealt out over as many pieces
-    as it needs, and its lookup row is repeated for each; only the list of hot keys is broadcast.
+    A small lookup is broadcast. Otherwise the rows of each hot key are dealt out over as many
+    pieces as it needs, and its lookup row is repeated for each; only the list of hot keys is
+    broadcast. The keys are counted first, unless a stored table of ``sizes`` has their ``size``.
     """
     if is_small(lookup):
-        return rows.join(F.broadcast(lookup.drop(size)), keys)
-    largest, total = lookup.selectExpr(f"max({size})", f"sum({size})").first()
+        return rows.join(F.broadcast(lookup), keys)
+    if sizes is None:
+        sizes = materialize(aggregate(rows, keys, size="count(*)"))
+    largest, total = sizes.selectExpr("max(size)", "sum(size)").first()
     limit = largest_ordinary_group(rows.sparkSession, total or 0)
     if (largest or 0) <= limit:
-        return rows.join(lookup.drop(size), keys)
-    split = lookup.selectExpr("*", f"({size} - 1) DIV {limit} + 1 AS _pieces").drop(size)
-    hot = F.broadcast(split.where("_pieces > 1").select(*keys, "_pieces"))
-    salt = "pmod(xxhash64(row_no), coalesce(_pieces, 1)) AS _salt"
-    salted = rows.join(hot, keys, "left").selectExpr("*", salt).drop("_pieces")
-    copies = split.selectExpr("*", "explode(sequence(0, _pieces - 1)) AS _salt").drop("_pieces")
-    return salted.join(copies, [*keys, "_salt"]).drop("_salt")
+        return rows.join(lookup, keys)
+    hot = sizes.where(f"size > {limit}").selectExpr(*keys, f"ceil(size / {limit}) AS _pieces")
+    pieces = "coalesce(_pieces, 1)"
+
+    def salted(side: DataFrame, salt: str) -> DataFrame:
+        marked = side.join(F.broadcast(hot), keys, "left")
+        return marked.selectExpr("*", f"{salt} AS _salt").drop("_pieces")
+
+    dealt = salted(rows, f"pmod(xxhash64(row_no), {pieces})")
+    repeated = salted(lookup, f"explode(sequence(0, {pieces} - 1))")
+    return dealt.join(repeated, [*keys, "_salt"]).drop("_salt")

@@ -160,8 +160,9 @@ def _rows_sharing_a_key(rows: DataFrame, contract: Contract) -> DataFrame:
     keyed = rows.selectExpr("*", f"{struct({name: cells[name] for name in contract.key})} AS _key")
     counts = aggregate(keyed, ["delivery_id", "_key"], _copies="count(*)")
     whole_key = all_of(f"_key.{quoted(name)} IS NOT NULL" for name in contract.key)
-    shared = materialize(counts.where("_copies > 1")).selectExpr("*", "_copies AS _size")
-    return join_salted(keyed, shared, ["delivery_id", "_key"], size="_size").selectExpr(
+    shared = materialize(counts.where("_copies > 1"))
+    sizes = shared.withColumnRenamed("_copies", "size")
+    return join_salted(keyed, shared, ["delivery_id", "_key"], sizes).selectExpr(
         "delivery_id",
         "row_no",
         *map(quoted, contract.key),

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tablegate.customers import CUSTOMERS
 from tablegate.operators import profile
+from tablegate.operators.deliveries import rows_of
 from tablegate.operators.table_profile import profile_report, reported_statistics
 from tablegate.operators.validation import certify
 from tablegate.plans.inputs import PER_DELIVERY, Inputs, month_of
@@ -72,6 +73,6 @@ def approx_distinct_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the customers delivered each month and so far, to size curation beforehand."""
     inputs = Inputs(spark, data_dir)
     months = inputs.deliveries.select("delivery_id", month_of("received_at"))
-    dated = inputs.values().join(months, "delivery_id")
+    dated = rows_of(months, inputs.values(), "month")
     reach = profile.approximate_reach(dated, "month", "customer_id")
     return reach.withColumnsRenamed({"keys": "customers", "keys_to_date": "customers_to_date"})

@@ -39,7 +39,7 @@ STARTUP_DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.session.timeZone": "UTC",
-    # Recording the Python call site of every expression triples the time to build a plan.
+    # Recording the Python call site of every expression makes plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # One pass through the lifecycle generates more classes than the default cache holds.
     "spark.sql.codegen.cache.maxEntries": "4000",

@@ -41,16 +41,23 @@ def test_a_hot_group_is_shared_by_several_tasks(skewed, as_if_large):
 
 
 def test_a_salted_join_keeps_every_row_and_splits_the_hot_key(spark, as_if_large):
-    sizes = {"hot": 900, "cold": 20, "empty": 0}
-    rows = [(name, n) for name, size in {**sizes, "unlisted": 9}.items() for n in range(size)]
-    lookup = [(name, name.upper(), size) for name, size in sizes.items()]
+    sizes = {"hot": 900, "cold": 20, "unlisted": 9}
+    rows = [(name, n) for name, size in sizes.items() for n in range(size)]
+    labels = {"hot": "H", "cold": "C", "empty": "E"}
     joined = join_salted(
         stored(spark, rows, "name string, row_no bigint"),
-        stored(spark, lookup, "name string, label string, size bigint"),
+        stored(spark, labels.items(), "name string, label string"),
         ["name"],
-        size="size",
     )
     found = joined.selectExpr("*", "spark_partition_id() AS task").collect()
-    expected = [(name, n, name.upper()) for name, n in rows if name in sizes]
+    expected = [(name, n, labels[name]) for name, n in rows if name in labels]
     assert sorted(row[:3] for row in found) == sorted(expected)
     assert max(Counter(row.task for row in found).values()) < 0.8 * sizes["hot"]
+
+
+def test_a_hot_key_is_salted_even_if_the_lookup_lacks_it(spark, as_if_large, capsys):
+    rows = stored(spark, [(min(n, 1), n) for n in range(99)], "id bigint, row_no bigint")
+    joined = join_salted(rows, stored(spark, [(0,)], "id bigint"), ["id"])
+    joined.explain()
+    assert "_salt" in capsys.readouterr().out
+    assert joined.collect() == [(0, 0)]
