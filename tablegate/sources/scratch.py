@@ -7,7 +7,7 @@ optimizer its real size, so that a later join broadcasts it only when it is in f
 from __future__ import annotations
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from uuid import uuid4
@@ -45,9 +45,7 @@ def scratch_folder(spark: SparkSession) -> str:
     folder = Location(spark, fresh_path(spark, "scratch"))
     folder.make_folder()
     folder.delete_on_exit()
-    scope = _scoped_tables.get()
-    if scope is not None:
-        scope.append(folder)
+    _add_to_scope(folder)
     return str(folder)
 
 
@@ -61,19 +59,34 @@ def materialize(
     return spark.read.schema(table.schema).parquet(folder)
 
 
+def materialize_result(compute: Callable[[], DataFrame]) -> DataFrame:
+    """Store what a computation returns, and release the scratch tables that it made on the way."""
+    with scratch_scope() as steps:
+        result = materialize(compute())
+        folder = steps.pop()
+    _add_to_scope(folder)
+    return result
+
+
 def reusable(table: DataFrame) -> DataFrame:
     """Prepare a table for being read several times: store it, unless it is small."""
     return table if is_small(table) else materialize(table)
 
 
 @contextmanager
-def scratch_scope() -> Iterator[None]:
+def scratch_scope() -> Iterator[list[Location]]:
     """Release the scratch folders made inside the block, so a stream does not pile them up."""
     folders: list[Location] = []
     token = _scoped_tables.set(folders)
     try:
-        yield
+        yield folders
     finally:
         _scoped_tables.reset(token)
         for folder in folders:
             folder.delete()
+
+
+def _add_to_scope(folder: Location) -> None:
+    scope = _scoped_tables.get()
+    if scope is not None:
+        scope.append(folder)
