@@ -12,41 +12,49 @@ from tablegate.sources.scratch import materialize
 HOT_GROUP_ROWS_SETTING = "spark.tablegate.hotGroupRows"
 DEFAULT_HOT_GROUP_ROWS = 100_000
 
+# However few the shuffle partitions are, a group of more rows than this is split.
+MOST_ROWS_OF_A_GROUP = 5_000_000
+
 
 def largest_ordinary_group(spark: SparkSession, total_rows: int) -> int:
     """A group with more rows than this is hot: it exceeds a task's fair share, and is not tiny.
 
-    So there are always fewer hot groups than shuffle partitions.
+    So there are fewer hot groups than shuffle partitions, or one per ``MOST_ROWS_OF_A_GROUP``.
     """
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     floor = int(spark.conf.get(HOT_GROUP_ROWS_SETTING, str(DEFAULT_HOT_GROUP_ROWS)))
-    return max(total_rows // partitions + 1, floor)
+    return max(min(total_rows // partitions + 1, MOST_ROWS_OF_A_GROUP), floor)
 
 
 def join_salted(
-    rows: DataFrame, lookup: DataFrame, keys: list[str], sizes: DataFrame | None = None
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: list[str],
+    sizes: DataFrame | None = None,
+    how: str = "inner",
+    salt: str = "row_no",
 ) -> DataFrame:
-    """Inner-join rows that have a ``row_no`` to a stored table with one row per key.
+    """Join rows, which differ in the column ``salt``, to a stored table with one row per key.
 
     A small lookup is broadcast. Otherwise the rows of each hot key are dealt out over as many
     pieces as it needs, and its lookup row is repeated for each; only the list of hot keys is
     broadcast. The keys are counted first, unless a stored table of ``sizes`` has their ``size``.
     """
     if is_small(lookup):
-        return rows.join(F.broadcast(lookup), keys)
+        return rows.join(F.broadcast(lookup), keys, how)
     if sizes is None:
         sizes = materialize(aggregate(rows, keys, size="count(*)"))
     largest, total = sizes.selectExpr("max(size)", "sum(size)").first()
     limit = largest_ordinary_group(rows.sparkSession, total or 0)
     if (largest or 0) <= limit:
-        return rows.join(lookup, keys)
+        return rows.join(lookup, keys, how)
     hot = sizes.where(f"size > {limit}").selectExpr(*keys, f"ceil(size / {limit}) AS _pieces")
     pieces = "coalesce(_pieces, 1)"
 
-    def salted(side: DataFrame, salt: str) -> DataFrame:
+    def salted(side: DataFrame, piece: str) -> DataFrame:
         marked = side.join(F.broadcast(hot), keys, "left")
-        return marked.selectExpr("*", f"{salt} AS _salt").drop("_pieces")
+        return marked.selectExpr("*", f"{piece} AS _salt").drop("_pieces")
 
-    dealt = salted(rows, f"pmod(xxhash64(row_no), {pieces})")
+    dealt = salted(rows, f"pmod(xxhash64({salt}), {pieces})")
     repeated = salted(lookup, f"explode(sequence(0, {pieces} - 1))")
-    return dealt.join(repeated, [*keys, "_salt"]).drop("_salt")
+    return dealt.join(repeated, [*keys, "_salt"], how).drop("_salt")

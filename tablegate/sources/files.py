@@ -2,11 +2,9 @@
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from concurrent.futures import ThreadPoolExecutor
 from functools import cache
-from urllib.parse import quote
 from uuid import uuid4
 
 import pyarrow as pa
@@ -66,7 +64,7 @@ def write_files(files: DataFrame, folder: str) -> None:
     """
     location = Location(files.sparkSession, folder)
     location.make_folder()
-    address = quote(re.sub(r"\As3a:", "s3:", str(location)), safe=":/@")
+    address = location.arrow_uri()
 
     # Uses nothing from this package, which therefore need not be installed on the executors.
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

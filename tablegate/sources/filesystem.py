@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import re
 from contextlib import closing
+from urllib.parse import quote
 
 from pyspark.sql import SparkSession
 
@@ -23,6 +25,10 @@ class Location:
     def __truediv__(self, name: str) -> Location:
         return Location(self._spark, f"{self}/{name}")
 
+    def arrow_uri(self) -> str:
+        """The address by which Arrow's file systems, which tasks can use, reach this path."""
+        return quote(re.sub(r"\As3a:", "s3:", str(self)), safe=":/@")
+
     def exists(self) -> bool:
         return self._fs.exists(self._path)
 
