@@ -5,7 +5,8 @@ docstring says otherwise, each of them treats awkward input like this:
 
 - It returns one row per input row, so a repeated row comes back as often as it went in, a null
   ``doc_id`` stays null, and an empty table gives an empty table with the usual columns.
-- A null text is an empty text. A text of any length is processed whole.
+- A null text is an empty text. A text of any length is processed whole. Bytes that are not valid
+  UTF-8 are read as U+FFFD.
 - Where the smallest ``doc_id`` decides, a null id comes after all others.
 - Other columns are ignored, whatever their names. Those listed in ``carry`` come back unchanged,
   except that a result column takes the place of a carried column of its name.

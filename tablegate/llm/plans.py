@@ -9,11 +9,35 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tablegate.llm import secrets
+from tablegate.llm.crf import ChainModel
 from tablegate.llm.decontamination import decontaminate
+from tablegate.llm.jaccard_join import similarity_classes
+from tablegate.llm.license_templates import UNKNOWN
+from tablegate.llm.license_training import fit_license_model
+from tablegate.llm.licenses import scan_licenses
 from tablegate.llm.line_dedup import dedup_lines
+from tablegate.llm.pieces import encode_pieces
+from tablegate.llm.quality import fit_line_model, judge_quality
 from tablegate.llm.substring_dedup import dedup_substrings
+from tablegate.llm.token_files import read_token_files, write_token_files
+from tablegate.llm.toxicity import TOXIC_FROM, score_toxicity
+from tablegate.llm.toxicity_training import fit_lexicon
+from tablegate.llm.word_cache import tokenizer_file
+from tablegate.sources.scratch import scratch_folder
 from tablegate.sources.tables import read_table
 
+PIECE_MODEL = "piece_bpe_32k.model"
+BYTE_BPE = "byte_bpe_50k.json"
+
+# The labels of this quarter of the documents are kept from training, to measure it by.
+HELD_OUT = "crc32(CAST(doc_id AS string)) % 4 <=> 2"
+
+PIECE_DIGESTS = (
+    "bigint(size(ids)) AS n_tokens",
+    "sha2(array_join(CAST(ids AS array<string>), ' '), 256) AS ids_sha256",
+    "sha2(decoded, 256) AS decoded_sha256",
+)
+
 
 def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many lines each document loses to earlier documents, and a digest of the rest."""
@@ -23,7 +47,7 @@ def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much of each document lies in repeated passages of 200 bytes, and a digest of the rest."""
+    """How much of each document lies in repeated 200-byte passages, and a digest of the rest."""
     return dedup_substrings(read_table(spark, data_dir, "documents")).selectExpr(
         "doc_id",
         "n_bytes",
@@ -64,3 +88,69 @@ def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
         f"sha2({joined(base)}, 256) AS base_sha256",
         f"{joined('secrets')} AS spans",
     )
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How toxic each document is, by a lexicon learned from the labels that are not held out."""
+    docs, labels = (read_table(spark, data_dir, name) for name in ("documents", "labels"))
+    training = labels.where(f"NOT {HELD_OUT}").selectExpr("doc_id", "toxic AS label")
+    return score_toxicity(docs, fit_lexicon(docs, training)).selectExpr(
+        "doc_id", f"{HELD_OUT} AS held_out", "score", f"int(score >= {TOXIC_FROM}D) AS predicted"
+    )
+
+
+def line_model(spark: SparkSession, data_dir: str) -> ChainModel:
+    """The model of content and boilerplate that the folder's quality labels give."""
+    docs, labels = (read_table(spark, data_dir, name) for name in ("documents", "labels"))
+    return fit_line_model(docs, labels.selectExpr("doc_id", "quality AS label"))
+
+
+def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's counts of words and repetition, its share of content, and its verdict."""
+    docs = read_table(spark, data_dir, "documents")
+    return judge_quality(docs, line_model(spark, data_dir)).drop("is_content")
+
+
+def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The confirmed licence families of each document, and the surest of them or ``unknown``."""
+    docs = read_table(spark, data_dir, "documents")
+    confirmed = "filter(notices, n -> n.confirmed)"
+    surest = f"array_max(transform({confirmed}, n -> struct(n.confidence, n.similarity, n.family)))"
+    return scan_licenses(docs, fit_license_model(docs)).selectExpr(
+        "doc_id",
+        f"coalesce({surest}.family, '{UNKNOWN}') AS family",
+        f"{surest}.confidence AS confidence",
+        f"{surest}.similarity AS similarity",
+        "array_join(families, ',') AS families",
+        "n_paragraphs",
+        "bigint(size(notices)) AS n_notices",
+        f"bigint(size({confirmed})) AS n_confirmed",
+    )
+
+
+def piece_round_trip(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Each document's number of SentencePiece ids, and digests of them and of their decoding."""
+    docs = read_table(spark, data_dir, "documents")
+    model = tokenizer_file(PIECE_MODEL, tokenizer_dir)
+    return encode_pieces(docs, model, round_trip=True).selectExpr("doc_id", *PIECE_DIGESTS)
+
+
+def token_id_files(
+    spark: SparkSession, data_dir: str, folder: str | None = None, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Write the corpus as token files, and report from them each document's place and checksum.
+
+    Without a ``folder`` the files are scratch, and last until the application ends.
+    """
+    docs, folder = read_table(spark, data_dir, "documents"), folder or scratch_folder(spark)
+    write_token_files(docs, folder, tokenizer_file(BYTE_BPE, tokenizer_dir), end_id=0)
+    return read_token_files(spark, folder).selectExpr(
+        "doc_id", "start", "n_tokens", "crc32(ids) AS ids_crc32"
+    )
+
+
+def jaccard_join(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's class of near copies, and to how many documents it is similar."""
+    return similarity_classes(read_table(spark, data_dir, "documents"))

@@ -7,6 +7,7 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tablegate.llm.tasks import VALID_TEXT
 from tablegate.operators.relational import aggregate
 
 _DRAWS = 1 << 48
@@ -34,5 +35,5 @@ def _thinned(rows: DataFrame, size: int) -> DataFrame:
 
 def _texts_of(docs: DataFrame, ids: DataFrame, size: int) -> DataFrame:
     chosen = ids.orderBy(F.expr(_DRAW), "doc_id").limit(size)
-    texts = docs.selectExpr("doc_id", "coalesce(CAST(text AS string), '') AS text")
+    texts = docs.selectExpr("doc_id", f"coalesce({VALID_TEXT}, '') AS text")
     return texts.join(F.broadcast(chosen), "doc_id")

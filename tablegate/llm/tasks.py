@@ -33,6 +33,7 @@ CHUNK_BYTES = 1 << 20
 ROW_KEY = ("doc_id", "row_no")
 ROW_KEY_SCHEMA = "doc_id bigint, row_no bigint"
 
+VALID_TEXT = "make_valid_utf8(CAST(text AS string))"
 SPANS = "array<struct<start: bigint, end: bigint>>"
 
 Columns = Mapping[str, Any]
@@ -77,8 +78,8 @@ def whole_groups(
 
 def keyed(docs: DataFrame, others: Mapping[str, str] | None = None) -> DataFrame:
     """``ROW_KEY`` and the text of every row, and other expressions under their names."""
-    doc_id, text = "CAST(doc_id AS bigint)", "CAST(text AS string)"
-    columns = {"doc_id": doc_id, "row_no": f"xxhash64({doc_id}, {text})", "text": text}
+    doc_id = "CAST(doc_id AS bigint)"
+    columns = {"doc_id": doc_id, "row_no": f"xxhash64({doc_id}, text)", "text": VALID_TEXT}
     return docs.selectExpr(*aliased({**(others or {}), **columns}))
 
 

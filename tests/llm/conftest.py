@@ -1,9 +1,12 @@
-"""Makes the corpus operators take the paths of huge tables, too."""
+"""The larger corpus, and settings that make tiny tables take the paths of huge ones."""
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from pathlib import Path
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import SparkSession
 
@@ -12,6 +15,12 @@ from tablegate.llm.sieve import FILTER_BYTES_SETTING
 from tests.support import configured
 
 
+@pytest.fixture(scope="session")
+def large_data_dir(data_dir: str) -> str:
+    """The folder with enough labels to measure a model by."""
+    return str(Path(data_dir).with_name("sf0.1"))
+
+
 @pytest.fixture(params=["small", "large"])
 def at_any_size(request, spark: SparkSession, monkeypatch) -> Iterator[None]:
     monkeypatch.setattr(tasks, "SMALLEST_SPLIT_BYTES", 1)
@@ -20,3 +29,21 @@ def at_any_size(request, spark: SparkSession, monkeypatch) -> Iterator[None]:
         request.getfixturevalue("as_if_large")
     with configured(spark, {FILTER_BYTES_SETTING: "0"} if large else {}):
         yield
+
+
+@pytest.fixture(scope="session")
+def empty_data_dir(data_dir: str, tmp_path_factory: pytest.TempPathFactory) -> str:
+    return _without_texts(data_dir, tmp_path_factory.mktemp("empty"), rows=0)
+
+
+@pytest.fixture(scope="session")
+def blank_data_dir(data_dir: str, tmp_path_factory: pytest.TempPathFactory) -> str:
+    return _without_texts(data_dir, tmp_path_factory.mktemp("blank"), rows=20)
+
+
+def _without_texts(data_dir: str, folder: Path, rows: int) -> str:
+    for name in ("documents", "labels", "benchmark"):
+        table = pq.read_table(f"{data_dir}/{name}.parquet")
+        records = [{**record, "text": None} for record in table.slice(0, rows).to_pylist()]
+        pq.write_table(pa.Table.from_pylist(records, table.schema), folder / f"{name}.parquet")
+    return str(folder)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import random
 from collections import Counter
 from collections.abc import Iterable, Sequence
@@ -9,8 +10,12 @@ from collections.abc import Iterable, Sequence
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from sentencepiece import SentencePieceProcessor
 
+from tablegate.llm.plans import PIECE_MODEL
 from tablegate.llm.texts import Texts
+from tablegate.llm.word_cache import tokenizer_file
 from tablegate.session import local_table
 
 Document = tuple[int | None, str | None]
@@ -43,7 +48,7 @@ ODD_ROWS: list[Document] = [
     (None, prose(9005, 60)),
     (None, None),
     (-(2**63), "x"),
-    (2**63 - 1, "nul \x00 İstanbul ẞ 😀𐍈    ▁ é � 東京"),
+    (2**63 - 1, "nul \x00 İstanbul ẞ 😀𐍈 \xa0  ▁ é � 東京"),
     (9008, prose(9008, 200_000)),
 ]
 
@@ -52,6 +57,13 @@ def documents(spark: SparkSession, rows: Iterable[Document]) -> DataFrame:
     return local_table(spark, rows, "doc_id bigint, text string")
 
 
+def with_clashing_columns(docs: DataFrame) -> DataFrame:
+    """Add columns named like the operators' helpers and results, each holding its own name."""
+    names = "row_no carried_1 a.b`c found_doc_id dropped label size start KEPT score ids secrets"
+    names += " found base set_id is_first contaminated n_words"
+    return docs.select("*", *(F.lit(name).alias(name) for name in names.split()))
+
+
 def stored_rows(data_dir: str, table: str = "documents") -> list[tuple]:
     """The first two columns of a table of the data folder."""
     columns = pq.read_table(f"{data_dir}/{table}.parquet").columns[:2]
@@ -62,6 +74,15 @@ def texts_of(*texts: str | None) -> Texts:
     return Texts.of(pa.array(texts, pa.string()))
 
 
+def piece_digests(rows: Iterable[Document]) -> Iterable[tuple]:
+    """What the sentencepiece library makes of each text: its count of ids, and two digests."""
+    library = SentencePieceProcessor(model_file=tokenizer_file(PIECE_MODEL))
+    for doc_id, text in rows:
+        ids = library.encode(text or "", add_eos=True)
+        spelled = " ".join(map(str, ids)), library.decode(ids)
+        yield doc_id, len(ids), *(hashlib.sha256(part.encode()).hexdigest() for part in spelled)
+
+
 def assert_same_bag(actual: Iterable[Sequence], expected: Iterable[Sequence]) -> None:
     actual, expected = (Counter(map(tuple, rows)) for rows in (actual, expected))
     differences = [str(row)[:200] for row in (actual - expected) + (expected - actual)]
