@@ -107,7 +107,7 @@ class Commands:
         """Answer a Parquet log of prediction requests with the champions."""
         requests = self.store.spark.read.schema(SCHEMAS["scoring_requests"]).parquet(source)
         champions = self._ledger.registry().load_champions()
-        if not champions.models:
+        if not champions.size:
             raise ModelError("no champion can be loaded; promote a version first")
         answers = answer_new_requests(self.store, requests, champions)
         return _print_rows(answers.groupBy("status").count())

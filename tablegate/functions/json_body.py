@@ -1,25 +1,34 @@
 """Strict reading of flat JSON request bodies with Spark's own parser.
 
-``from_json`` is lenient in two ways that a request check cannot be: it stops reading after the
-first value, and it hands back ``7`` and ``"7"`` alike. So the body is embedded in an array that
-must end with a seal, and every string in it is tagged before it is parsed.
+``from_json`` is lenient in ways that a request check cannot be: it stops reading after the first
+value, it hands back ``7`` and ``"7"`` alike, and it rounds numbers. So the body is embedded in an
+array that must end with a seal, and before it is parsed every string is tagged and every number
+becomes a string with another tag.
 """
 
 from __future__ import annotations
 
 from tablegate.contract import Kind
 from tablegate.functions.cells import read_number
-from tablegate.functions.sql import literal
+from tablegate.functions.sql import literal, matches
 
 TAG = "s"
+_NUMBER_TAG = "n"
 
 _STRING_LITERAL = r'(?s)"((?:[^"\\]++|\\.)*+"?)'
-_STANDARD_JSON = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
+_UP_TO_NUMBER = r'(?:"(?:[^"\\]++|\\.)*+"|[^"0-9-]++)*+'
+_NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+"
+_NUMBER_VALUE = rf"(?s)\G({_UP_TO_NUMBER})({_NUMBER})(?=\s*+[,}}\]])"
+
+_STANDARD_JSON = f"""map(
+    'allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false',
+    'maxStringLen', '{2**31 - 1}')"""
 
 
 def parse_sealed(body: str) -> str:
     """Parse the body, followed by its seal, into an array of maps. See ``members``."""
     tagged = f"""regexp_replace({body}, {literal(_STRING_LITERAL)}, '"{TAG}$1')"""
+    tagged = f"""regexp_replace({tagged}, {literal(_NUMBER_VALUE)}, '$1"{_NUMBER_TAG}$2"')"""
     # The seal's name is the only untagged string, so no body can imitate it.
     sealed = f"""concat('[', {tagged}, ',{{"end":0}}]')"""
     return f"from_json({sealed}, 'array<map<string, string>>', {_STANDARD_JSON})"
@@ -28,7 +37,8 @@ def parse_sealed(body: str) -> str:
 def members(sealed: str) -> str:
     """The body's members in order, repeats included, or null unless it is one JSON object.
 
-    Names and string values begin with ``TAG``; other values are JSON text, or null.
+    Names and string values begin with ``TAG``. Spark's parser also gives up on a name of 50,000
+    characters and on values nested 1,000 deep, neither of which a good body has.
     """
     return f"IF(map_contains_key(get({sealed}, 1), 'end'), get({sealed}, 0), NULL)"
 
@@ -40,11 +50,21 @@ def as_string(value: str) -> str:
 
 def as_number(value: str) -> str:
     """A JSON number, or a string that spells a decimal, as a double; otherwise null."""
-    # The parser writes a number too large for a double as a quoted Infinity.
-    return f"""CASE
-        WHEN startswith({value}, '{TAG}') THEN {read_number(_untagged(value), Kind.DECIMAL)}
-        WHEN startswith({value}, '"') THEN try_cast(btrim({value}, '"') AS double)
-        WHEN {value} >= '-' AND left({value}, 1) <= '9' THEN try_cast({value} AS double) END"""
+    return f"""CASE left({value}, 1)
+        WHEN '{_NUMBER_TAG}' THEN try_cast({_untagged(value)} AS double)
+        WHEN '{TAG}' THEN {read_number(_untagged(value), Kind.DECIMAL)} END"""
+
+
+def is_whole(value: str) -> str:
+    """Whether a value that is a number has no fraction, judged by its digits."""
+
+    def part(pattern: str) -> str:
+        return f"regexp_extract({value}, {literal(pattern)}, 1)"
+
+    decimals, zeros = part(r"\.([0-9]*[1-9])"), part(r"\A[^.eE]*[1-9](0*+)(?:\.0*+)?+[eE]")
+    exponent = f"coalesce(try_cast({part('[eE]([+-]?[0-9]+)')} AS double), 0)"
+    is_plain_or_zero = matches(value, r"\A(?:[^.eE]*+\z|[^1-9eE]*+(?:[eE]|\z))")
+    return f"({is_plain_or_zero} OR {exponent} >= length({decimals}) - length({zeros}))"
 
 
 def _untagged(value: str) -> str:

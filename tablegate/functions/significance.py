@@ -10,8 +10,7 @@ from tablegate.functions.sql import literal
 
 SMALLEST_P_VALUE = 1e-6
 
-# At t = 0.2, the smallest that is summed, the thirtieth term is already below 1e-31.
-_KOLMOGOROV_TERMS = 30
+_KOLMOGOROV_TERMS = 100
 
 
 def kolmogorov_p_value(t: str) -> str:

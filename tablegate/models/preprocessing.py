@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 from itertools import compress
 
@@ -17,6 +18,9 @@ from tablegate.operators.relational import aggregate
 
 FEATURE_VECTOR = "_features"
 
+# Further digits of a mean depend on the order of summation, and would make models differ.
+_SCALING_DIGITS = 12
+
 
 @dataclass(frozen=True)
 class Preprocessing:
@@ -46,7 +50,7 @@ class Preprocessing:
         if not any(learned[contract.target]):
             raise InvalidDataError("there are no labelled rows to fit on")
         return cls(
-            {name: (learned[name][0], learned[name][1] or 1.0) for name in contract.numerics},
+            {name: _scaling(*learned[name]) for name in contract.numerics},
             {n: sorted(compress(contract[n].allowed, learned[n])) for n in contract.categoricals},
             dict(enumerate(learned[contract.target])),
         )
@@ -91,5 +95,12 @@ class Preprocessing:
         return scaled + encoded
 
 
+def _scaling(mean: float, deviation: float) -> tuple[float, float]:
+    if not deviation:
+        return mean, 1.0
+    places = _SCALING_DIGITS - math.ceil(math.log10(deviation))
+    return round(mean, places), round(deviation, places)
+
+
 def _indicator(name: str, category: str) -> str:
     return f"int({quoted(name)} <=> {literal(category)})"

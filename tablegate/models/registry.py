@@ -13,7 +13,6 @@ from tablegate.functions.sql import is_finite, is_true
 from tablegate.models.artifacts import load_model
 from tablegate.models.scoring import LoadedModel, Scorer, weight_count
 from tablegate.operators.relational import keep_last, with_columns
-from tablegate.session import collect_bounded
 from tablegate.settings import METRICS
 
 log = logging.getLogger(__name__)
@@ -22,7 +21,8 @@ CHAMPION = "champion"
 VERSION_KEY = ["model_name", "version"]
 EVENT_ORDER = ["set_at", "event_id"]
 
-MAX_LOADED_VERSIONS = 10_000
+# Beyond this many versions, the linear ones are joined as a table instead of being fetched.
+MOST_FETCHED_VERSIONS = 10_000
 
 _OPTIONAL_COLUMNS = {
     "intercept": "double",
@@ -88,8 +88,12 @@ class Registry:
         if wanted is not None:
             versions = versions.join(wanted, VERSION_KEY, "left_semi")
         entries = versions.select(*VERSION_KEY, "intercept", "weights", "model_path")
-        opened = map(_open, collect_bounded(entries, MAX_LOADED_VERSIONS, "model versions"))
-        return Scorer(versions.sparkSession, [model for model in opened if model], self.contract)
+        fetched, linear = entries.take(MOST_FETCHED_VERSIONS + 1), None
+        if len(fetched) > MOST_FETCHED_VERSIONS:
+            fetched = entries.where("model_path IS NOT NULL").toLocalIterator()
+            linear = entries.where("model_path IS NULL")
+        opened = [model for model in map(_open, fetched) if model]
+        return Scorer(versions.sparkSession, opened, self.contract, linear)
 
     def load_champions(self) -> Scorer:
         return self.load(self.champions())

@@ -1,4 +1,4 @@
-"""Applying loaded model versions to records. Scoring is a projection: it never shuffles."""
+"""Applying loaded model versions to records. With few versions, scoring never shuffles."""
 
 from __future__ import annotations
 
@@ -8,13 +8,15 @@ from itertools import count
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tablegate.contract import Contract
 from tablegate.functions.sql import literal, quoted
 from tablegate.models.artifacts import with_probability
 from tablegate.operators.metrics import PREDICTED_CLASS
+from tablegate.operators.running import rows_before, running
+from tablegate.operators.skew import hinted
 from tablegate.session import local_table
+from tablegate.sources.scratch import materialize, reusable
 
 MODEL_KEY = ["model_name", "model_version"]
 
@@ -38,11 +40,16 @@ def weight_count(contract: Contract) -> int:
 class Scorer:
     """Model versions that were loaded once and can score any number of tables or streams.
 
-    Their coefficients are broadcast. ``Registry.load`` limits how many there can be.
+    ``linear`` is a table of further versions with their coefficients. The coefficients of all
+    ``size`` versions are broadcast if they are small, and joined otherwise.
     """
 
     def __init__(
-        self, spark: SparkSession, models: Sequence[LoadedModel], contract: Contract
+        self,
+        spark: SparkSession,
+        models: Sequence[LoadedModel],
+        contract: Contract,
+        linear: DataFrame | None = None,
     ) -> None:
         self.models = list(models)
         self.contract = contract
@@ -52,10 +59,16 @@ class Scorer:
             """model_name string, model_version bigint,
             _slot int, _intercept double, _weights array<double>""",
         )
+        self.size = len(models)
+        if linear is not None:
+            numbered = running(reusable(linear), [], ["model_name", "version"], n=rows_before())
+            columns = "model_name", "version", f"int(n + {self.size})", "intercept", "weights"
+            self._table = materialize(self._table.union(numbered.selectExpr(*columns)))
+            self.size = self._table.count()
 
     def score_with_each(self, records: DataFrame) -> DataFrame:
         """One scored row per record and model, named by ``MODEL_KEY``."""
-        slots = f"explode(CAST({literal(range(len(self.models)))} AS array<int>)) AS _slot"
+        slots = f"explode(slice(sequence(0, {self.size}), 1, {self.size})) AS _slot"
         return self.score(records.selectExpr("*", slots), ["_slot"])
 
     def score(self, records: DataFrame, on: Sequence[str]) -> DataFrame:
@@ -64,7 +77,7 @@ class Scorer:
         Adds the rest of ``MODEL_KEY``, ``probability`` and ``predicted_class``. They are null
         for a record that names no loaded model.
         """
-        matched = records.join(F.broadcast(self._table), list(on), "left")
+        matched = records.join(hinted(self._table), list(on), "left")
         kept = [name for name in matched.columns if name not in ("_slot", "_intercept", "_weights")]
         probability = _linear_probability(self.contract)
         for slot, model in enumerate(self.models):

@@ -36,6 +36,11 @@ log = logging.getLogger(__name__)
 Fit = Callable[[Candidate], PipelineModel]
 
 _DEEPEST_MLLIB_TREE = 30
+
+# A forest draws its samples per partition, so its input is divided by the row count alone.
+_FOREST_PART_ROWS = range(2_000, 500_000)
+_PREFERRED_FOREST_PARTS = 8
+
 # Tight enough for probabilities to be within about 1e-5 of the exact minimiser's.
 _LOGISTIC_TOLERANCE = 1e-10
 
@@ -58,12 +63,11 @@ class Fitter:
         self.preprocessing = Preprocessing.fit(training, contract)
         self._seed = seed
         self._stages = self.preprocessing.stages()
-        weighted = training.select(
+        self._weighted = training.select(
             *contract.features,
             F.col(contract.target).alias("_label", metadata=_TWO_CLASSES),
             F.expr(class_weight(contract.target, self.preprocessing.label_counts)).alias("_weight"),
         )
-        self._examples = PipelineModel(self._stages).transform(weighted)
 
     def fit(self, candidate: Candidate) -> PipelineModel:
         """A model that takes raw, typed features."""
@@ -80,26 +84,31 @@ class Fitter:
             tol=_LOGISTIC_TOLERANCE,
             standardization=False,
             **_COLUMNS,
-        ).fit(self._examples)
+        ).fit(self._encoded(self._weighted))
 
     def _fit_forest(self, parameters: Mapping[str, float]) -> Model:
-        depth = min(parameters["max_depth"], _DEEPEST_MLLIB_TREE)
+        """The same rows and seed give the same forest, whatever their layout and the cores."""
+        if parameters["max_depth"] > _DEEPEST_MLLIB_TREE:
+            raise TrainingError(f"MLlib cannot grow trees of over {_DEEPEST_MLLIB_TREE} levels")
+        size, scaling = self.preprocessing.row_count, self.preprocessing.scaling
+        most, fewest = size // _FOREST_PART_ROWS.start, size // _FOREST_PART_ROWS.stop + 1
+        parts = max(min(_PREFERRED_FOREST_PARTS, most), fewest)
         # Similar rows update the same tree nodes, so neighbours find those in the CPU's cache.
-        scaling = self.preprocessing.scaling
         coarsest_first = sorted(scaling, key=lambda name: scaling[name][1])
-        examples = spread(self._examples).sortWithinPartitions(*coarsest_first, "_label")
-        forest = RandomForestClassifier(
+        row = [*coarsest_first, *self.preprocessing.vocabulary, "_label"]
+        ordered = self._weighted.repartition(parts, *row).sortWithinPartitions(*row)
+        return RandomForestClassifier(
             numTrees=parameters["n_estimators"],
-            maxDepth=depth,
+            maxDepth=parameters["max_depth"],
             minInstancesPerNode=parameters["min_samples_leaf"],
             seed=self._seed,
             cacheNodeIds=True,
             **_COLUMNS,
-        ).fit(examples)
-        # A limit that no tree reached changed nothing. One that was reached cut the trees short.
-        if depth < parameters["max_depth"] and any(tree.depth == depth for tree in forest.trees):
-            raise TrainingError(f"the trees need more than the {depth} levels that MLlib can grow")
-        return forest
+        ).fit(self._encoded(ordered))
+
+    def _encoded(self, rows: DataFrame) -> DataFrame:
+        # A stage registers a view under its own id, so fits side by side each need their own.
+        return PipelineModel(self.preprocessing.stages()).transform(rows)
 
 
 @dataclass(frozen=True)
@@ -125,11 +134,10 @@ class Experiment:
 
     def __init__(self, table: DataFrame, contract: Contract, policy: TrainingPolicy) -> None:
         require_trainable(table, contract, "the training table")
-        split = with_split(table, contract, policy.validation_fraction, policy.seed)
-        is_held_back = F.col("split") == VALIDATION
+        split = with_split(table, contract, policy.validation_fraction, policy.seed, "_split")
+        is_held_back = F.col("_split") == VALIDATION
         self._policy = policy
         self._fitter = Fitter(split.where(~is_held_back), contract, policy.seed)
-        self._fitted: dict[Candidate, PipelineModel] = {}
         self._validation = spread(labelled(split.where(is_held_back), contract))
 
     def run_plan(self, plan: Sequence[Candidate], fit: Fit | None = None) -> TrainingRun:
@@ -162,10 +170,8 @@ class Experiment:
         return TrainingRun(named, models, failures, measured, self._policy.primary_metric)
 
     def fit(self, candidate: Candidate) -> PipelineModel:
-        """Fit on the training rows. A candidate that several plans share is fitted once."""
-        if candidate not in self._fitted:
-            self._fitted[candidate] = self._fitter.fit(candidate)
-        return self._fitted[candidate]
+        """Fit on the training rows."""
+        return self._fitter.fit(candidate)
 
 
 def measure(models: Mapping[str, PipelineModel], records: DataFrame) -> DataFrame:

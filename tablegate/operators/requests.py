@@ -86,7 +86,7 @@ def _code(sent: str, value: str, field: Field) -> str:
         return first_label({MISSING_VALUE: missing, INVALID_CATEGORY: refused})
     mistyped = f"{value} IS NULL"
     if field.kind is Kind.INTEGER:
-        mistyped += f" OR {value} != rint({value})"
+        mistyped += f" OR NOT {json_body.is_whole(sent)}"
     return first_label({MISSING_VALUE: missing, INVALID_TYPE: mistyped, OUT_OF_RANGE: refused})
 
 

@@ -26,6 +26,11 @@ def largest_ordinary_group(spark: SparkSession, total_rows: int) -> int:
     return max(min(total_rows // partitions + 1, MOST_ROWS_OF_A_GROUP), floor)
 
 
+def hinted(table: DataFrame) -> DataFrame:
+    """A table as the side of a join: broadcast only if what it is computed from is small."""
+    return F.broadcast(table) if is_small(table) else table
+
+
 def join_salted(
     rows: DataFrame,
     lookup: DataFrame,

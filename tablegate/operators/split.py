@@ -14,7 +14,7 @@ from tablegate.errors import InvalidDataError
 from tablegate.functions.cells import is_missing
 from tablegate.functions.sql import any_of, first_label, listed, literal, quoted, struct
 from tablegate.operators.records import parse, raw
-from tablegate.operators.relational import aggregate, join_counts
+from tablegate.operators.relational import aggregate, join_counts, with_columns
 from tablegate.operators.running import rows_before, running
 from tablegate.operators.validation import header_names, schema_problems
 from tablegate.session import collect_bounded
@@ -76,8 +76,10 @@ def validation_quotas(counts: Mapping[int, int], fraction: float) -> dict[int, i
     return quotas
 
 
-def with_split(table: DataFrame, contract: Contract, fraction: float, seed: int) -> DataFrame:
-    """Add ``split``, which holds back exactly each label's quota of rows for validation.
+def with_split(
+    table: DataFrame, contract: Contract, fraction: float, seed: int, column: str = "split"
+) -> DataFrame:
+    """Add a ``column`` that holds back exactly each label's quota of rows for validation.
 
     Every row draws a hash of the seed and its key, and the lowest draws are held back, so the
     result does not depend on row order or partitioning. The table is not shuffled: counting
@@ -93,7 +95,7 @@ def with_split(table: DataFrame, contract: Contract, fraction: float, seed: int)
         for value, last in _last_tickets(drawn, fraction).items()
     }
     is_held_back = any_of(f"{label} = {v} AND {ticket} <= {last}" for v, last in limits.items())
-    return table.selectExpr("*", f"{first_label({VALIDATION: is_held_back}, TRAINING)} AS split")
+    return with_columns(table, {column: first_label({VALIDATION: is_held_back}, TRAINING)})
 
 
 def _last_tickets(drawn: DataFrame, fraction: float) -> dict[int, Row]:
