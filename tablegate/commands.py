@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import json
+import logging
 from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tablegate.contract import Contract
 from tablegate.errors import ExitCode, ModelError
@@ -19,13 +21,24 @@ from tablegate.plans.rehearsal import CUSTOMER_RECIPE, DRIFT_PERCENTS
 from tablegate.settings import Settings
 from tablegate.sources.csv_deliveries import CsvDeliveries
 from tablegate.sources.csv_writer import write_csv
-from tablegate.sources.paths import csv_files_at, read_deliveries, read_typed
+from tablegate.sources.paths import (
+    csv_files_at,
+    holds_delivery_tables,
+    read_delivery_tables,
+    read_typed,
+)
 from tablegate.sources.store import Store
 from tablegate.sources.tables import SCHEMAS
 from tablegate.streaming.deliveries import DeliveryStream
 from tablegate.streaming.runner import read_inbox
 from tablegate.workspace.experiments import SELECTION
-from tablegate.workspace.file_reports import FILE_REPORTS, validate_files
+from tablegate.workspace.file_reports import (
+    FILE_REPORTS,
+    SENDER_REPORTS,
+    ingest_files,
+    receipts,
+    validate_files,
+)
 from tablegate.workspace.intake import DRIFT_REPORTS, Intake
 from tablegate.workspace.ledger import Ledger
 from tablegate.workspace.lifecycle import Lifecycle, register_training
@@ -34,8 +47,13 @@ from tablegate.workspace.stages import Stages
 from tablegate.workspace.statuses import decide_statuses
 from tablegate.workspace.training_set import CURATION_SUMMARY, PROFILE
 
+log = logging.getLogger(__name__)
+
 SCENARIOS = ("normal", "drifted", "invalid")
 
+# The workspace and the exit code cover all rows; the terminal gets this many.
+MOST_PRINTED_ROWS = 10_000
+
 
 @dataclass(frozen=True)
 class Commands:
@@ -50,18 +68,18 @@ class Commands:
         verdicts = validate_files(self.store, files, self._contract)
         _print_rows(verdicts.drop("delivery_id"))
         _print({"reports": self.store.folders(FILE_REPORTS)[0]})
-        return ExitCode(verdicts.selectExpr("coalesce(max(exit_code), 0)").first()[0])
+        return _exit_code(verdicts)
 
     def ingest(self, source: str) -> ExitCode:
-        """Validate deliveries and store each in the accepted or the rejected zone."""
-        deliveries, rows = read_deliveries(self.store.spark, source, self._contract)
-        self._intake.ingest(deliveries, rows)
-        verdicts = self._verdicts_on(deliveries)
-        _print_rows(verdicts.select("batch_name", "row_count", "is_valid"))
-        return _exit_code(verdicts)
+        """Store each delivery in the accepted or the rejected zone, and report to its sender."""
+        _, _, taken = self._take_in(source)
+        folder = F.concat(F.lit(f"{self.store.root}/"), "report_folder")
+        _print_rows(taken.withColumn("report_folder", folder).drop("delivery_id"))
+        return _exit_code(taken)
 
     def drift(self, baseline: str) -> ExitCode:
         """Compare the accepted deliveries with the baseline."""
+        self._intake.revise()
         self._intake.check_drift(self._baseline(baseline), self.settings.drift)
         reports = self.store.read(DRIFT_REPORTS).join(self._intake.accepted(), "delivery_id")
         return _print_rows(reports.select("report.*"))
@@ -69,6 +87,7 @@ class Commands:
     def curate(self, baseline: str) -> ExitCode:
         """Rebuild the training table, if the baseline or the accepted deliveries have changed."""
         certified = certify(self._typed(baseline), self._contract, "baseline")
+        self._intake.revise()
         action = self._stages.curate(certified, self._intake.accepted(), self._intake.valid_rows())
         return _print({"action": action, **self.store.document(CURATION_SUMMARY)})
 
@@ -114,18 +133,20 @@ class Commands:
 
     def decide(self, source: str, baseline: str, force: bool) -> ExitCode:
         """Ingest deliveries and say which of them call for a new model, without fitting one."""
-        deliveries, rows = read_deliveries(self.store.spark, source, self._contract)
         fixed_side = self._baseline(baseline)
-        self._intake.ingest_and_check_drift(deliveries, rows, fixed_side, self.settings.drift)
-        statuses = decide_statuses(self._intake, fixed_side.table, force)
+        deliveries, _, taken = self._take_in(source)
+        self._intake.check_drift(fixed_side, self.settings.drift)
+        statuses = decide_statuses(self._intake, fixed_side, force)
         _print_rows(deliveries.select("delivery_id", "batch_name").join(statuses, "delivery_id"))
-        return _exit_code(self._verdicts_on(deliveries))
+        return _exit_code(taken)
 
     def run(self, source: str, baseline: str, holdout: str, force: bool) -> ExitCode:
         """Ingest deliveries and, on drift, curate, train, register and compare. Never promotes."""
-        deliveries, rows = read_deliveries(self.store.spark, source, self._contract)
-        _print(asdict(self._lifecycle(baseline, holdout).run(deliveries, rows, force)))
-        return _exit_code(self._verdicts_on(deliveries))
+        lifecycle = self._lifecycle(baseline, holdout)
+        deliveries, rows, taken = self._take_in(source)
+        outcome = lifecycle.run(deliveries, rows, force)
+        _print({**asdict(outcome), "reports": self.store.folders(SENDER_REPORTS)[0]})
+        return _exit_code(taken)
 
     def watch(
         self, source: str, rows: str, baseline: str, holdout: str, force: bool, every: str | None
@@ -183,8 +204,17 @@ class Commands:
     def _lifecycle(self, baseline: str, holdout: str) -> Lifecycle:
         return Lifecycle.prepare(self.store, *map(self._typed, (baseline, holdout)), self.settings)
 
-    def _verdicts_on(self, deliveries: DataFrame) -> DataFrame:
-        return self._intake.verdicts().join(deliveries, "delivery_id", "left_semi")
+    def _take_in(self, source: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+        """Ingest a data folder or CSV files, and give the deliveries, their rows and receipts."""
+        spark, intake = self.store.spark, self._intake
+        if holds_delivery_tables(spark, source):
+            deliveries, rows = read_delivery_tables(spark, source)
+            intake.ingest(deliveries, rows)
+            return deliveries, rows, receipts(intake, deliveries)
+        files = intake.read_files(csv_files_at(spark, source))
+        for broken in files.unparsable.take(MOST_PRINTED_ROWS):
+            log.error("%s cannot be parsed: %s", broken.batch_name, broken.error)
+        return files.deliveries, files.rows, ingest_files(intake, files)
 
     def _version(self, number: int | None) -> DataFrame:
         name = self.settings.model_name
@@ -197,8 +227,8 @@ class Commands:
         return chosen
 
 
-def _exit_code(verdicts: DataFrame) -> ExitCode:
-    return ExitCode.OK if verdicts.where("NOT is_valid").isEmpty() else ExitCode.REJECTED
+def _exit_code(files: DataFrame) -> ExitCode:
+    return ExitCode(files.selectExpr("coalesce(max(exit_code), 0)").first()[0])
 
 
 def _print(result: dict) -> ExitCode:
@@ -207,6 +237,9 @@ def _print(result: dict) -> ExitCode:
 
 
 def _print_rows(table: DataFrame) -> ExitCode:
-    for row in table.toLocalIterator():
+    rows = table.take(MOST_PRINTED_ROWS + 1)
+    for row in rows[:MOST_PRINTED_ROWS]:
         _print(row.asDict(recursive=True))
+    if len(rows) > MOST_PRINTED_ROWS:
+        _print({"rows_not_shown": table.count() - MOST_PRINTED_ROWS})
     return ExitCode.OK

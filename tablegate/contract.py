@@ -8,6 +8,12 @@ from enum import StrEnum
 
 from tablegate.errors import ConfigurationError
 
+# The jobs put columns of these names, and of names that begin with "_", beside a contract's own.
+RESERVED_NAMES = frozenset(
+    """delivery_id row_no source_batch from_state to_state label probability predicted_class
+    model_name model_version request_id requested_at body errors is_good""".split()
+)
+
 
 class Kind(StrEnum):
     """What a column holds. Each value is the Spark type that its cells are read as."""
@@ -40,6 +46,9 @@ class Field:
     def __post_init__(self) -> None:
         if not self.name.isidentifier():
             raise ConfigurationError(f"column name {self.name!r} is not a plain identifier")
+        is_reserved = self.name.startswith("_") or self.name.lower() in RESERVED_NAMES
+        if is_reserved and (self.name, self.role) != ("label", Role.TARGET):
+            raise ConfigurationError(f"the column name {self.name!r} is reserved")
         if self.bounds and not (self.is_number and self.bounds[0] <= self.bounds[1]):
             raise ConfigurationError(f"{self.name} cannot have the bounds {self.bounds}")
         if self.allowed is not None and not 0 < len(self.allowed) == len(set(self.allowed)):

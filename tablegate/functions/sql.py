@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 import re
 from collections.abc import Iterable, Mapping, Sequence
+from datetime import datetime
 
 NO_TEXT = "CAST(NULL AS string)"
 NO_NUMBER = "CAST(NULL AS double)"
@@ -13,7 +14,7 @@ NO_NUMBER = "CAST(NULL AS double)"
 UTC_NOW = "convert_timezone('UTC', localtimestamp())"
 
 
-def literal(value: str | float | Sequence[str | float] | None) -> str:
+def literal(value: str | float | datetime | Sequence[str | float] | None) -> str:
     """A constant. A sequence becomes an array."""
     if value is None:
         return "NULL"
@@ -22,6 +23,8 @@ def literal(value: str | float | Sequence[str | float] | None) -> str:
         return "'" + re.sub(r"['\\]|(?<=\$)\{", r"\\\g<0>", value) + "'"
     if isinstance(value, float):
         return f"{value!r}D" if math.isfinite(value) else f"double('{value}')"
+    if isinstance(value, datetime):
+        return f"TIMESTAMP_NTZ '{value}'"
     if isinstance(value, Sequence):
         return f"array({', '.join(map(literal, value))})"
     return str(value)

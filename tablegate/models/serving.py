@@ -6,7 +6,6 @@ from collections.abc import Sequence
 from itertools import product
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tablegate.functions.sql import first_label, listed, literal, quoted
 from tablegate.models.registry import CHAMPION, Registry
@@ -15,6 +14,7 @@ from tablegate.operators.deliveries import ARRIVAL_ORDER
 from tablegate.operators.metrics import IS_LEGAL_PROBABILITY, evaluate
 from tablegate.operators.relational import aggregate, melt, spread, union_all, with_columns
 from tablegate.operators.running import min_before, running
+from tablegate.operators.skew import join_salted
 from tablegate.session import concurrently
 from tablegate.sources.scratch import materialize
 
@@ -38,9 +38,9 @@ def answer(parsed: DataFrame, champions: Scorer) -> DataFrame:
         "model_version": "model_version",
         "model_alias": literal(CHAMPION),
     }
-    scored = champions.score(parsed, ["model_name"]).selectExpr("*", f"{status} AS status")
+    scored = champions.score(parsed, ["model_name"]).drop(*champions.contract.features)
     if_scored = {name: f"IF(status = '{SCORED}', {sql}, NULL)" for name, sql in prediction.items()}
-    return with_columns(scored, if_scored).drop("is_good", *champions.contract.features)
+    return with_columns(scored.selectExpr("*", f"{status} AS status"), if_scored).drop("is_good")
 
 
 def answer_as_of(good: DataFrame, registry: Registry) -> DataFrame:
@@ -49,12 +49,11 @@ def answer_as_of(good: DataFrame, registry: Registry) -> DataFrame:
     There is no fallback: a champion that cannot be loaded gives its version but no prediction.
     """
     terms = registry.champion_terms()
-    in_force = F.expr(
-        """model_name = term_model AND set_at <= requested_at
-        AND (ended_at IS NULL OR requested_at < ended_at)"""
-    )
-    named = terms.withColumnsRenamed({"model_name": "term_model", "version": "model_version"})
-    assigned = good.join(named, in_force, "left").drop("term_model", "set_at", "ended_at")
+    reigns = aggregate(terms, ["model_name"], _terms="collect_list(struct(*))")
+    in_force = "t.set_at <= requested_at AND (t.ended_at IS NULL OR requested_at < t.ended_at)"
+    version = f"get(filter(_terms, t -> {in_force}), 0).version AS model_version"
+    named = join_salted(good, reigns, ["model_name"], how="left", salt="requested_at")
+    assigned = named.selectExpr("*", version).drop("_terms")
     return registry.load(terms).score(assigned, MODEL_KEY)
 
 

@@ -14,10 +14,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablegate.functions.significance import kolmogorov_p_value
-from tablegate.functions.sql import all_of, literal
+from tablegate.functions.sql import all_of, listed, literal
 from tablegate.operators.histogram import VALUE, regroup
 from tablegate.operators.relational import aggregate, with_columns
 from tablegate.operators.running import group_sum, max_before, running, sum_before
+from tablegate.operators.skew import hinted, join_salted
 from tablegate.sources.scratch import materialize, reusable
 
 # Wasserstein distances are in baseline standard deviations, but never in a unit below this.
@@ -105,22 +106,17 @@ def _by_lookup(
     """
     column, result = [*strata, "column_name"], [*groups, "column_name"]
     curve = _baseline_curve(baseline, current, strata)
-    last_points = curve.selectExpr(
-        *column, "number AS last_number", "share_through AS last_share", "integral AS last_integral"
-    )
+    point = "struct(number AS last_number, share_through AS last_share, integral AS last_integral)"
     ranked = running(
-        current,
+        join_salted(current, curve, [*column, "number"], salt=listed(result)),
         result,
         ["number"],
+        sized_like=current,
         below=sum_before("count"),
         size=group_sum("count"),
-        last_number=max_before("number"),
-    )
-    steps = (
-        ranked.join(curve, [*column, "number"])
-        .join(last_points, [*column, "last_number"], "left")
-        .selectExpr("*", "below / size AS level")
+        last_point=max_before(point),
     )
+    steps = ranked.selectExpr("*", "last_point.*", "below / size AS level")
     area_before = """CASE
         WHEN below = 0 THEN integral
         WHEN block < 0 THEN abs(integral - last_integral - level * (number - last_number))
@@ -182,4 +178,5 @@ def _with_crossings(steps: DataFrame, curve: DataFrame, column: Sequence[str]) -
     )
     same_block = all_of(f"{name} = _{name}" for name in [*column, "block"])
     passes = "crossing.share_below < level AND level <= crossing.share_through"
-    return steps.selectExpr("*", block).join(rises, F.expr(f"{same_block} AND {passes}"), "left")
+    crosses = F.expr(f"{same_block} AND {passes}")
+    return steps.selectExpr("*", block).join(hinted(rises), crosses, "left")

@@ -10,9 +10,13 @@ from tablegate.functions.sql import all_of, is_true, quoted
 from tablegate.operators.relational import with_columns
 
 
+def raw_name(name: str) -> str:
+    return f"_raw_{name}"
+
+
 def raw(name: str) -> str:
     """The cell as it was delivered, in the output of ``parse``."""
-    return quoted(f"_raw_{name}")
+    return quoted(raw_name(name))
 
 
 def parse(rows: DataFrame, contract: Contract) -> DataFrame:
@@ -28,7 +32,7 @@ def parse(rows: DataFrame, contract: Contract) -> DataFrame:
             cell = f"nanvl({cell}, NULL)"
         is_text = types[field.name] == "string"
         columns[field.name] = read_cell(cell, field, contract) if is_text else cell
-        columns[f"_raw_{field.name}"] = cell
+        columns[raw_name(field.name)] = cell
     return with_columns(rows, columns)
 
 

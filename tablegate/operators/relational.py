@@ -8,9 +8,11 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablegate.functions.sql import aliased, listed, quoted, struct
+from tablegate.functions.sql import aliased, is_in, listed, literal, quoted, struct
 from tablegate.session import SMALLEST_SPLIT_BYTES, estimated_bytes
 
+MOST_LISTED_VALUES = 1000
+
 
 def union_all(tables: Iterable[DataFrame]) -> DataFrame:
     """Stack tables by column name. A column that a table lacks is null in its rows."""
@@ -35,6 +37,19 @@ def join_counts(rows: DataFrame, counts: DataFrame, key: str) -> DataFrame:
     return with_columns(rows.join(counts, key, "left"), filled)
 
 
+def narrowed_to(rows: DataFrame, wanted: DataFrame, column: str) -> DataFrame:
+    """Let the scan of a long history skip the files and pages that hold none of the wanted values.
+
+    Few values are listed in the filter. Of more only the range is, which lets others through.
+    """
+    name = quoted(column)
+    values = [row[0] for row in wanted.select(column).take(MOST_LISTED_VALUES + 1)]
+    if len(values) <= MOST_LISTED_VALUES:
+        return rows.where(is_in(name, values))
+    first, last = map(literal, wanted.selectExpr(f"min({name})", f"max({name})").first())
+    return rows.where(f"{name} >= {first} AND {name} <= {last}")
+
+
 def window(keys: Sequence[str], order: Sequence[str]) -> str:
     """The inside of an ``OVER (...)`` clause, from column names and ordering expressions."""
     partitioning = f"PARTITION BY {listed(keys)} " if keys else ""

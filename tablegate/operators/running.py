@@ -75,15 +75,18 @@ def running(
     order: Sequence[str],
     /,
     descending: bool = False,
+    sized_like: DataFrame | None = None,
     **measures: Measure,
 ) -> DataFrame:
     """Add one column per measure, computed within ``keys`` along ``order``.
 
     ``order`` has to tell apart the rows of a group. Unless it is small, ``rows`` is read more
-    than once, so it should be ``reusable`` or a cheap step away from a stored table.
+    than once, so it should be ``reusable`` or a cheap step away from a stored table. Otherwise
+    ``sized_like`` can name such a table, whose groups are at least as large.
     """
     ordering = [f"{quoted(name)} {'DESC' if descending else 'ASC'}" for name in order]
-    if is_small(rows) or not _has_hot_group(rows, keys):
+    probe = rows if sized_like is None else sized_like
+    if is_small(probe) or not _has_hot_group(probe, keys):
         group = window(keys, ordering)
         results = {name: m.over(group) for name, m in measures.items()}
         return rows.selectExpr("*", *aliased(results))

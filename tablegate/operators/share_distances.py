@@ -12,9 +12,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from tablegate.functions.significance import chi_square_p_value, normal_p_value, two_proportion_z
+from tablegate.functions.sql import listed
 from tablegate.operators.histogram import VALUE
 from tablegate.operators.relational import aggregate
 from tablegate.operators.running import group_sum, running
+from tablegate.operators.skew import join_salted
 
 
 def share_measures(
@@ -37,13 +39,11 @@ def share_measures(
         greatest="max(value)",
         base_hits="max_by(base_count, value)",
     )
-    shares = (
-        running(current, result, VALUE, size=group_sum("count"))
-        .selectExpr("*", value)
-        .join(base_totals, column)
-        .join(base, [*column, "value"], "left")
-        .selectExpr("*", "base_count / base_size AS p", "count / size AS q")
-    )
+    sized = running(current, result, VALUE, size=group_sum("count")).selectExpr("*", value)
+    for lookup, keys, how in ((base_totals, column, "inner"), (base, [*column, "value"], "left")):
+        sizes = aggregate(current.selectExpr("*", value), keys, size="count(*)")
+        sized = join_salted(sized, lookup, keys, sizes, how, salt=listed([*result, "value"]))
+    shares = sized.selectExpr("*", "base_count / base_size AS p", "count / size AS q")
     sums = aggregate(
         shares,
         result,

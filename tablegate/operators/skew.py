@@ -39,7 +39,7 @@ def join_salted(
     how: str = "inner",
     salt: str = "row_no",
 ) -> DataFrame:
-    """Join rows, which differ in the column ``salt``, to a stored table with one row per key.
+    """Join rows, which differ in the columns ``salt``, to a stored table with one row per key.
 
     A small lookup is broadcast. Otherwise the rows of each hot key are dealt out over as many
     pieces as it needs, and its lookup row is repeated for each; only the list of hot keys is

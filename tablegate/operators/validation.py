@@ -11,16 +11,17 @@ from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tablegate.contract import Contract
 from tablegate.errors import ConfigurationError, InvalidDataError
 from tablegate.functions import cells
-from tablegate.functions.hashing import data_version
+from tablegate.functions.hashing import data_version, hash_sums, version_of
 from tablegate.functions.headers import header_fits
 from tablegate.functions.sql import all_of, any_of, quoted
-from tablegate.operators.records import breaks, is_unclean, parse
+from tablegate.operators.records import breaks, is_unclean, parse, raw_name
 from tablegate.operators.relational import aggregate, join_counts, with_columns
-from tablegate.session import concurrently
+from tablegate.session import concurrently, is_small
 
 
 def header_names(deliveries: DataFrame) -> str:
@@ -38,34 +39,46 @@ def rows_pass(contract: Contract, unclean: str = "unclean_rows") -> str:
     return f"(row_count >= {contract.minimum_rows} AND {unclean} + duplicate_key_rows = 0)"
 
 
-def tally(rows: DataFrame, contract: Contract, batch: str, flags: Mapping[str, str]) -> DataFrame:
+def tally(
+    rows: DataFrame,
+    contract: Contract,
+    batch: str,
+    flags: Mapping[str, str],
+    sums: Mapping[str, str] | None = None,
+) -> DataFrame:
     """Per batch: ``row_count``, the parsed rows on which each flag holds, ``duplicate_key_rows``.
 
-    The only large shuffle is by batch and key and carries counters, so neither a huge batch nor
-    a placeholder key that fills a batch weighs on one task.
+    ``sums`` are further aggregates of the rows of one key, which are added up. The only large
+    shuffle is by batch and key and carries counters, so neither a huge batch nor a placeholder
+    key that fills a batch weighs on one task.
     """
-    per_key = aggregate(
-        parse(rows, contract),
-        [batch, *contract.key],
-        _copies="count(*)",
-        **{name: f"count_if({flag})" for name, flag in flags.items()},
-    )
+    sums = {**{name: f"count_if({flag})" for name, flag in flags.items()}, **(sums or {})}
+    inner = {f"_sum_{name}": total for name, total in sums.items()}
+    per_key = aggregate(parse(rows, contract), [batch, *contract.key], _copies="count(*)", **inner)
     return aggregate(
         per_key,
         [batch],
         row_count="sum(_copies)",
-        **{name: f"sum({quoted(name)})" for name in flags},
+        **{name: f"sum({quoted(f'_sum_{name}')})" for name in sums},
         duplicate_key_rows=f"sum(IF({has_key(contract)} AND _copies > 1, _copies, 0))",
     )
 
 
-def judge(deliveries: DataFrame, rows: DataFrame, contract: Contract) -> DataFrame:
+def judge(
+    deliveries: DataFrame,
+    rows: DataFrame,
+    contract: Contract,
+    sums: Mapping[str, str] | None = None,
+) -> DataFrame:
     """Add its verdict to every delivery, in one pass over the rows.
 
-    The new columns are ``row_count``, ``unclean_rows``, ``duplicate_key_rows``, ``column_count``
-    and ``is_valid``. Rows of deliveries that are not listed are ignored.
+    The new columns are ``row_count``, ``unclean_rows``, any ``sums`` of ``tally``,
+    ``duplicate_key_rows``, ``column_count`` and ``is_valid``. Rows of deliveries that are not
+    listed are ignored.
     """
-    counts = tally(rows, contract, "delivery_id", {"unclean_rows": is_unclean(contract)})
+    if is_small(ids := deliveries.select("delivery_id")):
+        rows = rows.join(F.broadcast(ids), "delivery_id", "left_semi")
+    counts = tally(rows, contract, "delivery_id", {"unclean_rows": is_unclean(contract)}, sums)
     names = header_names(deliveries)
     return join_counts(deliveries, counts, "delivery_id").selectExpr(
         "*",
@@ -74,6 +87,14 @@ def judge(deliveries: DataFrame, rows: DataFrame, contract: Contract) -> DataFra
     )
 
 
+def judge_and_fingerprint(deliveries: DataFrame, rows: DataFrame, contract: Contract) -> DataFrame:
+    """Like ``judge``, with the ``key_count`` and the raw rows' ``fingerprint`` of the same pass."""
+    sums = hash_sums([raw_name(name) for name in contract.names])
+    judged = judge(deliveries, rows, contract, {"key_count": f"int({has_key(contract)})", **sums})
+    fingerprint = version_of(header_names(deliveries), "row_count", sums)
+    return judged.selectExpr("*", f"{fingerprint} AS fingerprint").drop(*sums)
+
+
 def judge_under(
     deliveries: DataFrame, rows: DataFrame, contracts: Mapping[str, Contract]
 ) -> DataFrame:

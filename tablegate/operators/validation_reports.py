@@ -74,16 +74,22 @@ def as_json(report: str) -> str:
     return f"to_json({report}, map('ignoreNullFields', 'false'))"
 
 
+def issue_list(report: str) -> str:
+    """A report's issues on one line, each as ``code:column:failure_count``."""
+    brief = "concat_ws(':', issue.code, coalesce(issue.column, ''), issue.failure_count)"
+    return f"array_join(transform({report}.issues, issue -> {brief}), ';')"
+
+
 def as_markdown(report: str) -> str:
     """A report as a short Markdown page for the sender."""
     heading = rf"""format_string(
-        '# %s: %s\n\n%d rows in %d columns, checked against contract version %s.\n',
-        {_escaped(f"{report}.dataset_name")}, {report}.status,
-        {report}.row_count, {report}.column_count, {report}.schema_version)"""
+        '# %s: %s\n\n%d rows in %d columns, checked against schema version %s. Issues: %d.\n',
+        {_escaped(f"{report}.dataset_name")}, {report}.status, {report}.row_count,
+        {report}.column_count, {report}.schema_version, {report}.issue_count)"""
     section = rf"""format_string(
-        '\n## %s (%d)\n\n%s\n%s\n',
-        concat_ws(' in ', issue.code, {_escaped("issue.column")}), issue.failure_count,
-        issue.message,
+        '\n## %s\n\n%s Check: %s. Failures: %d.\n%s\n',
+        concat_ws(' in ', issue.code, {_escaped("issue.column")}),
+        issue.message, issue.check, issue.failure_count,
         concat_ws('', transform(issue.examples, example -> '\n- ' || {_escaped("example")})))"""
     return f"concat_ws('', {heading}, transform({report}.issues, issue -> {section}))"
 

@@ -86,11 +86,12 @@ def in_sent_columns(faults: DataFrame, deliveries: DataFrame, contract: Contract
     """Drop the faults of unlisted deliveries, and of cells whose column the header lacks."""
     unsent = f"array_except({literal(contract.names)}, {header_names(deliveries)}) AS _unsent"
     of_one_cell = f"column_name IS NOT NULL AND code != {literal(duplicate_key_code(contract))}"
-    return (
-        faults.join(deliveries.selectExpr("delivery_id", unsent), "delivery_id")
-        .where(f"NOT ({of_one_cell} AND array_contains(_unsent, column_name))")
-        .drop("_unsent")
-    )
+    if "row_no" in faults.columns:
+        placed = rows_of(deliveries, faults, unsent)
+    else:
+        placed = faults.join(deliveries.selectExpr("delivery_id", unsent), "delivery_id")
+    is_unsent = f"{of_one_cell} AND array_contains(_unsent, column_name)"
+    return placed.where(f"NOT ({is_unsent})").drop("_unsent")
 
 
 def repeated_rows(rows: DataFrame, contract: Contract) -> DataFrame:

@@ -1,6 +1,14 @@
 """The results of the curation jobs, in DuckDB SQL."""
 
-from tablegate.plans.inputs_sql import COLUMNS, CURATED, CURATED_AT, FEATURES, VERDICTS, each
+from tablegate.plans.inputs_sql import (
+    COLUMNS,
+    CURATED,
+    CURATED_AT,
+    FEATURES,
+    RECORD,
+    VERDICTS,
+    each,
+)
 
 CURATE_TRAINING_SET = f"WITH {CURATED} SELECT * FROM curated"
 
@@ -40,6 +48,23 @@ FULL JOIN curated_at AS earlier
 JOIN months ON months.moment = coalesce(later.moment, earlier.moment + 1)
 GROUP BY month"""
 
+CURATED_HISTORY = f"""
+WITH {VERDICTS},
+states AS (SELECT *, row_number() OVER (ORDER BY received_at, delivery_id) AS state FROM verdicts),
+moments AS (SELECT state AS moment FROM states UNION ALL SELECT 0),
+seen AS (SELECT * FROM moments JOIN states ON state <= moment),
+{CURATED_AT},
+suppliers AS (
+    SELECT moment, batch_name AS source_batch, delivery_id
+    FROM current_at JOIN verdicts USING (delivery_id)),
+runs AS (
+    SELECT *,
+        moment - row_number() OVER (PARTITION BY customer_id, delivery_id ORDER BY moment) AS run
+    FROM curated_at LEFT JOIN suppliers USING (moment, source_batch))
+SELECT {RECORD}, delivery_id, min(moment) AS from_state,
+    nullif(max(moment), (SELECT count(*) FROM deliveries)) + 1 AS to_state
+FROM runs GROUP BY {RECORD}, delivery_id, run"""
+
 CURATED_VERSION_DIFF = f"""
 WITH {CURATED},
 moments AS (SELECT DATE '2025-07-01' AS moment),

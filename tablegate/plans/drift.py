@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,18 +27,42 @@ BASELINE_SUMMARY = "baseline_summary"
 
 POLICY = DriftPolicy()
 
+METHOD_OVERRIDES = {
+    "age": "ks",
+    "monthly_spend": "wasserstein",
+    "support_tickets_90d": "jensen_shannon",
+    "usage_hours_monthly": "ks",
+    "plan_type": "chi_square",
+    "churned": "z_test",
+}
+
 
-def drift_report(spark: SparkSession, data_dir: str, workspace: str | None = None) -> DataFrame:
+def drift_report(
+    spark: SparkSession, data_dir: str, workspace: str | None = None, policy: DriftPolicy = POLICY
+) -> DataFrame:
     """Publish a drift report per accepted delivery, and return its verdicts column by column."""
     inputs, store = Inputs(spark, data_dir), Store(spark, workspace)
     baseline, verdicts = concurrently(
         spark, lambda: Baseline.prepare(inputs.baseline, CUSTOMERS), inputs.fingerprinted_verdicts
     )
     compared = deliveries.accepted(verdicts)
-    publish_drift_reports(store, baseline, compared, inputs.rows, CUSTOMERS, POLICY)
+    publish_drift_reports(store, baseline, compared, inputs.rows, CUSTOMERS, policy)
     return reported_verdicts(store.read(DRIFT_REPORTS).join(compared, PER_DELIVERY, "left_semi"))
 
 
+def drift_method_overrides(
+    spark: SparkSession,
+    data_dir: str,
+    workspace: str | None = None,
+    methods: Mapping[str, str] = METHOD_OVERRIDES,
+) -> DataFrame:
+    """Like ``drift_report``, with the method of some columns named instead of chosen by size.
+
+    That suits a column whose meaning is known: counts of tickets are categories, for instance.
+    """
+    return drift_report(spark, data_dir, workspace, DriftPolicy(methods=dict(methods)))
+
+
 def drift_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decide for every delivery: reject it, keep it without retraining, or retrain."""
     inputs = Inputs(spark, data_dir)

@@ -86,19 +86,21 @@ measures AS (
     FROM tails)"""
 
 
-def gated(current: str) -> str:
+def gated(current: str, named_method: str = "NULL") -> str:
     """``column_verdicts`` of each pool against the baseline, and the ``gates`` that follow."""
     pools = f"SELECT 0 AS stratum, * FROM ({current})"
     return f"""{measures(_BASELINE, pools, NUMERICS, _WITH_LABEL)},
 column_verdicts AS (
     SELECT *, is_numeric AND distinct_count > 5 AS is_continuous,
-        CASE WHEN base_size > 1000 THEN if(is_continuous, 'wasserstein', 'jensen_shannon')
+        CASE WHEN {named_method} IS NOT NULL THEN {named_method}
+            WHEN base_size > 1000 THEN if(is_continuous, 'wasserstein', 'jensen_shannon')
             WHEN is_continuous THEN 'ks' WHEN distinct_count > 2 THEN 'chi_square'
             ELSE 'z_test' END AS method,
         CASE method WHEN 'wasserstein' THEN wasserstein WHEN 'jensen_shannon' THEN jensen_shannon
             WHEN 'ks' THEN ks_p WHEN 'chi_square' THEN chi_square_p ELSE z_p END AS score,
-        if(base_size > 1000, 0.1, 0.05)::DOUBLE AS threshold,
-        if(base_size > 1000, score >= threshold, score < threshold) AS is_drifted
+        method IN ('wasserstein', 'jensen_shannon') AS is_distance,
+        if(is_distance, 0.1, 0.05)::DOUBLE AS threshold,
+        if(is_distance, score >= threshold, score < threshold) AS is_drifted
     FROM measures),
 gates AS (
     SELECT pool, count(*) FILTER (is_drifted) AS drifted_count, drifted_count / 8 AS drift_share,
@@ -112,13 +114,24 @@ _EVERY_DELIVERY = "SELECT delivery_id AS pool, 0 AS stratum, * FROM checked"
 _NUMERIC_MEASURES = f"{CHECKED}, {measures(_BASELINE, _EVERY_DELIVERY, NUMERICS, [])}"
 _CATEGORY_MEASURES = f"{CHECKED}, {measures(_BASELINE, _EVERY_DELIVERY, [], _CATEGORICALS)}"
 
-DELIVERY_GATES = f"{VERDICTS}, {gated('SELECT delivery_id AS pool, * FROM valid_records')}"
+_VALID_DELIVERIES = "SELECT delivery_id AS pool, * FROM valid_records"
 
-DRIFT_REPORT = f"""
-WITH {DELIVERY_GATES}
+DELIVERY_GATES = f"{VERDICTS}, {gated(_VALID_DELIVERIES)}"
+
+_REPORTED_VERDICTS = """
 SELECT delivery_id, column_name, method, score, threshold, is_drifted, drift_share, is_significant
 FROM column_verdicts JOIN gates USING (pool) JOIN verdicts ON pool = delivery_id WHERE is_current"""
 
+DRIFT_REPORT = f"WITH {DELIVERY_GATES} {_REPORTED_VERDICTS}"
+
+_NAMED_METHOD = """CASE column_name
+    WHEN 'age' THEN 'ks' WHEN 'usage_hours_monthly' THEN 'ks'
+    WHEN 'monthly_spend' THEN 'wasserstein' WHEN 'support_tickets_90d' THEN 'jensen_shannon'
+    WHEN 'plan_type' THEN 'chi_square' WHEN 'churned' THEN 'z_test' END"""
+
+DRIFT_METHOD_OVERRIDES = f"""
+WITH {VERDICTS}, {gated(_VALID_DELIVERIES, _NAMED_METHOD)} {_REPORTED_VERDICTS}"""
+
 DRIFT_GATE = f"""
 WITH {DELIVERY_GATES}
 SELECT delivery_id, row_count, drifted_count, drift_share, drifted_features,

@@ -4,24 +4,30 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tablegate.customers import CUSTOMERS
 from tablegate.functions.csv_text import split_fields
 from tablegate.operators.curation import source_sequence
 from tablegate.operators.deliveries import ARRIVAL_ORDER, with_fingerprints, with_first_copy
 from tablegate.operators.records import parse
+from tablegate.operators.relational import keep_last, union_all
+from tablegate.operators.validation_reports import REPORT_SCHEMA, issue_list
 from tablegate.plans.inputs import Inputs
 from tablegate.sources.csv_deliveries import CsvDeliveries
 from tablegate.sources.csv_reader import CsvFolder
 from tablegate.sources.csv_writer import write_csv
-from tablegate.sources.files import land_uploads
+from tablegate.sources.files import is_file_name, land_uploads, with_contents, write_files
 from tablegate.sources.filesystem import Location
 from tablegate.sources.scratch import materialize, scratch_folder
 from tablegate.sources.store import Store
-from tablegate.workspace.file_reports import list_unparsable, validate_files
+from tablegate.workspace.file_reports import ingest_files, list_unparsable, validate_files
+from tablegate.workspace.intake import Intake
 
 EXPORT = "customers_csv"
 
+_INCOMING_CSV = r"\Aincoming/[^/]*\.csv\z"
+
 
 def validate_csv_files(
     spark: SparkSession, data_dir: str, workspace: str | None = None
@@ -36,6 +42,44 @@ def validate_csv_files(
     return verdicts.withColumnRenamed("delivery_id", "file_id").drop("batch_name")
 
 
+def ingest_folder_with_reports(
+    spark: SparkSession, data_dir: str, workspace: str | None = None
+) -> DataFrame:
+    """Take the CSV uploads under ``incoming`` into the zones, and give each sender two reports.
+
+    A file that cannot be parsed gets neither a zone nor reports, and holds up no other. What is
+    returned about the others is read back from the reports that were written.
+    """
+    uploads = Inputs(spark, data_dir).table("csv_files").where(F.col("path").rlike(_INCOMING_CSV))
+    name = F.substring_index("path", "/", -1)
+    # Hadoop cannot open a file with a colon in its name.
+    landed_name = F.when(is_file_name(name) & ~name.contains(":"), name).otherwise(F.sha1(name))
+    latest = keep_last(uploads, ["path"], ["file_id"]).select(
+        "file_id", name.alias("batch_name"), landed_name.alias("path"), "content"
+    )
+    incoming = f"{scratch_folder(spark)}/incoming"
+    write_files(latest, incoming)
+
+    intake = Intake(Store(spark, workspace), CUSTOMERS)
+    names = materialize(latest.selectExpr("file_id", "path AS name", "batch_name"))
+    files = intake.read_files(CsvFolder(spark, incoming), sent_as=names)
+    taken = materialize(ingest_files(intake, files).join(names, "batch_name"))
+
+    written = with_contents(
+        taken.where("error IS NULL"),
+        intake.store.root,
+        json="report_folder || '/' || json_report",
+        markdown="report_folder || '/' || markdown_report",
+    )
+    report = F.from_json("json", StructType.fromDDL(REPORT_SCHEMA)["report"].dataType)
+    reported = written.withColumn("report", report).selectExpr(
+        *("file_id", "status", "json_report", "markdown_report", "report.row_count"),
+        f"{issue_list('report')} AS issue_list",
+        "markdown",
+    )
+    return union_all([reported, taken.where("error IS NOT NULL").select("file_id", "status")])
+
+
 def read_csv_records(spark: SparkSession, data_dir: str, workspace: str | None = None) -> DataFrame:
     """Read uploads with differing headers into one typed table, by file and position.
 
@@ -57,7 +101,7 @@ def scan_csv_folder(spark: SparkSession, data_dir: str) -> DataFrame:
     land_uploads(uploads, landing)
     incoming = Location(spark, f"{landing}/incoming")
     incoming.make_folder()
-    expected = uploads.where(F.col("path").rlike(r"\Aincoming/[^/]*\.csv\z"))
+    expected = uploads.where(F.col("path").rlike(_INCOMING_CSV))
     names = expected.withColumn("path", F.substring_index("path", "/", -1))
     folder = CsvFolder(spark, str(incoming), "*.csv")
     files = CsvDeliveries.from_landed(names, folder, CUSTOMERS).files

@@ -8,12 +8,11 @@ from pyspark.sql import functions as F
 from tablegate.customers import CUSTOMERS
 from tablegate.models.registry import Registry
 from tablegate.operators.curation import curate, union_sources
-from tablegate.operators.deliveries import current, with_fingerprints
+from tablegate.operators.deliveries import current
 from tablegate.operators.metrics import usable
 from tablegate.operators.records import parse
 from tablegate.operators.requests import good_requests
-from tablegate.operators.validation import Certified, certify, judge
-from tablegate.session import with_runtime_defaults
+from tablegate.operators.validation import Certified, certify, judge, judge_and_fingerprint
 from tablegate.sources.scratch import materialize
 from tablegate.sources.tables import read_table
 
@@ -29,7 +28,7 @@ class Inputs:
     """Properties scan a table. Methods derive a view, and may run Spark jobs to do so."""
 
     def __init__(self, spark: SparkSession, data_dir: str) -> None:
-        self.spark = with_runtime_defaults(spark)
+        self.spark = spark
         self._data_dir = data_dir
 
     def table(self, name: str) -> DataFrame:
@@ -69,8 +68,7 @@ class Inputs:
 
     def fingerprinted_verdicts(self) -> DataFrame:
         """Every delivery with its verdict and the data version of its content."""
-        judged = judge(self.deliveries, self.rows, CUSTOMERS)
-        return materialize(with_fingerprints(judged, self.rows, CUSTOMERS))
+        return materialize(judge_and_fingerprint(self.deliveries, self.rows, CUSTOMERS))
 
     def certified_baseline(self) -> Certified:
         return certify(self.baseline, CUSTOMERS, "baseline")

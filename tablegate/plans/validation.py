@@ -11,7 +11,12 @@ from tablegate.operators import violations
 from tablegate.operators.deliveries import current, quality_by_month
 from tablegate.operators.records import breaks, parse
 from tablegate.operators.validation import judge, judge_under
-from tablegate.operators.validation_reports import REPORT_SCHEMA, as_json, validation_reports
+from tablegate.operators.validation_reports import (
+    REPORT_SCHEMA,
+    as_json,
+    issue_list,
+    validation_reports,
+)
 from tablegate.plans.inputs import Inputs
 from tablegate.sources.scratch import materialize
 from tablegate.sources.store import Store
@@ -96,13 +101,12 @@ def validation_report_json(
     inputs, store = Inputs(spark, data_dir), Store(spark, workspace)
     verdicts = materialize(judge(current(inputs.deliveries), inputs.rows, CUSTOMERS))
     store.replace(CURRENT_REPORTS, validation_reports(verdicts, inputs.rows, CUSTOMERS), "json")
-    brief = "concat_ws(':', issue.code, coalesce(issue.column, ''), issue.failure_count)"
     return spark.read.json(store.folders(CURRENT_REPORTS), REPORT_SCHEMA).selectExpr(
         "batch_name",
         "report.status",
         "report.row_count",
         "report.issue_count",
-        f"array_join(transform(report.issues, issue -> {brief}), ';') AS issue_list",
+        f"{issue_list('report')} AS issue_list",
         f"{as_json('report')} AS report",
     )
 

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from contextvars import copy_context
 from typing import Any
 
@@ -47,22 +48,27 @@ STARTUP_DEFAULTS = {
 
 
 def get_session(overrides: Mapping[str, str] | None = None) -> SparkSession:
-    """Return the running session, or start one with the settings that suit these jobs."""
+    """Return the running session as it is, or start one with the settings that suit these jobs."""
+    if spark := SparkSession.getActiveSession():
+        return spark
     settings = {**STARTUP_DEFAULTS, **(overrides or {})}
-    builder = SparkSession.builder.appName("tablegate").config(map=settings)
-    return with_runtime_defaults(SparkSession.getActiveSession() or builder.getOrCreate())
+    spark = SparkSession.builder.appName("tablegate").config(map=settings).getOrCreate()
+    for name, value in _undecided_defaults(spark).items():
+        spark.conf.set(name, value)
+    return spark
 
 
-def with_runtime_defaults(spark: SparkSession) -> SparkSession:
-    """Apply those ``RUNTIME_DEFAULTS`` that the session's owner has not decided otherwise."""
-    defaults, context = dict(RUNTIME_DEFAULTS), spark.sparkContext
-    if context.master.startswith("local"):
-        # A stream opens a state store per partition, and Spark's 200 are too many for one machine.
-        defaults["spark.sql.shuffle.partitions"] = str(context.defaultParallelism)
+@contextmanager
+def runtime_defaults(spark: SparkSession) -> Iterator[None]:
+    """Apply the ``RUNTIME_DEFAULTS`` that a session lacks for the length of a block."""
+    defaults = _undecided_defaults(spark)
     for name, value in defaults.items():
-        if spark.conf.get(name, None) is None:
-            spark.conf.set(name, value)
-    return spark
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name in defaults:
+            spark.conf.unset(name)
 
 
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
@@ -100,3 +106,11 @@ def local_table(spark: SparkSession, rows: Iterable[Sequence[Any]], schema: str)
     struct = StructType.fromDDL(schema)
     records = [dict(zip(struct.names, row, strict=True)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
+
+
+def _undecided_defaults(spark: SparkSession) -> dict[str, str]:
+    defaults, context = dict(RUNTIME_DEFAULTS), spark.sparkContext
+    if context.master.startswith("local"):
+        # A stream opens a state store per partition, and Spark's 200 are too many for one machine.
+        defaults["spark.sql.shuffle.partitions"] = str(context.defaultParallelism)
+    return {name: value for name, value in defaults.items() if spark.conf.get(name, None) is None}

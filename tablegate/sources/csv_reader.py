@@ -8,19 +8,23 @@ quoted line breaks are joined again, so that no task has to hold it.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablegate.functions import csv_text
 from tablegate.functions.sql import listed
-from tablegate.operators.relational import aggregate, with_columns
-from tablegate.operators.running import max_before, running, sum_before
-from tablegate.session import local_table
-from tablegate.sources.scratch import materialize
+from tablegate.operators.relational import aggregate
+from tablegate.operators.running import group_sum, max_before, running, sum_before
+from tablegate.operators.skew import join_salted
+from tablegate.sources.files import copy_files, list_files
+from tablegate.sources.filesystem import Location
+from tablegate.sources.scratch import materialize, scratch_folder
 
 WHOLE_FILE_BYTES_SETTING = "spark.tablegate.csv.wholeFileBytes"
 DEFAULT_WHOLE_FILE_BYTES = 32 * 1024 * 1024
 
+_FILE = "_metadata.file_path"
+_HIDDEN = r"\A(?:\.|_(?!metadata|common_metadata)[^=]*\z)"
 _LINE_ORDER = ["split", "line"]
 
 
@@ -32,53 +36,87 @@ class CsvFolder:
     ) -> None:
         self._spark = spark
         self._path = path
+        self._pattern = pattern
         self._options = {"pathGlobFilter": pattern, "recursiveFileLookup": recursive}
-        self._scan = spark.read.load(path, "binaryFile", **self._options)
 
-    def files(self) -> DataFrame:
-        """Every ``file`` with its ``name`` and ``modified_at``, which is null if it is empty."""
-        # Spark lists empty files but does not scan them.
-        listed = local_table(self._spark, zip(self._scan.inputFiles()), "file string")
-        scanned = self._scan.select(_file(), F.col("modificationTime").alias("modified_at"))
+    def names_and_records(self) -> tuple[DataFrame, DataFrame]:
+        """The ``name`` of every file directly here, and all their ``records`` with that name.
+
+        Spark passes over files whose names begin with ``_`` or ``.``, so those are read from
+        copies in a scratch folder.
+        """
+        place = Location(self._spark, self._path)
+        files = materialize(list_files(place, self._pattern))
+        hidden = files.where(F.col("name").rlike(_HIDDEN))
         escaped_name = F.replace(F.substring_index("file", "/", -1), F.lit("+"), F.lit("%2B"))
-        named = listed.select(_file("file"), F.url_decode(escaped_name).alias("name"))
-        return named.join(scanned, "file", "left")
+        records = self.records().withColumn("name", F.url_decode(escaped_name))
+        if not hidden.isEmpty():
+            copies = scratch_folder(self._spark)
+            visible = hidden.withColumn("copy", F.concat(F.lit("-"), "name"))
+            copy_files(visible, place, Location(self._spark, copies))
+            copied = CsvFolder(self._spark, copies).records()
+            own_name = F.substr(F.url_decode(escaped_name), F.lit(2))
+            records = records.unionByName(copied.withColumn("name", own_name))
+        return files.select("name"), records
 
     def records(self) -> DataFrame:
         """The ``text`` of every record by ``file`` and ``record_no``; the header is number 0."""
         limit = self._spark.conf.get(WHOLE_FILE_BYTES_SETTING, str(DEFAULT_WHOLE_FILE_BYTES))
         is_large = F.col("_metadata.file_size") > int(limit)
         cut = f"posexplode({csv_text.split_records('string(content)')}) AS (record_no, text)"
-        records = self._scan.where(~is_large).select(_file(), F.expr(cut))
-        if self._scan.where(is_large).isEmpty():
+        files = self._spark.read.load(self._path, "binaryFile", **self._options)
+        records = files.where(~is_large).selectExpr(f"{_FILE} AS file", cut)
+        if files.where(is_large).isEmpty():
             return records
         large = self._spark.read.text(self._path, lineSep="\n", **self._options).where(is_large)
-        lines = large.select(
-            _file(),
-            F.col("_metadata.file_block_start").alias("split"),
-            F.col("value").alias("text"),
+        lines = large.select(_FILE, "_metadata.file_size", "_metadata.file_block_start", "value")
+        return records.unionByName(_from_lines(lines.toDF("file", "file_size", "split", "text")))
+
+
+def _from_lines(lines: DataFrame) -> DataFrame:
+    """The records of files that were read as lines. Only those that need it are rejoined."""
+    # The reader drops every LF and a byte order mark, so the sizes tell whether an LF came last.
+    lacks_last_break = "max(file_size) - sum(octet_length(text) + 1) IN (-1, 2)"
+    numbered = lines.withColumn("line", F.monotonically_increasing_id())
+    shapes = materialize(
+        aggregate(
+            numbered,
+            ["file"],
+            size="count(*)",
+            has_breaks=f"any({csv_text.ends_inside_quotes('text')})",
+            last_line=f"IF({lacks_last_break}, max_by(text, struct(split, line)), NULL)",
         )
-        if not lines.where(csv_text.ends_inside_quotes("text")).isEmpty():
-            lines = _rejoined(lines)
-        trimmed = with_columns(lines, {"text": csv_text.without_carriage_return("text")})
-        return records.unionByName(_numbered(trimmed.where("text != ''")))
+    )
+    placed, broken = _placed(lines), shapes.where("has_breaks").select("file", "has_breaks")
+    if not broken.isEmpty():
+        plain = join_salted(placed, broken, ["file"], shapes, "left", salt="place")
+        rejoined = _rejoined(join_salted(numbered, broken, ["file"], shapes, salt="line"))
+        placed = plain.where("has_breaks IS NULL").select(placed.columns).union(_placed(rejoined))
+    return _numbered(materialize(placed), shapes.where(r"endswith(last_line, '\r')"))
 
 
-def _file(address: str = "_metadata.file_path") -> Column:
-    """A file's address in one spelling: listings and scans differ on an empty host."""
-    return F.replace(address, F.lit(":///"), F.lit(":/")).alias("file")
+def _placed(records: DataFrame) -> DataFrame:
+    """Drop line endings and empty lines, and count off the records of each split in their order."""
+    text = f"{csv_text.without_carriage_return('text')} AS text"
+    filled = records.selectExpr("file", "split", text).where("text != ''")
+    return filled.withColumn("place", F.monotonically_increasing_id())
 
 
-def _numbered(records: DataFrame) -> DataFrame:
-    """Number records that lie in order within each split, without sorting them."""
-    placed = materialize(records.withColumn("place", F.monotonically_increasing_id()))
-    splits = placed.groupBy("file", "split").agg(
-        F.expr("min(place) AS first_place"), F.expr("count(*) AS size")
-    )
-    offsets = running(materialize(splits), ["file"], ["split"], earlier=sum_before("size"))
-    return placed.join(offsets, ["file", "split"]).selectExpr(
-        "file", "earlier + place - first_place AS record_no", "text"
-    )
+def _numbered(placed: DataFrame, lone_returns: DataFrame) -> DataFrame:
+    """Number the records of each file without sorting them.
+
+    A CR at the very end of a file is data, since no LF follows it, and is given back.
+    """
+    splits = aggregate(placed, ["file", "split"], first_place="min(place)", size="count(*)")
+    counts = {"earlier": sum_before("size"), "total": group_sum("size")}
+    offsets = running(materialize(splits), ["file"], ["split"], **counts)
+    ends = lone_returns.selectExpr("file", r"last_line = '\r' AS is_own_record")
+    offsets = offsets.join(ends, "file", "full")
+    number = "earlier + place - first_place"
+    text = rf"IF({number} = total - 1 AND NOT is_own_record, text || '\r', text) AS text"
+    records = placed.join(offsets, ["file", "split"])
+    extra = offsets.where("is_own_record").selectExpr("file", "coalesce(total, 0)", r"'\r'")
+    return records.selectExpr("file", f"{number} AS record_no", text).union(extra.distinct())
 
 
 def _rejoined(lines: DataFrame) -> DataFrame:
@@ -106,14 +144,13 @@ def _rejoined(lines: DataFrame) -> DataFrame:
 
 
 def _with_quote_state(lines: DataFrame) -> DataFrame:
-    """Add each line's place as ``line``, and whether it starts and ends inside quotes.
+    """Add whether each line starts and ends inside quotes.
 
     A line keeps the state, flips it, or fixes it whatever it was. So the state before a line is
     the last fixed one, flipped as often as there were flips since.
     """
     effects = lines.selectExpr(
         "*",
-        "monotonically_increasing_id() AS line",
         f"{csv_text.ends_inside_quotes('text')} AS opens",
         f"{csv_text.stays_inside_quotes('text')} AS stays",
     )

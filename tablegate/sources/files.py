@@ -1,18 +1,23 @@
-"""Writing rows as individual files, from the executors."""
+"""Individual files as rows, written, read and copied by the executors.
+
+The tasks use nothing from this package, which therefore need not be installed where they run.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from concurrent.futures import ThreadPoolExecutor
+from fnmatch import fnmatchcase
 from functools import cache
 from uuid import uuid4
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
+from pyarrow.fs import FileSelector, FileSystem
+from pyarrow.fs import copy_files as copy_between
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablegate.operators.relational import spread
+from tablegate.operators.relational import spread, with_columns
 from tablegate.sources.filesystem import Location
 
 # Leaves room for an id and a suffix within the 255 bytes that file systems allow a name.
@@ -27,12 +32,17 @@ def safe_name(text: Column) -> Column:
 
     Only the suffix ``.csv`` is kept, because Spark would take some others for compression.
     """
-    encoded = F.regexp_replace(F.url_encode(text), r"\.(?!csv\z)", "%2E")
+    encoded = F.regexp_replace(F.url_encode(text), r"\A\.|\.(?!csv\z)", "%2E")
     for special in "*_":
         encoded = F.replace(encoded, F.lit(special), F.lit(f"%{ord(special):02X}"))
     return F.right(encoded, F.lit(_LONGEST_NAME))
 
 
+def is_file_name(text: Column) -> Column:
+    """Whether text can be the name of a file just as it is."""
+    return text.rlike(r"\A[^/\x00]+\z") & (F.octet_length(text) <= 255)
+
+
 def landing_path(file_id: Column, path: Column) -> Column:
     """Where an upload is put: ``<its folders>/<file_id>_<its name>``.
 
@@ -66,7 +76,6 @@ def write_files(files: DataFrame, folder: str) -> None:
     location.make_folder()
     address = location.arrow_uri()
 
-    # Uses nothing from this package, which therefore need not be installed on the executors.
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         filesystem, root = FileSystem.from_uri(address)
         make_folder = cache(filesystem.create_dir)
@@ -86,3 +95,61 @@ def write_files(files: DataFrame, folder: str) -> None:
                 yield batch.select(["path"])
 
     spread(files.select("path", "content")).mapInArrow(write, "path string").count()
+
+
+def with_contents(files: DataFrame, folder: str, **paths: str) -> DataFrame:
+    """Add, under each name, the text of the file whose path below a folder an expression gives."""
+    address = Location(files.sparkSession, folder).arrow_uri()
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        filesystem, root = FileSystem.from_uri(address)
+
+        def read_one(path: str) -> str:
+            with filesystem.open_input_file(f"{root}/{path}") as file:
+                return file.read().decode()
+
+        with ThreadPoolExecutor(_OPEN_FILES_PER_TASK) as pool:
+            for batch in batches:
+                columns = dict(zip(batch.schema.names, batch.columns, strict=True))
+                columns |= {name: [*pool.map(read_one, batch[name].to_pylist())] for name in paths}
+                yield pa.RecordBatch.from_pydict(columns, batch.schema)
+
+    placed = with_columns(files, paths)
+    return placed.mapInArrow(read, placed.schema)
+
+
+def list_files(folder: Location, pattern: str) -> DataFrame:
+    """The ``name`` and ``path`` of the files in a folder whose names match, hidden ones included.
+
+    One task lists the folder. ``path`` is below it, and empty if the location is itself a file.
+    """
+    address = folder.arrow_uri()
+
+    def listing(_: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        filesystem, root = FileSystem.from_uri(address)
+        found = [filesystem.get_file_info(root)]
+        if not found[0].is_file:
+            found = filesystem.get_file_info(FileSelector(root))
+        entries = [
+            {"name": file.base_name, "path": file.path.removeprefix(root)}
+            for file in found
+            if file.is_file and fnmatchcase(file.base_name, pattern)
+        ]
+        yield from pa.Table.from_pylist(entries).to_batches()
+
+    one_task = folder.spark.range(1, numPartitions=1)
+    return one_task.mapInArrow(listing, "name string, path string")
+
+
+def copy_files(files: DataFrame, source: Location, target: Location) -> None:
+    """Copy each file from its ``path``, as ``list_files`` gives it, to a ``copy`` in a folder."""
+    addresses = source.arrow_uri(), target.arrow_uri()
+
+    def copy(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        (origin, old_root), (destination, new_root) = map(FileSystem.from_uri, addresses)
+        for batch in batches:
+            for path, name in zip(*batch.to_pydict().values(), strict=True):
+                copy_between(f"{old_root}{path}", f"{new_root}/{name}", origin, destination)
+            yield batch
+
+    files.select("path", "copy").mapInArrow(copy, "path string, copy string").count()

@@ -15,7 +15,7 @@ class Location:
     """A file or folder reached through the session's Hadoop configuration."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._spark = spark
+        self.spark = spark
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(str(path))
         self._fs = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
@@ -23,7 +23,7 @@ class Location:
         return self._fs.makeQualified(self._path).toString()
 
     def __truediv__(self, name: str) -> Location:
-        return Location(self._spark, f"{self}/{name}")
+        return Location(self.spark, f"{self}/{name}")
 
     def arrow_uri(self) -> str:
         """The address by which Arrow's file systems, which tasks can use, reach this path."""

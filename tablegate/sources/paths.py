@@ -22,30 +22,26 @@ def csv_files_at(spark: SparkSession, path: str) -> CsvFolder:
     return CsvFolder(spark, path, "*.csv")
 
 
-def read_deliveries(
-    spark: SparkSession, path: str, contract: Contract
-) -> tuple[DataFrame, DataFrame]:
-    """Deliveries and their raw rows, from a data folder that has both tables or from CSV files.
-
-    A file that cannot be parsed is an error, and then none of the files is taken.
-    """
-    if Location(spark, f"{path}/deliveries.parquet").exists():
-        rows = spark.read.parquet(f"{path}/delivery_rows.parquet")
-        return read_table(spark, path, "deliveries"), rows
-    files = CsvDeliveries.from_folder(csv_files_at(spark, path), contract)
-    if broken := files.unparsable.first():
-        raise UnreadableInputError(f"{broken.batch_name} cannot be parsed: {broken.error}")
-    return files.deliveries, materialize(files.rows)
+def holds_delivery_tables(spark: SparkSession, path: str) -> bool:
+    return Location(spark, f"{path}/deliveries.parquet").exists()
+
+
+def read_delivery_tables(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
+    """Deliveries and their raw rows, from a data folder that has both tables."""
+    rows = spark.read.parquet(f"{path}/delivery_rows.parquet")
+    return read_table(spark, path, "deliveries"), rows
 
 
 def read_typed(spark: SparkSession, path: str, contract: Contract) -> DataFrame:
     """One typed table, from Parquet or from CSV files. It still has to be validated."""
     if not _holds_csv(spark, path):
         return spark.read.parquet(path)
-    files, rows = read_deliveries(spark, path, contract)
-    if unfit := files.where(f"NOT {header_fits('header', contract)}").first():
+    files = CsvDeliveries.from_folder(csv_files_at(spark, path), contract)
+    if broken := files.unparsable.first():
+        raise UnreadableInputError(f"{broken.batch_name} cannot be parsed: {broken.error}")
+    if unfit := files.deliveries.where(f"NOT {header_fits('header', contract)}").first():
         raise InvalidDataError(f"the header of {unfit.batch_name} breaks the contract")
-    return materialize(parse(rows, contract).select(contract.names))
+    return materialize(parse(files.rows, contract).select(contract.names))
 
 
 def _holds_csv(spark: SparkSession, path: str) -> bool:

@@ -14,7 +14,8 @@ from __future__ import annotations
 
 import json
 import logging
-from collections.abc import Iterator, Sequence
+from bisect import bisect_left
+from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from copy import deepcopy
 from dataclasses import dataclass
@@ -31,6 +32,9 @@ from tablegate.sources.scratch import fresh_path, materialize
 
 log = logging.getLogger(__name__)
 
+# ``tidy`` merges this many folders of one generation into one of the next.
+FOLDERS_PER_MERGE = 16
+
 
 @dataclass(frozen=True)
 class Staged:
@@ -76,9 +80,7 @@ class Store:
         if empty_schema and name not in self:
             return local_table(self.spark, [], empty_schema)
         folders = self.folders(name)
-        output = self._state["outputs"][name]
-        schema = StructType.fromJson(output["schema"])
-        return self.spark.read.format(output["format"]).schema(schema).load(folders)
+        return self._scan(self._state["outputs"][name], folders)
 
     def unseen(self, name: str, rows: DataFrame, key: Sequence[str]) -> DataFrame:
         """The rows whose key the named table does not hold yet."""
@@ -99,6 +101,17 @@ class Store:
         with self.transaction():
             self._state["notes"][name] = json.loads(json.dumps(value))
 
+    def adopt(self, name: str, terms: Any, dependents: Iterable[str]) -> None:
+        """Note the terms under which some outputs are made, and withdraw those of other terms."""
+        with self.transaction():
+            if not self.has_terms(name, terms):
+                for output in dependents:
+                    self.withdraw(output)
+                self.set_note(name, terms)
+
+    def has_terms(self, name: str, terms: Any) -> bool:
+        return self.note(name) == json.loads(json.dumps(terms))
+
     def append(self, name: str, rows: DataFrame, file_format: str = "parquet") -> DataFrame:
         """Add rows to a table and return a scan of the added rows."""
         return self._write(name, rows, file_format, append=True)
@@ -107,15 +120,9 @@ class Store:
         """Make these rows the whole table and return a scan of them."""
         return self._write(name, rows, file_format, append=False)
 
-    def upsert(self, name: str, rows: DataFrame, key: Sequence[str]) -> None:
-        """Rewrite a table with these rows in place of those that have the same key."""
-        if name in self:
-            rows = rows.unionByName(self.read(name).join(rows, list(key), "left_anti"))
-        self.replace(name, rows)
-
     def stage(self, rows: DataFrame, by: str) -> Staged:
         """Write rows in one pass, in a part per value of a column, without publishing them."""
-        folder = f"{by}/{uuid4().hex}"
+        folder = f"{by.lstrip('_')}/{uuid4().hex}"
         rows.write.parquet(f"{self.root}/{folder}", partitionBy=by)
         written = self.spark.read.schema(rows.schema).parquet(f"{self.root}/{folder}")
         return Staged(folder, by, written)
@@ -140,6 +147,20 @@ class Store:
         """Rewrite a table that many small appends have scattered, as one folder."""
         self.replace(name, self.read(name), self._state["outputs"][name]["format"])
 
+    def tidy(self) -> None:
+        """Merge the latest folders of tables that many appends have scattered.
+
+        A table keeps a logarithmic number of folders, and a row is rewritten as seldom.
+        """
+        for name, output in self._state["outputs"].items():
+            folders = output["folders"]
+            while "schema" in output and (count := _youngest_count(folders)) >= FOLDERS_PER_MERGE:
+                merged = f"{name}/{uuid4().hex}.{_generation(folders[-1]) + 1}"
+                rows = self._scan(output, self.folders(name)[-count:])
+                _save(rows, output["format"], f"{self.root}/{merged}")
+                with self.transaction():
+                    folders[-count:] = [merged]
+
     def withdraw(self, name: str) -> None:
         """Stop publishing an output. Its files stay, for readers of earlier versions."""
         with self.transaction():
@@ -181,13 +202,17 @@ class Store:
         finally:
             self._in_transaction = False
 
+    def _scan(self, output: dict[str, Any], folders: list[str]) -> DataFrame:
+        schema = StructType.fromJson(output["schema"])
+        return self.spark.read.format(output["format"]).schema(schema).load(folders)
+
     def _enter(self, name: str, folder: str, append: bool, **details: Any) -> None:
         kept = self._state["outputs"][name]["folders"] if append and name in self else []
         self._state["outputs"][name] = {"folders": [*kept, folder], **details}
 
     def _write(self, name: str, rows: DataFrame, file_format: str, append: bool) -> DataFrame:
         with self.folder(name, append, format=file_format, schema=rows.schema.jsonValue()) as path:
-            rows.write.format(file_format).option("ignoreNullFields", False).save(path)
+            _save(rows, file_format, path)
         return self.spark.read.format(file_format).schema(rows.schema).load(path)
 
     def _publish(self) -> None:
@@ -201,5 +226,24 @@ class Store:
         return self._manifests / f"{version:012d}.json"
 
     def _latest_version(self) -> int:
-        published = [name for name in self._manifests.names() if name.endswith(".json")]
-        return int(published[-1].removesuffix(".json")) if published else 0
+        """Versions have no gaps, so the last is found without listing them all."""
+        beyond = 1
+        while self._manifest(beyond).exists():
+            beyond *= 2
+        return bisect_left(range(1, beyond), True, key=lambda n: not self._manifest(n).exists())
+
+
+def _save(rows: DataFrame, file_format: str, path: str) -> None:
+    rows.write.format(file_format).option("ignoreNullFields", False).save(path)
+
+
+def _youngest_count(folders: list[str]) -> int:
+    """How many folders are of the generation of the last. Generations only fall along a table."""
+    generations = list(map(_generation, folders))
+    return generations.count(generations[-1])
+
+
+def _generation(folder: str) -> int:
+    """How often the rows of a folder have been merged by ``tidy``."""
+    suffix = folder.rpartition(".")[2]
+    return int(suffix) if suffix.isdigit() else 0

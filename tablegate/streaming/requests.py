@@ -60,5 +60,6 @@ def daily_figures(store: Store) -> DataFrame:
 
 
 def _answers(requests: DataFrame, champions: Scorer) -> DataFrame:
-    first_lines = requests.dropDuplicates(["request_id"])
-    return answer(parse_requests(first_lines, champions.contract), champions)
+    """Repeated lines are dropped once they are answered, so no body is shuffled."""
+    answers = answer(parse_requests(requests, champions.contract), champions)
+    return answers.dropDuplicates(["request_id"])

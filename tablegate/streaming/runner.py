@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from contextlib import nullcontext
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,15 +11,22 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from tablegate.functions.sql import is_true
+from tablegate.session import runtime_defaults
 from tablegate.sources.filesystem import Location
 from tablegate.sources.scratch import scratch_scope
 from tablegate.sources.store import Store
 
+# A backlog is worked off in micro-batches of about this much input.
+BATCH_BYTES_SETTING = "spark.tablegate.stream.batchBytes"
+DEFAULT_BATCH_BYTES = 16 << 30
+
 
 def read_inbox(spark: SparkSession, folder: str, schema: str | StructType) -> DataFrame:
     """The rows of the Parquet files that arrive in a folder, as a stream."""
     # By default a file is ignored if it was written a week before the newest one seen.
-    return spark.readStream.schema(schema).option("maxFileAge", "36500d").parquet(folder)
+    reader = spark.readStream.schema(schema).option("maxFileAge", "36500d")
+    limit = spark.conf.get(BATCH_BYTES_SETTING, str(DEFAULT_BATCH_BYTES))
+    return reader.option("maxBytesPerTrigger", limit).parquet(folder)
 
 
 def start(
@@ -28,12 +36,14 @@ def start(
     handle: Callable[[DataFrame], object],
     every: str | None = None,
     output_mode: str = "append",
+    in_steps: bool = False,
 ) -> StreamingQuery:
     """Start handling micro-batches, from where the stream of this ``name`` last stopped.
 
     The stream looks for input at the interval ``every``, such as ``"1 minute"``. Without one it
     handles what has arrived and stops. Spark repeats a micro-batch that was cut short, so its
     number is published in one transaction with its outputs, and a known number is passed over.
+    With ``in_steps``, ``handle`` publishes as it goes and has to skip what it has done before.
     """
     progress = f"stream:{name}"
 
@@ -42,18 +52,21 @@ def start(
             # Stateful operators still have to see the rows, to get their state back.
             batch.write.format("noop").mode("append").save()
             return
-        with scratch_scope(), store.transaction():
+        with scratch_scope(), nullcontext() if in_steps else store.transaction():
             handle(batch)
             store.set_note(progress, number)
+        store.tidy()
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    return (
-        stream.writeStream.foreachBatch(handle_once)
-        .outputMode(output_mode)
-        .option("checkpointLocation", f"{store.root}/_progress/{name}")
-        .trigger(**trigger)
-        .start()
-    )
+    # A stream keeps the settings that it was started with.
+    with runtime_defaults(stream.sparkSession):
+        return (
+            stream.writeStream.foreachBatch(handle_once)
+            .outputMode(output_mode)
+            .option("checkpointLocation", f"{store.root}/_progress/{name}")
+            .trigger(**trigger)
+            .start()
+        )
 
 
 def replay(

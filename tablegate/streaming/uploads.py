@@ -10,22 +10,22 @@ from tablegate.contract import Contract
 from tablegate.operators.records import is_unclean, parse
 from tablegate.operators.relational import aggregate, join_counts
 from tablegate.operators.validation import has_key, rows_pass
-from tablegate.sources.scratch import materialize
 from tablegate.sources.store import Store
 from tablegate.streaming.runner import start
 
-UPLOAD_VERDICTS = "upload_verdicts"
+UPLOAD_TOTALS = "upload_totals"
 REPEATED_KEYS = "repeated_keys"
 
 
 def validate_rows(
     rows: DataFrame, store: Store, contract: Contract, every: str | None = None
 ) -> StreamingQuery:
-    """Keep ``row_count``, ``unclean_rows``, ``duplicate_key_rows`` and ``rows_pass`` per delivery.
+    """Keep the counts that ``upload_verdicts`` reads.
 
     One streaming aggregation counts per delivery and per delivery and key. It has no watermark,
     so a key is found again however much later it comes, and it is spread by key, so a huge upload
-    is shared by all tasks. Only totals and repeated keys leave Spark's state.
+    is shared by all tasks. Only totals and repeated keys leave Spark's state, and a micro-batch
+    appends just those that it changed.
     """
     per_key = ["delivery_id", *contract.key]
     counts = (
@@ -40,15 +40,22 @@ def validate_rows(
         .where(f"is_total OR {has_key(contract)} AND row_count > 1")
     )
 
-    def revise(changed: DataFrame) -> None:
-        changed = materialize(changed, reader=store.spark)
-        totals = changed.where("is_total").select("delivery_id", "row_count", "unclean_rows")
-        store.append(REPEATED_KEYS, changed.where("NOT is_total").select(*per_key, "row_count"))
-        known = store.read(REPEATED_KEYS).join(totals, "delivery_id", "left_semi")
-        copies = aggregate(known, per_key, copies="max(row_count)")
-        repeats = aggregate(copies, ["delivery_id"], duplicate_key_rows="sum(copies)")
-        tallies = join_counts(totals, repeats, "delivery_id")
-        verdicts = tallies.selectExpr("*", f"{rows_pass(contract)} AS rows_pass")
-        store.upsert(UPLOAD_VERDICTS, verdicts, ["delivery_id"])
-
-    return start(counts, store, "validate_rows", revise, every, output_mode="update")
+    def append(changed: DataFrame) -> None:
+        table = F.when(F.col("is_total"), UPLOAD_TOTALS).otherwise(REPEATED_KEYS)
+        placed = changed.withColumn("_counts", table).drop("is_total")
+        store.distribute(placed, "_counts", [UPLOAD_TOTALS, REPEATED_KEYS])
+
+    return start(counts, store, "validate_rows", append, every, output_mode="update")
+
+
+def upload_verdicts(store: Store, contract: Contract) -> DataFrame:
+    """``row_count``, ``unclean_rows``, ``duplicate_key_rows`` and ``rows_pass`` per delivery.
+
+    Counts only grow, so the greatest that was stored is the latest.
+    """
+    latest = {name: f"max({name})" for name in ("row_count", "unclean_rows")}
+    totals = aggregate(store.read(UPLOAD_TOTALS), ["delivery_id"], **latest)
+    copies = aggregate(store.read(REPEATED_KEYS), ["delivery_id", *contract.key], **latest)
+    repeats = aggregate(copies, ["delivery_id"], duplicate_key_rows="sum(row_count)")
+    tallies = join_counts(totals, repeats, "delivery_id")
+    return tallies.selectExpr("*", f"{rows_pass(contract)} AS rows_pass")

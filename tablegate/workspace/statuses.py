@@ -1,7 +1,8 @@
 """The status ledger: what the lifecycle decides for each delivery, without fitting any model.
 
 The result is that of handling the deliveries one by one, but all of them are decided at once from
-the history of the curated set, so a year of deliveries costs about one curation.
+the history of the curated set, so a year of deliveries costs about one curation. That set is kept
+as a stored table, so one more delivery costs about its own size.
 """
 
 from __future__ import annotations
@@ -9,12 +10,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from tablegate.operators import retraining
-from tablegate.operators.deliveries import ARRIVAL_ORDER
-from tablegate.operators.history import History
-from tablegate.operators.relational import join_counts
-from tablegate.operators.running import rows_before, running
+from tablegate.operators.history import in_arrival_steps, with_curated_state
+from tablegate.operators.validation import Certified
+from tablegate.session import concurrently
 from tablegate.sources.scratch import materialize
 from tablegate.workspace.intake import Intake
+from tablegate.workspace.upserts import CuratedTable
 
 STATUSES = "statuses"
 
@@ -23,7 +24,7 @@ STATUS_SCHEMA = """
     data_version string"""
 
 
-def decide_statuses(intake: Intake, baseline: DataFrame, force: bool = False) -> DataFrame:
+def decide_statuses(intake: Intake, baseline: Certified, force: bool = False) -> DataFrame:
     """Enter every drift-checked delivery that the ledger lacks, and return the whole ledger."""
     store, contract = intake.store, intake.contract
     ledger = store.read(STATUSES, STATUS_SCHEMA)
@@ -31,14 +32,21 @@ def decide_statuses(intake: Intake, baseline: DataFrame, force: bool = False) ->
     last_step = new.count()
     if not last_step:
         return ledger
-    numbered = running(new, [], ARRIVAL_ORDER, earlier=rows_before())
-    steps = materialize(numbered.selectExpr("*", "earlier + 1 AS step"))
-    timeline = join_counts(intake.verdicts(), steps.select("delivery_id", "step"), "delivery_id")
-    history = History.of(baseline, materialize(timeline), intake.valid_rows(), contract, last_step)
-    triggers = steps.where(retraining.calls_for_training(force)).select("step")
-    states = materialize(history.with_curated_state(triggers))
+    steps, table = concurrently(
+        store.spark,
+        lambda: in_arrival_steps(new),
+        lambda: CuratedTable(store, baseline.table, contract, "decided", baseline.data_version),
+    )
+    verdicts, rows = intake.verdicts(), intake.valid_rows()
+    if table.is_new and STATUSES in store:
+        table.merge(verdicts.join(ledger, "delivery_id", "left_semi"), rows)
     earlier = ledger.selectExpr("count(registration_no)", "max_by(data_version, registration_no)")
-    decided = steps.join(retraining.with_registrations(states, *earlier.first()), "step", "left")
-    entries = decided.selectExpr("*", f"{retraining.STATUS} AS status")
-    store.append(STATUSES, entries.select(ledger.columns))
+    triggers, start = steps.where(retraining.calls_for_training(force)).select("step"), table.totals
+    with store.transaction():
+        changes = table.merge_in_steps(steps, last_step, verdicts, rows)
+        states = materialize(with_curated_state(triggers, changes, start, contract))
+        registrations = retraining.with_registrations(states, *earlier.first())
+        decided = steps.join(registrations, "step", "left")
+        entries = decided.selectExpr("*", f"{retraining.STATUS} AS status")
+        store.append(STATUSES, entries.select(ledger.columns))
     return store.read(STATUSES)

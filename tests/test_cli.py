@@ -1,6 +1,7 @@
 """The command line, from generated CSV files to answered requests."""
 
 import json
+import os
 from pathlib import Path
 from urllib.parse import urlparse
 
@@ -10,7 +11,7 @@ from tablegate.cli import main
 from tablegate.session import local_table
 from tablegate.sources.tables import SCHEMAS
 from tests.awkward import body, csv_text
-from tests.builders import NEW_YEAR, customers, drifted
+from tests.builders import NEW_YEAR, customers, drifted, spoiled
 
 SETTINGS = {"plan": [{"algorithm": "logistic_regression"}], "git_commit": "abc123"}
 
@@ -43,11 +44,34 @@ def test_exit_codes_tell_a_rejection_from_an_error(tablegate, csv_file, tmp_path
     assert tablegate("validate", Path(urlparse(generated["folder"]).path))[0] == 1
     assert tablegate("ingest", csv_file("short", customers(0, 3)))[0] == 1
     (tmp_path / "empty.csv").touch()
-    assert tablegate("ingest", tmp_path / "empty.csv") == (2, [])
+    code, (empty,) = tablegate("ingest", tmp_path / "empty.csv")
+    assert (code, empty["status"], empty["error"]) == (2, "error", "no_header")
     assert tablegate("validate", tmp_path / "absent.csv") == (2, [])
     assert tablegate("train") == (2, [])
 
 
+def test_every_file_and_every_change_of_content_is_seen(tablegate, csv_file, tmp_path):
+    def statuses(source):
+        code, rows = tablegate("ingest", source)
+        return code, {row["batch_name"]: row["status"] for row in rows}
+
+    def rewritten(records):
+        os.utime(path := csv_file("a", records), (0, 0))
+        return path
+
+    csv_file("_bad", spoiled(age=5))
+    (tmp_path / "broken.csv").write_text('a,"b')
+    rewritten(customers())
+    expected = {"a.csv": "accepted", "_bad.csv": "rejected", "broken.csv": "error"}
+    assert statuses(tmp_path) == (2, expected)
+    assert statuses(rewritten(spoiled(age=5))) == (1, {"a.csv": "rejected"})
+
+    code, (restored,) = tablegate("ingest", rewritten(customers()))
+    folder = Path(urlparse(restored["report_folder"]).path)
+    assert {path.name for path in folder.iterdir()} == {"a.validation.json", "a.validation.md"}
+    assert code == 0 and json.loads((folder / restored["json_report"]).read_text())["is_valid"]
+
+
 def test_a_drifted_file_becomes_a_champion_that_answers_requests(
     spark, tablegate, csv_file, tmp_path
 ):

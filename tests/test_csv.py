@@ -7,16 +7,19 @@ from random import Random
 from urllib.parse import urlparse
 
 from tablegate import CUSTOMERS, Contract, Field, Kind, Role
+from tablegate.plans.files import ingest_folder_with_reports
 from tablegate.sources.csv_deliveries import CsvDeliveries
 from tablegate.sources.csv_reader import CsvFolder
 from tablegate.sources.csv_writer import write_csv
 from tablegate.sources.files import land_uploads
 from tablegate.sources.paths import read_typed
+from tablegate.sources.store import Store
 from tablegate.sources.tables import SCHEMAS
 from tablegate.workspace.file_reports import FILE_REPORTS, UNPARSABLE_FILES, validate_files
+from tablegate.workspace.intake import VERDICTS, ZONES, Intake
 from tests.awkward import ODD_IDS, csv_text
 from tests.builders import customer, customers, spoiled, stored, typed_table
-from tests.support import assert_same_rows, configured
+from tests.support import assert_same_rows, by_key, configured
 
 THREE_TEXTS = Contract((Field("a", Kind.TEXT, Role.KEY), *(Field(n, Kind.TEXT) for n in "bc")))
 
@@ -92,7 +95,59 @@ def test_each_parsable_file_gets_two_reports_and_the_others_a_reason(spark, stor
 
     folder = Path(urlparse(store.folders(FILE_REPORTS)[0]).path)
     assert len(list(folder.iterdir())) == 4
-    report = json.loads(next(folder.glob("bad.csv.*.json")).read_text())
+    report = json.loads((folder / "bad.validation.json").read_text())
     assert report["issues"][0]["examples"] == ["row=0, value=<b>"]
-    summary = next(folder.glob("bad.csv.*.md")).read_text()
+    summary = (folder / "bad.validation.md").read_text()
     assert summary.startswith("# bad.csv: rejected") and r"value=\<b\>" in summary
+
+
+def test_a_last_cr_without_lf_is_data_in_a_file_of_any_size(spark, tmp_path, at_any_size):
+    endings = {"cr": "\r", "crlf": "\r\n", "own": "\n\r", "none": ""}
+    for name, ending in endings.items():
+        (tmp_path / f"{name}.csv").write_bytes(f"a,b,c\r\n1,2,3{ending}".encode())
+        (tmp_path / f"q-{name}.csv").write_bytes(f'\ufeffa,b,c\n"1\n",2,3{ending}'.encode())
+    parsed = CsvDeliveries.from_folder(CsvFolder(spark, str(tmp_path)), THREE_TEXTS)
+    found = parsed.rows.join(parsed.files, "delivery_id").selectExpr("batch_name", "coalesce(c, a)")
+    cells = [("cr", "3\r"), ("crlf", "3"), ("own", "3"), ("own", "\r"), ("none", "3")]
+    expected = [(f"{kind}{name}.csv", cell) for kind in ("", "q-") for name, cell in cells]
+    assert_same_rows(found.collect(), expected)
+
+
+def test_uploads_are_read_whatever_their_folders_and_names(spark, tmp_path):
+    paths = [".csv/a.csv", "_x/.csv", "_SUCCESS"]
+    uploads = stored(spark, [(n, p, "a\n1") for n, p in enumerate(paths)], SCHEMAS["csv_files"])
+    land_uploads(uploads, str(tmp_path))
+    folder = CsvFolder(spark, str(tmp_path), recursive=True)
+    assert CsvDeliveries.from_landed(uploads, folder, THREE_TEXTS).rows.count() == len(paths)
+
+
+def test_a_folder_of_uploads_is_routed_and_reported_once(spark, store, tmp_path):
+    good, bad = csv_text(customers()), csv_text(spoiled(region="a|b\\"))
+    uploads = [
+        (1, "incoming/a b.csv", bad),
+        (2, "incoming/a b.csv", good),
+        (3, "incoming/_bad.csv", bad),
+        (4, "incoming/.csv", good),
+        (5, "incoming/broken.csv", 'a,"b'),
+        (6, "incoming/deeper/a.csv", good),
+        (7, "incoming/a.CSV", good),
+        (8, "incoming/12:00 [é]%2+.csv", good),
+    ]
+    stored(spark, uploads, SCHEMAS["csv_files"]).write.parquet(f"{tmp_path}/csv_files.parquet")
+    found = by_key(ingest_folder_with_reports(spark, str(tmp_path), store.root), "file_id")
+
+    def reported(stem):
+        return f"{stem}.validation.json", f"{stem}.validation.md", 50
+
+    assert {file_id: row[1:6] for file_id, row in found.items()} == {
+        2: ("accepted", *reported("a b"), ""),
+        3: ("rejected", *reported("_bad"), "invalid_category:region:1"),
+        4: ("accepted", *reported(""), ""),
+        5: ("error", None, None, None, None),
+        8: ("accepted", *reported("12:00 [é]%2+"), ""),
+    }
+    assert all(text in found[3].markdown for text in ("allowed_region", r"value=a\|b\\", "1.0"))
+    zones = Intake(Store(spark, store.root), CUSTOMERS)
+    assert [zones.zone(name).count() for name in ZONES] == [150, 50]
+    assert by_key(ingest_folder_with_reports(spark, str(tmp_path), store.root), "file_id") == found
+    assert Store(spark, store.root).folders(VERDICTS) == zones.store.folders(VERDICTS)

@@ -8,13 +8,22 @@ import pytest
 from tablegate import CUSTOMERS
 from tablegate.errors import InvalidDataError
 from tablegate.operators import history
+from tablegate.operators.relational import with_columns
 from tablegate.operators.validation import certify, judge
 from tablegate.plans.inputs import month_of
 from tablegate.sources.scratch import materialize
 from tablegate.sources.store import Store
+from tablegate.workspace.row_history import STATES, publish_row_history, restore_state
 from tablegate.workspace.training_set import CURATED, CURATION_SUMMARY, publish_curated
 from tablegate.workspace.upserts import CuratedTable
-from tests.builders import Delivery, curated_by_hand, customers, delivery_tables, typed_table
+from tests.builders import (
+    Delivery,
+    curated_by_hand,
+    customers,
+    delivery_tables,
+    stored,
+    typed_table,
+)
 from tests.support import Stop, assert_same_rows, by_key, stop
 
 BASELINE = customers()
@@ -58,15 +67,26 @@ def test_the_history_equals_curating_after_every_step(spark, baseline, monkeypat
     numbered = deliveries.selectExpr("*", "delivery_id AS step")
     verdicts = materialize(judge(numbered, rows, CUSTOMERS))
     replayed = history.History.of(baseline.table, verdicts, rows, CUSTOMERS, len(steps))
-    changes = replayed.row_changes().collect()
-    states = by_key(replayed.with_curated_state(verdicts.select("step")), "step")
+    moves = materialize(replayed.row_changes())
+    start = history.table_totals(baseline.table, CUSTOMERS)
+    states = by_key(history.with_curated_state(verdicts, moves, start, CUSTOMERS), "step")
+    changes = moves.collect()
+
+    halfway = curated_by_hand(BASELINE, steps[:12]).values()
+    onward = history.History.onward_from(
+        stored(spark, halfway, f"{CUSTOMERS.schema}, source_batch string"),
+        baseline.table,
+        with_columns(verdicts, {"step": "IF(step > 12, step, 0)"}),
+        *(rows, CUSTOMERS, len(steps)),
+    )
+    assert_same_rows(onward.row_changes().collect(), [row for row in changes if row[0] > 12])
 
     table, versions = curated_by_hand(BASELINE, []), {}
     for step in range(1, len(steps) + 1):
-        for change in (change for change in changes if change.step == step):
-            assert (change.action == "insert") == (table.pop(change.customer_id, None) is None)
-            if change.action != "delete":
-                table[change.customer_id] = change[2:]
+        for _, action, *row in (change[:13] for change in changes if change[0] == step):
+            assert (action == "insert") == (table.pop(row[0], None) is None)
+            if action != "delete":
+                table[row[0]] = tuple(row)
         assert table == curated_by_hand(BASELINE, steps[:step])
         assert states[step].curated_rows == len(table)
         content = frozenset(row[:-1] for row in table.values())
@@ -101,3 +121,23 @@ def test_merging_resumes_after_the_last_finished_month(spark, store, baseline, m
     assert_same_rows(table.read().collect(), curated_by_hand(BASELINE, [late]).values())
     merges = [(1, 25, 25, 0, 75), (2, 15, 0, 0, 90), (3, 0, 50, 0, 90)]
     assert_same_rows(table.log().drop("period").collect(), merges)
+
+
+def test_every_state_is_restored_from_the_stored_history(spark, store, baseline):
+    first = Delivery(9, "b.csv", customers(25, age=70))
+    steps = [
+        first,
+        Delivery(2, "a.csv", customers(40, age=80), day=1),
+        replace(first, delivery_id=3, day=2),
+        replace(first, delivery_id=4, day=3, records=[]),
+    ]
+    deliveries, rows = delivery_tables(spark, *steps)
+    verdicts = materialize(judge(deliveries, rows, CUSTOMERS))
+    runs = publish_row_history(store, baseline.table, verdicts, rows, CUSTOMERS)
+    own = [row[-3:] for row in runs.where("customer_id = 'C-0045'").collect()]
+    assert_same_rows(own, [(None, 0, 1), (9, 1, 3), (3, 3, 4), (2, 4, None)])
+    assert [row.delivery_id for row in sorted(store.read(STATES).collect())] == [9, 2, 3, 4]
+    for state in range(len(steps) + 1):
+        restored = restore_state(Store(spark, store.root), state).collect()
+        expected = curated_by_hand(BASELINE, steps[:state]).values()
+        assert_same_rows(restored, [row[:-1] for row in expected])

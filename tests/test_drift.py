@@ -110,3 +110,21 @@ def test_the_policy_can_name_the_method_of_a_column(spark):
 def test_an_invalid_baseline_fails_the_job(spark):
     with pytest.raises(InvalidDataError, match="bad region"):
         Baseline.prepare(typed_table(spark, spoiled(region="centre")), CUSTOMERS)
+
+
+def test_named_methods_match_numpy(spark, data_dir):
+    found = by_key(drift.drift_method_overrides(spark, data_dir), "delivery_id", "column_name")
+    columns = "age, monthly_spend, support_tickets_90d"
+    before = np.array(run_sql(f"SELECT {columns} FROM baseline_customers", data_dir)[1])
+    accepted = f"WITH {inputs_sql.VERDICTS} SELECT {columns}, delivery_id FROM accepted_records"
+    records = np.array(run_sql(accepted, data_dir)[1])
+    for delivery_id in np.unique(records[:, 3]):
+        after, j = records[records[:, 3] == delivery_id], np.arange(1, 101)
+        gap, _ = ks_and_wasserstein(before[:, 0], after[:, 0])
+        t = gap / np.sqrt(1 / len(before) + 1 / len(after))
+        p_value = 1 if t < 0.2 else 2 * np.sum((-1.0) ** (j - 1) * np.exp(-2 * (j * t) ** 2))
+        p, q = (np.bincount(x[:, 2].astype(int), minlength=21) / len(x) for x in (before, after))
+        divergence = sum(x[x > 0] @ np.log(2 * x[x > 0] / (p + q)[x > 0]) for x in (p, q)) / 2
+        expected = p_value, ks_and_wasserstein(before[:, 1], after[:, 1])[1], np.sqrt(divergence)
+        scores = [found[delivery_id, name].score for name in columns.split(", ")]
+        assert scores == pytest.approx(expected, abs=1e-6)

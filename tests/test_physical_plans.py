@@ -6,10 +6,12 @@ import pytest
 
 from tablegate import CUSTOMERS
 from tablegate.operators.curation import curate
-from tablegate.operators.deliveries import within_id_range
-from tablegate.operators.validation import judge
+from tablegate.operators.relational import narrowed_to
+from tablegate.operators.validation import judge_and_fingerprint
+from tablegate.plans.files import read_csv_records
 from tablegate.plans.inputs import Inputs
 from tablegate.plans.profiling import profile_frequencies
+from tablegate.plans.validation import cell_violations
 
 
 @pytest.fixture
@@ -31,17 +33,33 @@ def test_parsing_reads_only_the_columns_that_a_job_uses(spark, data_dir, plan_of
     assert "ReadSchema: struct<delivery_id:bigint,plan_type:string,region:string>" in plan
 
 
-def test_judging_scans_the_rows_once_and_shuffles_no_feature(inputs, plan_of):
-    plan = plan_of(judge(inputs.deliveries, inputs.rows, CUSTOMERS))
+def test_verdict_and_fingerprint_take_one_scan_and_shuffle_no_feature(inputs, plan_of):
+    plan = plan_of(judge_and_fingerprint(inputs.deliveries, inputs.rows, CUSTOMERS))
     shuffled = re.findall(r"\) Exchange\nInput .*", plan)
     assert plan.count("delivery_rows.parquet") == 1
     assert shuffled and not any("monthly_spend" in columns for columns in shuffled)
 
 
-def test_a_small_arrival_reaches_the_scan_as_a_range(inputs, plan_of):
-    arrival = inputs.spark.range(7, 10).toDF("delivery_id")
-    plan = plan_of(within_id_range(inputs.rows, arrival))
-    assert "GreaterThanOrEqual(delivery_id,7), LessThanOrEqual(delivery_id,9)" in plan
+def test_an_arrival_reaches_the_scan_as_a_list_or_a_range(inputs, plan_of):
+    few, many = (inputs.spark.range(7, end).toDF("delivery_id") for end in (10, 5000))
+    assert "In(delivery_id, [7,8,9])" in plan_of(narrowed_to(inputs.rows, few, "delivery_id"))
+    plan = plan_of(narrowed_to(inputs.rows, many, "delivery_id"))
+    assert "GreaterThanOrEqual(delivery_id,7), LessThanOrEqual(delivery_id,4999)" in plan
+
+
+def test_the_faults_of_a_huge_delivery_are_salted(spark, data_dir, as_if_large, plan_of):
+    assert "_salt" in plan_of(cell_violations(spark, data_dir))
+
+
+def test_csv_files_are_not_read_again_for_their_rows(spark, data_dir, plan_of):
+    assert "binaryFile" not in plan_of(read_csv_records(spark, data_dir))
+
+
+def test_a_job_leaves_the_settings_of_its_session_alone(spark, data_dir):
+    session = spark.newSession()
+    before = session.conf.getAll
+    profile_frequencies(session, data_dir)
+    assert session.conf.getAll == before
 
 
 def test_curation_thins_out_a_hot_key_before_the_shuffle(inputs, plan_of):

@@ -1,8 +1,8 @@
 """Request bodies are judged as a strict reading with Python's JSON parser judges them."""
 
 import json
-import math
 import re
+from decimal import Decimal
 
 from tablegate import CUSTOMERS, Kind
 from tablegate.operators.requests import distinct_requests
@@ -19,17 +19,17 @@ def error_in(value, field):
     if field.allowed:
         return None if value in field.allowed else "invalid_category"
     if isinstance(value, str) and DECIMAL.fullmatch(value):
-        value = float(value)
-    if not isinstance(value, float):
+        value = Decimal(value)
+    if not isinstance(value, Decimal):
         return "invalid_type"
-    if field.kind is Kind.INTEGER and math.isfinite(value) and not value.is_integer():
+    if field.kind is Kind.INTEGER and value != value.to_integral_value():
         return "invalid_type"
     return None if field.bounds[0] <= value <= field.bounds[1] else "out_of_range"
 
 
 def errors_in(text):
     try:
-        sent = json.loads(text, parse_int=float, parse_constant=int)
+        sent = json.loads(text, parse_int=Decimal, parse_float=Decimal, parse_constant=int)
     except (TypeError, ValueError):
         sent = None
     if not isinstance(sent, dict):
@@ -42,10 +42,14 @@ def errors_in(text):
 def test_every_body_gets_exactly_its_errors(spark):
     # Made-up bodies, most of them broken on purpose.
     bodies = [*ODD_BODIES, body(note="x\\" * 200_000), body(), '{"a":"\t"}', '{"a":"\\x"}']
+    ages = ["9" * 1001, "41." + "0" * 1100, "41." + "0" * 19 + "1", '"41.' + "0" * 30 + '1"']
+    ages += ["410e-1", "411e-1", "4100.0e-2", "4.10E+1", "4.15e1", "0.0e-9", "1e-400", "-", "1.e1"]
+    bodies += [body(age="?").replace('"?"', age) for age in ages]
+    bodies += ["{1:2}", '{"a":[1,-2.5e3,{"b":0}]}', body(note="x" * 21_000_000)]
     log = stored(spark, [*enumerate(bodies)] * 2, "request_id bigint, body string")
     found = by_key(distinct_requests(log, CUSTOMERS), "request_id")
     for number, text in enumerate(bodies):
-        assert dict(found[number].errors) == errors_in(text), text
+        assert dict(found[number].errors) == errors_in(text), (text or "")[:300]
         assert len(found[number].errors) == len(errors_in(text))
         if found[number].is_good:
             assert found[number].age == float(json.loads(text)["age"])

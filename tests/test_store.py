@@ -79,3 +79,13 @@ def test_a_scope_releases_only_its_own_scratch_tables(spark):
 def test_a_table_that_should_be_small_is_never_cut_off(spark):
     with pytest.raises(SizeLimitError):
         collect_bounded(spark.range(4), 3, "numbers")
+
+
+def test_tidying_keeps_the_rows_in_few_folders(spark, store, monkeypatch):
+    monkeypatch.setattr("tablegate.sources.store.FOLDERS_PER_MERGE", 3)
+    for number in range(11):
+        store.append("numbers", spark.range(number, number + 1, numPartitions=1))
+        store.tidy()
+    reopened = Store(spark, store.root)
+    assert reopened.version == store.version and len(reopened.folders("numbers")) == 3
+    assert sorted(row.id for row in reopened.read("numbers").collect()) == list(range(11))

@@ -5,7 +5,10 @@ from datetime import date, timedelta
 import pytest
 
 from tablegate import CUSTOMERS
+from tablegate.models.artifacts import load_model, with_probability
+from tablegate.models.catalog import LOGISTIC_REGRESSION, Candidate
 from tablegate.models.scoring import LoadedModel, Scorer
+from tablegate.models.training import Fitter
 from tablegate.session import local_table
 from tablegate.sources.store import Store
 from tablegate.sources.tables import SCHEMAS
@@ -68,6 +71,17 @@ def test_each_request_is_answered_once(feed, champions):
     assert_same_rows(set_aside.collect(), reasons)
 
 
+def test_a_stream_answers_with_a_saved_pipeline(spark, feed, tmp_path):
+    fitter = Fitter(typed_table(spark, customers()), CUSTOMERS, seed=1)
+    model = fitter.fit(Candidate(LOGISTIC_REGRESSION))
+    model.save(str(tmp_path / "model"))
+    loaded = LoadedModel("main", 1, pipeline=load_model(str(tmp_path / "model")))
+    saved = Scorer(spark, [loaded], CUSTOMERS)
+    store = feed("scoring_requests", [[FIRST]], lambda log, to: requests.score(log, saved, to))
+    expected = with_probability(typed_table(spark, [customer(0)]), model, "probability").first()
+    assert store.read(PREDICTIONS).first().probability == pytest.approx(expected.probability)
+
+
 def test_a_late_line_revises_its_own_day(feed, champions):
     store = feed(
         "scoring_requests", LOG_WAVES, lambda log, store: requests.monitor(log, champions, store)
@@ -90,7 +104,7 @@ def test_a_key_is_found_again_in_later_pieces(feed):
     store = feed(
         "delivery_rows", waves, lambda rows, store: uploads.validate_rows(rows, store, CUSTOMERS)
     )
-    verdicts = store.read(uploads.UPLOAD_VERDICTS).collect()
+    verdicts = uploads.upload_verdicts(store, CUSTOMERS).collect()
     assert_same_rows(verdicts, [(1, 54, 2, 3, False), (2, 50, 0, 0, True)])
 
 

@@ -17,7 +17,7 @@ from tablegate.plans import curation_sql, features, training
 from tablegate.sources.store import Store
 from tablegate.workspace.experiments import CANDIDATES, SELECTION
 from tests.builders import customer, customers, typed_table
-from tests.support import by_key, pairwise_auc, run_sql
+from tests.support import by_key, pairwise_auc, run_sql, stop
 
 
 def exact_probabilities(table, unseen):
@@ -173,3 +173,21 @@ def test_retraining_runs_from_the_baseline_to_the_whole_curated_set(
         assert row.roc_auc == pytest.approx(exact, abs=1e-4)
     gains = np.diff([row.roc_auc for row in rows])
     assert [row.roc_auc_gain for row in rows] == [None, *gains]
+
+
+def test_a_seeded_forest_is_the_same_under_any_layout(spark):
+    records = customers(0, 4500)
+    forwards, backwards = typed_table(spark, records), typed_table(spark, records[::-1])
+    forest = Candidate(RANDOM_FOREST, {"n_estimators": 10, "max_depth": 4})
+    trees = [
+        Fitter(table, CUSTOMERS, seed=42).fit(forest).stages[-1].toDebugString.partition("\n")[2]
+        for table in (forwards.coalesce(1), backwards.repartition(7))
+    ]
+    assert trees[0] == trees[1]
+
+
+def test_a_forest_too_deep_for_mllib_fails_before_it_is_fitted(spark, monkeypatch):
+    monkeypatch.setattr("tablegate.models.training.RandomForestClassifier", stop)
+    fitter = Fitter(typed_table(spark, customers()), CUSTOMERS, seed=42)
+    with pytest.raises(TrainingError, match="30 levels"):
+        fitter.fit(Candidate(RANDOM_FOREST, {"max_depth": 31}))
