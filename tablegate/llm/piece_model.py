@@ -28,12 +28,12 @@ class NormalizerRules:
 def normalizer_rules(model: bytes) -> NormalizerRules:
     """The rules of a model. Raises ``ConfigurationError`` unless its words begin with U+2581."""
     parts: dict[int, dict] = {_TRAINER: {}, _NORMALIZER: {}}
-    symbols = []
+    pieces = []
     for number, value in _fields(model):
         if number in parts:
             parts[number].update(_fields(value))
-        elif number == _PIECES and (piece := dict(_fields(value))).get(_PIECE_TYPE) == _USER_DEFINED:
-            symbols.append(piece[_PIECE_TEXT])
+        elif number == _PIECES:
+            pieces.append(dict(_fields(value)))
     rules = parts[_NORMALIZER]
     if parts[_TRAINER].get(_SPACE_AS_SUFFIX) or not rules.get(_ESCAPE_SPACES, True):
         raise ConfigurationError("only models that mark the beginnings of words are supported")
@@ -41,7 +41,7 @@ def normalizer_rules(model: bytes) -> NormalizerRules:
         rules.get(_CHARACTER_MAP, b""),
         bool(rules.get(_ADD_DUMMY_PREFIX, True)),
         bool(rules.get(_REMOVE_EXTRA_SPACES, True)),
-        tuple(symbols),
+        tuple(piece[_PIECE_TEXT] for piece in pieces if piece.get(_PIECE_TYPE) == _USER_DEFINED),
     )
 
 

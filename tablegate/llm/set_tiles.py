@@ -19,9 +19,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from tablegate.llm.arrays import list_offsets, owners, run_offsets
-from tablegate.llm.tasks import hinted, whole_groups
+from tablegate.llm.tasks import whole_groups
 from tablegate.operators.relational import aggregate
-from tablegate.operators.skew import join_salted
+from tablegate.operators.skew import hinted, join_salted
 from tablegate.sources.scratch import materialize
 
 # Towards the size of a block, a set counts once for every so many of its shingles.

@@ -66,7 +66,7 @@ def unpack(packed: Packed, first_block: int = 0, end_block: int = -1) -> np.ndar
 
 
 def _selectors(widths: np.ndarray, edges: np.ndarray) -> np.ndarray:
-    """The selector of each word: greedily the one that takes most numbers without leaving a block."""
+    """The selector of each word: the one that takes most numbers without leaving its block."""
     widest, reach = np.insert(widths, edges[1:], _BLOCK_END), 1
     fitting = np.zeros(len(widest), np.uint8)
     for count, bits in zip(COUNTS[::-1], BITS[::-1], strict=True):

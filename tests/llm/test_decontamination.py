@@ -86,10 +86,8 @@ def test_odd_items_and_rows_in_one_automaton_or_several(spark, text_bytes):
     result = decontaminate(
         documents(spark, rows), benchmark(spark, items), automaton_text_bytes=text_bytes
     )
-    assert_same_bag(
-        [(r.doc_id, r.n_words, r.n_hit, tuple(r.item_ids), r.contaminated) for r in result.collect()],
-        by_search(rows, items),
-    )
+    found = [(*row[:3], tuple(row.item_ids), row.contaminated) for row in result.collect()]
+    assert_same_bag(found, by_search(rows, items))
 
 
 def test_an_empty_benchmark_changes_nothing(spark):

@@ -11,7 +11,7 @@ from tests.support import by_key
 
 NOTICES = {
     "© 2019 Jo Example. All rights reserved. Code is available under the MIT license.": ["mit"],
-    'Licensed under the Apache License, Version 2.0 (the "License"); you may not use it': ["apache"],
+    'Licensed under the Apache License, Version 2.0 (the "License"); you may not use': ["apache"],
     "You may copy it under the terms of the GNU General Public License, v3.": ["gpl"],
     "The plugin comes under the GNU Lesser General Public License 2.1.": ["lgpl"],
     "Our server is offered under the GNU Affero General Public License.": ["agpl"],

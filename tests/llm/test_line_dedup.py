@@ -38,7 +38,11 @@ def test_only_the_smallest_id_keeps_a_shared_line(spark):
     ]
     assert_same_bag(
         dedup_lines(documents(spark, rows)).collect(),
-        [(7, 4, 1, "own line of seven\nshort one\nÉcole école"), (3, 4, 0, rows[1][1]), (9, 1, 1, "")],
+        [
+            (7, 4, 1, "own line of seven\nshort one\nÉcole école"),
+            (3, 4, 0, rows[1][1]),
+            (9, 1, 1, ""),
+        ],
     )
 
 

@@ -55,7 +55,8 @@ def test_ids_spans_and_decoding_match_the_library(rules, texts):
     codec, library = variant(*rules)
     columns = codec.encode(texts_of(*texts))
     assert codec.decode(columns["ids"]) == [library.decode(library.encode(text)) for text in texts]
-    for text, ids, starts, ends in zip(texts, *(c.to_pylist() for c in columns.values()), strict=True):
+    rows = zip(texts, *(column.to_pylist() for column in columns.values()), strict=True)
+    for text, ids, starts, ends in rows:
         expected = library.encode_as_offset_mapping(text)
         spans = [(len(text[:a].encode()), len(text[:b].encode())) for a, b in expected["offsets"]]
         assert ids == [*expected["ids"], library.eos_id()]

@@ -65,7 +65,8 @@ def test_the_loss_and_its_gradient_match_enumeration():
 
     point = draw.normal(size=3)
     loss, gradient = chain_loss(point, features, labels)
-    slopes = [(enumerated(point + step) - enumerated(point - step)) / 2e-6 for step in 1e-6 * np.eye(3)]
+    steps = 1e-6 * np.eye(3)
+    slopes = [(enumerated(point + step) - enumerated(point - step)) / 2e-6 for step in steps]
     assert [loss, *gradient] == pytest.approx([enumerated(point), *slopes], abs=1e-5)
 
 

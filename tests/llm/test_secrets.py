@@ -16,8 +16,12 @@ from tablegate.session import local_table
 from tablegate.sources.tables import read_table
 from tests.llm.corpus import ODD_ROWS, assert_same_bag, documents, stored_rows
 
-ASSIGNMENT = r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
-RULES = [("assign", ASSIGNMENT, 2, 6), ("access", "AKIA[A-Z0-9]+", 0, 20), ("hex", "[0-9a-f]+", 0, 24)]
+KEYWORD = "(?ai)(password|passwd|secret|token|api_?key)"
+RULES = [
+    ("assign", KEYWORD + r"""["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""", 2, 6),
+    ("access", "AKIA[A-Z0-9]+", 0, 20),
+    ("hex", "[0-9a-f]+", 0, 24),
+]
 
 
 def by_regex(text):
@@ -60,7 +64,7 @@ def test_the_chains_tell_unseen_keys_from_identifiers(spark, data_dir, model):
     names = [glue.join(draw.sample(words, 3)) for glue in ["", "_", "-", "/"] * 40]
     names += [name.upper() for name in names[:39]] + ["2025010112000000"]
     docs = documents(spark, [(i, f"é {text} .") for i, text in enumerate(keys + names)])
-    flagged = {r.doc_id: r.secrets for r in secrets.scan_secrets(docs, model).collect() if r.secrets}
+    flagged = dict(secrets.scan_secrets(docs, model).where("size(secrets) > 0").collect())
     assert sum(doc_id < 200 for doc_id in flagged) >= 195
     assert sum(doc_id >= 200 for doc_id in flagged) <= 2
     assert flagged[0] == [("random", 2, 2 + len(keys[0]))]

@@ -63,7 +63,8 @@ def test_a_repeat_needs_a_whole_window_inside_one_document(spark):
         (5, passage[:100]),
         (6, passage[100:200]),
     ]
-    found = {row[0]: row[3:] for row in outcome(dedup_substrings(documents(spark, rows).coalesce(1)))}
+    result = dedup_substrings(documents(spark, rows).coalesce(1))
+    found = {row[0]: row[3:] for row in outcome(result)}
     assert found[1] == (((1, 201),), b"<>") and found[2] == (((2, 202),), b"[[]")
     assert not any(found[doc_id][0] for doc_id in (3, 4, 5, 6))
 
