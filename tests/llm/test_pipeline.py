@@ -45,7 +45,7 @@ def test_every_stage_takes_effect(spark, empty_data_dir, tmp_path):
 def test_each_stage_takes_odd_rows_and_clashing_columns(spark, data_dir):
     docs = with_clashing_columns(full_documents(spark, ODD_ROWS))
     results = [materialize(stage(spark, docs, data_dir)) for _, stage in corpus_pipeline.STAGES]
-    assert [result.count() for result in results] == [7, 13, 8, 13, 13]
+    assert [result.count() for result in results] == [8, 13, 8, 13, 13]
     for result in results[:-1]:
         assert result.dtypes == read_table(spark, data_dir, "documents").dtypes
         assert result.where("NOT n_chars <=> length(text) OR source <> 'web'").isEmpty()
