@@ -13,6 +13,9 @@ from tablegate.functions.sql import listed, literal, quoted
 
 HASH_WORDS = ("hash_0", "hash_1")
 
+# Decimals are slow, so a word is summed in three slices, which hold 2 ** 41 rows as integers.
+_SLICE_BITS = 22
+
 
 def row_hash(columns: Sequence[str]) -> dict[str, str]:
     """The hash words of a row, by name."""
@@ -26,9 +29,25 @@ def exact(word: str) -> str:
     return f"CAST(coalesce({word}, 0) AS decimal(38, 0))"
 
 
+def slice_sums(columns: Sequence[str]) -> dict[str, str]:
+    """Aggregate the slices of the hash words of the named columns, by name. These add up too."""
+    sums = {}
+    for name, word in row_hash(columns).items():
+        for place in range(3):
+            mask = "" if place == 2 else f" & {2**_SLICE_BITS - 1}"
+            sums[f"{name}_{place}"] = f"sum(shiftright({word}, {place * _SLICE_BITS}){mask})"
+    return sums
+
+
+def word_sums(slices: Iterable[str]) -> dict[str, str]:
+    """The sums of the hash words, by name, from those of their slices in order."""
+    terms = [f"{exact(part)} * {2 ** (n % 3 * _SLICE_BITS)}" for n, part in enumerate(slices)]
+    return {word: f"({' + '.join(terms[3 * n : 3 * n + 3])})" for n, word in enumerate(HASH_WORDS)}
+
+
 def hash_sums(columns: Sequence[str]) -> dict[str, str]:
     """Aggregate the hash words of the named columns, by name."""
-    return {name: f"sum({exact(word)})" for name, word in row_hash(columns).items()}
+    return word_sums(slice_sums(columns).values())
 
 
 def version_of(layout: str, row_count: str, sums: Iterable[str]) -> str:

@@ -106,7 +106,7 @@ def _by_lookup(
     """
     column, result = [*strata, "column_name"], [*groups, "column_name"]
     curve = _baseline_curve(baseline, current, strata)
-    point = "struct(number AS last_number, share_through AS last_share, integral AS last_integral)"
+    # F and its integral only rise, so their greatest earlier values are those of the last point.
     ranked = running(
         join_salted(current, curve, [*column, "number"], salt=listed(result)),
         result,
@@ -114,9 +114,11 @@ def _by_lookup(
         sized_like=current,
         below=sum_before("count"),
         size=group_sum("count"),
-        last_point=max_before(point),
+        last_number=max_before("number"),
+        last_share=max_before("share_through"),
+        last_integral=max_before("integral"),
     )
-    steps = ranked.selectExpr("*", "last_point.*", "below / size AS level")
+    steps = ranked.selectExpr("*", "below / size AS level")
     area_before = """CASE
         WHEN below = 0 THEN integral
         WHEN block < 0 THEN abs(integral - last_integral - level * (number - last_number))

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tablegate.contract import Contract
 from tablegate.errors import ConfigurationError, InvalidDataError
 from tablegate.functions import cells
-from tablegate.functions.hashing import data_version, hash_sums, version_of
+from tablegate.functions.hashing import data_version, slice_sums, version_of, word_sums
 from tablegate.functions.headers import header_fits
 from tablegate.functions.sql import all_of, any_of, quoted
 from tablegate.operators.records import breaks, is_unclean, parse, raw_name
@@ -89,9 +89,9 @@ def judge(
 
 def judge_and_fingerprint(deliveries: DataFrame, rows: DataFrame, contract: Contract) -> DataFrame:
     """Like ``judge``, with the ``key_count`` and the raw rows' ``fingerprint`` of the same pass."""
-    sums = hash_sums([raw_name(name) for name in contract.names])
+    sums = slice_sums([raw_name(name) for name in contract.names])
     judged = judge(deliveries, rows, contract, {"key_count": f"int({has_key(contract)})", **sums})
-    fingerprint = version_of(header_names(deliveries), "row_count", sums)
+    fingerprint = version_of(header_names(deliveries), "row_count", word_sums(sums).values())
     return judged.selectExpr("*", f"{fingerprint} AS fingerprint").drop(*sums)
 
 

@@ -42,6 +42,8 @@ STARTUP_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     # Recording the Python call site of every expression makes plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Each change to a running plan is written out as text, for a web page that is off.
+    "spark.sql.ui.explainMode": "simple",
     # One pass through the lifecycle generates more classes than the default cache holds.
     "spark.sql.codegen.cache.maxEntries": "4000",
 }

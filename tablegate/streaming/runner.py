@@ -11,6 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from tablegate.functions.sql import is_true
+from tablegate.operators.relational import spread
 from tablegate.session import runtime_defaults
 from tablegate.sources.filesystem import Location
 from tablegate.sources.scratch import scratch_scope
@@ -83,6 +84,6 @@ def replay(
         wave = inbox / f"wave-{number}"
         if not wave.exists():
             draft = inbox / f"draft-{uuid4().hex}"
-            table.where(in_wave).write.parquet(str(draft))
+            spread(table.where(in_wave)).write.parquet(str(draft))
             draft.move_to(wave)
         job(read_inbox(store.spark, f"{inbox}/wave-*", table.schema)).awaitTermination()
