@@ -52,7 +52,8 @@ class TextEncoder:
         apart = ~np.isin(words.offsets, _sure_boundaries(words), assume_unique=True)
         apart[::_WORDS_PER_INPUT] = True
         ids, _ = self._ask_library(Texts(words.raw, words.offsets[apart]))
-        return Texts(ids.tobytes(), 4 * np.searchsorted(offsets_of(self._sizes[ids]), words.offsets))
+        offsets = np.searchsorted(offsets_of(self._sizes[ids]), words.offsets)
+        return Texts(ids.tobytes(), 4 * offsets)
 
 
 @lru_cache(maxsize=1)

@@ -84,8 +84,8 @@ class PieceCodec:
         return {name: list_array(values, offsets) for name, values in columns.items()}
 
     def decode(self, ids: pa.Array) -> list[str]:
-        flat = ids.flatten().to_numpy()
-        return [self._library.decode(flat[a:b]) if a < b else "" for a, b in pairwise(list_offsets(ids))]
+        flat, rows = ids.flatten().to_numpy(), pairwise(list_offsets(ids))
+        return [self._library.decode(flat[start:end]) if start < end else "" for start, end in rows]
 
     def _word_starts(self, data: np.ndarray) -> np.ndarray:
         """The first mark of each run of marks, if no piece can reach across such a place."""
