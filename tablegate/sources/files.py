@@ -32,7 +32,7 @@ def safe_name(text: Column) -> Column:
 
     Only the suffix ``.csv`` is kept, because Spark would take some others for compression.
     """
-    encoded = F.regexp_replace(F.url_encode(text), r"\A\.|\.(?!csv\z)", "%2E")
+    encoded = F.regexp_replace(F.url_encode(text), r"\.(?!csv\z)", "%2E")
     for special in "*_":
         encoded = F.replace(encoded, F.lit(special), F.lit(f"%{ord(special):02X}"))
     return F.right(encoded, F.lit(_LONGEST_NAME))
@@ -51,7 +51,8 @@ def landing_path(file_id: Column, path: Column) -> Column:
     """
     parts = F.transform(F.split(path, "/"), safe_name)
     folders = F.slice(parts, 1, F.size(parts) - 1)
-    named = F.transform(folders, lambda name: F.when(name == "", "~").otherwise(name))
+    visible = F.transform(folders, lambda name: F.regexp_replace(name, r"\A\.", "%2E"))
+    named = F.transform(visible, lambda name: F.when(name == "", "~").otherwise(name))
     return F.concat_ws("/", named, F.concat_ws("_", file_id, F.element_at(parts, -1)))
 
 
