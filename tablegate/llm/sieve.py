@@ -33,7 +33,11 @@ from tablegate.sources.scratch import materialize
 FILTER_BYTES_SETTING = "spark.tablegate.llm.broadcastFilterBytes"
 DEFAULT_FILTER_BYTES = 64 << 20
 
+# A filter for this many hashes takes 64 MB. A larger corpus gets more shards, not larger filters.
+MOST_KEYS_OF_A_SHARD = 30_000_000
+
 _CHUNKS_PER_PACKET = 32
+_PACKET = "shard int, repeated boolean, size bigint, hashes array<bigint>, row_nos array<bigint>"
 
 
 @dataclass(frozen=True)
@@ -56,7 +60,11 @@ def suspected_repeats(docs: DataFrame, split: Callable[[Texts], Parts], schema:
     """
     spark, rows, shards = docs.sparkSession, keyed(docs), task_count(docs)
     packets = materialize(_packets(rows, split, shards))
-    filters = materialize(_twice_seen(packets, shards))
+    keys = packets.selectExpr("coalesce(sum(size), 0)").first()[0]
+    if keys > shards * MOST_KEYS_OF_A_SHARD:
+        shards = keys // MOST_KEYS_OF_A_SHARD + 1
+        packets = _repacked(packets, shards)
+    filters = materialize(_twice_seen(packets, shards, keys // shards))
     size = filters.selectExpr("coalesce(sum(length(words)), 0)").first()[0]
     if size <= int(spark.conf.get(FILTER_BYTES_SETTING, str(DEFAULT_FILTER_BYTES))):
         admits = _broadcast_probe(filters, shards)
@@ -81,27 +89,41 @@ def _packets(rows: DataFrame, split: Callable[[Texts], Parts], shards: int) -> D
             return parts.hashes, chunk["row_no"].to_numpy()[parts.rows]
 
         for group in batched((hashed(*chunk) for chunk in chunks(batches)), _CHUNKS_PER_PACKET):
-            hashes, row_nos = map(np.concatenate, zip(*group, strict=True))
-            _, index, counts = np.unique(hashes, return_inverse=True, return_counts=True)
-            packet = 2 * _shard_of(hashes, shards) + (counts > 1)[index]
-            order = np.argsort(packet, kind="stable")
-            offsets = run_offsets(packet[order])
-            names = packet[order[offsets[:-1]]]
-            yield {
-                "shard": names // 2,
-                "repeated": names % 2 == 1,
-                "hashes": list_array(hashes[order].view(np.int64), offsets),
-                "row_nos": list_array(row_nos[order], offsets),
-            }
-
-    schema = "shard int, repeated boolean, hashes array<bigint>, row_nos array<bigint>"
-    packets = map_batches(rows.select("row_no", "text"), work, schema)
-    return packets.selectExpr("*", "size(hashes) AS size")
-
-
-def _twice_seen(packets: DataFrame, shards: int) -> DataFrame:
-    """The twice-seen filter of each shard. However frequent, a hash travels once per packet."""
-    keys = packets.selectExpr("coalesce(sum(size), 0)").first()[0] // shards
+            yield _packed(*map(np.concatenate, zip(*group, strict=True)), shards)
+
+    return map_batches(rows.select("row_no", "text"), work, _PACKET)
+
+
+def _repacked(packets: DataFrame, shards: int) -> DataFrame:
+    """The same hashes for another number of shards, without reading the texts again."""
+
+    def work(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for batch in batches:
+            yield _packed(_hashes_in(batch), batch["row_nos"].flatten().to_numpy(), shards)
+
+    return map_batches(packets.select("hashes", "row_nos"), work, _PACKET)
+
+
+def _packed(hashes: np.ndarray, row_nos: np.ndarray, shards: int) -> Columns:
+    _, index, counts = np.unique(hashes, return_inverse=True, return_counts=True)
+    packet = 2 * _shard_of(hashes, shards) + (counts > 1)[index]
+    order = np.argsort(packet, kind="stable")
+    offsets = run_offsets(packet[order])
+    names = packet[order[offsets[:-1]]]
+    return {
+        "shard": names // 2,
+        "repeated": names % 2 == 1,
+        "size": np.diff(offsets),
+        "hashes": list_array(hashes[order].view(np.int64), offsets),
+        "row_nos": list_array(row_nos[order], offsets),
+    }
+
+
+def _twice_seen(packets: DataFrame, shards: int, keys: int) -> DataFrame:
+    """The twice-seen filter of each shard, which has room for that many ``keys``.
+
+    However frequent, a hash travels once per packet.
+    """
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         once, twice, shard = BloomFilter.for_keys(keys), BloomFilter.for_keys(keys), None

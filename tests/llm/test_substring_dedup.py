@@ -12,7 +12,7 @@ from hypothesis import example, given, settings
 from hypothesis import strategies as st
 
 from tablegate.errors import ConfigurationError
-from tablegate.llm import plans
+from tablegate.llm import plans, sieve
 from tablegate.llm.substring_dedup import dedup_substrings
 from tablegate.llm.suffix_array import permuted_common_prefixes, suffix_array
 from tests.llm.corpus import ODD_ROWS, assert_same_bag, documents, prose, stored_rows
@@ -78,6 +78,21 @@ def test_hot_passages_periodic_text_and_odd_rows(spark, at_any_size):
     assert_same_bag(outcome(result), by_counting(rows, 200))
 
 
+def test_a_corpus_that_outgrows_its_filters_gets_more_of_them(spark, at_any_size, monkeypatch):
+    twice_seen, capacities = sieve._twice_seen, []
+
+    def recorded(packets, shards, keys):
+        capacities.append(keys)
+        return twice_seen(packets, shards, keys)
+
+    monkeypatch.setattr(sieve, "_twice_seen", recorded)
+    monkeypatch.setattr(sieve, "MOST_KEYS_OF_A_SHARD", 20)
+    rows = [(i, f"{prose(i, 40)} {prose(500 + i % 20, 70)}") for i in range(30)]
+    result = dedup_substrings(documents(spark, rows))
+    assert_same_bag(outcome(result), by_counting(rows, 200))
+    assert 10 < max(capacities) <= 20
+
+
 @pytest.mark.parametrize("window", [8, 21])
 def test_other_window_sizes(spark, window):
     rows = [(i, prose(i % 40, 10 + i)) for i in range(50)]
