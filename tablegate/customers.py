@@ -5,9 +5,12 @@ from tablegate.contract import Contract, Field, Kind, Role, RowRule
 # Decimal arithmetic, because an age of eighteen digits overflows 64 bits when counted in months.
 TENURE_EXCESS = "tenure_months - (CAST(age AS DECIMAL(19, 0)) - 18) * 12"
 
+# Decimals are slow, so they decide only where this is null because it overflows.
+_TENURE_FITS = "tenure_months <= try_multiply(try_subtract(age, 18), 12)"
+
 TENURE_RULE = RowRule(
     code="tenure_inconsistent_with_age",
-    holds=f"{TENURE_EXCESS} <= 0",
+    holds=f"coalesce({_TENURE_FITS}, {TENURE_EXCESS} <= 0)",
     message="The subscription would have started before the customer turned 18.",
 )
 

@@ -1,12 +1,15 @@
 """Each way of breaking the contract gives its own issue, and nothing else does."""
 
 import json
+from itertools import product
 
 import pytest
 
 from tablegate import CUSTOMERS, Contract, Field, Kind, Role
+from tablegate.customers import TENURE_RULE
 from tablegate.errors import InvalidDataError
 from tablegate.operators.deliveries import with_fingerprints
+from tablegate.operators.records import breaks
 from tablegate.operators.validation import certify, judge
 from tablegate.operators.validation_reports import validation_reports
 from tablegate.plans import files, validation, validation_sql
@@ -175,3 +178,10 @@ def test_published_reports_read_back_with_sorted_keys_and_all_issues(spark, data
         report = json.loads(found[name].report)
         assert json.dumps(report) == json.dumps(report, sort_keys=True)
         assert all("column" in issue for issue in report["issues"])
+
+
+def test_the_tenure_rule_is_exact_where_months_overflow(spark):
+    values = [None, -(2**63), 1 - 10**18, 0, 12, 13, 18, 19, 10**18 - 1, 2**63 - 1]
+    table = stored(spark, product(values, values), "age bigint, tenure_months bigint")
+    for age, tenure, is_broken in table.selectExpr("*", breaks(TENURE_RULE)).collect():
+        assert is_broken is (None not in (age, tenure) and tenure > (age - 18) * 12)
