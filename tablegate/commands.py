@@ -135,8 +135,7 @@ class Commands:
         """Ingest deliveries and say which of them call for a new model, without fitting one."""
         fixed_side = self._baseline(baseline)
         deliveries, _, taken = self._take_in(source)
-        self._intake.check_drift(fixed_side, self.settings.drift)
-        statuses = decide_statuses(self._intake, fixed_side, force)
+        statuses = decide_statuses(self._intake, fixed_side, force, self.settings.drift)
         _print_rows(deliveries.select("delivery_id", "batch_name").join(statuses, "delivery_id"))
         return _exit_code(taken)
 

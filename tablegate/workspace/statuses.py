@@ -10,11 +10,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from tablegate.operators import retraining
+from tablegate.operators.drift_reports import Baseline
 from tablegate.operators.history import in_arrival_steps, with_curated_state
-from tablegate.operators.validation import Certified
 from tablegate.session import concurrently
+from tablegate.settings import DriftPolicy
 from tablegate.sources.scratch import materialize
-from tablegate.workspace.intake import Intake
+from tablegate.workspace.intake import DRIFT_REPORTS, Intake
 from tablegate.workspace.upserts import CuratedTable
 
 STATUSES = "statuses"
@@ -24,29 +25,53 @@ STATUS_SCHEMA = """
     data_version string"""
 
 
-def decide_statuses(intake: Intake, baseline: Certified, force: bool = False) -> DataFrame:
-    """Enter every drift-checked delivery that the ledger lacks, and return the whole ledger."""
-    store, contract = intake.store, intake.contract
+def decide_statuses(
+    intake: Intake, baseline: Baseline, force: bool = False, policy: DriftPolicy = DriftPolicy()
+) -> DataFrame:
+    """Enter every ingested delivery that the ledger lacks, and return the whole ledger.
+
+    The curated set does not depend on drift, so missing drift reports are written while it is
+    merged. Reports, merge and statuses are published together.
+    """
+    store = intake.store
     ledger = store.read(STATUSES, STATUS_SCHEMA)
-    new = materialize(store.unseen(STATUSES, intake.standings(), ["delivery_id"]))
-    last_step = new.count()
-    if not last_step:
-        return ledger
+    with store.transaction():
+        states, _ = concurrently(
+            store.spark,
+            lambda: _merge_undecided(intake, baseline, ledger),
+            lambda: intake.check_drift(baseline, policy),
+        )
+        if states is not None:
+            store.append(STATUSES, _entries(states, store.read(DRIFT_REPORTS), ledger, force))
+    return store.read(STATUSES, STATUS_SCHEMA)
+
+
+def _merge_undecided(intake: Intake, baseline: Baseline, ledger: DataFrame) -> DataFrame | None:
+    """Each delivery that the ledger lacks, if any, with its ``step`` and the state after it."""
+    store, contract = intake.store, intake.contract
+    verdicts, rows = intake.verdicts(), intake.valid_rows()
+    new = store.pending(STATUSES, verdicts, ["delivery_id"])
+    if new is None or not (last_step := new.count()):
+        return None
     steps, table = concurrently(
         store.spark,
-        lambda: in_arrival_steps(new),
+        lambda: in_arrival_steps(new).select("delivery_id", "step", "is_valid", "force_retrain"),
         lambda: CuratedTable(store, baseline.table, contract, "decided", baseline.data_version),
     )
-    verdicts, rows = intake.verdicts(), intake.valid_rows()
     if table.is_new and STATUSES in store:
         table.merge(verdicts.join(ledger, "delivery_id", "left_semi"), rows)
+    start = table.totals
+    changes = table.merge_in_steps(steps, last_step, verdicts, rows)
+    return materialize(with_curated_state(steps, changes, start, contract))
+
+
+def _entries(states: DataFrame, reports: DataFrame, ledger: DataFrame, force: bool) -> DataFrame:
+    """The ledger's new rows. Registrations are numbered on from its last."""
+    drift = reports.select("delivery_id", "report.feature_drift.is_significant")
+    triggers = states.join(drift, "delivery_id", "left").where(retraining.calls_for_training(force))
     earlier = ledger.selectExpr("count(registration_no)", "max_by(data_version, registration_no)")
-    triggers, start = steps.where(retraining.calls_for_training(force)).select("step"), table.totals
-    with store.transaction():
-        changes = table.merge_in_steps(steps, last_step, verdicts, rows)
-        states = materialize(with_curated_state(triggers, changes, start, contract))
-        registrations = retraining.with_registrations(states, *earlier.first())
-        decided = steps.join(registrations, "step", "left")
-        entries = decided.selectExpr("*", f"{retraining.STATUS} AS status")
-        store.append(STATUSES, entries.select(ledger.columns))
-    return store.read(STATUSES)
+    state = ["curated_rows", "data_version"]
+    opened = materialize(triggers.select("step", *state))
+    registrations = retraining.with_registrations(opened, *earlier.first())
+    decided = states.drop(*state).join(registrations, "step", "left")
+    return decided.selectExpr("*", f"{retraining.STATUS} AS status").select(ledger.columns)
