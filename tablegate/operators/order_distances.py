@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 from tablegate.functions.significance import kolmogorov_p_value
 from tablegate.functions.sql import all_of, listed, literal
-from tablegate.operators.histogram import VALUE, regroup
 from tablegate.operators.relational import aggregate, with_columns
 from tablegate.operators.running import group_sum, max_before, running, sum_before
 from tablegate.operators.skew import hinted, join_salted
@@ -106,9 +105,10 @@ def _by_lookup(
     """
     column, result = [*strata, "column_name"], [*groups, "column_name"]
     curve = _baseline_curve(baseline, current, strata)
+    sizes = curve.selectExpr(*column, "number", "lookups AS size")
     # F and its integral only rise, so their greatest earlier values are those of the last point.
     ranked = running(
-        join_salted(current, curve, [*column, "number"], salt=listed(result)),
+        join_salted(current, curve, [*column, "number"], sizes, salt=listed(result)),
         result,
         ["number"],
         sized_like=current,
@@ -137,11 +137,16 @@ def _by_lookup(
 
 
 def _baseline_curve(baseline: DataFrame, current: DataFrame, strata: Sequence[str]) -> DataFrame:
-    """The baseline's distribution function and its integral, at every value of either side."""
+    """The baseline's distribution function and its integral, at every value of either side.
+
+    ``lookups`` counts the groups that have the value, which spares their join a pass to count them.
+    """
     column = [*strata, "column_name"]
-    probes = current.selectExpr(*column, *VALUE, "0 AS count")
+    both = baseline.selectExpr(*column, "number", "count", "0 AS lookups").union(
+        current.selectExpr(*column, "number", "0", "1")
+    )
     totals = running(
-        reusable(regroup(baseline.selectExpr(*column, *VALUE, "count").union(probes), strata)),
+        reusable(aggregate(both, [*column, "number"], count="sum(count)", lookups="sum(lookups)")),
         column,
         ["number"],
         below=sum_before("count"),
@@ -153,6 +158,7 @@ def _baseline_curve(baseline: DataFrame, current: DataFrame, strata: Sequence[st
     curve = totals.where("size > 0").selectExpr(
         *column,
         "number",
+        "lookups",
         "count AS base_count",
         "size AS base_size",
         "base_distinct",
