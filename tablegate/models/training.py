@@ -5,7 +5,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
-from functools import partial
+from functools import cached_property, partial
 
 from pyspark.ml import Model, PipelineModel
 from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
@@ -113,17 +113,29 @@ class Fitter:
 
 @dataclass(frozen=True)
 class TrainingRun:
-    """The outcome of fitting several candidates on one split.
-
-    ``metrics`` has one row per fitted ``candidate``, with its validation metrics and ``rank``.
-    """
+    """The outcome of fitting several candidates on one split."""
 
     candidates: dict[str, Candidate]
     models: dict[str, PipelineModel]
     failures: dict[str, str]
-    metrics: DataFrame
+    training_rows: int
+    validation: DataFrame
     primary_metric: str
 
+    @cached_property
+    def metrics(self) -> DataFrame:
+        """One row per fitted ``candidate``, with its validation metrics and ``rank``.
+
+        They are measured when first asked for, so the models can be saved in the meantime.
+        """
+        measured = measure(self.models, self.validation)
+        ranked = metrics.with_rank(measured, [], self.primary_metric, ["candidate"])
+        sizes = {
+            "training_rows": F.lit(self.training_rows).cast("bigint"),
+            "validation_rows": F.col("row_count"),
+        }
+        return materialize(ranked.withColumns(sizes))
+
     def ranking(self) -> list[Row]:
         """The rows of ``metrics``, the selected candidate's first."""
         return collect_bounded(self.metrics.orderBy("rank"), len(self.models), "candidates")
@@ -159,15 +171,8 @@ class Experiment:
         models = {name: model for name, model in outcomes.items() if name not in failures}
         if len(models) < self._policy.minimum_successes:
             raise TrainingError(f"only {len(models)} candidates could be fitted: {failures}")
-        ranked = metrics.with_rank(
-            measure(models, self._validation), [], self._policy.primary_metric, ["candidate"]
-        )
-        sizes = {
-            "training_rows": F.lit(self._fitter.preprocessing.row_count).cast("bigint"),
-            "validation_rows": F.col("row_count"),
-        }
-        measured = materialize(ranked.withColumns(sizes))
-        return TrainingRun(named, models, failures, measured, self._policy.primary_metric)
+        size, metric = self._fitter.preprocessing.row_count, self._policy.primary_metric
+        return TrainingRun(named, models, failures, size, self._validation, metric)
 
     def fit(self, candidate: Candidate) -> PipelineModel:
         """Fit on the training rows."""
