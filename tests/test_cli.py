@@ -91,3 +91,10 @@ def test_a_drifted_file_becomes_a_champion_that_answers_requests(
     local_table(spark, log, SCHEMAS["scoring_requests"]).write.parquet(str(tmp_path / "log"))
     code, counts = tablegate("score", tmp_path / "log")
     assert {row["status"]: row["count"] for row in counts} == {"scored": 1, "refused": 1}
+
+
+def test_deciding_follows_the_drift_policy_of_the_settings(tablegate, csv_file, tmp_path):
+    (tmp_path / "settings.json").write_text(json.dumps({"drift": {"significant_share": 1.0}}))
+    baseline = "--baseline", csv_file("baseline", customers(0, 100))
+    code, (entry,) = tablegate("decide", csv_file("new", drifted(100)), *baseline)
+    assert (code, entry["status"]) == (0, "skipped_no_significant_drift")
