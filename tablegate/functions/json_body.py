@@ -4,6 +4,9 @@
 value, it hands back ``7`` and ``"7"`` alike, and it rounds numbers. So the body is embedded in an
 array that must end with a seal, and before it is parsed every string is tagged and every number
 becomes a string with another tag.
+
+The parser also gives up on very long names and on copying deeply nested values. A body that it
+refuses is therefore read once more, in a form that has neither.
 """
 
 from __future__ import annotations
@@ -16,31 +19,45 @@ TAG = "s"
 _NUMBER_TAG = "n"
 
 _STRING_LITERAL = r'(?s)"((?:[^"\\]++|\\.)*+"?)'
-_UP_TO_NUMBER = r'(?:"(?:[^"\\]++|\\.)*+"|[^"0-9-]++)*+'
+_CLOSED_STRING = r'"(?:[^"\\]++|\\.)*+"'
+_UP_TO_NUMBER = rf'(?:{_CLOSED_STRING}|[^"0-9-]++)*+'
 _NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+"
 _NUMBER_VALUE = rf"(?s)\G({_UP_TO_NUMBER})({_NUMBER})(?=\s*+[,}}\]])"
 
+# These replacements keep a body as valid or invalid as it was. They put each scalar in a box,
+# make each name a boxed value of its own, and hide each array in a field that boxes do not have.
+_BOXING = (
+    (rf"(?s){_CLOSED_STRING}?|true|false", '{"boxed":$0}'),
+    (rf'(?s)\{{"boxed":{_CLOSED_STRING}\}}(?=\s*+:)', '"name":$0,"value"'),
+    (rf'(?s)\G((?:{_CLOSED_STRING}|[^"\[]++)*+)\[', '$1{"skipped":['),
+    (rf'(?s)\G((?:{_CLOSED_STRING}|[^"\]]++)*+)\]', "$1]}"),
+)
+
 _STANDARD_JSON = f"""map(
     'allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false',
-    'maxStringLen', '{2**31 - 1}')"""
+    'maxStringLen', '{2**31 - 1}', 'maxNestingDepth', '{2**31 - 1}')"""
 
 
-def parse_sealed(body: str) -> str:
-    """Parse the body, followed by its seal, into an array of maps. See ``members``."""
+def with_tags(body: str) -> str:
+    """The body with every string tagged, and every number as a tagged string."""
     tagged = f"""regexp_replace({body}, {literal(_STRING_LITERAL)}, '"{TAG}$1')"""
-    tagged = f"""regexp_replace({tagged}, {literal(_NUMBER_VALUE)}, '$1"{_NUMBER_TAG}$2"')"""
-    # The seal's name is the only untagged string, so no body can imitate it.
-    sealed = f"""concat('[', {tagged}, ',{{"end":0}}]')"""
-    return f"from_json({sealed}, 'array<map<string, string>>', {_STANDARD_JSON})"
+    return f"""regexp_replace({tagged}, {literal(_NUMBER_VALUE)}, '$1"{_NUMBER_TAG}$2"')"""
+
+
+def parse_sealed(tagged: str, value_type: str = "string") -> str:
+    """Parse a body ``with_tags``, followed by its seal, into an array of maps."""
+    # The body's own names are tagged, so it cannot imitate the seal.
+    sealed = f"""concat('[', {tagged}, ',{{"end":null}}]')"""
+    return f"from_json({sealed}, 'array<map<string, {value_type}>>', {_STANDARD_JSON})"
 
 
-def members(sealed: str) -> str:
-    """The body's members in order, repeats included, or null unless it is one JSON object.
+def members(sealed: str, tagged: str) -> str:
+    """The ``names`` and ``values`` in order, repeats included; null unless it is one JSON object.
 
-    Names and string values begin with ``TAG``. Spark's parser also gives up on a name of 50,000
-    characters and on values nested 1,000 deep, neither of which a good body has.
+    Names and string values begin with ``TAG``.
     """
-    return f"IF(map_contains_key(get({sealed}, 1), 'end'), get({sealed}, 0), NULL)"
+    plain = f"struct(map_keys({sealed}[0]) AS names, map_values({sealed}[0]) AS values)"
+    return f"IF({_is_sealed(sealed)}, {plain}, {_boxed_members(tagged)})"
 
 
 def as_string(value: str) -> str:
@@ -67,5 +84,23 @@ def is_whole(value: str) -> str:
     return f"({is_plain_or_zero} OR {exponent} >= length({decimals}) - length({zeros}))"
 
 
+def _is_sealed(parsed: str) -> str:
+    return f"map_contains_key(get({parsed}, 1), 'end')"
+
+
+def _boxed_members(tagged: str) -> str:
+    """``members`` by way of ``_BOXING``, where names and values alternate as values."""
+    for pattern, replacement in _BOXING:
+        tagged = f"regexp_replace({tagged}, {literal(pattern)}, {literal(replacement)})"
+    parsed = parse_sealed(tagged, "struct<boxed: string>")
+    sound = f"filter(array({parsed}), maps -> {_is_sealed('maps')})"
+    content = "IF(box IS NULL, NULL, coalesce(box.boxed, '{}'))"
+    names, values = (
+        f"transform(filter(map_values(maps[0]), (box, i) -> i % 2 = {place}), box -> {content})"
+        for place in (0, 1)
+    )
+    return f"get(transform({sound}, maps -> struct({names} AS names, {values} AS values)), 0)"
+
+
 def _untagged(value: str) -> str:
     return f"substr({value}, {len(TAG) + 1})"

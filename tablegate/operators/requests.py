@@ -30,9 +30,9 @@ def parse_requests(requests: DataFrame, contract: Contract) -> DataFrame:
     kept = [quoted(name) for name in requests.columns if name != "body"]
     fields = dict(enumerate(contract[name] for name in contract.features))
     steps = [
-        {"_sealed": json_body.parse_sealed("body")},
-        {"_members": json_body.members("_sealed")},
-        {"_names": "reverse(map_keys(_members))", "_values": "reverse(map_values(_members))"},
+        {"_sealed": json_body.parse_sealed(json_body.with_tags("body"))},
+        {"_members": json_body.members("_sealed", json_body.with_tags("body"))},
+        {"_names": "reverse(_members.names)", "_values": "reverse(_members.values)"},
         {f"_sent_{i}": _member(field.name) for i, field in fields.items()},
         {f"_value_{i}": _value(f"_sent_{i}", field) for i, field in fields.items()},
         {f"_code_{i}": _code(f"_sent_{i}", f"_value_{i}", field) for i, field in fields.items()},

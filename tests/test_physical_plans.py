@@ -68,4 +68,8 @@ def test_curation_thins_out_a_hot_key_before_the_shuffle(inputs, plan_of):
 
 
 def test_a_request_body_is_parsed_once(inputs, plan_of):
-    assert plan_of(inputs.good_requests("model_name")).count("from_json") == 1
+    plan = plan_of(inputs.good_requests("model_name"))
+    # The parse into structs is the second reading, which only refused bodies reach.
+    assert plan.count("from_json") == 2
+    for values in ("StringType", "StructType"):
+        assert plan.count(f"from_json(ArrayType(MapType(StringType,{values}") == 1

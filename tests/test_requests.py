@@ -1,6 +1,7 @@
 """Request bodies are judged as a strict reading with Python's JSON parser judges them."""
 
 import json
+import random
 import re
 from decimal import Decimal
 
@@ -39,13 +40,7 @@ def errors_in(text):
     return {name: code for name, code in errors.items() if code}
 
 
-def test_every_body_gets_exactly_its_errors(spark):
-    # Made-up bodies, most of them broken on purpose.
-    bodies = [*ODD_BODIES, body(note="x\\" * 200_000), body(), '{"a":"\t"}', '{"a":"\\x"}']
-    ages = ["9" * 1001, "41." + "0" * 1100, "41." + "0" * 19 + "1", '"41.' + "0" * 30 + '1"']
-    ages += ["410e-1", "411e-1", "4100.0e-2", "4.10E+1", "4.15e1", "0.0e-9", "1e-400", "-", "1.e1"]
-    bodies += [body(age="?").replace('"?"', age) for age in ages]
-    bodies += ["{1:2}", '{"a":[1,-2.5e3,{"b":0}]}', body(note="x" * 21_000_000)]
+def assert_judged_strictly(spark, bodies):
     log = stored(spark, [*enumerate(bodies)] * 2, "request_id bigint, body string")
     found = by_key(distinct_requests(log, CUSTOMERS), "request_id")
     for number, text in enumerate(bodies):
@@ -53,3 +48,40 @@ def test_every_body_gets_exactly_its_errors(spark):
         assert len(found[number].errors) == len(errors_in(text))
         if found[number].is_good:
             assert found[number].age == float(json.loads(text)["age"])
+
+
+def test_every_body_gets_exactly_its_errors(spark):
+    # Made-up bodies, most of them broken on purpose.
+    bodies = [*ODD_BODIES, body(note="x\\" * 200_000), body(), '{"a":"\t"}', '{"a":"\\x"}']
+    ages = ["9" * 1001, "41." + "0" * 1100, "41." + "0" * 19 + "1", '"41.' + "0" * 30 + '1"']
+    ages += ["410e-1", "411e-1", "4100.0e-2", "4.10E+1", "4.15e1", "0.0e-9", "1e-400", "-", "1.e1"]
+    bodies += [body(age="?").replace('"?"', age) for age in ages]
+    bodies += ["{1:2}", '{"a":[1,-2.5e3,{"b":0}]}', body(note="x" * 21_000_000)]
+    assert_judged_strictly(spark, bodies)
+
+
+def test_long_names_and_deep_values_get_their_own_codes(spark):
+    # Made-up bodies beyond the limits of Spark's parser, some of them broken on purpose.
+    arrays, objects = "[" * 1100 + '"]",1' + "]" * 1100, '{"a":' * 1100 + "true" + "}" * 1100
+    values = [arrays, objects, arrays[:-1], arrays.replace("1", "1,"), objects.replace("true", "")]
+    bodies = [
+        body(**{name: "?"}).replace('"?"', value)
+        for name in ("age", "region", "note")
+        for value in values
+    ]
+    long_name = {'é"[' * 20_000: None}
+    bodies += [body(**long_name, age=age) for age in (41, "41", 17, None, False, [], {})]
+    assert_judged_strictly(spark, [*bodies, arrays, f"{objects},{{}}", body(**long_name)[:-1]])
+
+
+def test_randomly_damaged_bodies(spark):
+    # Made-up bodies with stray or missing characters. Half of them also hold a very deep value.
+    draw, bodies = random.Random(0), []
+    strays = [*'{}[]:,"\\ \t0-.e', "", "true", "null", '"a"', '"a":', '{"boxed":', '"end":null']
+    for number in range(3000):
+        text = body(note=[{"a": [1, "]"], "b": False}, None], deep="?")
+        for _ in range(draw.randint(1, 2)):
+            at = draw.randrange(len(text) + 1)
+            text = text[:at] + draw.choice(strays) + text[at + draw.randint(0, 1) :]
+        bodies.append(text.replace('"?"', "[" * 1001 + "]" * 1001) if number % 2 else text)
+    assert_judged_strictly(spark, bodies)
