@@ -27,7 +27,8 @@ def pytest_addoption(parser: pytest.Parser) -> None:
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     session = get_session(
         {
-            "spark.master": "local[*]",
+            # As on a cluster, a task that fails is tried again.
+            "spark.master": "local[*,2]",
             "spark.driver.memory": "2g",
             "spark.driver.extraJavaOptions": QUICK_COMPILATION,
             "spark.sql.shuffle.partitions": "4",
