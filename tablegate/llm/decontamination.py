@@ -6,7 +6,8 @@ from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, field
 from fractions import Fraction
-from itertools import pairwise
+from functools import partial
+from itertools import batched, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -14,7 +15,7 @@ import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 
-from tablegate.llm.arrays import covered, row_sums, true_spans
+from tablegate.llm.arrays import covered, owners, row_sums, true_spans
 from tablegate.llm.automaton import SuffixAutomaton
 from tablegate.llm.tasks import (
     ROW_KEY,
@@ -28,6 +29,7 @@ from tablegate.llm.tasks import (
     row_keys,
 )
 from tablegate.llm.texts import ALPHANUMERIC, Spans, Texts
+from tablegate.llm.window_filter import WindowFilter
 from tablegate.operators.relational import aggregate, union_all
 from tablegate.operators.running import running, sum_before
 from tablegate.sources.scratch import materialize, materialize_result
@@ -38,6 +40,9 @@ COVERAGE_LIMIT = Fraction(1, 20)
 # An automaton of this much benchmark text takes about 150 MB of a Python worker.
 AUTOMATON_TEXT_BYTES = 2 << 20
 
+# The windows of this many automata share one filter, and with it one scan of the corpus.
+_PARTS_PER_SCAN = 32
+
 _RESULT = f"""
     n_words bigint, n_hit bigint, longest_match bigint, item_ids array<string>,
     contaminated boolean, removed {SPANS}, text string"""
@@ -61,8 +66,9 @@ def decontaminate(
     make up ``coverage_limit`` of its words. A null text has no words, in a document or an item.
     An item without an id hits, but is not listed.
 
-    The corpus is not shuffled. A benchmark of more than ``automaton_text_bytes`` is matched a part
-    at a time, each in a scan of its own, and the hits of the earlier parts are joined to the last.
+    A benchmark within ``automaton_text_bytes`` takes one scan and no shuffle. A larger one is cut
+    into parts of that size, with the same result. The automata of all but the last part read only
+    the passages that a filter of their windows admits, and their hits are joined to the documents.
     """
     items = _in_parts(benchmark, automaton_text_bytes)
     last = items.selectExpr("coalesce(max(part), 0)").first()[0]
@@ -98,10 +104,11 @@ class _Index:
     """The vocabulary and the automaton of some items."""
 
     def __init__(self, items: pa.Table, window: int) -> None:
-        words = _words(Texts.of(items["text"].combine_chunks()))
+        words = _item_words(items)
         encoded = words.contents().dictionary_encode()
         tokens = encoded.indices.to_numpy().tolist()
         sequences = [tokens[start:end] for start, end in pairwise(words.offsets)]
+        self._window = window
         self._item_ids = items["item_id"].to_pylist()
         self._vocabulary = encoded.dictionary
         self._shortest = min([window, *filter(None, map(len, sequences))])
@@ -113,11 +120,12 @@ class _Index:
         for row, first, tokens in self._stretches(words):
             spans, states, longest = [], set(), 0
             for start, end, state, length in self._automaton.windows(tokens):
+                size = end - start
                 while spans and spans[-1][1] > first + start:
                     start = min(start, spans.pop()[0] - first)
                 spans.append([first + start, first + end])
                 states.add(state)
-                longest = max(longest, length)
+                longest = max(longest, length if length >= self._window else size)
             if spans:
                 items = {item for state in states for item in self._automaton.items_of[state]}
                 hits[row].add(spans, {self._item_ids[item] for item in items} - {None}, longest)
@@ -143,6 +151,10 @@ def _words(texts: Texts) -> Spans:
     return texts.lowered().words(ALPHANUMERIC)
 
 
+def _item_words(items: pa.Table) -> Spans:
+    return _words(Texts.of(items["text"].combine_chunks()))
+
+
 def _in_parts(benchmark: DataFrame, part_bytes: int) -> DataFrame:
     """Number the items by ``part``. A part exceeds ``part_bytes`` by one item at most."""
     columns = ["item_id", "text"]
@@ -152,30 +164,73 @@ def _in_parts(benchmark: DataFrame, part_bytes: int) -> DataFrame:
     return materialize(placed.selectExpr(*columns, f"before DIV {part_bytes} AS part"))
 
 
+def _part(items: DataFrame, part: int) -> pa.Table:
+    return items.where(f"part = {part}").toArrow()
+
+
 def _broadcast_index(items: DataFrame, part: int, window: int) -> Broadcast:
-    index = _Index(items.where(f"part = {part}").toArrow(), window)
-    return items.sparkSession.sparkContext.broadcast(index)
+    return items.sparkSession.sparkContext.broadcast(_Index(_part(items, part), window))
 
 
 def _hits_before(docs: DataFrame, items: DataFrame, last: int, window: int) -> DataFrame:
     """Per row, the hits of each part before the last."""
-    found = []
-    for part in range(last):
+    found = [
+        materialize_result(partial(_hits_of_parts, docs, items, parts, window))
+        for parts in batched(range(last), _PARTS_PER_SCAN)
+    ]
+    return aggregate(union_all(found), ROW_KEY, earlier="collect_set(hits)")
+
+
+def _hits_of_parts(
+    docs: DataFrame, items: DataFrame, parts: Sequence[int], window: int
+) -> DataFrame:
+    """Scan the corpus once for all of these parts, and match what is left part by part."""
+    windows = _broadcast_filter(items, parts, window)
+    passages, found = materialize(_passages(docs, windows)), []
+    windows.unpersist()
+    for part in parts:
         index = _broadcast_index(items, part, window)
-        found.append(materialize(_hits(docs, index)))
+        found.append(materialize(_hits(passages, index)))
         index.unpersist()
-    return aggregate(union_all(found), ROW_KEY, earlier="collect_set(hits)")
+    return union_all(found)
+
+
+def _broadcast_filter(items: DataFrame, parts: Sequence[int], window: int) -> Broadcast:
+    # A word and the gap after it take two bytes at least.
+    most_words = "coalesce(sum(octet_length(text) + 1), 0) DIV 2"
+    own = items.where(items["part"].isin(*parts))
+    windows = WindowFilter(window, own.selectExpr(most_words).first()[0])
+    for part in parts:
+        windows.add(_item_words(_part(items, part)))
+    return items.sparkSession.sparkContext.broadcast(windows)
+
+
+def _passages(docs: DataFrame, windows: Broadcast) -> DataFrame:
+    """What the filter admits of each row, and the number of the ``first`` word of that."""
+
+    def work(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for texts, chunk in chunks(batches):
+            words = _words(texts)
+            passages = windows.value.passages(words)
+            rows = owners(passages.offsets)
+            first = np.searchsorted(words.starts, passages.starts) - words.offsets[rows]
+            yield {**row_keys(chunk, rows), "first": first, "text": passages.contents()}
+
+    return map_batches(keyed(docs), work, f"{ROW_KEY_SCHEMA}, first bigint, text binary")
 
 
-def _hits(docs: DataFrame, index: Broadcast) -> DataFrame:
+def _hits(passages: DataFrame, index: Broadcast) -> DataFrame:
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for texts, chunk in chunks(batches):
-            hits = index.value.search(_words(texts))
-            found = [(hit.spans, sorted(hit.item_ids), hit.longest) for hit in hits.values()]
+            hits, first = index.value.search(_words(texts)), chunk["first"].to_numpy()
+            found = [
+                (np.add(hit.spans, first[row]).tolist(), sorted(hit.item_ids), hit.longest)
+                for row, hit in hits.items()
+            ]
             yield {**row_keys(chunk, list(hits)), "hits": found}
 
     kind = "struct<spans: array<array<bigint>>, item_ids: array<string>, longest: bigint>"
-    return map_batches(keyed(docs), work, f"{ROW_KEY_SCHEMA}, hits {kind}")
+    return map_batches(passages, work, f"{ROW_KEY_SCHEMA}, hits {kind}")
 
 
 def _verdicts(texts: Texts, words: Spans, hits: list[_Hits], limit: Fraction) -> Columns:

@@ -33,7 +33,7 @@ def shingle_sets(texts: Texts, size: int) -> tuple[np.ndarray, np.ndarray]:
     lengths = np.maximum(words.counts(), size)
     origins = offsets_of(lengths)
     padded = np.zeros(origins[-1], np.uint64)
-    padded[ranges(origins[:-1], words.counts())] = _word_hashes(words)
+    padded[ranges(origins[:-1], words.counts())] = word_hashes(words)
     hashes = padded + GOLDEN
     for step in range(1, size):
         hashes = chained(hashes[:-1], padded[step:])
@@ -52,7 +52,7 @@ def sketches(hashes: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return np.stack(least, axis=1)
 
 
-def _word_hashes(words: Spans) -> np.ndarray:
+def word_hashes(words: Spans) -> np.ndarray:
     """Hash every eight bytes of a word together with their place, and add those up."""
     sizes = words.ends - words.starts
     offsets = offsets_of((sizes + 7) // 8)

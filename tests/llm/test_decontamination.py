@@ -7,11 +7,13 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tablegate.llm import plans
+from tablegate.llm import decontamination, plans
 from tablegate.llm.automaton import SuffixAutomaton
 from tablegate.llm.decontamination import AUTOMATON_TEXT_BYTES, decontaminate
+from tablegate.llm.tasks import map_batches
+from tablegate.llm.window_filter import WindowFilter
 from tablegate.session import local_table
-from tests.llm.corpus import ODD_ROWS, assert_same_bag, documents, prose, stored_rows
+from tests.llm.corpus import ODD_ROWS, assert_same_bag, documents, prose, stored_rows, texts_of
 from tests.support import by_key
 
 
@@ -90,6 +92,48 @@ def test_odd_items_and_rows_in_one_automaton_or_several(spark, text_bytes):
     assert_same_bag(found, by_search(rows, items))
 
 
+def spelled(*sequences):
+    return texts_of(*(" ".join(map(str, tokens)) for tokens in sequences)).words()
+
+
+@settings(deadline=None, max_examples=300, database=None)
+@given(st.lists(TOKENS, min_size=1, max_size=5), TOKENS, st.integers(1, 5))
+def test_the_filter_admits_every_window(items, tokens, window):
+    windows = WindowFilter(window, expected_windows=1000)
+    for item in items:
+        windows.add(spelled([], item))
+    admitted = windows.passages(spelled(tokens, [])).inside
+    for start, end, *_ in SuffixAutomaton(items, window).windows(tokens):
+        assert admitted[2 * start : 2 * end - 1].all()
+
+
+def test_the_filter_admits_little_else():
+    items, strangers = texts_of(*(prose(i, 100) for i in range(200))), texts_of(prose(999, 50_000))
+    windows = WindowFilter(13, len(items.raw) // 2)
+    windows.add(items.words())
+    assert windows.passages(strangers.words()).inside.mean() < 0.01
+
+
+@pytest.mark.parametrize(("parts_per_scan", "scans"), [(32, 2), (3, 3)])
+def test_parts_share_a_scan_and_change_no_column(spark, monkeypatch, parts_per_scan, scans):
+    monkeypatch.setattr(decontamination, "_PARTS_PER_SCAN", parts_per_scan)
+    texts = [" ".join(f"w{item}x{word:02}" for word in range(20)) for item in range(5)]
+    items = benchmark(spark, [*enumerate(texts), (9, "w0x05")])
+    rows = [(1, f"So: {texts[1]}, {texts[3]}; or {texts[4]}."), (2, texts[0][:60]), (3, None)]
+    read = spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            read.add(len(batch))
+            yield batch
+
+    docs = map_batches(documents(spark, rows), counting, "doc_id bigint, text string")
+    in_parts = by_key(decontaminate(docs, items, automaton_text_bytes=120), "doc_id")
+    assert read.value == scans * len(rows)
+    assert in_parts == by_key(decontaminate(docs, items), "doc_id")
+    assert [(in_parts[i].n_hit, in_parts[i].longest_match) for i in (1, 2)] == [(60, 20), (1, 1)]
+
+
 def test_an_empty_benchmark_changes_nothing(spark):
     row = decontaminate(documents(spark, [(1, "Some words.")]), benchmark(spark, [])).first()
     assert (row.n_hit, row.contaminated, row.text) == (0, False, "Some words.")
