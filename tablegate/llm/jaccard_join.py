@@ -95,7 +95,9 @@ def drop_near_duplicates(
     rows = keyed(docs, {inner: quoted(name) for inner, name in carried.items()})
     kept, repeated = [join_findings(rows, findings, "left_anti")], findings.where("is_first")
     if not repeated.isEmpty():
-        kept.append(join_findings(rows, repeated, "left_semi").dropDuplicates(list(ROW_KEY)))
+        # Stored apart, a few repeated rows are seen to be few, and cost no shuffle of all texts.
+        copies = join_findings(rows, materialize(repeated), "left_semi")
+        kept.append(copies.dropDuplicates(list(ROW_KEY)))
     return union_all(kept).select(*carried).toDF(*carried.values())
 
 
