@@ -4,11 +4,16 @@ Each stage takes the session, all documents that the stage before it kept, and t
 with the ``labels`` and the ``benchmark``. All stages but the last return the columns of
 ``documents`` and drop any others, whatever their names. Nulls in ``doc_id``, ``lang`` and
 ``source`` pass through, ``n_chars`` follows the text, and an empty table stays empty.
+
+``spark-submit corpus_pipeline.py DATA WORKSPACE`` publishes each stage's result to a workspace,
+and goes on after the last finished stage when it is started again.
 """
 
 from __future__ import annotations
 
-from functools import partial
+import json
+from argparse import ArgumentParser
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,10 +25,15 @@ from tablegate.llm.pieces import encode_pieces
 from tablegate.llm.plans import PIECE_DIGESTS, PIECE_MODEL, line_model
 from tablegate.llm.quality import judge_quality
 from tablegate.llm.word_cache import tokenizer_file
-from tablegate.sources.scratch import materialize_result
+from tablegate.session import get_session
+from tablegate.sources.scratch import materialize_result, scratch_scope
+from tablegate.sources.store import Store
 from tablegate.sources.tables import read_table
 
 DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
+INPUT_TABLES = ("documents", "labels", "benchmark")
+
+Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -64,11 +74,53 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Take the folder's documents through all stages, storing each result in the shared folder."""
+    """Take the folder's documents through all stages, storing each result in the shared folder.
+
+    A result is released once the next is stored, so the folder holds two of them at most.
+    """
+    return _after(spark, sf_dir, [stage for _, stage in STAGES])
+
+
+def publish(store: Store, sf_dir: str) -> None:
+    """Like ``run``, but keep each result in a store, under the name of its stage.
+
+    Stages that the store already has are skipped, unless an input file has changed since.
+    """
+    spark = store.spark
+    versions = {name: _files_version(spark, f"{sf_dir}/{name}.parquet") for name in INPUT_TABLES}
+    store.adopt("corpus_inputs", versions, [name for name, _ in STAGES])
     docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize_result(partial(stage, spark, docs, sf_dir))
-    return docs
+    for name, stage in STAGES:
+        if name not in store:
+            with scratch_scope():
+                store.replace(name, stage(spark, docs, sf_dir))
+        docs = store.read(name)
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Prepare a corpus, and print how many documents each stage kept and where they are."""
+    parser = ArgumentParser(description=main.__doc__)
+    parser.add_argument("data", help=f"the folder of the tables {', '.join(INPUT_TABLES)}")
+    parser.add_argument("workspace", help="the folder that holds the result of each stage")
+    arguments = parser.parse_args(argv)
+    store = Store(get_session(), arguments.workspace)
+    publish(store, arguments.data)
+    for name, _ in STAGES:
+        kept, [folder] = store.read(name).count(), store.folders(name)
+        print(json.dumps({"stage": name, "documents": kept, "folder": folder}))
+
+
+def _after(spark: SparkSession, sf_dir: str, stages: Sequence[Stage]) -> DataFrame:
+    if not stages:
+        return read_table(spark, sf_dir, "documents")
+    *earlier, last = stages
+    return materialize_result(lambda: last(spark, _after(spark, sf_dir, earlier), sf_dir))
+
+
+def _files_version(spark: SparkSession, path: str) -> int:
+    """A hash of the names, sizes and times of a table's files. Their content is not read."""
+    files = spark.read.load(path, "binaryFile", recursiveFileLookup=True)
+    return files.selectExpr("bit_xor(xxhash64(path, length, modificationTime))").first()[0]
 
 
 def _columns(docs: DataFrame) -> list[str]:
@@ -77,3 +129,7 @@ def _columns(docs: DataFrame) -> list[str]:
 
 def _remeasured(edited: DataFrame, docs: DataFrame) -> DataFrame:
     return edited.withColumn("n_chars", F.length("text").cast("bigint")).select(*_columns(docs))
+
+
+if __name__ == "__main__":
+    main()
