@@ -1,7 +1,14 @@
 """Each stage of the corpus pipeline acts on what the stage before it kept."""
 
+import json
+from pathlib import Path
+from urllib.parse import urlparse
+
+import pytest
+
 import corpus_pipeline
 from tablegate.sources.scratch import materialize
+from tablegate.sources.store import Store
 from tablegate.sources.tables import read_table
 from tests.llm.corpus import (
     ODD_ROWS,
@@ -11,6 +18,7 @@ from tests.llm.corpus import (
     prose,
     with_clashing_columns,
 )
+from tests.support import Stop, stop
 
 
 def full_documents(spark, rows):
@@ -53,3 +61,45 @@ def test_each_stage_takes_odd_rows_and_clashing_columns(spark, data_dir):
 
 def test_an_empty_corpus_stays_empty(spark, empty_data_dir):
     assert corpus_pipeline.run(spark, empty_data_dir).isEmpty()
+
+
+def without(doc_id):
+    return lambda spark, docs, folder: docs.where(f"doc_id <> {doc_id}")
+
+
+@pytest.fixture
+def three_documents(spark, tmp_path):
+    for name in corpus_pipeline.INPUT_TABLES:
+        table = documents(spark, [(1, "one"), (2, "two"), (3, "three")])
+        table.write.parquet(str(tmp_path / f"{name}.parquet"))
+    return str(tmp_path)
+
+
+def test_a_result_is_released_once_the_next_is_stored(spark, three_documents, monkeypatch):
+    inputs, present = [], []
+
+    def watch(spark, docs, folder):
+        inputs.append(Path(urlparse(docs.inputFiles()[0]).path))
+        present.append([path.exists() for path in inputs])
+        return docs
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("watch", watch)] * 4)
+    assert corpus_pipeline.run(spark, three_documents).count() == 3
+    assert present[-1] == [True, False, False, True]
+
+
+def test_a_stopped_run_resumes_until_an_input_changes(
+    spark, store, three_documents, monkeypatch, capsys
+):
+    def start(first, second):
+        monkeypatch.setattr(corpus_pipeline, "STAGES", [("first", first), ("second", second)])
+        corpus_pipeline.main([three_documents, store.root])
+        return [json.loads(line)["documents"] for line in capsys.readouterr().out.splitlines()]
+
+    with pytest.raises(Stop):
+        start(without(1), stop)
+    assert start(stop, without(2)) == start(stop, stop) == [2, 1]
+
+    documents(spark, [(4, "four")]).write.parquet(f"{three_documents}/documents.parquet", "append")
+    assert start(without(1), without(2)) == [3, 2]
+    assert_same_bag(Store(spark, store.root).read("second").collect(), [(3, "three"), (4, "four")])
