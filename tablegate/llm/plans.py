@@ -1,7 +1,7 @@
 """Ready-made jobs over a data folder with ``documents``, ``labels`` and ``benchmark`` tables.
 
-Each applies one operator to all documents and returns a compact report of one row per document,
-with digests in place of texts and token ids.
+Each applies one operator to all documents and returns a compact report, mostly of one row per
+document, with digests in place of texts and token ids.
 """
 
 from __future__ import annotations
@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tablegate.llm import secrets
+from tablegate.llm.collocations import mine_collocations
 from tablegate.llm.crf import ChainModel
 from tablegate.llm.decontamination import decontaminate
 from tablegate.llm.jaccard_join import similarity_classes
@@ -16,6 +17,7 @@ from tablegate.llm.license_templates import UNKNOWN
 from tablegate.llm.license_training import fit_license_model
 from tablegate.llm.licenses import scan_licenses
 from tablegate.llm.line_dedup import dedup_lines
+from tablegate.llm.packing import pack_documents
 from tablegate.llm.pieces import encode_pieces
 from tablegate.llm.quality import fit_line_model, judge_quality
 from tablegate.llm.substring_dedup import dedup_substrings
@@ -28,6 +30,7 @@ from tablegate.sources.tables import read_table
 
 PIECE_MODEL = "piece_bpe_32k.model"
 BYTE_BPE = "byte_bpe_50k.json"
+WORD_BPE = "word_bpe_49k.json"
 
 # The labels of this quarter of the documents are kept from training, to measure it by.
 HELD_OUT = "crc32(CAST(doc_id AS string)) % 4 <=> 2"
@@ -154,3 +157,20 @@ def token_id_files(
 def jaccard_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's class of near copies, and to how many documents it is similar."""
     return similarity_classes(read_table(spark, data_dir, "documents"))
+
+
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2,000 strongest collocations of two or three words in each language."""
+    return mine_collocations(read_table(spark, data_dir, "documents"))
+
+
+def sequence_packing(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Pack the corpus into sequences of 2,048 tokens, and list each piece with its checksum."""
+    docs = read_table(spark, data_dir, "documents")
+    pieces = pack_documents(docs, tokenizer_file(WORD_BPE, tokenizer_dir), end_id=1)
+    return pieces.selectExpr(
+        *("doc_id", "start", "length", "crc32(ids) AS ids_crc32"),
+        *("doc_tokens", "sequence_id", "offset"),
+    )

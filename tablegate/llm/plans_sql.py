@@ -19,3 +19,36 @@ SELECT doc_id, count(*) AS n_lines, count(*) FILTER (dropped) AS n_dropped,
         AS kept_sha256
 FROM judged GROUP BY doc_id
 """
+
+PHRASE_COLLOCATIONS = r"""
+WITH pieces AS (
+    SELECT coalesce(lang, 'und') AS lang, regexp_extract_all(unnest(regexp_split_to_array(
+        translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+        '[.,;:!?\x0A-\x0D]')), '[^\x20\x09]+') AS words
+    FROM documents
+), places AS (
+    SELECT lang, unnest([words[i:i + 2] FOR i IN generate_series(1, len(words))]) AS ahead
+    FROM pieces
+), counts AS (
+    SELECT lang, ahead[:size] AS words, count(*) AS f
+    FROM places, generate_series(1, 3) sizes(size) WHERE size <= len(ahead) GROUP BY ALL
+), candidates AS (
+    FROM counts WHERE len(words) > 1 AND f >= 10
+), hosts AS (
+    SELECT lang, unnest([words[:2], words[2:]]) AS words, f FROM candidates WHERE len(words) = 3
+), cuts AS (
+    SELECT *, unnest(range(1, len(words))) AS cut FROM candidates c ANTI JOIN hosts h
+        ON c.lang = h.lang AND c.words = h.words AND 100 * h.f >= 50 * c.f
+), scored AS (
+    SELECT c.lang, array_to_string(c.words, ' ') AS phrase, c.f AS a, head.f AS l, rest.f AS r,
+        (1000000::HUGEINT * a * a // (l::HUGEINT * r))::BIGINT AS score
+    FROM cuts c
+    JOIN counts head ON head.lang = c.lang AND head.words = c.words[:cut]
+    JOIN counts rest ON rest.lang = c.lang AND rest.words = c.words[cut + 1:]
+    QUALIFY row_number() OVER (PARTITION BY c.lang, c.words ORDER BY score, cut) = 1
+)
+SELECT lang, row_number() OVER (PARTITION BY lang ORDER BY score DESC, a DESC, phrase) AS rank,
+    phrase, a, l, r, n, score
+FROM scored JOIN (SELECT lang, count(*) AS n FROM places GROUP BY lang) USING (lang)
+QUALIFY rank <= 2000
+"""

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import gc
 import io
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from itertools import pairwise
 from pathlib import Path
 from typing import Any
+from uuid import UUID, uuid4
 from weakref import WeakSet
 
 import numpy as np
@@ -42,6 +44,9 @@ Columns = Mapping[str, Any]
 _PACKAGE = Path(__file__).resolve().parents[1]
 _supplied: WeakSet[SparkContext] = WeakSet()
 
+# What a Python worker keeps between tasks, under the one job that it last worked for.
+_kept: dict[UUID, dict[Callable, Any]] = {}
+
 
 def map_batches(
     table: DataFrame, work: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]], schema: str
@@ -50,6 +55,17 @@ def map_batches(
     return _map_batches(table, work, StructType.fromDDL(schema))
 
 
+def kept_for_job[T](build: Callable[..., T], *arguments: Any) -> T:
+    """Inside ``map_batches``: an object that the tasks of this call share within a worker.
+
+    Spark reuses its workers, so the object is let go as soon as the worker is given other work.
+    """
+    [kept] = _kept.values()
+    if build not in kept:
+        kept[build] = build(*arguments)
+    return kept[build]
+
+
 def chunks(
     batches: Iterable[pa.RecordBatch], column: str = "text"
 ) -> Iterator[tuple[Texts, pa.RecordBatch]]:
@@ -139,16 +155,35 @@ def task_count(table: DataFrame) -> int:
 
 def _map_batches(table: DataFrame, work: Callable, schema: StructType) -> DataFrame:
     _supply_package(table.sparkSession)
-    layout = to_arrow_schema(schema)
+    layout, job = to_arrow_schema(schema), uuid4()
+
+    def as_batch(columns: Columns) -> pa.RecordBatch:
+        arrays = [_as_arrow(columns[field.name], field.type) for field in layout]
+        return pa.RecordBatch.from_arrays(arrays, schema=layout)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for columns in work(batches):
-            arrays = [_as_arrow(columns[field.name], field.type) for field in layout]
-            yield pa.RecordBatch.from_arrays(arrays, schema=layout)
+        _turn_to(job)
+        yield from map(as_batch, work(batches))
+        _release_memory()
 
     return table.mapInArrow(run, schema)
 
 
+def _turn_to(job: UUID) -> None:
+    if job not in _kept:
+        held_something = any(_kept.values())
+        _kept.clear()
+        _kept[job] = {}
+        if held_something:
+            gc.collect()
+
+
+def _release_memory() -> None:
+    """Hand freed memory back to the system, or every idle worker would stay at its peak."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def _as_arrow(values: Any, kind: pa.DataType) -> pa.Array:
     return values.cast(kind) if isinstance(values, pa.Array) else pa.array(values, kind)
 
