@@ -28,9 +28,9 @@ from tablegate.errors import ConfigurationError
 from tablegate.llm.arrays import chained, mixed, owners
 from tablegate.llm.bloom import BloomFilter, bits_of, word_of
 from tablegate.llm.shingles import word_hashes
-from tablegate.llm.tasks import VALID_TEXT, Columns, chunks, map_batches
+from tablegate.llm.tasks import VALID_TEXT, Columns, chunks, for_all_cores, map_batches
 from tablegate.llm.texts import Texts, byte_class
-from tablegate.operators.relational import aggregate, spread, union_all
+from tablegate.operators.relational import aggregate, union_all
 from tablegate.sources.scratch import materialize, scratch_scope
 
 log = logging.getLogger(__name__)
@@ -78,7 +78,7 @@ def frequent_phrases(docs: DataFrame, mining: Mining = Mining()) -> DataFrame:
     is counted by ``lang``, where null is ``und``. A null text has no words.
     """
     language = f"coalesce(make_valid_utf8(CAST(lang AS string)), '{UNKNOWN_LANGUAGE}') AS lang"
-    texts = spread(docs.selectExpr("doc_id", language, f"{VALID_TEXT} AS text"))
+    texts = for_all_cores(docs.selectExpr("doc_id", language, f"{VALID_TEXT} AS text"))
     earlier, proposal, found = None, _proposal(texts, mining), []
     for pass_no in count(1):
         found.append(_counted(texts, proposal, earlier, mining.most_words, mining.least_count))

@@ -23,7 +23,7 @@ from tablegate.llm.packing_plan import Pattern, plan_patterns, require_shallow
 from tablegate.llm.tasks import Columns, chunks, kept_for_job, keyed, map_batches
 from tablegate.llm.word_bpe import encoder_for
 from tablegate.llm.word_cache import broadcast_file
-from tablegate.operators.relational import aggregate, melt, spread
+from tablegate.operators.relational import aggregate, melt
 from tablegate.operators.running import running, sum_before
 from tablegate.operators.skew import hinted
 from tablegate.session import collect_bounded
@@ -162,7 +162,7 @@ def _tokenised(docs: DataFrame, tokenizer_path: str, end_id: int, window: int) -
             }
             counted += np.append(np.bincount(tails, minlength=window), windows.sum())
 
-    return map_batches(spread(keyed(docs).select("doc_id", "text")), work, _TOKENISED)
+    return map_batches(keyed(docs).select("doc_id", "text"), work, _TOKENISED)
 
 
 def _ranks_among_equals(values: np.ndarray) -> np.ndarray:

@@ -24,8 +24,9 @@ from pyspark.sql.types import StructType
 from tablegate.functions.sql import aliased, quoted
 from tablegate.llm.arrays import offsets_of, run_offsets
 from tablegate.llm.texts import Texts
+from tablegate.operators.relational import spread
 from tablegate.operators.skew import hinted
-from tablegate.session import SMALLEST_SPLIT_BYTES, estimated_bytes
+from tablegate.session import SMALLEST_SPLIT_BYTES, estimated_bytes, is_small
 from tablegate.sources.filesystem import Location
 from tablegate.sources.scratch import fresh_path
 
@@ -97,7 +98,12 @@ def keyed(docs: DataFrame, others: Mapping[str, str] | None = None) -> DataFrame
     """``ROW_KEY`` and the text of every row, and other expressions under their names."""
     doc_id = "CAST(doc_id AS bigint)"
     columns = {"doc_id": doc_id, "row_no": f"xxhash64({doc_id}, text)", "text": VALID_TEXT}
-    return docs.selectExpr(*aliased({**(others or {}), **columns}))
+    return for_all_cores(docs.selectExpr(*aliased({**(others or {}), **columns})))
+
+
+def for_all_cores(docs: DataFrame) -> DataFrame:
+    """Deal out a corpus that is more than one task's work, but too little to be read by many."""
+    return docs if docs.isStreaming or is_small(docs) else spread(docs)
 
 
 def row_keys(chunk: pa.RecordBatch, rows: Sequence[int] | np.ndarray) -> Columns:
