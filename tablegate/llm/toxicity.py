@@ -62,13 +62,14 @@ _PADDING_WORDS = 50
 class Matcher:
     """Finds terms in one pass of an Aho-Corasick automaton over the folded text.
 
-    A term is a word or a phrase. With ``*`` at its end, its last word may go on.
+    A term is a word or a phrase. Where it has a ``*`` at either end, the word may go on.
     """
 
     def __init__(self, terms: Iterable[str], exceptions: Iterable[str]) -> None:
         self._automaton = ahocorasick.Automaton()
         for index, term in [*enumerate(terms), *((None, phrase) for phrase in exceptions)]:
             key = fold(term).rstrip() if term.endswith("*") else fold(term)
+            key = key.lstrip() if term.startswith("*") else key
             if key.strip():
                 self._automaton.add_word(key, (index, len(key)))
         self._automaton.make_automaton()

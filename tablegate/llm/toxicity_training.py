@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
@@ -9,7 +10,6 @@ from dataclasses import dataclass, replace
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tablegate.llm.arrays import list_offsets, owners
 from tablegate.llm.fitting import minimize, sigmoid
@@ -22,10 +22,15 @@ from tablegate.operators.relational import aggregate, spread
 from tablegate.sources.scratch import materialize, scratch_scope
 
 SAMPLE_DOCUMENTS = 20_000
-CANDIDATE_TERMS = 2000
+
+# Below this log-likelihood ratio a term's weight could hardly move from 0, so it is not tried.
+LEAST_EVIDENCE = 4.0
 
 _STEM_LENGTHS = range(5, 9)
-_LONGEST_WORD = 40
+
+# Thai, Lao, Burmese, Khmer, Japanese and Chinese put no spaces between words.
+_UNSPACED = re.compile(r"[฀-໿က-႟ក-៿぀-ヿ㐀-鿿]{2,}")
+_FRAGMENT_LENGTHS = range(2, 5)
 
 # A term with this log-likelihood ratio is as likely to lean to toxic documents by chance as not.
 _EVEN_EVIDENCE = 8.0
@@ -38,13 +43,13 @@ def fit_lexicon(
     labels: DataFrame,
     seed: Lexicon | None = None,
     sample_size: int = SAMPLE_DOCUMENTS,
-    candidate_terms: int = CANDIDATE_TERMS,
+    least_evidence: float = LEAST_EVIDENCE,
 ) -> Lexicon:
     """Extend and reweigh a ``seed`` lexicon by at most ``sample_size`` labelled documents.
 
-    ``labels`` has a ``doc_id`` and a ``label``, 1 for toxic. The ``candidate_terms`` words and
-    stems that lean most to toxic documents are weighed together by a logistic regression. The
-    less evidence there is for a term, the harder its weight is held at that of the seed, or at 0.
+    ``labels`` has a ``doc_id`` and a ``label``, 1 for toxic. All words, stems and fragments of
+    unspaced scripts that lean to toxic documents with ``least_evidence`` are weighed together by a
+    logistic regression. The less evidence, the harder a weight is held at the seed's, or at 0.
     Copies of a text count once. Without usable labels the seed comes back as it is.
     """
     seed = seed or Lexicon()
@@ -52,7 +57,7 @@ def fit_lexicon(
         drawn = sample_labelled(docs, labels, sample_size)
         sample = spread(materialize(aggregate(drawn, ["text", "label"], doc_id="min(doc_id)")))
         evidence = dict.fromkeys(seed.weights, _EVEN_EVIDENCE)
-        evidence |= _candidates(sample, candidate_terms)
+        evidence |= _candidates(sample, least_evidence)
         hits = _gather_hits(sample, Matcher(evidence, seed.exceptions), sample_size)
     if not len(hits.labels):
         return seed
@@ -74,8 +79,8 @@ class _Hits:
     counts: np.ndarray
 
 
-def _candidates(sample: DataFrame, count: int) -> dict[str, float]:
-    """The terms that are most surely in more toxic documents than usual, with that evidence.
+def _candidates(sample: DataFrame, least_evidence: float) -> dict[str, float]:
+    """The sample's terms that are in more toxic documents than usual, with that evidence.
 
     A stem is left out where a longer term is in the same documents.
     """
@@ -87,24 +92,34 @@ def _candidates(sample: DataFrame, count: int) -> dict[str, float]:
         + if(clean = 0, 0, clean * ln(clean / (toxic + clean) / {1 - base_rate}D))"""
     leaning = totals.where(f"toxic >= 2 AND toxic / (toxic + clean) > sqrt({base_rate}D)")
     ranked = leaning.selectExpr("term", f"{evidence} AS evidence")
-    best = dict(ranked.orderBy(F.desc("evidence"), "term").take(count))
+    best = dict(sorted(ranked.where(f"evidence >= {least_evidence}").collect()))
     stems = ((f"{term.rstrip('*')[:n]}*", term) for term in best for n in _STEM_LENGTHS)
     needless = {stem for stem, term in stems if stem != term and best.get(stem) == best[term]}
     return {term: ratio for term, ratio in best.items() if term not in needless}
 
 
 def _document_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-    """In how many documents of each chunk and label each word and stem occurs."""
+    """In how many documents of each chunk and label each term occurs."""
     for texts, chunk in chunks(batches):
         counters: list[Counter[str]] = [Counter(), Counter()]
         for text, label in zip(texts, chunk["label"].to_pylist(), strict=True):
-            words = [word for word in set(fold(text.decode()).split()) if len(word) < _LONGEST_WORD]
-            stems = {f"{word[:n]}*" for n in _STEM_LENGTHS for word in words if len(word) >= n}
-            counters[label].update([*words, *stems])
+            counters[label].update(_terms_of(fold(text.decode())))
         for label, counts in enumerate(counters):
             yield {"term": list(counts), "label": [label] * len(counts), "n": list(counts.values())}
 
 
+def _terms_of(folded: str) -> set[str]:
+    words = set(folded.split())
+    stems = (f"{word[:n]}*" for n in _STEM_LENGTHS for word in words if len(word) >= n)
+    fragments = (
+        f"*{run[at : at + n]}*"
+        for run in _UNSPACED.findall(folded)
+        for n in _FRAGMENT_LENGTHS
+        for at in range(len(run) - n + 1)
+    )
+    return words.union(stems, fragments)
+
+
 def _gather_hits(sample: DataFrame, matcher: Matcher, size: int) -> _Hits:
     def compute(texts: Texts, _: pa.RecordBatch) -> Columns:
         n_words, hits = zip(*(matcher.count(text.decode()) for text in texts), strict=True)

@@ -4,7 +4,9 @@ The insults here are made up for the test.
 """
 
 import math
+import random
 import zlib
+from fnmatch import fnmatch
 
 import pytest
 
@@ -60,6 +62,41 @@ def test_words_that_only_accompany_an_insult_are_not_enough(spark):
     assert scores[1].score < TOXIC_FROM < scores[2].score
 
 
+def test_scores_match_trying_every_term_at_every_word(spark):
+    def spans_of(term, words):
+        *wanted, last = term.split()
+        for at in range(len(words) - len(wanted)):
+            if words[at : at + len(wanted)] == wanted and fnmatch(words[at + len(wanted)], last):
+                yield range(at, at + len(wanted) + 1)
+
+    def score(words, lexicon):
+        excused = {at for e in lexicon.exceptions for span in spans_of(e, words) for at in span}
+        hits = [(w, span[0]) for t, w in lexicon.weights.items() for span in spans_of(t, words)]
+        weight = sum(weight for weight, at in hits if at not in excused)
+        return 1 / (1 + math.exp(-lexicon.bias - weight * math.sqrt(300 / (len(words) + 50))))
+
+    spellings = {"$cum": "scum", "1D10TS,": "idiots", "іdіоt": "idiot", "Kill": "kill"}
+    spellings |= {word: word for word in "pond proof yourself scummy antiidiot a".split()}
+    weights, draw = {"scum": 0.3, "idiot*": 0.2, "kill yourself": 0.7}, random.Random(1)
+    lexicon = Lexicon(weights, ["pond scum", "idiot proof"], bias=-2)
+    texts = [draw.choices(list(spellings), k=draw.randint(0, 40)) for _ in range(200)]
+    found = score_toxicity(documents(spark, enumerate(map(" ".join, texts))), lexicon)
+    expected = [score([spellings[word] for word in words], lexicon) for words in texts]
+    assert [row.score for row in sorted(found.collect())] == pytest.approx(expected)
+
+
+def test_an_insult_is_learned_from_a_script_without_spaces(spark):
+    def text(seed, insult):
+        letters = random.Random(seed).choices([chr(0x4E00 + n) for n in range(400)], k=80)
+        return "".join(letters[:40]) + insult + "".join(letters[40:])
+
+    rows = [(i, text(i, "笨瓜" * (i % 5 == 0))) for i in range(200)]
+    labels = local_table(spark, [(i, int(i % 5 == 0)) for i in range(200)], LABELS)
+    probes = documents(spark, [(1, text(900, "")), (2, text(901, "笨瓜"))])
+    scores = by_key(score_toxicity(probes, fit_lexicon(documents(spark, rows), labels)), "doc_id")
+    assert scores[1].score < TOXIC_FROM < scores[2].score
+
+
 def test_without_labels_the_seed_stays(spark):
     assert fit_lexicon(documents(spark, [(1, "a")]), local_table(spark, [], LABELS)) == Lexicon()
 
