@@ -18,6 +18,7 @@ TEMPLATES = {
         "No part of this publication may be reproduced without prior written permission",
     ),
     "apache": (
+        "under the Apache License",
         "under the Apache License, Version 2.0",
         "under the Apache 2.0 license",
         "You may obtain a copy of the License at www.apache.org/licenses/LICENSE-2.0",
@@ -40,6 +41,8 @@ TEMPLATES = {
     ),
     "cc-by-nc": (
         "under CC BY-NC 4.0",
+        "under Creative Commons Attribution-NonCommercial",
+        "under a Creative Commons Attribution Non-Commercial License",
         "under CC BY-NC-ND 4.0",
         "under CC BY-NC-SA 4.0",
         "under a Creative Commons Attribution-NonCommercial 4.0 International License",
@@ -48,10 +51,13 @@ TEMPLATES = {
     ),
     "cc-by-nd": (
         "under CC BY-ND 4.0",
+        "under a Creative Commons Attribution-NoDerivs License",
+        "under Creative Commons Attribution No Derivatives",
         "under a Creative Commons Attribution-NoDerivatives 4.0 International License",
     ),
     "cc-by-sa": (
         "under CC BY-SA 4.0",
+        "under Creative Commons Attribution-Share Alike",
         "under the Creative Commons Attribution-ShareAlike License",
         "under a Creative Commons Attribution-ShareAlike 4.0 International License",
     ),
@@ -64,6 +70,7 @@ TEMPLATES = {
     ),
     "lgpl": (
         "under the GNU Lesser General Public License",
+        "under the GNU Library General Public License",
         "under the GNU LGPL",
         "This library is free software; you can redistribute it and/or modify it under the terms"
         " of the GNU Lesser General Public License as published by the Free Software Foundation",

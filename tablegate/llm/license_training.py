@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -11,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablegate.llm.arrays import list_array, list_offsets, owners
-from tablegate.llm.fitting import log_softmax, minimize
+from tablegate.llm.fitting import minimize, sigmoid
 from tablegate.llm.license_templates import (
     CLOSINGS,
     DECOYS,
@@ -36,34 +37,55 @@ SAMPLE_SIZE = 1000
 
 _REWORDINGS = 40
 _DROPPED_WORDS = 0.04
-_HELD_OUT_SHARE = 0.2
-_PENALTY = 0.3
+_DUAL_SHARE = 0.25
+_FOLDS = 4
+_PENALTY = 0.1
 _ITERATIONS = 60
-_TEMPERATURES = np.geomspace(0.5, 4, 31)
+
+# Words of the wording that name no licence. Strewn among the examples, they learn to mean little.
+_PLAIN_WORDS = sorted(filter(str.islower, {*" ".join(chain(DECOYS, *TEMPLATES.values())).split()}))
+_MOST_PLAIN_WORDS = 12
+
+# Families that software is offered under side by side.
+_SOFTWARE = ("agpl", "apache", "bsd", "gpl", "lgpl", "mit", "mpl")
 
 
 def fit_license_model(docs: DataFrame, sample_size: int = SAMPLE_SIZE) -> LicenseModel:
     """Fit the classifier, with at most ``sample_size`` paragraphs of as many documents as prose.
 
-    Every template and decoy is reworded many times, and half of these are set inside a paragraph
-    of prose. Decoys and bare prose make up the unknown class. A fifth of the examples is held out
-    to choose the temperature under which the probabilities come truest.
+    Every template and decoy is reworded many times, some with a second licence, and half of these
+    are set inside a paragraph of prose. Decoys and bare prose make up the unknown class. Notices in
+    the wild are often worded in ways that no template has. So scores are calibrated on fresh
+    examples, by fits that have each been denied a quarter of the templates altogether.
     """
     vocabulary, draw = Vocabulary(), random.Random(0)
     prose = _prose(docs, vocabulary, sample_size).dense(len(vocabulary))
-    classes, wordings = zip(*_rewordings(draw), strict=True)
+    examples, truth, folds = _examples(vocabulary, prose[::2], draw)
+    probes, expected, _ = _examples(vocabulary, prose[1::2], draw)
+    fits = (_regression(examples[folds != fold], truth[folds != fold]) for fold in range(_FOLDS))
+    scores = np.concatenate([probes @ weights for weights in fits]).reshape(-1, 1)
+    scale, shift = _regression(_with_bias(scores), np.tile(expected.reshape(-1, 1), (_FOLDS, 1)))
+    weights = scale * _regression(examples, truth)
+    return LicenseModel(vocabulary, weights[:-1], weights[-1] + shift)
+
+
+def _examples(
+    vocabulary: Vocabulary, prose: np.ndarray, draw: random.Random
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The features, the classes and the fold of rewordings and of bare prose."""
+    origins, families, wordings = zip(*_rewordings(draw), strict=True)
     examples = vocabulary.features(Texts.of(pa.array(wordings))).dense(len(vocabulary))
     if len(prose):
-        settings = prose[draw.choices(range(len(prose)), k=len(examples[::2]))]
-        examples[::2] = np.maximum(examples[::2], settings)
-    examples = np.pad(np.vstack([examples, prose]), [(0, 0), (0, 1)], constant_values=1)
-    truth = np.eye(len(CLASSES))[[*classes, *[CLASSES.index(UNKNOWN)] * len(prose)]]
+        settings = prose[draw.choices(range(len(prose)), k=len(examples) // 2)]
+        examples[: len(settings)] = np.maximum(examples[: len(settings)], settings)
+    classes = [*families, *[[UNKNOWN]] * len(prose)]
+    truth = np.array([[name in own for name in CLASSES] for own in classes])
+    folds = np.append(origins, range(len(prose))) % _FOLDS
+    return _with_bias(np.vstack([examples, prose])), truth, folds
 
-    held_out = np.array([draw.random() < _HELD_OUT_SHARE for _ in examples])
-    weights = _regression(examples[~held_out], truth[~held_out])
-    scores, expected = examples[held_out] @ weights, truth[held_out]
-    temperature = max(_TEMPERATURES, key=lambda t: np.vdot(expected, log_softmax(scores / t)))
-    return LicenseModel(vocabulary, weights[:-1], weights[-1], float(temperature))
+
+def _with_bias(examples: np.ndarray) -> np.ndarray:
+    return np.pad(examples, [(0, 0), (0, 1)], constant_values=1)
 
 
 def _prose(docs: DataFrame, vocabulary: Vocabulary, size: int) -> Features:
@@ -84,22 +106,31 @@ def _prose(docs: DataFrame, vocabulary: Vocabulary, size: int) -> Features:
     return features.take(np.flatnonzero(unlike))
 
 
-def _rewordings(draw: random.Random) -> Iterator[tuple[int, str]]:
-    for family, templates in {UNKNOWN: DECOYS, **TEMPLATES}.items():
-        for template in templates * _REWORDINGS:
-            opening = draw.choice(OPENINGS)
-            spelled_out = template.replace("under ", draw.choice(["under ", "under the terms of "]))
-            words = f"{opening} {spelled_out} {draw.choice(CLOSINGS)}".split()
-            # A licence outweighs a reservation of rights beside it, but a decoy does not.
-            reserved = family == UNKNOWN and TEMPLATES[RIGHTS_RESERVED][0] in opening
-            label = CLASSES.index(RIGHTS_RESERVED if reserved else family)
-            yield label, " ".join(word for word in words if draw.random() > _DROPPED_WORDS)
+def _rewordings(draw: random.Random) -> Iterator[tuple[int, list[str], str]]:
+    """The number of the template that each comes from, its classes, and its text."""
+    wording = {UNKNOWN: DECOYS, **TEMPLATES}
+    templates = [(family, template) for family, own in wording.items() for template in own]
+    for origin, (family, template) in list(enumerate(templates)) * _REWORDINGS:
+        opening, families = draw.choice(OPENINGS), [family]
+        notice = template.replace("under ", draw.choice(["under ", "under the terms of ", ""]))
+        if family in _SOFTWARE and draw.random() < _DUAL_SHARE:
+            same_fold = templates[origin % _FOLDS :: _FOLDS]
+            other, offer = draw.choice([entry for entry in same_fold if entry[0] in _SOFTWARE])
+            notice, families = f"{notice} or {offer}", [family, other]
+        # A licence outweighs a reservation of rights beside it, but a decoy does not.
+        if family == UNKNOWN and TEMPLATES[RIGHTS_RESERVED][0] in opening:
+            families = [RIGHTS_RESERVED]
+        words = f"{opening} {notice} {draw.choice(CLOSINGS)}".split()
+        words += draw.sample(_PLAIN_WORDS, draw.randint(0, _MOST_PLAIN_WORDS))
+        yield origin, families, " ".join(word for word in words if draw.random() > _DROPPED_WORDS)
 
 
 def _regression(examples: np.ndarray, truth: np.ndarray) -> np.ndarray:
+    """The weights of one logistic regression for each column of ``truth``."""
+
     def loss(weights: np.ndarray) -> tuple[float, np.ndarray]:
-        log_shares = log_softmax((examples @ weights.astype(np.float32)).astype(float))
-        errors = (np.exp(log_shares) - truth).astype(np.float32)
-        return -np.vdot(truth, log_shares), examples.T @ errors
+        scores = (examples @ weights.astype(np.float32)).astype(float)
+        errors = (sigmoid(scores) - truth).astype(np.float32)
+        return np.logaddexp(0, scores).sum() - scores[truth].sum(), examples.T @ errors
 
-    return minimize(loss, np.zeros((examples.shape[1], len(CLASSES))), _PENALTY, _ITERATIONS)
+    return minimize(loss, np.zeros((examples.shape[1], truth.shape[1])), _PENALTY, _ITERATIONS)

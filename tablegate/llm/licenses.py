@@ -13,7 +13,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from tablegate.llm.arrays import list_array, offsets_of, owners, ranges, run_starts
-from tablegate.llm.fitting import log_softmax
+from tablegate.llm.fitting import sigmoid
 from tablegate.llm.license_templates import CLOSINGS, DECOYS, OPENINGS, TEMPLATES, UNKNOWN
 from tablegate.llm.tasks import Columns, annotate
 from tablegate.llm.texts import ALPHANUMERIC, Texts
@@ -23,9 +23,16 @@ LEAST_SIMILARITY = 0.6
 
 CLASSES = (UNKNOWN, *TEMPLATES)
 
-LINE_BREAK = rb"\n"
 BLANK_LINE = rb"\n\s*\n"
 
+# A line that is blank but for comment marks, or a line break after a sentence. Others only wrap.
+PARAGRAPH_END = rb"\n(?:(?:[ \t\r*#/]*+\n)++|(?<=[.!?]\n)|(?<=[.!?]\r\n))"
+
+# A denial reaches to the end of its clause. What it names is not granted.
+_DENIAL = re.compile(
+    rb"n(?:(?<!\wn)(?:ot(?! only)|ever|either|o longer)|'t)\b(?:(?!\sbut\b)[^.,;:!?]){0,120}"
+)
+
 _NOTICE_FIELDS = ("family", "confidence", "similarity", "confirmed", "start", "end")
 _RESULT = """
     n_paragraphs bigint, families array<string>, notices array<struct<family: string,
@@ -85,7 +92,8 @@ class Vocabulary:
 
     def _grams_in(self, paragraphs: Texts) -> tuple[np.ndarray, np.ndarray]:
         """The paragraph and a code of every known word and of every pair of known words."""
-        words = paragraphs.lowered().words(ALPHANUMERIC)
+        affirmed = [_DENIAL.sub(b"n", paragraph) for paragraph in paragraphs.lowered()]
+        words = Texts.of(pa.array(affirmed, pa.large_binary())).words(ALPHANUMERIC)
         tokens = pc.index_in(words.contents(), self._words).fill_null(-1).to_numpy()
         places = np.flatnonzero(tokens >= 0)
         rows, tokens = owners(words.offsets)[places], tokens[places]
@@ -103,18 +111,20 @@ class Vocabulary:
 
 @dataclass(frozen=True)
 class LicenseModel:
-    """A multinomial logistic regression over ``CLASSES``, calibrated by a temperature."""
+    """A logistic regression for each of ``CLASSES``, since a paragraph may offer two licences.
+
+    The weights and biases include the calibration.
+    """
 
     vocabulary: Vocabulary
     weights: np.ndarray
     biases: np.ndarray
-    temperature: float
 
     def probabilities(self, features: Features) -> np.ndarray:
-        return np.exp(log_softmax((features.times(self.weights) + self.biases) / self.temperature))
+        return sigmoid(features.times(self.weights) + self.biases)
 
 
-def paragraphs_of(texts: Texts, separator: bytes = LINE_BREAK) -> tuple[Texts, np.ndarray]:
+def paragraphs_of(texts: Texts, separator: bytes = PARAGRAPH_END) -> tuple[Texts, np.ndarray]:
     """Cut texts after every match of a regular expression."""
     pattern = re.compile(separator)
     starts = zip(texts, texts.offsets.tolist(), strict=False)
@@ -123,14 +133,18 @@ def paragraphs_of(texts: Texts, separator: bytes = LINE_BREAK) -> tuple[Texts, n
 
 
 def scan_licenses(
-    docs: DataFrame, model: LicenseModel, separator: bytes = LINE_BREAK, carry: Sequence[str] = ()
+    docs: DataFrame,
+    model: LicenseModel,
+    separator: bytes = PARAGRAPH_END,
+    carry: Sequence[str] = (),
 ) -> DataFrame:
     """Each document's ``notices``, the sorted ``families`` confirmed, and its ``n_paragraphs``.
 
-    Paragraphs end at ``separator``; use ``BLANK_LINE`` for hard-wrapped text. Every paragraph is
-    classified. It is a notice if a family has a probability of ``LEAST_CONFIDENCE``, and that is
-    ``confirmed`` if it holds ``LEAST_SIMILARITY`` of one of the family's templates. ``start`` and
-    ``end`` count bytes. A null or empty text has no paragraphs.
+    Paragraphs end at ``separator``, which by default leaves wrapped lines together. Each is
+    classified without its denied clauses. Unless it is likelier to be unknown, it is a notice of
+    every family that has a probability of ``LEAST_CONFIDENCE``, and that is ``confirmed`` if it
+    holds ``LEAST_SIMILARITY`` of one of the family's templates. ``start`` and ``end`` count bytes.
+    A null or empty text has no paragraphs.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
@@ -154,11 +168,15 @@ def scan_licenses(
 
 
 def _notices(model: LicenseModel, paragraphs: Texts) -> tuple[np.ndarray, ...]:
-    """The paragraphs that are notices, and the class, confidence and similarity of each."""
+    """The paragraph, the class, the confidence and the similarity of each notice."""
     features = model.vocabulary.features(paragraphs)
     probabilities = model.probabilities(features)
-    classes, confidence = probabilities.argmax(axis=1), probabilities.max(axis=1)
-    found = np.flatnonzero((classes != CLASSES.index(UNKNOWN)) & (confidence >= LEAST_CONFIDENCE))
+    unknown = probabilities[:, [CLASSES.index(UNKNOWN)]]
+    named = (probabilities >= LEAST_CONFIDENCE) & (probabilities > unknown)
+    # The name of a restricted Creative Commons licence begins with that of the free one.
+    restricted = named[:, [name.startswith("cc-by-") for name in CLASSES]].any(axis=1)
+    named[restricted, CLASSES.index("cc-by")] = False
+    found, classes = np.nonzero(named)
     similarities = model.vocabulary.similarities(features.take(found))
-    similarity = similarities[np.arange(len(found)), classes[found]]
-    return found, classes[found], confidence[found], similarity
+    similarity = similarities[np.arange(len(found)), classes]
+    return found, classes, probabilities[found, classes], similarity

@@ -1,12 +1,16 @@
 """The licence classifier on notices that it was not trained on. They are made up for the test."""
 
+import math
+import re
+from itertools import pairwise
+
 import pytest
 
 from tablegate.llm import plans
 from tablegate.llm.license_training import fit_license_model
 from tablegate.llm.licenses import BLANK_LINE, scan_licenses
 from tablegate.sources.tables import read_table
-from tests.llm.corpus import documents, prose, stored_rows
+from tests.llm.corpus import documents, prose, stored_rows, texts_of
 from tests.support import by_key
 
 NOTICES = {
@@ -20,6 +24,14 @@ NOTICES = {
     "This article is distributed under CC BY 4.0.": ["cc-by"],
     "// SPDX-License-Identifier: BSD-3-Clause": ["bsd"],
     "Copyright 2001 Example Ltd. ALL RIGHTS RESERVED": ["all-rights-reserved"],
+    "Shared under a Creative Commons Attribution-\nNonCommercial 4.0 License.": ["cc-by-nc"],
+    "Creative Commons Attribution-\nNonCommercial 4.0": ["cc-by-nc"],
+    "Take it under the MIT License or, if you like, the Apache License.": ["apache", "mit"],
+    "Offered under the GNU GPL or the Mozilla Public License.": ["gpl", "mpl"],
+    "This code is not released under the MIT License.": [],
+    "It isn't licensed under the GNU GPL but under the BSD License.": ["bsd"],
+    "# Redistribution and use in source and binary forms, with or without\n"
+    "# modification, are permitted provided that the following conditions\n# are met:": ["bsd"],
     "She earned a fishing license under the new rules.": [],
     "The general public has rights, and all seats were reserved.": [],
     "This work is licensed under a secret agreement.": [],
@@ -38,6 +50,26 @@ def test_unseen_notices_get_their_family_and_decoys_none(spark, model):
     assert {text: found[i].families for i, text in enumerate(NOTICES)} == NOTICES
 
 
+def test_the_job_reads_wrapped_dual_and_denied_notices(spark, tmp_path):
+    documents(spark, enumerate(NOTICES)).write.parquet(str(tmp_path / "documents.parquet"))
+    found = by_key(plans.license_scan(spark, str(tmp_path)), "doc_id")
+    assert [found[i].families for i in range(len(NOTICES))] == [*map(",".join, NOTICES.values())]
+
+
+def test_probabilities_match_a_plain_loop_over_words_and_pairs(model):
+    def columns_of(gram):
+        return set(model.vocabulary.features(texts_of(gram)).columns)
+
+    texts = [f"{prose(i, 9)} {text}" for i, text in enumerate(NOTICES)]
+    texts = [text for text in texts if not re.search(r"\bnot\b|n't", text)]
+    found = model.probabilities(model.vocabulary.features(texts_of(*texts)))
+    for text, probabilities in zip(texts, found, strict=True):
+        words = re.findall(r"[a-z0-9\x80-\U0010ffff]+", text.encode().lower().decode())
+        columns = set().union(*(columns_of(f"{one} {other}") for one, other in pairwise(words)))
+        scores = model.biases + sum(model.weights[column] for column in columns)
+        assert probabilities == pytest.approx([1 / (1 + math.exp(-score)) for score in scores])
+
+
 def test_every_paragraph_is_judged_and_placed(spark, model):
     text = "é\n\nReleased under\nthe MIT\nLicense.\n \nAll rights reserved."
     row = scan_licenses(documents(spark, [(1, text)]), model, BLANK_LINE).first()
