@@ -8,7 +8,11 @@ import math
 import random
 import re
 import string
+from collections import Counter
+from itertools import pairwise
+from pathlib import Path
 
+import pyspark
 import pytest
 
 from tablegate.llm import plans, secrets
@@ -70,6 +74,48 @@ def test_the_chains_tell_unseen_keys_from_identifiers(spark, data_dir, model):
     assert flagged[0] == [("random", 2, 2 + len(keys[0]))]
 
 
+def test_real_names_paths_and_addresses_raise_few_false_alarms(spark, model):
+    package = Path(pyspark.__file__).parent
+    source = " ".join(path.read_text() for path in package.glob("[ms][lq]*/**/*.py"))
+    kinds = {
+        "names": set(re.findall(r"\b(?:class|def) (\w{16,})", source)),
+        "paths": {path.relative_to(package.parent).as_posix() for path in package.rglob("*.py")},
+        "addresses": set(re.findall(r"https?://[\w./-]+", source)),
+    }
+    for kind, texts in kinds.items():
+        found = secrets.scan_secrets(documents(spark, enumerate(texts)), model)
+        alarms = found.where("exists(secrets, secret -> secret.kind = 'random')").count()
+        assert len(texts) > 100 and alarms <= 0.01 * len(texts), kind
+
+
+def test_random_spans_match_chains_that_are_counted_by_hand(spark):
+    draw = random.Random(2)
+    samples = [("".join(draw.choices("abcXYZ01+", k=30)), True) for _ in range(50)]
+    samples += [("".join(draw.choices(["ab", "abc", "X_"], k=12)), False) for _ in range(50)]
+    steps = Counter((label, *step) for text, label in samples for step in pairwise(text))
+    starts = Counter(step[:2] for step in steps.elements())
+
+    def likelihood(text, label):
+        shares = ((steps[label, a, b] + 1) / (starts[label, a] + 68) for a, b in pairwise(text))
+        return sum(map(math.log, shares))
+
+    def log_ratio(text):
+        return likelihood(text, True) - likelihood(text, False)
+
+    def spans(text):
+        runs = re.finditer("[A-Za-z0-9+/_-]{16,}={0,2}", text)
+        return tuple(("random", *run.span()) for run in runs if log_ratio(run[0]) >= 10)
+
+    parts = ["abc", "ab", "X_", "Z0", "+Y", "1", "= ", " é"]
+    rows = [(n, "".join(draw.choices(parts, [6, 6, 3, 6, 6, 6, 1, 1], k=60))) for n in range(100)]
+    fitted = secrets.fit_randomness(local_table(spark, samples, "text string, is_random boolean"))
+    found = secrets.scan_secrets(documents(spark, rows), fitted).collect()
+    expected = [(doc_id, spans(text)) for doc_id, text in rows]
+    assert 20 < sum(bool(own) for _, own in expected) < 100
+    by_chains = [(n, tuple(tuple(s) for s in own if s.kind == "random")) for n, own in found]
+    assert_same_bag(by_chains, expected)
+
+
 def test_the_ratio_of_a_tiny_model_by_hand(spark):
     rows = [("ab", True), ("ab", True), ("aa", False), ("", True), (None, True), ("zz", None)]
     tiny = secrets.fit_randomness(local_table(spark, rows, "text string, is_random boolean"))
