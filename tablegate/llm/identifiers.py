@@ -7,10 +7,9 @@ from importlib import import_module
 
 _MODULES = """
     argparse asyncio calendar codecs collections collections.abc configparser csv datetime
-    difflib email.errors email.message ftplib functools http.client http.cookiejar inspect io
-    ipaddress json logging logging.handlers mailbox optparse os pathlib pickle random shutil
-    statistics subprocess tarfile threading typing unittest urllib.request xml.etree.ElementTree
-    zipfile""".split()
+    difflib email.message ftplib functools http.client http.cookiejar inspect io json logging
+    mailbox optparse os pathlib pickle random shutil statistics subprocess tarfile threading
+    typing unittest urllib.request xml.etree.ElementTree zipfile""".split()
 
 _WORD = re.compile(r"[A-Z]?[a-z]{2,}|[A-Z]{2,}(?![a-z])")
 
