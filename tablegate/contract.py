@@ -35,13 +35,17 @@ class Role(StrEnum):
 
 @dataclass(frozen=True)
 class Field:
-    """A required column. ``bounds`` are inclusive and ``allowed`` values match exactly."""
+    """A required column. ``bounds`` are inclusive and ``allowed`` values match exactly.
+
+    A number that ``is_code`` names something, such as a shop, and is a category and no quantity.
+    """
 
     name: str
     kind: Kind
     role: Role = Role.FEATURE
     bounds: tuple[float, float] | None = None
     allowed: tuple[str | int, ...] | None = None
+    is_code: bool = False
 
     def __post_init__(self) -> None:
         if not self.name.isidentifier():
@@ -117,11 +121,11 @@ class Contract:
 
     @property
     def numerics(self) -> list[str]:
-        return [name for name in self.features if self[name].is_number]
+        return [name for name in self.features if self[name].is_number and not self[name].is_code]
 
     @property
     def categoricals(self) -> list[str]:
-        return [name for name in self.features if not self[name].is_number]
+        return [name for name in self.features if name not in self.numerics]
 
     @property
     def attributes(self) -> list[str]:

@@ -29,7 +29,9 @@ def load_model(path: str) -> PipelineModel:
         raise ModelError(f"the model at {path} is not loadable: {first_line(error)}") from error
 
 
-def with_probability(records: DataFrame, model: PipelineModel, name: str) -> DataFrame:
-    """Add the model's probability of class 1 to raw, typed records."""
+def with_probability(
+    records: DataFrame, model: PipelineModel, name: str, *others: Column
+) -> DataFrame:
+    """Add the model's probability of class 1, and ``others`` of its output, to typed records."""
     probability = vector_to_array(CLASS_PROBABILITIES)[1]
-    return model.transform(records).select(*records.columns, probability.alias(name))
+    return model.transform(records).select(*records.columns, probability.alias(name), *others)

@@ -4,20 +4,25 @@ from __future__ import annotations
 
 import math
 from dataclasses import dataclass
+from functools import cached_property
 from itertools import compress
 
-from pyspark.ml import Transformer
-from pyspark.ml.feature import SQLTransformer, VectorAssembler
-from pyspark.sql import Column, DataFrame
+from pyspark.ml import PipelineModel, Transformer
+from pyspark.ml.feature import OneHotEncoder, SQLTransformer, StringIndexerModel, VectorAssembler
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablegate.contract import Contract
-from tablegate.errors import ConfigurationError, InvalidDataError
+from tablegate.errors import InvalidDataError
 from tablegate.functions.sql import literal, quoted
 from tablegate.operators.relational import aggregate
+from tablegate.session import collect_bounded
 
 FEATURE_VECTOR = "_features"
 
+# A model holds its categories and goes to every executor. A feature with more is refused, not cut.
+MOST_CATEGORIES = 2_000_000
+
 # Further digits of a mean depend on the order of summation, and would make models differ.
 _SCALING_DIGITS = 12
 
@@ -27,32 +32,36 @@ class Preprocessing:
     """What one pass over the training rows learns about them.
 
     ``scaling`` has each numeric feature's mean and population standard deviation, 1 for a
-    constant. ``vocabulary`` has the categories that occur, in code point order.
+    constant. ``vocabulary`` has the categories that occur, ascending by number or code point. The
+    ``unlisted`` features are those that may hold any value, and they are encoded sparsely.
     """
 
     scaling: dict[str, tuple[float, float]]
     vocabulary: dict[str, list[str]]
     label_counts: dict[int, int]
+    unlisted: tuple[str, ...] = ()
 
     @classmethod
     def fit(cls, training: DataFrame, contract: Contract) -> Preprocessing:
-        """Learn from a typed table. The contract's allowed values bound the vocabulary."""
-        if unlisted := [name for name in contract.categoricals if not contract[name].allowed]:
-            raise ConfigurationError(f"features without allowed values: {', '.join(unlisted)}")
+        """Learn from a typed table. Each unlisted feature costs one more scan of its column."""
+        unlisted = tuple(name for name in contract.categoricals if not contract[name].allowed)
+        listed = [name for name in contract.categoricals if name not in unlisted]
         label = quoted(contract.target)
         measures = {contract.target: f"array(count_if({label} = 0), count_if({label} = 1))"}
         for name in contract.numerics:
             measures[name] = f"array(avg({quoted(name)}), stddev_pop({quoted(name)}))"
-        for name in contract.categoricals:
+        for name in listed:
             occurs = [f"any({quoted(name)} = {literal(c)})" for c in contract[name].allowed]
             measures[name] = f"array({', '.join(occurs)})"
         learned = aggregate(training, [], **measures).first()
         if not any(learned[contract.target]):
             raise InvalidDataError("there are no labelled rows to fit on")
+        vocabulary = {n: sorted(compress(contract[n].allowed, learned[n])) for n in listed}
         return cls(
             {name: _scaling(*learned[name]) for name in contract.numerics},
-            {n: sorted(compress(contract[n].allowed, learned[n])) for n in contract.categoricals},
+            vocabulary | {name: _categories(training, name) for name in unlisted},
             dict(enumerate(learned[contract.target])),
+            unlisted,
         )
 
     @property
@@ -65,7 +74,7 @@ class Preprocessing:
         A category that the training rows lack is always 0.
         """
         inputs = dict(self._inputs())
-        encoded = [f"{n}_{c}" for n in contract.categoricals for c in sorted(contract[n].allowed)]
+        encoded = [f"{n}_{c}" for n in self._listed for c in sorted(contract[n].allowed)]
         return [F.expr(inputs.get(name, "0")).alias(name) for name in [*self.scaling, *encoded]]
 
     def bits(self, name: str) -> Column:
@@ -76,12 +85,33 @@ class Preprocessing:
     def stages(self) -> list[Transformer]:
         """The same inputs as built-in MLlib stages, so a saved model needs no custom code."""
         inputs = {f"_input_{number}": sql for number, (_, sql) in enumerate(self._inputs())}
-        selected = ", ".join(f"{sql} AS {name}" for name, sql in inputs.items())
+        selected = "".join(f", {sql} AS {name}" for name, sql in inputs.items())
+        parts = [*inputs, *(f"_indicators_{name}" for name in self.unlisted)]
         return [
-            SQLTransformer(statement=f"SELECT *, {selected} FROM __THIS__"),
-            VectorAssembler(inputCols=list(inputs), outputCol=FEATURE_VECTOR, handleInvalid="keep"),
+            SQLTransformer(statement=f"SELECT *{selected} FROM __THIS__"),
+            *self._sparse_encoders,
+            VectorAssembler(inputCols=parts, outputCol=FEATURE_VECTOR, handleInvalid="keep"),
         ]
 
+    @property
+    def _listed(self) -> dict[str, list[str]]:
+        return {name: own for name, own in self.vocabulary.items() if name not in self.unlisted}
+
+    @cached_property
+    def _sparse_encoders(self) -> list[Transformer]:
+        """An unseen or missing value gets the index after the last, whose indicator is dropped."""
+        stages = []
+        for name in self.unlisted:
+            index, categories = f"_index_{name}", self.vocabulary[name]
+            # Knowing the number of indices, the encoder is fitted without reading any row.
+            size = {"ml_attr": {"type": "nominal", "num_vals": len(categories) + 1}}
+            no_rows = SparkSession.active().range(0).select(F.col("id").alias(index, metadata=size))
+            stages += [
+                StringIndexerModel.from_labels(categories, name, index, handleInvalid="keep"),
+                OneHotEncoder(inputCol=index, outputCol=f"_indicators_{name}").fit(no_rows),
+            ]
+        return stages
+
     def _inputs(self) -> list[tuple[str, str]]:
         scaled = [
             (name, f"({quoted(name)} - {literal(mean)}) / {literal(deviation)}")
@@ -89,12 +119,29 @@ class Preprocessing:
         ]
         encoded = [
             (f"{name}_{category}", _indicator(name, category))
-            for name, categories in self.vocabulary.items()
+            for name, categories in self._listed.items()
             for category in categories
         ]
         return scaled + encoded
 
 
+def category_index(model: PipelineModel, name: str) -> Column:
+    """In a model's output: the place of an unlisted feature's value among the learned, or null."""
+    [indexer] = (
+        stage
+        for stage in model.stages
+        if isinstance(stage, StringIndexerModel) and stage.getInputCol() == name
+    )
+    [indices] = model.stages[model.stages.index(indexer) + 1].categorySizes
+    return F.nullif(F.col(indexer.getOutputCol()).cast("bigint"), F.lit(indices - 1))
+
+
+def _categories(training: DataFrame, name: str) -> list[str]:
+    values = training.select(name).dropna().distinct().orderBy(name)
+    spelled = values.select(F.col(name).cast("string"))
+    return [row[0] for row in collect_bounded(spelled, MOST_CATEGORIES, f"categories of {name}")]
+
+
 def _scaling(mean: float, deviation: float) -> tuple[float, float]:
     if not deviation:
         return mean, 1.0

@@ -10,11 +10,11 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
 from tablegate.contract import Contract
-from tablegate.functions.sql import literal, quoted
+from tablegate.functions.sql import listed, literal, quoted
 from tablegate.models.artifacts import with_probability
 from tablegate.operators.metrics import PREDICTED_CLASS
 from tablegate.operators.running import rows_before, running
-from tablegate.operators.skew import hinted
+from tablegate.operators.skew import hinted, join_salted
 from tablegate.session import local_table
 from tablegate.sources.scratch import materialize, reusable
 
@@ -34,7 +34,8 @@ class LoadedModel:
 
 def weight_count(contract: Contract) -> int:
     """A linear model weighs the unscaled numerics, then every allowed category, in order."""
-    return len(contract.numerics) + sum(len(contract[n].allowed) for n in contract.categoricals)
+    categories = sum(len(contract[name].allowed) for name in _with_listed_values(contract))
+    return len(contract.numerics) + categories
 
 
 class Scorer:
@@ -77,7 +78,11 @@ class Scorer:
         Adds the rest of ``MODEL_KEY``, ``probability`` and ``predicted_class``. They are null
         for a record that names no loaded model.
         """
-        matched = records.join(hinted(self._table), list(on), "left")
+        if records.isStreaming:
+            matched = records.join(hinted(self._table), list(on), "left")
+        else:
+            features = listed(self.contract.features)
+            matched = join_salted(records, self._table, list(on), how="left", salt=features)
         kept = [name for name in matched.columns if name not in ("_slot", "_intercept", "_weights")]
         probability = _linear_probability(self.contract)
         for slot, model in enumerate(self.models):
@@ -88,10 +93,14 @@ class Scorer:
         return scored.selectExpr("*", PREDICTED_CLASS)
 
 
+def _with_listed_values(contract: Contract) -> list[str]:
+    return [name for name in contract.categoricals if contract[name].allowed]
+
+
 def _linear_probability(contract: Contract) -> str:
     weights = (f"_weights[{place}]" for place in count())
     terms = ["_intercept", *(f"{quoted(name)} * {next(weights)}" for name in contract.numerics)]
-    for name in contract.categoricals:
+    for name in _with_listed_values(contract):
         cases = [f"WHEN {literal(value)} THEN {next(weights)}" for value in contract[name].allowed]
         terms.append(f"CASE {quoted(name)} {' '.join(cases)} ELSE 0 END")
     return f"1 / (1 + exp(-({' + '.join(terms)})))"
