@@ -14,13 +14,16 @@ from tablegate.contract import Contract
 from tablegate.functions.hashing import HASH_WORDS, hash_sums, version_of
 from tablegate.functions.sql import listed
 from tablegate.operators.records import typed
-from tablegate.operators.relational import aggregate, keep_last, with_columns
+from tablegate.operators.relational import aggregate, keep_last, narrowed_to, with_columns
 from tablegate.operators.running import max_before, min_before, running
 from tablegate.operators.skew import join_salted
 from tablegate.operators.validation import header_names
 
 ARRIVAL_ORDER = ["received_at", "delivery_id"]
 
+# Numbers the deliveries that were routed together. The zones are partitioned by it.
+LOAD = "_load"
+
 
 def current(deliveries: DataFrame) -> DataFrame:
     """The last delivery of each batch name."""
@@ -37,6 +40,16 @@ def received_before(deliveries: DataFrame, day: date) -> DataFrame:
     return deliveries.where(f"received_at < TIMESTAMP_NTZ '{day}'")
 
 
+def pruned_to(rows: DataFrame, deliveries: DataFrame) -> DataFrame:
+    """Let the scan of all delivered rows skip what does not belong to these deliveries.
+
+    Where both have a ``LOAD``, the files of other loads are not opened, however many ids there are.
+    """
+    if LOAD in rows.columns and LOAD in deliveries.columns:
+        rows = narrowed_to(rows, deliveries, LOAD)
+    return narrowed_to(rows, deliveries, "delivery_id")
+
+
 def rows_of(deliveries: DataFrame, rows: DataFrame, *labels: str) -> DataFrame:
     """The rows of these deliveries, each with the named columns of its delivery."""
     return join_salted(rows, deliveries.selectExpr("delivery_id", *labels), ["delivery_id"])

@@ -43,7 +43,7 @@ def narrowed_to(rows: DataFrame, wanted: DataFrame, column: str) -> DataFrame:
     Few values are listed in the filter. Of more only the range is, which lets others through.
     """
     name = quoted(column)
-    values = [row[0] for row in wanted.select(column).take(MOST_LISTED_VALUES + 1)]
+    values = [row[0] for row in wanted.select(column).distinct().take(MOST_LISTED_VALUES + 1)]
     if len(values) <= MOST_LISTED_VALUES:
         return rows.where(is_in(name, values))
     first, last = map(literal, wanted.selectExpr(f"min({name})", f"max({name})").first())

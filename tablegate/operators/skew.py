@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablegate.operators.relational import aggregate
+from tablegate.operators.relational import aggregate, narrowed_to
 from tablegate.session import is_small
 from tablegate.sources.scratch import materialize
 
@@ -31,6 +31,11 @@ def hinted(table: DataFrame) -> DataFrame:
     return F.broadcast(table) if is_small(table) else table
 
 
+def holding(rows: DataFrame, wanted: DataFrame, keys: list[str]) -> DataFrame:
+    """The rows whose keys a stored table has. Few keys are pushed into the scan of the rows."""
+    return narrowed_to(rows, wanted, keys[0]).join(hinted(wanted.select(keys)), keys, "left_semi")
+
+
 def join_salted(
     rows: DataFrame,
     lookup: DataFrame,

@@ -43,6 +43,7 @@ class Staged:
     folder: str
     by: str
     rows: DataFrame
+    then_by: Sequence[str]
 
 
 class Store:
@@ -120,24 +121,30 @@ class Store:
         """Make these rows the whole table and return a scan of them."""
         return self._write(name, rows, file_format, append=False)
 
-    def stage(self, rows: DataFrame, by: str) -> Staged:
-        """Write rows in one pass, in a part per value of a column, without publishing them."""
+    def stage(self, rows: DataFrame, by: str, *then_by: str) -> Staged:
+        """Write rows in one pass, in a part per value of a column, without publishing them.
+
+        The columns ``then_by`` stay partition columns of the tables that the parts become.
+        """
         folder = f"{by.lstrip('_')}/{uuid4().hex}"
-        rows.write.parquet(f"{self.root}/{folder}", partitionBy=by)
+        _save(rows, "parquet", f"{self.root}/{folder}", [by, *then_by])
         written = self.spark.read.schema(rows.schema).parquet(f"{self.root}/{folder}")
-        return Staged(folder, by, written)
+        return Staged(folder, by, written, then_by)
 
     def attach(self, name: str, staged: Staged, value: str | int) -> None:
         """Append to a table the staged rows that have this value. Nothing is copied."""
         part = f"{staged.folder}/{staged.by}={value}"
         schema = StructType([field for field in staged.rows.schema if field.name != staged.by])
         Location(self.spark, f"{self.root}/{part}").make_folder()
+        details = {"format": "parquet", "schema": schema.jsonValue(), "by": list(staged.then_by)}
         with self.transaction():
-            self._enter(name, part, append=True, format="parquet", schema=schema.jsonValue())
+            self._enter(name, part, append=True, **details)
 
-    def distribute(self, rows: DataFrame, by: str, names: Sequence[str]) -> DataFrame:
+    def distribute(
+        self, rows: DataFrame, by: str, names: Sequence[str], *then_by: str
+    ) -> DataFrame:
         """Append each row to the one of these tables that ``by`` names, and scan what was added."""
-        staged = self.stage(rows, by)
+        staged = self.stage(rows, by, *then_by)
         with self.transaction():
             for name in names:
                 self.attach(name, staged, name)
@@ -145,7 +152,11 @@ class Store:
 
     def compact(self, name: str) -> None:
         """Rewrite a table that many small appends have scattered, as one folder."""
-        self.replace(name, self.read(name), self._state["outputs"][name]["format"])
+        rows, output = self.read(name), self._state["outputs"][name]
+        details = {key: value for key, value in output.items() if key != "folders"}
+        if len(output["folders"]) > 1:
+            with self.folder(name, **details) as path:
+                _save(rows, output["format"], path, output.get("by", ()))
 
     def tidy(self) -> None:
         """Merge the latest folders of tables that many appends have scattered.
@@ -157,7 +168,7 @@ class Store:
             while "schema" in output and (count := _youngest_count(folders)) >= FOLDERS_PER_MERGE:
                 merged = f"{name}/{uuid4().hex}.{_generation(folders[-1]) + 1}"
                 rows = self._scan(output, self.folders(name)[-count:])
-                _save(rows, output["format"], f"{self.root}/{merged}")
+                _save(rows, output["format"], f"{self.root}/{merged}", output.get("by", ()))
                 with self.transaction():
                     folders[-count:] = [merged]
 
@@ -204,7 +215,9 @@ class Store:
 
     def _scan(self, output: dict[str, Any], folders: list[str]) -> DataFrame:
         schema = StructType.fromJson(output["schema"])
-        return self.spark.read.format(output["format"]).schema(schema).load(folders)
+        # Lets the partitions of one table lie below several folders.
+        reader = self.spark.read.option("ignoreInvalidPartitionPaths", True)
+        return reader.format(output["format"]).schema(schema).load(folders)
 
     def _enter(self, name: str, folder: str, append: bool, **details: Any) -> None:
         kept = self._state["outputs"][name]["folders"] if append and name in self else []
@@ -233,8 +246,8 @@ class Store:
         return bisect_left(range(1, beyond), True, key=lambda n: not self._manifest(n).exists())
 
 
-def _save(rows: DataFrame, file_format: str, path: str) -> None:
-    rows.write.format(file_format).option("ignoreNullFields", False).save(path)
+def _save(rows: DataFrame, file_format: str, path: str, by: Sequence[str] = ()) -> None:
+    rows.write.option("ignoreNullFields", False).save(path, file_format, partitionBy=by or None)
 
 
 def _youngest_count(folders: list[str]) -> int:
