@@ -13,6 +13,7 @@ from tablegate.commands import SCENARIOS, Commands
 from tablegate.errors import ExitCode, TablegateError
 from tablegate.session import get_session
 from tablegate.settings import Settings
+from tablegate.sources.csv_writer import RECORDS_PER_FILE
 from tablegate.sources.store import Store
 
 log = logging.getLogger(__name__)
@@ -22,7 +23,9 @@ COMMANDS = (
     Commands.ingest,
     Commands.drift,
     Commands.curate,
+    Commands.export,
     Commands.profile,
+    Commands.digest,
     Commands.train,
     Commands.register,
     Commands.compare,
@@ -39,7 +42,10 @@ COMMANDS = (
 # How each parameter of a command is given on the command line.
 ARGUMENTS = {
     "source": ("source", {"help": "the file or folder to read"}),
-    "rows": ("--rows", {"required": True, "help": "Parquet folder of the deliveries' rows"}),
+    "files": ("files", {"nargs": "?", "help": "a CSV file, or a folder of them"}),
+    "reports": ("--reports", {"help": "the folder for the reports; default: in the workspace"}),
+    "records_per_file": ("--records-per-file", {"type": int, "default": RECORDS_PER_FILE}),
+    "rows": ("--rows", {"help": "Parquet folder of the deliveries' rows"}),
     "baseline": ("--baseline", {"required": True, "help": "the baseline, as Parquet or CSV"}),
     "holdout": ("--holdout", {"required": True, "help": "the fixed test set, as Parquet or CSV"}),
     "force": ("--force", {"action": "store_true", "help": "retrain even without drift"}),

@@ -21,21 +21,30 @@ from tablegate.plans.rehearsal import CUSTOMER_RECIPE, DRIFT_PERCENTS
 from tablegate.settings import Settings
 from tablegate.sources.csv_deliveries import CsvDeliveries
 from tablegate.sources.csv_writer import write_csv
+from tablegate.sources.files import digest_files
+from tablegate.sources.filesystem import Location
 from tablegate.sources.paths import (
     csv_files_at,
     holds_delivery_tables,
     read_delivery_tables,
     read_typed,
 )
+from tablegate.sources.scratch import materialize
 from tablegate.sources.store import Store
 from tablegate.sources.tables import SCHEMAS
 from tablegate.streaming.deliveries import DeliveryStream
+from tablegate.streaming.files import FileStream, file_outcomes
 from tablegate.streaming.runner import read_inbox
 from tablegate.workspace.experiments import SELECTION
+from tablegate.workspace.file_profiles import profile_files
 from tablegate.workspace.file_reports import (
+    DRIFT_FILE_INDEX,
     FILE_REPORTS,
+    FILE_VERDICTS,
     SENDER_REPORTS,
     ingest_files,
+    publish_drift_files,
+    publish_sender_reports,
     receipts,
     validate_files,
 )
@@ -45,15 +54,12 @@ from tablegate.workspace.lifecycle import Lifecycle, register_training
 from tablegate.workspace.predictions import answer_new_requests
 from tablegate.workspace.stages import Stages
 from tablegate.workspace.statuses import decide_statuses
-from tablegate.workspace.training_set import CURATION_SUMMARY, PROFILE
+from tablegate.workspace.training_set import CURATED_CSV, CURATION_SUMMARY, PROFILE, publish_csv
 
 log = logging.getLogger(__name__)
 
 SCENARIOS = ("normal", "drifted", "invalid")
 
-# The workspace and the exit code cover all rows; the terminal gets this many.
-MOST_PRINTED_ROWS = 10_000
-
 
 @dataclass(frozen=True)
 class Commands:
@@ -67,7 +73,8 @@ class Commands:
         files = CsvDeliveries.from_folder(csv_files_at(self.store.spark, source), self._contract)
         verdicts = validate_files(self.store, files, self._contract)
         _print_rows(verdicts.drop("delivery_id"))
-        _print({"reports": self.store.folders(FILE_REPORTS)[0]})
+        [reports], [table] = map(self.store.folders, (FILE_REPORTS, FILE_VERDICTS))
+        _print({"reports": reports, "verdicts": table})
         return _exit_code(verdicts)
 
     def ingest(self, source: str) -> ExitCode:
@@ -78,11 +85,14 @@ class Commands:
         return _exit_code(taken)
 
     def drift(self, baseline: str) -> ExitCode:
-        """Compare the accepted deliveries with the baseline."""
+        """Compare the accepted deliveries with the baseline, and write each one's named report."""
         self._intake.revise()
         self._intake.check_drift(self._baseline(baseline), self.settings.drift)
+        publish_drift_files(self._intake)
         reports = self.store.read(DRIFT_REPORTS).join(self._intake.accepted(), "delivery_id")
-        return _print_rows(reports.select("report.*"))
+        path = F.concat_ws("/", F.lit(self.store.root), "drift_folder", "drift_file")
+        placed = reports.join(self.store.read(DRIFT_FILE_INDEX), "delivery_id")
+        return _print_rows(placed.select("report.*", path.alias("drift_file")))
 
     def curate(self, baseline: str) -> ExitCode:
         """Rebuild the training table, if the baseline or the accepted deliveries have changed."""
@@ -91,9 +101,27 @@ class Commands:
         action = self._stages.curate(certified, self._intake.accepted(), self._intake.valid_rows())
         return _print({"action": action, **self.store.document(CURATION_SUMMARY)})
 
-    def profile(self) -> ExitCode:
-        """Describe the training table, if it has changed."""
-        return _print({"action": self._stages.profile(), **self.store.document(PROFILE)})
+    def export(self, records_per_file: int) -> ExitCode:
+        """Publish the training table as CSV files that depend only on its values, and list them."""
+        manifest = publish_csv(self.store, self._stages.curated(), self._contract, records_per_file)
+        _print_rows(manifest.orderBy("name"))
+        return _print({"folder": self.store.folders(CURATED_CSV)[0]})
+
+    def profile(self, files: str | None, reports: str | None) -> ExitCode:
+        """Describe the given CSV files if they are valid, or else the training table."""
+        if files is None:
+            return _print({"action": self._stages.profile(), **self.store.document(PROFILE)})
+        parsed = CsvDeliveries.from_folder(csv_files_at(self.store.spark, files), self._contract)
+        outcomes = profile_files(self.store, parsed, self._contract, reports)
+        _print_rows(outcomes.drop("delivery_id"))
+        return _exit_code(outcomes)
+
+    def digest(self, source: str) -> ExitCode:
+        """Give the data version, the SHA-256 of its bytes, of a file or of each in a folder."""
+        digests = materialize(digest_files(Location(self.store.spark, source)))
+        _print_rows(digests.orderBy("name"))
+        all_read = digests.selectExpr("every(sha256 IS NOT NULL)").first()[0]
+        return ExitCode.OK if all_read else ExitCode.ERROR
 
     def train(self) -> ExitCode:
         """Fit the plan's candidates and select one, if the table or the plan has changed."""
@@ -148,13 +176,28 @@ class Commands:
         return _exit_code(taken)
 
     def watch(
-        self, source: str, rows: str, baseline: str, holdout: str, force: bool, every: str | None
+        self,
+        source: str,
+        rows: str | None,
+        baseline: str,
+        holdout: str,
+        force: bool,
+        every: str | None,
     ) -> ExitCode:
-        """Do what run does for each delivery that a Parquet file in a folder announces."""
-        spark = self.store.spark
-        announcements = read_inbox(spark, source, SCHEMAS["deliveries"])
-        stream = DeliveryStream(announcements, lambda: spark.read.parquet(rows), every)
-        stream.retrain(self._lifecycle(baseline, holdout), force).awaitTermination()
+        """Do what run does for the CSV files that arrive in a folder, or that change there.
+
+        With --rows, the folder gets Parquet files instead, which announce deliveries.
+        """
+        store, lifecycle = self.store, self._lifecycle(baseline, holdout)
+        if rows is None:
+            earlier = store.version
+            FileStream(lifecycle, source, force).start(every).awaitTermination()
+            outcomes = file_outcomes(store).where(f"turn > {earlier}")
+            _print_rows(outcomes.drop("turn", "delivery_id"))
+            return _exit_code(outcomes)
+        announcements = read_inbox(store.spark, source, SCHEMAS["deliveries"])
+        stream = DeliveryStream(announcements, lambda: store.spark.read.parquet(rows), every)
+        stream.retrain(lifecycle, force).awaitTermination()
         return ExitCode.OK
 
     def compact(self, table: str) -> ExitCode:
@@ -209,9 +252,10 @@ class Commands:
         if holds_delivery_tables(spark, source):
             deliveries, rows = read_delivery_tables(spark, source)
             intake.ingest(deliveries, rows)
+            publish_sender_reports(intake)
             return deliveries, rows, receipts(intake, deliveries)
         files = intake.read_files(csv_files_at(spark, source))
-        for broken in files.unparsable.take(MOST_PRINTED_ROWS):
+        for broken in files.unparsable.toLocalIterator():
             log.error("%s cannot be parsed: %s", broken.batch_name, broken.error)
         return files.deliveries, files.rows, ingest_files(intake, files)
 
@@ -236,9 +280,6 @@ def _print(result: dict) -> ExitCode:
 
 
 def _print_rows(table: DataFrame) -> ExitCode:
-    rows = table.take(MOST_PRINTED_ROWS + 1)
-    for row in rows[:MOST_PRINTED_ROWS]:
+    for row in table.toLocalIterator():
         _print(row.asDict(recursive=True))
-    if len(rows) > MOST_PRINTED_ROWS:
-        _print({"rows_not_shown": table.count() - MOST_PRINTED_ROWS})
     return ExitCode.OK

@@ -104,6 +104,19 @@ def running(
     return joined.selectExpr(*map(quoted, rows.columns), *aliased(results))
 
 
+def numbered(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
+    """Add each row's position in the whole table, from 0, at the cost of one sort.
+
+    Every slice of the sorted rows counts off its own, and one row per slice says where it begins.
+    """
+    counters = {_SLICE: F.spark_partition_id(), "_counter": F.monotonically_increasing_id()}
+    sliced = materialize(rows.orderBy(*order).withColumns(counters))
+    slices = aggregate(sliced, [_SLICE], _first="min(_counter)", _size="count(*)")
+    shift = f"{sum_before('_size').over(window([], [_SLICE]))} - _first AS _shift"
+    shifted = sliced.join(F.broadcast(slices.selectExpr(_SLICE, shift)), _SLICE)
+    return shifted.selectExpr(*map(quoted, rows.columns), f"_counter + _shift AS {quoted(name)}")
+
+
 def _has_hot_group(rows: DataFrame, keys: Sequence[str]) -> bool:
     sizes = aggregate(rows, keys, _size="count(*)")
     largest, total = sizes.selectExpr("max(_size)", "sum(_size)").first()

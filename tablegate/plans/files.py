@@ -4,29 +4,36 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from tablegate.customers import CUSTOMERS
 from tablegate.functions.csv_text import split_fields
+from tablegate.functions.sql import NO_NUMBER, struct
 from tablegate.operators.curation import source_sequence
 from tablegate.operators.deliveries import ARRIVAL_ORDER, with_fingerprints, with_first_copy
+from tablegate.operators.file_profiles import profile_figures
 from tablegate.operators.records import parse
-from tablegate.operators.relational import keep_last, union_all
-from tablegate.operators.validation_reports import REPORT_SCHEMA, issue_list
-from tablegate.plans.inputs import Inputs
+from tablegate.operators.relational import aggregate, keep_last
+from tablegate.operators.validation import certify
+from tablegate.plans.inputs import INCOMING, Inputs, incoming_name, is_incoming_csv
 from tablegate.sources.csv_deliveries import CsvDeliveries
 from tablegate.sources.csv_reader import CsvFolder
 from tablegate.sources.csv_writer import write_csv
-from tablegate.sources.files import is_file_name, land_uploads, with_contents, write_files
-from tablegate.sources.filesystem import Location
+from tablegate.sources.landing import land_under_own_paths, land_uploads
 from tablegate.sources.scratch import materialize, scratch_folder
 from tablegate.sources.store import Store
-from tablegate.workspace.file_reports import ingest_files, list_unparsable, validate_files
+from tablegate.workspace.file_profiles import FILE_PROFILES, profile_files, with_written_profiles
+from tablegate.workspace.file_reports import (
+    ingest_files,
+    list_unparsable,
+    validate_files,
+    with_written_reports,
+)
 from tablegate.workspace.intake import Intake
+from tablegate.workspace.training_set import CURATED, CURATED_CSV, publish_csv
 
 EXPORT = "customers_csv"
 
-_INCOMING_CSV = r"\Aincoming/[^/]*\.csv\z"
+_FIRST_FIELD = f"{split_fields('text')}[0]"
 
 
 def validate_csv_files(
@@ -50,34 +57,38 @@ def ingest_folder_with_reports(
     A file that cannot be parsed gets neither a zone nor reports, and holds up no other. What is
     returned about the others is read back from the reports that were written.
     """
-    uploads = Inputs(spark, data_dir).table("csv_files").where(F.col("path").rlike(_INCOMING_CSV))
-    name = F.substring_index("path", "/", -1)
-    # Hadoop cannot open a file with a colon in its name.
-    landed_name = F.when(is_file_name(name) & ~name.contains(":"), name).otherwise(F.sha1(name))
-    latest = keep_last(uploads, ["path"], ["file_id"]).select(
-        "file_id", name.alias("batch_name"), landed_name.alias("path"), "content"
-    )
-    incoming = f"{scratch_folder(spark)}/incoming"
-    write_files(latest, incoming)
+    uploads = Inputs(spark, data_dir).table("csv_files").where(is_incoming_csv())
+    incoming = f"{scratch_folder(spark)}/{INCOMING}"
+    landed = land_uploads(keep_last(uploads, ["path"], ["file_id"]), incoming, incoming_name())
 
     intake = Intake(Store(spark, workspace), CUSTOMERS)
-    names = materialize(latest.selectExpr("file_id", "path AS name", "batch_name"))
-    files = intake.read_files(CsvFolder(spark, incoming), sent_as=names)
-    taken = materialize(ingest_files(intake, files).join(names, "batch_name"))
-
-    written = with_contents(
-        taken.where("error IS NULL"),
-        intake.store.root,
-        json="report_folder || '/' || json_report",
-        markdown="report_folder || '/' || markdown_report",
+    taken = ingest_files(intake, intake.read_files(CsvFolder(spark, incoming, "*.csv")))
+    numbered = taken.join(landed.selectExpr("file_id", "name AS batch_name"), "batch_name")
+    return with_written_reports(materialize(numbered), intake.store).select(
+        *("file_id", "status", "json_report", "markdown_report"),
+        *("row_count", "issue_list", "markdown"),
     )
-    report = F.from_json("json", StructType.fromDDL(REPORT_SCHEMA)["report"].dataType)
-    reported = written.withColumn("report", report).selectExpr(
-        *("file_id", "status", "json_report", "markdown_report", "report.row_count"),
-        f"{issue_list('report')} AS issue_list",
-        "markdown",
+
+
+def profile_csv_files(
+    spark: SparkSession, data_dir: str, workspace: str | None = None
+) -> DataFrame:
+    """Validate the latest upload of every path, and publish a named profile of each valid one.
+
+    Gives every figure of every profile, as read back from its file. An upload that is refused or
+    cannot be parsed has one row without a value, and its reason is listed in the workspace.
+    """
+    uploads = keep_last(Inputs(spark, data_dir).table("csv_files"), ["path"], ["file_id"])
+    store, landing = Store(spark, workspace), scratch_folder(spark)
+    files = CsvDeliveries.from_landed(land_under_own_paths(uploads, landing), landing, CUSTOMERS)
+    outcomes = profile_files(store, files, CUSTOMERS)
+    no_figure = struct({"column_name": "'*'", "statistic": "'row_count'", "value": NO_NUMBER})
+    return with_written_profiles(outcomes, store.folders(FILE_PROFILES)[0]).selectExpr(
+        "delivery_id AS file_id",
+        "substring_index(batch_name, '/', -1) AS dataset_name",
+        *("status", "profile.data_version", "report_name"),
+        f"inline(coalesce({profile_figures('profile')}, array({no_figure})))",
     )
-    return union_all([reported, taken.where("error IS NOT NULL").select("file_id", "status")])
 
 
 def read_csv_records(spark: SparkSession, data_dir: str, workspace: str | None = None) -> DataFrame:
@@ -97,14 +108,13 @@ def scan_csv_folder(spark: SparkSession, data_dir: str) -> DataFrame:
     Says where each source begins in that sequence. An unparsable file takes up no rows.
     """
     inputs = Inputs(spark, data_dir)
-    uploads, landing = inputs.table("csv_files"), scratch_folder(spark)
-    land_uploads(uploads, landing)
-    incoming = Location(spark, f"{landing}/incoming")
-    incoming.make_folder()
-    expected = uploads.where(F.col("path").rlike(_INCOMING_CSV))
-    names = expected.withColumn("path", F.substring_index("path", "/", -1))
-    folder = CsvFolder(spark, str(incoming), "*.csv")
-    files = CsvDeliveries.from_landed(names, folder, CUSTOMERS).files
+    landing = scratch_folder(spark)
+    landed = land_under_own_paths(inputs.table("csv_files"), landing)
+    listed = CsvFolder(spark, f"{landing}/{INCOMING}", "*.csv").files
+    found = landed.join(listed.selectExpr(f"'{INCOMING}/' || name AS name"), "name", "left_semi")
+    displaced = landed.where(is_incoming_csv()).where("name <> path")
+    sources = found.unionByName(displaced).withColumn("path", F.substring_index("path", "/", -1))
+    files = CsvDeliveries.from_landed(materialize(sources), landing, CUSTOMERS).files
     sizes = files.selectExpr("delivery_id", "batch_name", "record_count AS row_count")
     return source_sequence(inputs.baseline, sizes).selectExpr(
         "source_order", "batch_name AS file_name", "row_count", "first_row"
@@ -117,8 +127,29 @@ def export_customers_csv(
     """Publish the baseline as reproducible CSV, and return each record as it was written."""
     with Store(spark, workspace).folder(EXPORT) as folder:
         write_csv(Inputs(spark, data_dir).baseline, CUSTOMERS, folder)
-    records = CsvFolder(spark, folder).records().where("record_no > 0")
-    return records.selectExpr(f"{split_fields('text')}[0] AS customer_id", "text AS line")
+    records = CsvFolder(spark, folder, "*.csv").records().where("record_no > 0")
+    return records.selectExpr(f"{_FIRST_FIELD} AS customer_id", "text AS line")
+
+
+def publish_curated_csv(
+    spark: SparkSession, data_dir: str, workspace: str | None = None, records_per_file: int = 10_000
+) -> DataFrame:
+    """Publish the training table as CSV files whose names and bytes depend only on its values.
+
+    Describes each file from what is stored: its records, its outermost ids, its size and its hash.
+    """
+    store = Store(spark, workspace)
+    curated = materialize(Inputs(spark, data_dir).curated().select(CUSTOMERS.names))
+    manifest = publish_csv(store, certify(curated, CUSTOMERS, CURATED), CUSTOMERS, records_per_file)
+    records = CsvFolder(spark, store.folders(CURATED_CSV)[0], listed=manifest).records()
+    contents = aggregate(
+        records.where("record_no > 0").selectExpr("file AS name", f"{_FIRST_FIELD} AS id"),
+        ["name"],
+        row_count="count(*)",
+        first_customer_id="min(id)",
+        last_customer_id="max(id)",
+    )
+    return contents.join(manifest, "name").withColumnRenamed("name", "file_name")
 
 
 def file_data_versions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -140,7 +171,5 @@ def delivery_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _read_uploads(uploads: DataFrame) -> CsvDeliveries:
-    spark = uploads.sparkSession
-    landing = scratch_folder(spark)
-    land_uploads(uploads, landing)
-    return CsvDeliveries.from_landed(uploads, CsvFolder(spark, landing, recursive=True), CUSTOMERS)
+    landing = scratch_folder(uploads.sparkSession)
+    return CsvDeliveries.from_landed(land_uploads(uploads, landing), landing, CUSTOMERS)

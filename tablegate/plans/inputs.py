@@ -13,17 +13,31 @@ from tablegate.operators.metrics import usable
 from tablegate.operators.records import parse
 from tablegate.operators.requests import good_requests
 from tablegate.operators.validation import Certified, certify, judge, judge_and_fingerprint
+from tablegate.sources.files import is_file_name
 from tablegate.sources.scratch import materialize
 from tablegate.sources.tables import read_table
 
 PER_DELIVERY = ["delivery_id"]
 
+INCOMING = "incoming"
+
 
 def month_of(moment: str) -> Column:
     """The first day of a timestamp column's calendar month."""
     return F.trunc(moment, "month").alias("month")
 
 
+def is_incoming_csv() -> Column:
+    """Whether an upload's ``path`` is that of a CSV file directly in the incoming folder."""
+    return F.col("path").rlike(rf"\A{INCOMING}/[^/]*\.csv\z")
+
+
+def incoming_name() -> Column:
+    """Such an upload's own name, unless that is too long for a file system or holds a NUL."""
+    name = F.substring_index("path", "/", -1)
+    return F.when(is_file_name(name), name).otherwise(F.concat(F.sha1(name), F.lit(".csv")))
+
+
 class Inputs:
     """Properties scan a table. Methods derive a view, and may run Spark jobs to do so."""
 

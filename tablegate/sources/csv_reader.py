@@ -3,74 +3,71 @@
 Spark's CSV source applies one header to all files, numbers no rows and mends broken quotes, which
 is just what validation has to see. So files are read as text and cut into records here. A small
 file is cut in one piece. A large one is read in splits, as lines, and the lines of records with
-quoted line breaks are joined again, so that no task has to hold it.
+quoted line breaks are joined again, so that no task has to hold it. Files are read where they lie,
+whatever their names.
 """
 
 from __future__ import annotations
 
+from functools import cached_property
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablegate.functions import csv_text
 from tablegate.functions.sql import listed
-from tablegate.operators.relational import aggregate
+from tablegate.operators.relational import aggregate, union_all
 from tablegate.operators.running import group_sum, max_before, running, sum_before
 from tablegate.operators.skew import join_salted
-from tablegate.sources.files import copy_files, list_files
+from tablegate.sources.files import list_files, read_files, read_lines
 from tablegate.sources.filesystem import Location
-from tablegate.sources.scratch import materialize, scratch_folder
+from tablegate.sources.scratch import materialize
 
 WHOLE_FILE_BYTES_SETTING = "spark.tablegate.csv.wholeFileBytes"
 DEFAULT_WHOLE_FILE_BYTES = 32 * 1024 * 1024
 
-_FILE = "_metadata.file_path"
-_HIDDEN = r"\A(?:\.|_(?!metadata|common_metadata)[^=]*\z)"
 _LINE_ORDER = ["split", "line"]
 
 
 class CsvFolder:
-    """A file, or the files in a folder whose names match a glob ``pattern``."""
+    """A file, or the files in a folder that match a glob ``pattern`` or are ``listed`` already."""
 
     def __init__(
-        self, spark: SparkSession, path: str, pattern: str = "*", recursive: bool = False
+        self, spark: SparkSession, path: str, pattern: str = "*", listed: DataFrame | None = None
     ) -> None:
-        self._spark = spark
-        self._path = path
+        self._place = Location(spark, path)
         self._pattern = pattern
-        self._options = {"pathGlobFilter": pattern, "recursiveFileLookup": recursive}
-
-    def names_and_records(self) -> tuple[DataFrame, DataFrame]:
-        """The ``name`` of every file directly here, and all their ``records`` with that name.
+        self._listed = listed
 
-        Spark passes over files whose names begin with ``_`` or ``.``, so those are read from
-        copies in a scratch folder.
-        """
-        place = Location(self._spark, self._path)
-        files = materialize(list_files(place, self._pattern))
-        hidden = files.where(F.col("name").rlike(_HIDDEN))
-        escaped_name = F.replace(F.substring_index("file", "/", -1), F.lit("+"), F.lit("%2B"))
-        records = self.records().withColumn("name", F.url_decode(escaped_name))
-        if not hidden.isEmpty():
-            copies = scratch_folder(self._spark)
-            visible = hidden.withColumn("copy", F.concat(F.lit("-"), "name"))
-            copy_files(visible, place, Location(self._spark, copies))
-            copied = CsvFolder(self._spark, copies).records()
-            own_name = F.substr(F.url_decode(escaped_name), F.lit(2))
-            records = records.unionByName(copied.withColumn("name", own_name))
-        return files.select("name"), records
+    @cached_property
+    def files(self) -> DataFrame:
+        """A stored table with the ``name`` and ``size_bytes`` of every file."""
+        return list_files(self._place, self._pattern) if self._listed is None else self._listed
 
     def records(self) -> DataFrame:
-        """The ``text`` of every record by ``file`` and ``record_no``; the header is number 0."""
-        limit = self._spark.conf.get(WHOLE_FILE_BYTES_SETTING, str(DEFAULT_WHOLE_FILE_BYTES))
-        is_large = F.col("_metadata.file_size") > int(limit)
-        cut = f"posexplode({csv_text.split_records('string(content)')}) AS (record_no, text)"
-        files = self._spark.read.load(self._path, "binaryFile", **self._options)
-        records = files.where(~is_large).selectExpr(f"{_FILE} AS file", cut)
-        if files.where(is_large).isEmpty():
+        """The ``text`` of every record by ``file`` and ``record_no``; the header is number 0.
+
+        Every file also has one row without a record, with its ``sha256`` and any ``read_error``.
+        """
+        conf = self._place.spark.conf
+        limit = int(conf.get(WHOLE_FILE_BYTES_SETTING, str(DEFAULT_WHOLE_FILE_BYTES)))
+        is_large = F.col("size_bytes") > limit
+        records = _from_contents(read_files(self.files.where(~is_large), self._place, limit))
+        if self.files.where(is_large).isEmpty():
             return records
-        large = self._spark.read.text(self._path, lineSep="\n", **self._options).where(is_large)
-        lines = large.select(_FILE, "_metadata.file_size", "_metadata.file_block_start", "value")
-        return records.unionByName(_from_lines(lines.toDF("file", "file_size", "split", "text")))
+        large = materialize(read_files(self.files.where(is_large), self._place, limit))
+        lines = read_lines(large.where("read_error IS NULL"), self._place)
+        return union_all([records, _from_contents(large), _from_lines(lines)])
+
+
+def _from_contents(files: DataFrame) -> DataFrame:
+    texts = f"array_prepend({csv_text.split_records("coalesce(content, '')")}, string(NULL))"
+    return files.selectExpr("*", f"posexplode({texts}) AS (place, text)").selectExpr(
+        "name AS file",
+        "nullif(place - 1L, -1L) AS record_no",
+        "text",
+        *(f"IF(place = 0, {fact}, NULL) AS {fact}" for fact in ("sha256", "read_error")),
+    )
 
 
 def _from_lines(lines: DataFrame) -> DataFrame:

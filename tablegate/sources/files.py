@@ -1,34 +1,32 @@
-"""Individual files as rows, written, read and copied by the executors.
+"""Individual files as rows: listed, watched, read, digested and written by the executors.
 
-The tasks use nothing from this package, which therefore need not be installed where they run.
+A file's ``name`` is its path below a folder. Any name will do, whatever it begins with or holds.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from concurrent.futures import ThreadPoolExecutor
-from fnmatch import fnmatchcase
-from functools import cache
-from uuid import uuid4
+from functools import partial
 
-import pyarrow as pa
-from pyarrow.fs import FileSelector, FileSystem
-from pyarrow.fs import copy_files as copy_between
-from pyspark.sql import Column, DataFrame
+from pyspark import cloudpickle
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablegate.operators.relational import spread, with_columns
+from tablegate.sources import file_tasks
 from tablegate.sources.filesystem import Location
+from tablegate.sources.scratch import materialize
+
+cloudpickle.register_pickle_by_value(file_tasks)
 
 # Leaves room for an id and a suffix within the 255 bytes that file systems allow a name.
 _LONGEST_NAME = 180
 
-# Creating a small file is mostly waiting, above all on an object store.
-_OPEN_FILES_PER_TASK = 8
+# Opening a file takes about as long as reading this many bytes.
+_OPENING_BYTES = 64 << 10
 
 
 def safe_name(text: Column) -> Column:
-    """Percent-encode text into a name that every file system accepts.
+    """Percent-encode text into a name that every file system and every reader accepts.
 
     Only the suffix ``.csv`` is kept, because Spark would take some others for compression.
     """
@@ -40,117 +38,84 @@ def safe_name(text: Column) -> Column:
 
 def is_file_name(text: Column) -> Column:
     """Whether text can be the name of a file just as it is."""
-    return text.rlike(r"\A[^/\x00]+\z") & (F.octet_length(text) <= 255)
+    return text.rlike(r"\A(?!\.\.?\z)[^/\x00]+\z") & (F.octet_length(text) <= 255)
 
 
-def landing_path(file_id: Column, path: Column) -> Column:
-    """Where an upload is put: ``<its folders>/<file_id>_<its name>``.
+def list_files(folder: Location, pattern: str = "*") -> DataFrame:
+    """The ``name``, ``size_bytes`` and ``modified_ns`` of the matching files directly in a folder.
 
-    Paths come from senders. Encoded like this, none can leave the landing folder, hide from
-    Spark's listing or collide with another upload.
+    The location may also be a single file, or absent. The result is stored.
     """
-    parts = F.transform(F.split(path, "/"), safe_name)
-    folders = F.slice(parts, 1, F.size(parts) - 1)
-    visible = F.transform(folders, lambda name: F.regexp_replace(name, r"\A\.", "%2E"))
-    named = F.transform(visible, lambda name: F.when(name == "", "~").otherwise(name))
-    return F.concat_ws("/", named, F.concat_ws("_", file_id, F.element_at(parts, -1)))
-
-
-def landed_file_id(location: Column | str) -> Column:
-    """The id of the upload that was landed at a location."""
-    return F.substring_index(F.substring_index(location, "/", -1), "_", 1).cast("bigint")
+    listing = partial(file_tasks.list_folder, folder.arrow_uri(), pattern)
+    one_task = folder.spark.range(1, numPartitions=1)
+    return materialize(one_task.mapInArrow(listing, file_tasks.LISTING))
 
 
-def land_uploads(uploads: DataFrame, folder: str) -> None:
-    """Write each upload's ``content``, byte for byte, to its ``landing_path`` below a folder."""
-    place = landing_path(F.col("file_id"), F.col("path"))
-    write_files(uploads.select(place.alias("path"), "content"), folder)
+def watch_files(folder: Location, pattern: str = "*") -> DataFrame:
+    """A stream whose every micro-batch is all of ``list_files``, after any of that has changed."""
+    source = file_tasks.FolderSource
+    folder.spark.dataSource.register(source)
+    options = {"address": folder.arrow_uri(), "pattern": pattern}
+    return folder.spark.readStream.format(source.name()).options(**options).load()
 
 
-def write_files(files: DataFrame, folder: str) -> None:
-    """Write each row's ``content`` as UTF-8 to its relative ``path`` below a new folder.
+def read_files(files: DataFrame, folder: Location, largest_kept: int) -> DataFrame:
+    """The ``sha256`` and the ``content`` of files whose ``name`` and ``size_bytes`` are stored.
 
-    Spark's own writers choose their file names, so the tasks write through Arrow's file systems.
-    A file gets its name only when it is complete, which makes a repeated task harmless.
+    A file is read a block at a time, and has no content if it is beyond ``largest_kept`` bytes. One
+    that cannot be opened, has another size by now or is not UTF-8 has a ``read_error`` instead.
     """
-    location = Location(files.sparkSession, folder)
-    location.make_folder()
-    address = location.arrow_uri()
-
-    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        filesystem, root = FileSystem.from_uri(address)
-        make_folder = cache(filesystem.create_dir)
+    spark, listed = files.sparkSession, files.select("name", "size_bytes")
+    count, work = listed.selectExpr("count(*)", f"sum(size_bytes + {_OPENING_BYTES})").first()
+    tasks = max(spark.sparkContext.defaultParallelism, (work or 0) // _split_bytes(spark))
+    reading = partial(file_tasks.read_whole, folder.arrow_uri(), largest_kept)
+    return listed.repartition(max(min(tasks, count), 1)).mapInArrow(reading, file_tasks.CONTENTS)
 
-        def write_one(path: pa.StringScalar, content: pa.StringScalar) -> None:
-            target = f"{root}/{path.as_py()}"
-            parent = target.rpartition("/")[0]
-            draft = f"{parent}/.{uuid4().hex}"
-            make_folder(parent)
-            with filesystem.open_output_stream(draft) as stream:
-                stream.write(content.as_buffer())
-            filesystem.move(draft, target)
 
-        with ThreadPoolExecutor(_OPEN_FILES_PER_TASK) as pool:
-            for batch in batches:
-                list(pool.map(write_one, batch["path"], batch["content"]))
-                yield batch.select(["path"])
+def digest_files(folder: Location, pattern: str = "*") -> DataFrame:
+    """The ``name``, ``size_bytes`` and ``sha256`` of the files in a folder, however large."""
+    digested = read_files(list_files(folder, pattern), folder, largest_kept=0)
+    return digested.select("name", "size_bytes", "sha256")
 
-    spread(files.select("path", "content")).mapInArrow(write, "path string").count()
 
+def read_lines(files: DataFrame, folder: Location) -> DataFrame:
+    """The ``text`` of each line of listed files, which are shared out in ranges of bytes.
 
-def with_contents(files: DataFrame, folder: str, **paths: str) -> DataFrame:
-    """Add, under each name, the text of the file whose path below a folder an expression gives."""
-    address = Location(files.sparkSession, folder).arrow_uri()
-
-    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        filesystem, root = FileSystem.from_uri(address)
-
-        def read_one(path: str) -> str:
-            with filesystem.open_input_file(f"{root}/{path}") as file:
-                return file.read().decode()
+    Lines come in order within the ``split`` of their ``file``, which is where that range begins.
+    """
+    size = _split_bytes(files.sparkSession)
+    starts = f"explode(sequence(0L, size_bytes - 1, {size}L)) AS split"
+    splits = files.selectExpr("name AS file", "size_bytes AS file_size", starts)
+    most_tasks = files.sparkSession.conf.get("spark.sql.files.maxPartitionNum", None)
+    tasks = min(splits.count() + 1, int(most_tasks or 1 << 20))
+    reading = partial(file_tasks.read_lines, folder.arrow_uri(), size)
+    return splits.repartition(tasks).mapInArrow(reading, file_tasks.LINES)
 
-        with ThreadPoolExecutor(_OPEN_FILES_PER_TASK) as pool:
-            for batch in batches:
-                columns = dict(zip(batch.schema.names, batch.columns, strict=True))
-                columns |= {name: [*pool.map(read_one, batch[name].to_pylist())] for name in paths}
-                yield pa.RecordBatch.from_pydict(columns, batch.schema)
 
-    placed = with_columns(files, paths)
-    return placed.mapInArrow(read, placed.schema)
+def with_contents(files: DataFrame, folder: str, **names: str) -> DataFrame:
+    """Add, under each key, the text of the file below a folder that an expression names, if any."""
+    address, placed = Location(files.sparkSession, folder).arrow_uri(), with_columns(files, names)
+    return placed.mapInArrow(partial(file_tasks.read_texts, address, list(names)), placed.schema)
 
 
-def list_files(folder: Location, pattern: str) -> DataFrame:
-    """The ``name`` and ``path`` of the files in a folder whose names match, hidden ones included.
+def write_files(files: DataFrame, folder: str) -> DataFrame:
+    """Write each row's ``content`` as UTF-8 to its ``name``, and store its other columns."""
+    writing = partial(file_tasks.write_whole, _made(files.sparkSession, folder))
+    return materialize(spread(files).mapInArrow(writing, files.drop("content").schema))
 
-    One task lists the folder. ``path`` is below it, and empty if the location is itself a file.
-    """
-    address = folder.arrow_uri()
-
-    def listing(_: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        filesystem, root = FileSystem.from_uri(address)
-        found = [filesystem.get_file_info(root)]
-        if not found[0].is_file:
-            found = filesystem.get_file_info(FileSelector(root))
-        entries = [
-            {"name": file.base_name, "path": file.path.removeprefix(root)}
-            for file in found
-            if file.is_file and fnmatchcase(file.base_name, pattern)
-        ]
-        yield from pa.Table.from_pylist(entries).to_batches()
 
-    one_task = folder.spark.range(1, numPartitions=1)
-    return one_task.mapInArrow(listing, "name string, path string")
+def write_in_parts(parts: DataFrame, folder: str, heading: str) -> None:
+    """Write a file of any size per ``name``: a heading, then each ``text`` by its ``place``."""
+    ordered = parts.repartition("name").sortWithinPartitions("name", "place").select("name", "text")
+    writing = partial(file_tasks.write_in_parts, _made(parts.sparkSession, folder), heading)
+    ordered.mapInArrow(writing, "name string").write.format("noop").mode("append").save()
 
 
-def copy_files(files: DataFrame, source: Location, target: Location) -> None:
-    """Copy each file from its ``path``, as ``list_files`` gives it, to a ``copy`` in a folder."""
-    addresses = source.arrow_uri(), target.arrow_uri()
+def _made(spark: SparkSession, folder: str) -> str:
+    location = Location(spark, folder)
+    location.make_folder()
+    return location.arrow_uri()
 
-    def copy(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        (origin, old_root), (destination, new_root) = map(FileSystem.from_uri, addresses)
-        for batch in batches:
-            for path, name in zip(*batch.to_pydict().values(), strict=True):
-                copy_between(f"{old_root}{path}", f"{new_root}/{name}", origin, destination)
-            yield batch
 
-    files.select("path", "copy").mapInArrow(copy, "path string, copy string").count()
+def _split_bytes(spark: SparkSession) -> int:
+    return spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()

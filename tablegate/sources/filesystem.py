@@ -16,7 +16,9 @@ class Location:
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark
-        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(str(path))
+        # Hadoop would take what precedes a colon in a bare name for a scheme.
+        path = re.sub(r"\A(?=[^/]*:(?!/))", "./", str(path))
+        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
         self._fs = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def __str__(self) -> str:
@@ -32,11 +34,8 @@ class Location:
     def exists(self) -> bool:
         return self._fs.exists(self._path)
 
-    def names(self) -> list[str]:
-        """The sorted names directly in this folder; none if the folder is absent."""
-        if not self.exists():
-            return []
-        return sorted(status.getPath().getName() for status in self._fs.listStatus(self._path))
+    def is_file(self) -> bool:
+        return self._fs.isFile(self._path)
 
     def make_folder(self) -> None:
         self._fs.mkdirs(self._path)

@@ -16,10 +16,11 @@ from tablegate.sources.tables import read_table
 
 
 def csv_files_at(spark: SparkSession, path: str) -> CsvFolder:
-    """A ``.csv`` file, or those directly in a folder."""
-    if not _holds_csv(spark, path):
+    """A file, whatever its suffix, or the ``.csv`` files directly in a folder."""
+    found = CsvFolder(spark, path, "*" if Location(spark, path).is_file() else "*.csv")
+    if found.files.isEmpty():
         raise UnreadableInputError(f"there is no CSV file at {path}")
-    return CsvFolder(spark, path, "*.csv")
+    return found
 
 
 def holds_delivery_tables(spark: SparkSession, path: str) -> bool:
@@ -34,15 +35,12 @@ def read_delivery_tables(spark: SparkSession, path: str) -> tuple[DataFrame, Dat
 
 def read_typed(spark: SparkSession, path: str, contract: Contract) -> DataFrame:
     """One typed table, from Parquet or from CSV files. It still has to be validated."""
-    if not _holds_csv(spark, path):
+    found = CsvFolder(spark, path, "*.csv")
+    if found.files.isEmpty():
         return spark.read.parquet(path)
-    files = CsvDeliveries.from_folder(csv_files_at(spark, path), contract)
+    files = CsvDeliveries.from_folder(found, contract)
     if broken := files.unparsable.first():
         raise UnreadableInputError(f"{broken.batch_name} cannot be parsed: {broken.error}")
     if unfit := files.deliveries.where(f"NOT {header_fits('header', contract)}").first():
         raise InvalidDataError(f"the header of {unfit.batch_name} breaks the contract")
     return materialize(parse(files.rows, contract).select(contract.names))
-
-
-def _holds_csv(spark: SparkSession, path: str) -> bool:
-    return any(name.endswith(".csv") for name in Location(spark, path).names())

@@ -49,7 +49,7 @@ def start(
     progress = f"stream:{name}"
 
     def handle_once(batch: DataFrame, number: int) -> None:
-        if number <= store.note(progress, -1):
+        if number <= store.note(progress, -1) and not in_steps:
             # Stateful operators still have to see the rows, to get their state back.
             batch.write.format("noop").mode("append").save()
             return

@@ -1,5 +1,6 @@
 """The command line, from generated CSV files to answered requests."""
 
+import hashlib
 import json
 import os
 from pathlib import Path
@@ -63,13 +64,42 @@ def test_every_file_and_every_change_of_content_is_seen(tablegate, csv_file, tmp
     (tmp_path / "broken.csv").write_text('a,"b')
     rewritten(customers())
     expected = {"a.csv": "accepted", "_bad.csv": "rejected", "broken.csv": "error"}
-    assert statuses(tmp_path) == (2, expected)
+    for stem in ("_metadata", "export-2025-01-01T10:00"):
+        expected[csv_file(stem, customers()).name] = "accepted"
+    (tmp_path / "latin.csv").write_bytes("é".encode("latin-1"))
+    assert statuses(tmp_path) == (2, {**expected, "latin.csv": "error"})
     assert statuses(rewritten(spoiled(age=5))) == (1, {"a.csv": "rejected"})
 
     code, (restored,) = tablegate("ingest", rewritten(customers()))
     folder = Path(urlparse(restored["report_folder"]).path)
     assert {path.name for path in folder.iterdir()} == {"a.validation.json", "a.validation.md"}
     assert code == 0 and json.loads((folder / restored["json_report"]).read_text())["is_valid"]
+    digest = hashlib.sha256((tmp_path / "a.csv").read_bytes()).hexdigest()
+    assert restored["file_sha256"] == digest
+    assert tablegate("digest", tmp_path / "a.csv")[1][0]["sha256"] == digest
+
+
+def test_a_given_file_is_profiled_into_a_given_folder(tablegate, csv_file, tmp_path):
+    reports = "--reports", tmp_path / "reports"
+    code, (entry,) = tablegate("profile", path := csv_file("at 10:00", customers()), *reports)
+    assert (code, entry["report_name"]) == (0, "at 10:00.profile.json")
+    profile = json.loads((tmp_path / "reports" / entry["report_path"]).read_text())
+    assert profile["data_version"] == hashlib.sha256(path.read_bytes()).hexdigest()
+
+    code, (entry,) = tablegate("profile", csv_file("bad", spoiled(age=5, region="x")), *reports)
+    assert (code, entry["status"]) == (2, "refused")
+    assert entry["issue_codes"][:2] == ["invalid_category", "out_of_range"]
+    assert len(list((tmp_path / "reports").rglob("*.json"))) == 1
+
+
+def test_watching_a_folder_reports_only_what_is_new(tablegate, csv_file, tmp_path):
+    baseline = "--baseline", csv_file("baseline", customers(0, 100))
+    holdout = "--holdout", csv_file("holdout", customers(1000, 100))
+    (tmp_path / "in").mkdir()
+    csv_file("in/bad", spoiled(age=5))
+    code, (entry,) = tablegate("watch", tmp_path / "in", *baseline, *holdout)
+    assert (code, entry["batch_name"], entry["decision"]) == (1, "bad.csv", "rejected")
+    assert tablegate("watch", tmp_path / "in", *baseline, *holdout) == (0, [])
 
 
 def test_a_drifted_file_becomes_a_champion_that_answers_requests(
@@ -79,6 +109,9 @@ def test_a_drifted_file_becomes_a_champion_that_answers_requests(
     holdout = "--holdout", csv_file("holdout", customers(1000, 200))
     code, (outcome,) = tablegate("run", csv_file("new", drifted(300)), *baseline, *holdout)
     assert (code, outcome["status"], outcome["promotion_passed"]) == (0, "registered", True)
+    assert tablegate("drift", *baseline)[1][0]["drift_file"].endswith("/new.drift.json")
+    *files, _ = tablegate("export", "--records-per-file", 200)[1]
+    assert [file["name"] for file in files] == ["training-000000.csv", "training-000001.csv"]
     assert tablegate("models") == (0, [])
     assert tablegate("train")[1][0]["action"] == "reused"
     assert tablegate("register")[1][0]["version"] == 1

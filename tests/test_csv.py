@@ -1,17 +1,20 @@
 """Reading and writing CSV files. The corrupted files here are made up for the tests."""
 
 import csv
+import hashlib
 import json
 from pathlib import Path
 from random import Random
 from urllib.parse import urlparse
 
+import pytest
+
 from tablegate import CUSTOMERS, Contract, Field, Kind, Role
 from tablegate.plans.files import ingest_folder_with_reports
 from tablegate.sources.csv_deliveries import CsvDeliveries
 from tablegate.sources.csv_reader import CsvFolder
 from tablegate.sources.csv_writer import write_csv
-from tablegate.sources.files import land_uploads
+from tablegate.sources.landing import DISPLACED, land_under_own_paths, land_uploads
 from tablegate.sources.paths import read_typed
 from tablegate.sources.store import Store
 from tablegate.sources.tables import SCHEMAS
@@ -72,13 +75,15 @@ def test_a_written_table_is_sorted_reproducible_and_reads_back(spark, tmp_path):
     assert_same_rows(read_back.collect(), (record.values() for record in records))
 
 
-def test_uploads_land_byte_for_byte_and_never_outside_their_folder(spark, tmp_path):
-    paths = ["../up.csv", "/root.csv", "a/./b", "a", "a", "x" * 400, ""]
+@pytest.mark.parametrize("land", [land_uploads, land_under_own_paths])
+def test_uploads_land_byte_for_byte_and_never_outside_their_folder(spark, tmp_path, land):
+    paths = ["../up.csv", "/root.csv", "a/./b", "a", "a", "x" * 400, "", "b", "b/c", "d", "d"]
+    paths += [DISPLACED, f"{DISPLACED}/3_a", "e/", "nul\0"]
     uploads = [(number, path, f"\ufeff{number}\r\n") for number, path in enumerate(paths)]
-    land_uploads(stored(spark, uploads, SCHEMAS["csv_files"]), str(tmp_path / "landing zone"))
+    land(stored(spark, uploads, SCHEMAS["csv_files"]), str(tmp_path / "landing zone"))
     landed = [path for path in tmp_path.rglob("*") if path.is_file()]
     assert all(path.is_relative_to(tmp_path / "landing zone") for path in landed)
-    assert sorted(path.read_bytes().decode() for path in landed) == [row[2] for row in uploads]
+    assert sorted(path.read_bytes().decode() for path in landed) == sorted(r[2] for r in uploads)
 
 
 def test_each_parsable_file_gets_two_reports_and_the_others_a_reason(spark, store, tmp_path):
@@ -114,11 +119,37 @@ def test_a_last_cr_without_lf_is_data_in_a_file_of_any_size(spark, tmp_path, at_
 
 
 def test_uploads_are_read_whatever_their_folders_and_names(spark, tmp_path):
-    paths = [".csv/a.csv", "_x/.csv", "_SUCCESS"]
+    paths = [".csv/a.csv", "_x/.csv", "_SUCCESS", "10:00/_metadata", "plain.gz"]
     uploads = stored(spark, [(n, p, "a\n1") for n, p in enumerate(paths)], SCHEMAS["csv_files"])
-    land_uploads(uploads, str(tmp_path))
-    folder = CsvFolder(spark, str(tmp_path), recursive=True)
-    assert CsvDeliveries.from_landed(uploads, folder, THREE_TEXTS).rows.count() == len(paths)
+    landed = land_under_own_paths(uploads, str(tmp_path))
+    assert all((tmp_path / path).read_text() == "a\n1" for path in paths)
+    assert CsvDeliveries.from_landed(landed, str(tmp_path), THREE_TEXTS).rows.count() == len(paths)
+
+
+def test_files_of_any_name_are_read_in_place_and_a_bad_one_is_one_row(spark, tmp_path, at_any_size):
+    good = ["_metadata.csv", "_common_metadata.csv", ".a.csv", "2025-01-01T10:00.csv", "{*}?#.csv"]
+    contents = {name: f"a\né{name}\n".encode() for name in [*good, "gone.csv", "grows.csv"]}
+    contents["latin.csv"] = "a\né".encode("latin-1")
+    for name, content in contents.items():
+        (tmp_path / name).write_bytes(content)
+    (tmp_path / "folder.csv").mkdir()
+    folder = CsvFolder(spark, str(tmp_path), "*.csv")
+    assert folder.files.count() == len(contents)
+    (tmp_path / "gone.csv").unlink()
+    (tmp_path / "grows.csv").write_text("a\n" * 99)
+
+    parsed = CsvDeliveries.from_folder(folder, THREE_TEXTS)
+    digests = {name: hashlib.sha256(content).hexdigest() for name, content in contents.items()}
+    assert_same_rows(
+        parsed.files.select("batch_name", "error", "file_sha256").collect(),
+        [
+            *((name, None, digests[name]) for name in good),
+            ("latin.csv", "not_utf8", digests["latin.csv"]),
+            ("gone.csv", "unreadable", None),
+            ("grows.csv", "changed_while_read", None),
+        ],
+    )
+    assert sorted(row.a for row in parsed.rows.collect()) == sorted(f"é{name}" for name in good)
 
 
 def test_a_folder_of_uploads_is_routed_and_reported_once(spark, store, tmp_path):
@@ -132,6 +163,7 @@ def test_a_folder_of_uploads_is_routed_and_reported_once(spark, store, tmp_path)
         (6, "incoming/deeper/a.csv", good),
         (7, "incoming/a.CSV", good),
         (8, "incoming/12:00 [é]%2+.csv", good),
+        (9, "incoming/_metadata.csv", good),
     ]
     stored(spark, uploads, SCHEMAS["csv_files"]).write.parquet(f"{tmp_path}/csv_files.parquet")
     found = by_key(ingest_folder_with_reports(spark, str(tmp_path), store.root), "file_id")
@@ -145,9 +177,10 @@ def test_a_folder_of_uploads_is_routed_and_reported_once(spark, store, tmp_path)
         4: ("accepted", *reported(""), ""),
         5: ("error", None, None, None, None),
         8: ("accepted", *reported("12:00 [é]%2+"), ""),
+        9: ("accepted", *reported("_metadata"), ""),
     }
     assert all(text in found[3].markdown for text in ("allowed_region", r"value=a\|b\\", "1.0"))
     zones = Intake(Store(spark, store.root), CUSTOMERS)
-    assert [zones.zone(name).count() for name in ZONES] == [150, 50]
+    assert [zones.zone(name).count() for name in ZONES] == [200, 50]
     assert by_key(ingest_folder_with_reports(spark, str(tmp_path), store.root), "file_id") == found
     assert Store(spark, store.root).folders(VERDICTS) == zones.store.folders(VERDICTS)
