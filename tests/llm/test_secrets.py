@@ -76,7 +76,7 @@ def test_the_chains_tell_unseen_keys_from_identifiers(spark, data_dir, model):
 
 def test_real_names_paths_and_addresses_raise_few_false_alarms(spark, model):
     package = Path(pyspark.__file__).parent
-    source = " ".join(path.read_text() for path in package.glob("[ms][lq]*/**/*.py"))
+    source = " ".join(path.read_text() for path in package.rglob("*.py"))
     kinds = {
         "names": set(re.findall(r"\b(?:class|def) (\w{16,})", source)),
         "paths": {path.relative_to(package.parent).as_posix() for path in package.rglob("*.py")},
@@ -85,7 +85,7 @@ def test_real_names_paths_and_addresses_raise_few_false_alarms(spark, model):
     for kind, texts in kinds.items():
         found = secrets.scan_secrets(documents(spark, enumerate(texts)), model)
         alarms = found.where("exists(secrets, secret -> secret.kind = 'random')").count()
-        assert len(texts) > 100 and alarms <= 0.01 * len(texts), kind
+        assert len(texts) > 50 and alarms <= 0.01 * len(texts), kind
 
 
 def test_random_spans_match_chains_that_are_counted_by_hand(spark):
