@@ -84,3 +84,20 @@ WITH {CURATED}
 SELECT customer_id, source_batch, curated.churned = held.churned AS same_label,
     {each("curated.# = held.#", FEATURES, " AND ")} AS same_features
 FROM curated JOIN holdout_customers AS held USING (customer_id)"""
+
+REDELIVERY_CHANGES = f"""
+WITH {VERDICTS},
+moments AS (SELECT unnest(['first', 'all']) AS moment),
+seen AS (
+    SELECT 'first' AS moment, * FROM verdicts
+    QUALIFY row_number() OVER (PARTITION BY batch_name ORDER BY received_at, delivery_id) = 1
+    UNION ALL SELECT 'all', * FROM verdicts),
+{CURATED_AT},
+states AS (SELECT moment, customer_id, source_batch, ({RECORD}) AS record FROM curated_at)
+SELECT customer_id, CASE WHEN earlier.moment IS NULL THEN 'insert'
+    WHEN later.moment IS NULL THEN 'delete' WHEN earlier.record != later.record THEN 'update'
+    WHEN earlier.source_batch IS DISTINCT FROM later.source_batch THEN 'relabel' END AS action,
+    later.source_batch
+FROM (FROM states WHERE moment = 'first') earlier
+FULL JOIN (FROM states WHERE moment = 'all') later USING (customer_id)
+WHERE action IS NOT NULL"""

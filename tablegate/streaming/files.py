@@ -16,14 +16,15 @@ from pyspark.sql.streaming import StreamingQuery
 from tablegate.functions.sql import first_label
 from tablegate.operators.relational import keep_last, with_columns
 from tablegate.operators.retraining import NO_DRIFT, REJECTED, UNCHANGED, calls_for_training
+from tablegate.operators.running import running, sum_before
 from tablegate.session import concurrently
 from tablegate.sources.csv_reader import CsvFolder
 from tablegate.sources.file_tasks import LISTING
 from tablegate.sources.files import watch_files
 from tablegate.sources.filesystem import Location
-from tablegate.sources.scratch import materialize
+from tablegate.sources.scratch import materialize, scratch_scope
 from tablegate.sources.store import Store
-from tablegate.streaming.runner import start
+from tablegate.streaming.runner import batch_bytes, start
 from tablegate.workspace.file_reports import DRIFT_FILE_INDEX, UNPARSABLE_FILES, file_receipts
 from tablegate.workspace.lifecycle import Lifecycle, Outcome
 
@@ -71,12 +72,20 @@ class FileStream:
         return start(listings, store, "files", self._handle, every, in_steps=True)
 
     def _handle(self, listing: DataFrame) -> None:
-        store, intake = self.lifecycle.store, self.lifecycle.intake
+        """Work off what is new or changed, the oldest first, in groups of a bounded size."""
+        store = self.lifecycle.store
         listed = materialize(listing, reader=store.spark)
         seen = keep_last(store.read(SEEN_FILES, f"{LISTING}, turn bigint"), ["name"], ["turn"])
         touched = materialize(listed.join(seen, listed.columns, "left_anti"))
-        if touched.isEmpty():
-            return
+        queue = running(touched, [], ["modified_ns", "name"], ahead=sum_before("size_bytes"))
+        group_no = f"ahead DIV {batch_bytes(store.spark)} AS group"
+        grouped = materialize(queue.selectExpr("*", group_no))
+        for (group,) in grouped.select("group").distinct().orderBy("group").toLocalIterator():
+            with scratch_scope():
+                self._take(grouped.where(f"group = {group}").select(listed.columns))
+
+    def _take(self, touched: DataFrame) -> None:
+        store, intake = self.lifecycle.store, self.lifecycle.intake
         files = intake.read_files(CsvFolder(store.spark, self.folder, listed=touched))
         self.lifecycle.take_in(files.deliveries, materialize(files.rows))
 

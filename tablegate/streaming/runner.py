@@ -26,8 +26,11 @@ def read_inbox(spark: SparkSession, folder: str, schema: str | StructType) -> Da
     """The rows of the Parquet files that arrive in a folder, as a stream."""
     # By default a file is ignored if it was written a week before the newest one seen.
     reader = spark.readStream.schema(schema).option("maxFileAge", "36500d")
-    limit = spark.conf.get(BATCH_BYTES_SETTING, str(DEFAULT_BATCH_BYTES))
-    return reader.option("maxBytesPerTrigger", limit).parquet(folder)
+    return reader.option("maxBytesPerTrigger", batch_bytes(spark)).parquet(folder)
+
+
+def batch_bytes(spark: SparkSession) -> int:
+    return int(spark.conf.get(BATCH_BYTES_SETTING, str(DEFAULT_BATCH_BYTES)))
 
 
 def start(
