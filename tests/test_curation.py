@@ -2,6 +2,7 @@
 
 from dataclasses import replace
 from random import Random
+from types import SimpleNamespace
 
 import pytest
 
@@ -73,8 +74,12 @@ def test_the_history_equals_curating_after_every_step(spark, baseline, monkeypat
     changes = moves.collect()
 
     halfway = curated_by_hand(BASELINE, steps[:12]).values()
+    table = stored(spark, halfway, f"{CUSTOMERS.schema}, source_batch string")
     onward = history.History.onward_from(
-        stored(spark, halfway, f"{CUSTOMERS.schema}, source_batch string"),
+        SimpleNamespace(
+            lookup=lambda keys: table.join(keys, "customer_id", "left_semi"),
+            sources_of=lambda keys: rows.join(keys, "customer_id", "left_semi"),
+        ),
         baseline.table,
         with_columns(verdicts, {"step": "IF(step > 12, step, 0)"}),
         *(rows, CUSTOMERS, len(steps)),
