@@ -28,6 +28,13 @@ def test_a_document_that_is_read_twice_is_no_repeat(spark, data_dir, monkeypatch
     assert_same_bag(job(spark, data_dir).collect(), expected)
 
 
+@pytest.mark.parametrize("job", [plans.phrase_collocations, plans.sequence_packing])
+def test_a_document_that_is_read_twice_is_counted_once(spark, data_dir, monkeypatch, job):
+    expected = job(spark, data_dir).collect()
+    lose_first_attempts(monkeypatch)
+    assert_same_bag(job(spark, data_dir).collect(), expected)
+
+
 def test_the_files_of_lost_attempts_are_never_read(spark, data_dir, monkeypatch, tmp_path):
     expected = plans.token_id_files(spark, data_dir).collect()
     lose_first_attempts(monkeypatch)
