@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import json
 import os
-from functools import lru_cache
 from itertools import chain
 
 import numpy as np
@@ -56,12 +55,6 @@ class TextEncoder:
         return Texts(ids.tobytes(), 4 * offsets)
 
 
-@lru_cache(maxsize=1)
-def text_encoder(definition: bytes) -> TextEncoder:
-    """The encoder of this process, whose cache serves one task after the other."""
-    return TextEncoder(definition)
-
-
 def _sure_boundaries(texts: Texts) -> np.ndarray:
     """Where ASCII white space follows a character that is certainly not white space."""
     data = texts.data

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
-from functools import lru_cache
+from hashlib import sha256
 from itertools import chain, pairwise
 
 import numpy as np
@@ -14,15 +14,22 @@ from sentencepiece import SentencePieceProcessor
 from tablegate.llm.arrays import list_array, list_offsets, offsets_of
 from tablegate.llm.piece_model import normalizer_rules, without_normalizer
 from tablegate.llm.piece_normalizer import WORD_MARK, Normalizer
-from tablegate.llm.tasks import Columns, annotate, map_batches
+from tablegate.llm.tasks import Columns, annotate, kept_for_job, map_batches
 from tablegate.llm.texts import Texts
 from tablegate.llm.word_cache import WordCache, broadcast_file
 
-_ENCODED = "ids array<int>, starts array<int>, ends array<int>"
+_SPANS = "starts array<int>, ends array<int>"
+
+# The library cuts a word in a few microseconds, so only the frequent ones are worth their memory.
+_CACHED_WORDS = 60_000
 
 
 def encode_pieces(
-    docs: DataFrame, model_path: str, round_trip: bool = False, carry: Sequence[str] = ()
+    docs: DataFrame,
+    model_path: str,
+    round_trip: bool = False,
+    digest_spans: bool = False,
+    carry: Sequence[str] = (),
 ) -> DataFrame:
     """Each document's ``ids``, and the ``starts`` and ``ends`` of their bytes in its text.
 
@@ -30,16 +37,25 @@ def encode_pieces(
     text has only that. Spans follow each other without gaps. Where one source character gives
     several pieces, the last has its bytes and the others are empty, as is the span of the end id.
     With ``round_trip``, ``decoded`` is the text that the ids decode to.
+
+    The spans are three times the size of the text. With ``digest_spans``, ``spans_sha256`` takes
+    their place: the digest of each piece's start and end, as little-endian 32-bit integers.
     """
     model = broadcast_file(docs.sparkSession, model_path)
     normalizer_rules(model.value)
 
     def compute(texts: Texts, _: pa.RecordBatch) -> Columns:
-        codec = _codec(model.value)
-        columns = codec.encode(texts)
-        return {**columns, "decoded": codec.decode(columns["ids"])} if round_trip else columns
+        codec = kept_for_job(PieceCodec, model.value)
+        columns = dict(codec.encode(texts))
+        if round_trip:
+            columns["decoded"] = codec.decode(columns["ids"])
+        if digest_spans:
+            columns["spans_sha256"] = _span_digests(columns["starts"], columns["ends"])
+        return columns
 
-    return annotate(docs, compute, _ENCODED + ", decoded string" * round_trip, carry)
+    spans = "spans_sha256 string" if digest_spans else _SPANS
+    schema = f"ids array<int>, {spans}{', decoded string' * round_trip}"
+    return annotate(docs, compute, schema, carry)
 
 
 def decode_pieces(encoded: DataFrame, model_path: str) -> DataFrame:
@@ -48,7 +64,8 @@ def decode_pieces(encoded: DataFrame, model_path: str) -> DataFrame:
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for batch in batches:
-            yield {"doc_id": batch["doc_id"], "text": _codec(model.value).decode(batch["ids"])}
+            texts = kept_for_job(PieceCodec, model.value).decode(batch["ids"])
+            yield {"doc_id": batch["doc_id"], "text": texts}
 
     return map_batches(encoded.select("doc_id", "ids"), work, "doc_id bigint, text string")
 
@@ -64,7 +81,7 @@ class PieceCodec:
         sizes = (1 if self._library.is_byte(i) else len(p.encode()) for i, p in enumerate(pieces))
         self._sizes = np.fromiter(sizes, np.int32)
         self._within_words = not any("▁" in piece.lstrip("▁") for piece in pieces)
-        self._cache = WordCache(self._encode_words)
+        self._cache = WordCache(self._encode_words, _CACHED_WORDS)
 
     def encode(self, texts: Texts) -> Columns:
         aligned = self._normalizer.normalize(texts)
@@ -105,6 +122,6 @@ class PieceCodec:
         return Texts(flat.tobytes(), 4 * offsets_of(np.fromiter(map(len, rows), np.int64)))
 
 
-@lru_cache(maxsize=1)
-def _codec(model: bytes) -> PieceCodec:
-    return PieceCodec(model)
+def _span_digests(starts: pa.Array, ends: pa.Array) -> list[str]:
+    spans = np.stack([starts.flatten(), ends.flatten()], axis=1).astype("<i4")
+    return [sha256(spans[start:end]).hexdigest() for start, end in pairwise(list_offsets(starts))]

@@ -39,6 +39,7 @@ PIECE_DIGESTS = (
     "bigint(size(ids)) AS n_tokens",
     "sha2(array_join(CAST(ids AS array<string>), ' '), 256) AS ids_sha256",
     "sha2(decoded, 256) AS decoded_sha256",
+    "spans_sha256",
 )
 
 
@@ -134,10 +135,11 @@ def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 def piece_round_trip(
     spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
 ) -> DataFrame:
-    """Each document's number of SentencePiece ids, and digests of them and of their decoding."""
+    """Each document's number of SentencePiece ids, and digests of them, their text and spans."""
     docs = read_table(spark, data_dir, "documents")
     model = tokenizer_file(PIECE_MODEL, tokenizer_dir)
-    return encode_pieces(docs, model, round_trip=True).selectExpr("doc_id", *PIECE_DIGESTS)
+    encoded = encode_pieces(docs, model, round_trip=True, digest_spans=True)
+    return encoded.selectExpr("doc_id", *PIECE_DIGESTS)
 
 
 def token_id_files(

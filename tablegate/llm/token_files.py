@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 
 from tablegate.errors import StoreError, UnreadableInputError
 from tablegate.llm.arrays import binary_array, offsets_of
-from tablegate.llm.byte_bpe import TextEncoder, text_encoder
-from tablegate.llm.tasks import Columns, chunks, keyed, map_batches
+from tablegate.llm.byte_bpe import TextEncoder
+from tablegate.llm.tasks import Columns, chunks, kept_for_job, keyed, map_batches
 from tablegate.llm.token_frames import Frame, decode_frame, encode_frame
 from tablegate.llm.word_cache import broadcast_file
 from tablegate.operators.running import running, sum_before
@@ -53,7 +53,8 @@ def write_token_files(
     address, definition = location.arrow_uri(), broadcast_file(docs.sparkSession, tokenizer_path)
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        frames = _frames(batches, text_encoder(definition.value), end_id, frame_tokens)
+        encoder = kept_for_job(TextEncoder, definition.value)
+        frames = _frames(batches, encoder, end_id, frame_tokens)
         if first := next(frames, None):
             yield _write_part(chain([first], frames), address, TaskContext.get().partitionId())
 

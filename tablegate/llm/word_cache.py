@@ -24,17 +24,24 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
     return f"{folder or os.environ['TOKENIZER_DIR']}/{name}"
 
 
+def read_file(spark: SparkSession, path: str) -> bytes:
+    """The bytes of a vocabulary file, given by a local path or a URI."""
+    return (Location(spark, path) if ":/" in path else Path(path)).read_bytes()
+
+
 def broadcast_file(spark: SparkSession, path: str) -> Broadcast:
-    """Send the bytes of a vocabulary file, given by a local path or a URI, to the executors."""
-    source = Location(spark, path) if ":/" in path else Path(path)
-    return spark.sparkContext.broadcast(source.read_bytes())
+    """Send the bytes of a vocabulary file to the executors."""
+    return spark.sparkContext.broadcast(read_file(spark, path))
 
 
 class WordCache:
     """Remembers what ``encode`` returns for each word: its ids, as the bytes of 32-bit integers."""
 
-    def __init__(self, encode: Callable[[Texts], Iterable[bytes]]) -> None:
+    def __init__(
+        self, encode: Callable[[Texts], Iterable[bytes]], most_words: int | None = None
+    ) -> None:
         self._encode = encode
+        self._most_words = most_words
         self._known: dict[bytes, bytes] = {}
 
     def ids_of(self, words: Texts) -> tuple[np.ndarray, np.ndarray]:
@@ -48,9 +55,9 @@ class WordCache:
             ids[place] = found
             if len(distinct[place]) <= _LONGEST_CACHED_WORD:
                 self._known[distinct[place]] = found
-        if len(self._known) > CACHED_WORDS:
+        if len(self._known) > (most_words := self._most_words or CACHED_WORDS):
             # Frequent words turn up early, so the latest arrivals are the ones to forget.
-            for _ in range(len(self._known) - CACHED_WORDS * 3 // 4):
+            for _ in range(len(self._known) - most_words * 3 // 4):
                 self._known.popitem()
         packed = Texts.of(pa.array(ids, pa.large_binary()).take(encoded.indices))
         return np.frombuffer(packed.raw, np.int32), packed.offsets // 4

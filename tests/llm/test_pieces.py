@@ -1,6 +1,9 @@
 """Ids, spans and decoding against the sentencepiece library."""
 
+import hashlib
+import struct
 from functools import cache
+from itertools import accumulate
 from pathlib import Path
 
 import pytest
@@ -82,4 +85,11 @@ def test_odd_rows_round_trip_and_their_spans_cover_the_text(spark):
 
 def test_the_job_matches_the_library(spark, data_dir):
     result = plans.piece_round_trip(spark, data_dir)
-    assert_same_bag(result.collect(), piece_digests(stored_rows(data_dir)))
+    assert_same_bag(result.drop("spans_sha256").collect(), piece_digests(stored_rows(data_dir)))
+
+    library, texts = SentencePieceProcessor(model_file=MODEL), dict(stored_rows(data_dir))
+    for doc_id, digest in result.select("doc_id", "spans_sha256").collect():
+        places = [0, *accumulate(len(letter.encode()) for letter in texts[doc_id])]
+        spans = [*library.encode_as_offset_mapping(texts[doc_id])["offsets"], (-1, -1)]
+        packed = b"".join(struct.pack("<2i", places[start], places[end]) for start, end in spans)
+        assert digest == hashlib.sha256(packed).hexdigest()

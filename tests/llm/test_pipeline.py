@@ -45,7 +45,7 @@ def test_every_stage_takes_effect(spark, empty_data_dir, tmp_path):
     }
     for name, table in tables.items():
         table.write.parquet(str(tmp_path / f"{name}.parquet"))
-    result = corpus_pipeline.run(spark, str(tmp_path)).drop("ids")
+    result = corpus_pipeline.run(spark, str(tmp_path)).drop("ids", "spans_sha256")
     expected = [rows[0], (2, prose(2, 80)), (5, f"{long_text} .")]
     assert_same_bag(result.collect(), piece_digests(expected))
 
@@ -100,6 +100,11 @@ def test_a_stopped_run_resumes_until_an_input_changes(
         start(without(1), stop)
     assert start(stop, without(2)) == start(stop, stop) == [2, 1]
 
+    # This tokenizer model is made up for the test.
+    Path(three_documents, corpus_pipeline.PIECE_MODEL).write_text("another model")
+    monkeypatch.setenv("TOKENIZER_DIR", three_documents)
+    assert start(stop, without(9)) == [2, 2]
+
     documents(spark, [(4, "four")]).write.parquet(f"{three_documents}/documents.parquet", "append")
     assert start(without(1), without(2)) == [3, 2]
     assert_same_bag(Store(spark, store.root).read("second").collect(), [(3, "three"), (4, "four")])

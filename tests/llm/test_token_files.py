@@ -16,7 +16,15 @@ from tablegate.llm import plans, simple8b, word_cache
 from tablegate.llm.byte_bpe import TextEncoder
 from tablegate.llm.token_files import read_token_files, write_token_files
 from tablegate.llm.word_cache import tokenizer_file
-from tests.llm.corpus import ODD_ROWS, assert_same_bag, documents, prose, stored_rows, texts_of
+from tests.llm.corpus import (
+    ODD_ROWS,
+    assert_same_bag,
+    documents,
+    prose,
+    stored_rows,
+    texts_of,
+    with_clashing_columns,
+)
 
 TOKENIZER = tokenizer_file(plans.BYTE_BPE)
 
@@ -75,7 +83,8 @@ def test_a_full_cache_forgets_words_and_stays_right(monkeypatch):
 def test_odd_rows_come_back_in_order_from_many_files(spark, tmp_path, at_any_size):
     rows = [(i * 37 % 101, prose(i, 5 * i)) for i in range(101)] + ODD_ROWS
     folder = str(tmp_path / "token files")
-    write_token_files(documents(spark, rows), folder, TOKENIZER, end_id=0, frame_tokens=100)
+    docs = with_clashing_columns(documents(spark, rows))
+    write_token_files(docs, folder, TOKENIZER, end_id=0, frame_tokens=100)
     found = sorted(read_token_files(spark, folder).collect(), key=lambda row: row.start)
     assert [row.doc_id for row in found] == sorted(i for i, _ in rows if i is not None) + [None] * 3
     assert [row.start for row in found] == [0, *np.cumsum([row.n_tokens for row in found])[:-1]]
