@@ -14,6 +14,7 @@ from __future__ import annotations
 import json
 from argparse import ArgumentParser
 from collections.abc import Callable, Sequence
+from hashlib import sha256
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,7 +25,7 @@ from tablegate.llm.line_dedup import dedup_lines
 from tablegate.llm.pieces import encode_pieces
 from tablegate.llm.plans import PIECE_DIGESTS, PIECE_MODEL, line_model
 from tablegate.llm.quality import judge_quality
-from tablegate.llm.word_cache import tokenizer_file
+from tablegate.llm.word_cache import read_file, tokenizer_file
 from tablegate.session import get_session
 from tablegate.sources.scratch import materialize_result, scratch_scope
 from tablegate.sources.store import Store
@@ -59,8 +60,8 @@ def remove_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str)
 
 
 def encode_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The SentencePiece ``ids`` of each document, with digests of them and of their decoding."""
-    encoded = encode_pieces(docs, tokenizer_file(PIECE_MODEL), round_trip=True)
+    """The SentencePiece ``ids`` of each document, with digests of them, their text and spans."""
+    encoded = encode_pieces(docs, tokenizer_file(PIECE_MODEL), round_trip=True, digest_spans=True)
     return encoded.selectExpr("doc_id", *PIECE_DIGESTS, "ids")
 
 
@@ -84,11 +85,14 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 def publish(store: Store, sf_dir: str) -> None:
     """Like ``run``, but keep each result in a store, under the name of its stage.
 
-    Stages that the store already has are skipped, unless an input file has changed since.
+    Stages that the store already has are skipped, unless an input file has changed since. Another
+    tokenizer model repeats only the last.
     """
     spark = store.spark
     versions = {name: _files_version(spark, f"{sf_dir}/{name}.parquet") for name in INPUT_TABLES}
     store.adopt("corpus_inputs", versions, [name for name, _ in STAGES])
+    model_version = sha256(read_file(spark, tokenizer_file(PIECE_MODEL))).hexdigest()
+    store.adopt("corpus_tokenizer", model_version, [STAGES[-1][0]])
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
         if name not in store:
