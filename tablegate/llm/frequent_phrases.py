@@ -16,7 +16,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import count
+from itertools import batched, count
 
 import numpy as np
 import pyarrow as pa
@@ -47,6 +47,10 @@ _LENIENCY = 0.8
 _DRAWS = 1 << 32
 _FEWEST_FILTER_KEYS = 1 << 12
 
+_PACKET = "lang string, shard int, count bigint, phrases string"
+_CHUNKS_PER_TALLY = 6
+_SHARDS_PER_TASK = 16
+
 _EVERYTHING = BloomFilter(~np.zeros(1, np.uint64))
 
 
@@ -94,14 +98,14 @@ class _Wording:
 
     def __init__(self, texts: Texts, languages: pa.Array) -> None:
         self.words = texts.lowered().words(_IS_LETTER)
-        self._languages, self._rows = languages.cast(pa.large_binary()), owners(self.words.offsets)
+        self._languages, self._rows = languages.cast(pa.binary()), owners(self.words.offsets)
         opens = np.zeros(len(self.words) + 1, bool)
         opens[np.searchsorted(self.words.starts, np.flatnonzero(texts.flags(_IS_BREAK)))] = True
         opens[self.words.offsets] = True
         self._is_followed = ~opens[1:-1]
         seeds = np.fromiter(map(xxh3_64_intdigest, self._languages.to_pylist()), np.uint64)
         self._hashes = [mixed(chained(seeds[self._rows], word_hashes(self.words)))]
-        self._spellings = self.words.contents()
+        self._spellings = self.words.contents().cast(pa.binary())
 
     def hashes(self, size: int) -> np.ndarray:
         while (known := len(self._hashes)) < size:
@@ -117,22 +121,35 @@ class _Wording:
             proposed[due] = proposal.holds(self.hashes(size)[due])
             due = proposed[:-1] & proposed[1:] & self._is_followed[size - 1 :]
 
-    def keys(self, places: np.ndarray, size: int) -> pa.Array:
-        """The phrases that begin at these words, each followed by a line feed and its language."""
+    def phrases(self, places: np.ndarray, size: int, shards: int) -> pa.Table:
+        """The ``lang``, ``shard`` and text of each ``phrase`` that begins at one of these words."""
         words = (self._spellings.take(places + step) for step in range(size))
-        return self._with_language(_joined(b" ", *words), self._rows[places])
+        columns = {
+            "lang": self._languages.take(self._rows[places]),
+            "shard": (self.hashes(size)[places] % shards).astype(np.int32),
+            "phrase": pc.binary_join_element_wise(*words, b" "),
+        }
+        return pa.table(columns)
 
-    def empty_phrases(self) -> pa.Array:
-        """The key of the empty phrase of each text."""
-        rows = np.arange(len(self._languages))
-        return self._with_language(pa.scalar(b"", pa.large_binary()), rows)
+    def empty_phrases(self) -> Columns:
+        """For each language, the packet that counts the empty phrase once for every word."""
+        texts = pa.table({"lang": self._languages, "words": self.words.counts()})
+        totals = texts.group_by("lang", use_threads=False).aggregate([("words", "sum")])
+        lang, words = (totals[name].combine_chunks() for name in ("lang", "words_sum"))
+        return {"lang": lang, "shard": [0] * len(lang), "count": words, "phrases": [""] * len(lang)}
 
-    def _with_language(self, phrases: pa.Array | pa.Scalar, rows: np.ndarray) -> pa.Array:
-        return _joined(b"\n", phrases, self._languages.take(rows))
 
+def _packets(occurrences: pa.Table) -> Columns:
+    """Count phrases, and join those of one language, shard and count into one row, line by line.
 
-def _joined(separator: bytes, *columns: pa.Array) -> pa.Array:
-    return pc.binary_join_element_wise(*columns, pa.scalar(separator, pa.large_binary()))
+    A row of its own for each would double the bytes that are shuffled.
+    """
+    tallies = occurrences.group_by(occurrences.column_names, use_threads=False)
+    counted = tallies.aggregate([([], "count_all")]).rename_columns({"count_all": "count"})
+    labels = ["lang", "shard", "count"]
+    packets = counted.group_by(labels, use_threads=False).aggregate([("phrase", "list")])
+    columns = {name: packets[name].combine_chunks() for name in packets.column_names}
+    return {**columns, "phrases": pc.binary_join(columns["phrase_list"], b"\n")}
 
 
 def _proposal(texts: DataFrame, mining: Mining) -> BloomFilter:
@@ -154,28 +171,28 @@ def _counted(
 ) -> DataFrame:
     """Count a proposal and its border, but for what an ``earlier`` proposal has had counted."""
     shared = texts.sparkSession.sparkContext.broadcast((proposal, earlier))
+    shards = _SHARDS_PER_TASK * int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         current, previous = shared.value
-        for chunk_texts, chunk in chunks(batches):
-            wording = _Wording(chunk_texts, chunk["lang"])
-            due = wording.within_border(current)
-            if previous is None:
-                yield {"key": wording.empty_phrases(), "count": wording.words.counts()}
-            else:
-                due = map(np.greater, due, wording.within_border(previous))
-            for size in range(1, longest + 1):
-                tally = wording.keys(np.flatnonzero(next(due)), size).value_counts()
-                yield {"key": tally.field("values"), "count": tally.field("counts")}
-
-    tallies = map_batches(texts.select("lang", "text"), work, "key string, count bigint")
-    frequent = aggregate(tallies, ["key"], count="sum(count)").where(f"count >= {least}")
-    phrases = frequent.selectExpr("*", r"substring_index(key, '\n', 1) AS phrase").selectExpr(
-        "substr(key, length(phrase) + 2) AS lang",
-        "phrase",
-        "IF(phrase = '', 0, size(split(phrase, ' '))) AS n_words",
-        "count",
-    )
+        for group in batched(chunks(batches), _CHUNKS_PER_TALLY):
+            found: dict[int, list[pa.Table]] = {size: [] for size in range(1, longest + 1)}
+            for wording in (_Wording(own, chunk["lang"]) for own, chunk in group):
+                due = wording.within_border(current)
+                if previous is None:
+                    yield wording.empty_phrases()
+                else:
+                    due = map(np.greater, due, wording.within_border(previous))
+                for size, tables in found.items():
+                    tables.append(wording.phrases(np.flatnonzero(next(due)), size, shards))
+            while found:
+                yield _packets(pa.concat_tables(found.popitem()[1]))
+
+    packets = map_batches(texts.select("lang", "text"), work, _PACKET).repartition("shard")
+    tallies = packets.selectExpr("*", r"explode(split(phrases, '\n')) AS phrase")
+    totals = aggregate(tallies, ["shard", "lang", "phrase"], count="sum(count)")
+    n_words = "IF(phrase = '', 0, size(split(phrase, ' '))) AS n_words"
+    phrases = totals.where(f"count >= {least}").selectExpr("lang", "phrase", n_words, "count")
     try:
         return materialize(phrases)
     finally:
