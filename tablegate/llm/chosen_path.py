@@ -5,6 +5,9 @@ bucket samples one or two columns of the sketch, and every token there gets a ch
 the sets that share it. Columns are sampled at such a rate that two sets at the threshold are
 expected to meet in one child, while less similar sets soon part. A bucket that has become small,
 or whose sets are so alike that splitting would not part them, is compared by brute force.
+
+A huge family of near copies would fill such a bucket in every run. So families are settled once,
+beforehand, and a run then only adds the strangers that it meets in a family's bucket.
 """
 
 from __future__ import annotations
@@ -23,8 +26,8 @@ from tablegate.llm.arrays import mixed
 from tablegate.llm.components import component_labels
 from tablegate.llm.shingles import SKETCH_SIZE
 from tablegate.llm.tasks import Columns, map_batches, whole_groups
-from tablegate.operators.relational import aggregate, union_all
-from tablegate.operators.skew import join_salted
+from tablegate.operators.relational import aggregate, union_all, with_columns
+from tablegate.operators.skew import hinted, join_salted
 from tablegate.sources.scratch import materialize, materialize_result
 
 # The first runs are enough for paths of this length. More follow if a path was longer.
@@ -76,69 +79,105 @@ def candidate_groups(sets: DataFrame, search: Search) -> DataFrame:
     """Overlapping groups of sets, such that a similar pair shares one with the target recall.
 
     ``sets`` is a stored table of ``set_id`` and ``sketch``. The result has a row for each ``group``
-    and ``set_id`` in it, with the group's least set as its ``leader``.
+    and ``set_id`` in it, with one of the group's sets as its ``leader``. Unless it ``is_dense``, a
+    group is no larger than a small bucket.
     """
-    found, done, depths = [], 0, [_EXPECTED_DEPTH]
+    families = materialize_result(lambda: _families(sets, search))
+    settled = sets.select("set_id", "sketch").join(hinted(families), "set_id", "left")
+    found, done, depths = [_dense_group(families, "family", "family")], 0, [_EXPECTED_DEPTH]
     while (needed := search.runs_for(max(depths))) > done:
-        runs = partial(_run, sets, search, range(done, needed), depths)
+        runs = partial(_run, settled, search, range(done, needed), depths)
         found.append(materialize_result(runs))
         done = needed
     return union_all(found)
 
 
+def _families(sets: DataFrame, search: Search) -> DataFrame:
+    """The ``family`` of each set that shares its last token with a dense bucket of others."""
+    buckets = sets.selectExpr("set_id", "sketch", f"sketch[{SKETCH_SIZE - 1}] AS path")
+    sizes = aggregate(buckets, ["path"], size="count(*)")
+    crowded = materialize(sizes.where(f"size > {search.small_bucket}"))
+    if crowded.isEmpty():
+        return sets.selectExpr("set_id", "set_id AS family").limit(0)
+    members = materialize(join_salted(buckets, crowded, ["path"], sizes=crowded, salt="set_id"))
+    dense = materialize(_large_buckets(members, search).where("is_dense"))
+    in_dense = join_salted(members.drop("size"), dense, ["path"], sizes=crowded, salt="set_id")
+    return aggregate(in_dense, ["set_id"], family="min(leader)")
+
+
 def _run(sets: DataFrame, search: Search, runs: range, depths: list[int]) -> DataFrame:
     """Carry out some runs side by side, a level at a time, and note how deep they went."""
-    buckets, small, dense = _first_level(sets, search, runs), [], []
+    buckets, strangers = _first_level(sets, search, runs)
+    small, dense = [buckets.where(f"size <= {search.small_bucket}").drop("size")], [strangers]
+    buckets = buckets.where(f"size > {search.small_bucket}").drop("size")
     for depth in count(1):
         large = materialize(_large_buckets(buckets, search))
-        kinds = {row.is_dense for row in large.select("is_dense").distinct().collect()}
+        kinds = large.selectExpr("collect_set(is_dense)").first()[0]
         if not kinds:
             small.append(buckets)
             break
-        marked = join_salted(buckets, large, ["path"], sizes=large, how="left", salt="set_id")
+        marked = materialize(join_salted(buckets, large, ["path"], large, "left", salt="set_id"))
         small.append(marked.where("is_dense IS NULL").select(*buckets.columns))
-        dense.append(marked.where("is_dense").selectExpr("path AS group", "leader", "set_id"))
+        dense.append(_dense_group(marked.where("is_dense"), "path", "leader"))
         if all(kinds):
             break
-        buckets = materialize(_split(marked.where("NOT is_dense"), search.threshold))
+        sparse = marked.where("NOT is_dense").select(*buckets.columns)
+        buckets = materialize(_split(sparse, search.threshold))
     depths.append(depth)
     leaves = union_all(small).repartition("path").sortWithinPartitions("path", "set_id")
     compare = partial(_alike_in_buckets, least_agreement=search.least_agreement)
     alike = map_batches(leaves, compare, "group bigint, leader bigint, set_id bigint")
-    return union_all([alike, *dense]).distinct()
+    return union_all([alike.selectExpr("*", "false AS is_dense"), *dense]).distinct()
+
 
+def _first_level(sets: DataFrame, search: Search, runs: range) -> tuple[DataFrame, DataFrame]:
+    """The children of the roots that no family rules, and the strangers in the others.
 
-def _first_level(sets: DataFrame, search: Search, runs: range) -> DataFrame:
-    """The children of the roots. Most hold one set, and go before any sketch is shuffled."""
+    Most children hold one set or one family, and go before any sketch is shuffled.
+    """
     every_run = f"explode(sequence({runs.start}L, {runs.stop - 1}L)) AS path"
-    roots = sets.selectExpr("set_id", "sketch", every_run, "NULL AS size")
-    paths = _split(roots, search.threshold).select("path", "set_id")
-    shared = materialize(aggregate(paths, ["path"], size="count(*)").where("size > 1"))
-    members = join_salted(paths, shared, ["path"], sizes=shared, salt="set_id")
-    sketched = members.join(sets.select("set_id", "sketch"), "set_id")
-    return materialize(sketched.selectExpr("path", "set_id", "sketch", "size AS at_most"))
+    paths = _split(sets.selectExpr("*", every_run), search.threshold).drop("sketch")
+    rules = f"count(family) >= IF(count(*) > {search.small_bucket}, count(*) / 2, count(*))"
+    ruler = f"IF({rules} AND min(family) = max(family), min(family), NULL)"
+    shared = materialize(aggregate(paths, ["path"], size="count(*)", ruler=ruler).where("size > 1"))
+    met = join_salted(paths, shared, ["path"], sizes=shared, salt="set_id")
+    unsettled = met.where("ruler IS NULL OR family IS NULL")
+    sketched = materialize(unsettled.join(sets.select("set_id", "sketch"), "set_id"))
+    free = sketched.where("ruler IS NULL").select("path", "set_id", "sketch", "size")
+    return free, _dense_group(sketched.where("ruler IS NOT NULL"), "ruler", "ruler")
+
+
+def _dense_group(members: DataFrame, group: str, leader: str) -> DataFrame:
+    named = f"{group} AS group", f"{leader} AS leader"
+    return members.selectExpr(*named, "set_id", "true AS is_dense")
 
 
 def _split(buckets: DataFrame, threshold: float) -> DataFrame:
     """Send each set to 1 / threshold children on average. The path seeds the bucket's choices."""
     children = f"int({1 / threshold}D + pmod(xxhash64(path), 65536) / 65536)"
     column = f"int(pmod(xxhash64(path, child), {SKETCH_SIZE}))"
-    return buckets.selectExpr("*", f"explode(sequence(1, {children})) AS child").selectExpr(
-        f"xxhash64(path, child, sketch[{column}]) AS path", "set_id", "sketch", "size AS at_most"
-    )
+    sent = buckets.selectExpr("*", f"explode(sequence(1, {children})) AS child")
+    return with_columns(sent, {"path": f"xxhash64(path, child, sketch[{column}])"}).drop("child")
 
 
 def _large_buckets(buckets: DataFrame, search: Search) -> DataFrame:
     """The buckets that are not small, and whether each ``is_dense``.
 
     With a random sign for each token, the square of a column's mean sign estimates how often two
-    of the sets agree there, which is their mean similarity.
+    of the sets agree there, which is their mean similarity. A bucket is dense if that is near the
+    threshold. It is also dense if it needs so few splits to become small that a typical pair would
+    still meet in the leaves of some run, as then splitting saves no comparison.
     """
     squares = (f"pow(avg((hash(sketch[{i}]) & 2) - 1), 2)" for i in range(_DENSITY_COLUMNS))
-    is_dense = f"{' + '.join(squares)} >= {_DENSITY_COLUMNS * _DENSE_SHARE * search.threshold}"
-    crowded = buckets.where(f"at_most > {search.small_bucket}")
-    sizes = aggregate(crowded, ["path"], size="count(*)", leader="min(set_id)", is_dense=is_dense)
-    return sizes.where(f"size > {search.small_bucket}")
+    alike = f"greatest(({' + '.join(squares)}) / {_DENSITY_COLUMNS}, 1e-9)"
+    near_threshold = _DENSE_SHARE * search.threshold
+    # The largest child of a bucket holds at most the share sqrt(alike) of its sets.
+    splits = f"ceil(2 * ln({search.small_bucket} / size) / ln(least(alike, {near_threshold})))"
+    runs = search.runs_for(_EXPECTED_DEPTH)
+    meetings = f"{runs} * pow(alike / {search.threshold}, 1 + {splits})"
+    sizes = aggregate(buckets, ["path"], size="count(*)", leader="min(set_id)", alike=alike)
+    is_dense = f"alike >= {near_threshold} OR {meetings} >= 1 AS is_dense"
+    return sizes.where(f"size > {search.small_bucket}").selectExpr("*", is_dense)
 
 
 def _alike_in_buckets(batches: Iterator[pa.RecordBatch], least_agreement: int) -> Iterator[Columns]:

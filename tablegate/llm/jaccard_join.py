@@ -25,7 +25,7 @@ from tablegate.functions.sql import quoted
 from tablegate.llm.arrays import list_array
 from tablegate.llm.chosen_path import Search, candidate_groups
 from tablegate.llm.components import component_labels, component_roots
-from tablegate.llm.set_tiles import assign_cells, links_in_tiles, tiled
+from tablegate.llm.set_tiles import assign_cells, links_in_rings, links_in_tiles, tiled
 from tablegate.llm.shingles import SKETCH_SIZE, shingle_sets, sketches
 from tablegate.llm.tasks import (
     ROW_KEY,
@@ -110,7 +110,8 @@ def similar_pairs(docs: DataFrame, policy: JoinPolicy | None = None) -> DataFram
     policy = policy or JoinPolicy()
     rows, sets = _sketched(docs, policy)
     groups, members = _candidates(docs, sets, policy)
-    tiles = tiled(members, *assign_cells(members, None), groups, policy.block_sets)
+    placed, cells = assign_cells(members, Fraction(0), policy.block_sets)
+    tiles = tiled(members, placed, cells, groups, policy.block_sets)
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for links in links_in_tiles(batches, policy.exact_threshold):
@@ -157,34 +158,36 @@ def _candidates(docs: DataFrame, sets: DataFrame, policy: JoinPolicy) -> tuple[D
     """The candidate groups, and their members with the shingles, which only these need."""
     search = Search(policy.threshold, policy.target_recall, policy.small_bucket)
     groups = candidate_groups(sets, search)
-    homes = aggregate(groups, ["set_id"], home="min(leader)").join(sets, "set_id")
+    home = "coalesce(min(leader) FILTER (WHERE is_dense), min(leader))"
+    homes = aggregate(groups, ["set_id"], home=home).join(sets, "set_id")
     passed = ["set_id", "home", "copies", "node"]
     wanted = materialize(homes.select("node.doc_id", "node.row_no", *passed))
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for texts, chunk in chunks(batches):
             hashes, offsets = shingle_sets(texts, policy.shingle_words)
-            shingles = list_array(hashes.view(np.int64), offsets)
-            yield {**{name: chunk[name] for name in passed}, "shingles": shingles}
+            yield {
+                **{name: chunk[name] for name in passed},
+                "shingles": list_array(hashes.view(np.int64), offsets),
+                "n_shingles": np.diff(offsets),
+            }
 
     chosen = join_findings(keyed(docs), wanted, "inner").dropDuplicates(["set_id"])
-    schema = f"set_id bigint, home bigint, copies bigint, node {_NODE_TYPE}, shingles array<bigint>"
+    schema = f"""set_id bigint, home bigint, copies bigint, node {_NODE_TYPE},
+        shingles array<bigint>, n_shingles bigint"""
     return groups, materialize(map_batches(chosen, work, schema))
 
 
 def _set_verdicts(docs: DataFrame, sets: DataFrame, policy: JoinPolicy) -> DataFrame:
     """For each set with links, their number and the root of its class."""
     groups, members = _candidates(docs, sets, policy)
-    placed, cells = assign_cells(members, (1 + policy.exact_threshold) / 2)
+    placed, cells = assign_cells(members, 1 - policy.exact_threshold, policy.block_sets)
     tiles = tiled(members, placed, cells, groups, policy.block_sets)
     count = partial(_count_links, threshold=policy.exact_threshold)
     in_tiles = map_batches(tiles, count, f"node {_NODE_TYPE}, parent {_NODE_TYPE}, links bigint")
-    cores = cells.where("is_core AND size > 1")
-    in_cores = join_salted(placed, cores, ["cell"], sizes=cells, salt="set_id").selectExpr(
-        "node", "first AS parent", "total - copies AS links"
-    )
-    links = materialize(union_all([in_tiles, in_cores]))
-    roots = component_roots(links.where("parent < node").select("node", "parent"))
+    links = materialize(union_all([in_tiles, links_in_rings(placed, cells)]))
+    edge = "greatest(node, parent) AS node", "least(node, parent) AS parent"
+    roots = component_roots(links.where("parent <> node").selectExpr(*edge))
     totals = aggregate(links, ["node"], links="sum(links)").join(hinted(roots), "node", "left")
     verdicts = sets.join(totals, "node", "left").selectExpr(
         "set_id",

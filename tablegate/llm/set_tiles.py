@@ -1,10 +1,11 @@
 """Compare the sets of candidate groups exactly, without a row for every pair.
 
-Each set gets one home, the least leader of its groups. A home's sets fall into two cells: the
-core, so close to the leader that by the triangle inequality all are similar to each other, and
-the rest. Cells are cut into blocks of bounded size. Two blocks whose cells share a group make a
-tile, whose pairs one matrix product compares. So no pair is compared twice, a core need not be
-compared with itself, and a huge group is spread over many tasks.
+Each set has one home, the leader of one of its groups. A small home is one cell. A large one has a
+centre, the shingles that most of its sets hold, and a cell for each ring of Jaccard distance around
+that. By the triangle inequality all sets of two inner rings are similar, which their sizes suffice
+to count, and no sets of two distant rings are. Other cells that share a group are cut into blocks
+of bounded size, and two blocks make a tile, whose pairs one matrix product compares. So no pair is
+compared twice, a tight family costs linear work, and a loose one is spread over many tasks.
 """
 
 from __future__ import annotations
@@ -19,8 +20,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from tablegate.llm.arrays import list_offsets, owners, run_offsets
-from tablegate.llm.tasks import whole_groups
-from tablegate.operators.relational import aggregate
+from tablegate.llm.tasks import Columns, map_batches, whole_groups
+from tablegate.operators.relational import aggregate, compute_once
 from tablegate.operators.skew import hinted, join_salted
 from tablegate.sources.scratch import materialize
 
@@ -28,6 +29,9 @@ from tablegate.sources.scratch import materialize
 _SHINGLES_PER_SET = 1024
 _COLUMNS_AT_ONCE = 2048
 
+# So many rings are as wide as the greatest distance between two similar sets.
+_RINGS = 4
+
 
 @dataclass(frozen=True)
 class Links:
@@ -39,48 +43,83 @@ class Links:
     similarity: np.ndarray
 
 
-def assign_cells(members: DataFrame, core_from: Fraction | None) -> tuple[DataFrame, DataFrame]:
+def assign_cells(
+    members: DataFrame, slack: Fraction, block_sets: int
+) -> tuple[DataFrame, DataFrame]:
     """Stored tables of the ``cell`` of each member, and of the totals of each cell.
 
-    ``members`` is stored, with ``set_id``, ``home``, ``node``, ``copies`` and ``shingles``. A core
-    has the sets whose similarity to the leader is ``core_from``; without that there is none.
+    ``members`` is stored, with ``set_id``, ``home``, ``node``, ``copies``, ``shingles`` and their
+    number ``n_shingles``. ``slack`` is 1 less the threshold; with 0, no home gets rings.
     """
-    if core_from is None:
-        rows, is_core = members, "false"
-    else:
-        leaders = members.selectExpr("set_id AS home", "shingles AS leading")
-        leaders = leaders.join(members.select("home").distinct(), "home", "left_semi")
-        rows = join_salted(members, leaders, ["home"], salt="set_id")
-        part, whole = core_from.as_integer_ratio()
-        is_core = f"""{whole + part}L * size(array_intersect(shingles, leading))
-            >= {part}L * (size(shingles) + size(leading))"""
-    load = f"ceil(size(shingles) / {_SHINGLES_PER_SET})"
-    judged = rows.selectExpr("*", f"{is_core} AS is_core", f"{load} AS load")
-    cell = "xxhash64(home, is_core) AS cell"
-    placed = materialize(judged.selectExpr("set_id", "node", "copies", "load", "is_core", cell))
+    rows = members.selectExpr("*", f"ceil(n_shingles / {_SHINGLES_PER_SET}) AS load")
+    homes = aggregate(rows, ["home"], size="count(*)", load="sum(load)")
+    large, ring = materialize(homes.where(f"load > {block_sets}").drop("load")), "bigint(NULL)"
+    if slack and not large.isEmpty():
+        rows = join_salted(rows, _centres(members, large), ["home"], large, "left", salt="set_id")
+        rows = compute_once(rows, {"shared": "array_size(array_intersect(centre, shingles)) + 0L"})
+        united = "(n_shingles + array_size(centre) - shared)"
+        distance = f"{_RINGS * slack.denominator} * ({united} - shared)"
+        ring = f"({distance} + {slack.numerator} * {united} - 1) DIV ({slack.numerator} * {united})"
+    ringed = rows.selectExpr("set_id", "node", "copies", "load", "home", f"{ring} AS ring")
+    placed = materialize(ringed.selectExpr("*", "xxhash64(home, ring) AS cell"))
     totals = {"size": "count(*)", "load": "sum(load)", "total": "sum(copies)", "first": "min(node)"}
-    return placed, materialize(aggregate(placed, ["cell", "is_core"], **totals))
+    return placed, materialize(aggregate(placed, ["cell", "home", "ring"], **totals))
+
+
+def links_in_rings(placed: DataFrame, cells: DataFrame) -> DataFrame:
+    """The ``links`` of each ``node`` that the rings decide, and the least node at their ends."""
+    inner = cells.where(f"ring <= {_RINGS}")
+    near = inner.selectExpr("home", "total", "first", f"explode(sequence(0, {_RINGS} - ring)) ring")
+    reach = aggregate(near, ["home", "ring"], reached="sum(total)", parent="min(first)")
+    by_cell = reach.selectExpr("xxhash64(home, ring) AS cell", "reached", "parent")
+    members = placed.where(f"ring <= {_RINGS}")
+    return join_salted(members, by_cell, ["cell"], sizes=cells, salt="set_id").selectExpr(
+        "node", "parent", f"reached - IF(2 * ring <= {_RINGS}, copies, 0) AS links"
+    )
+
+
+def _centres(members: DataFrame, homes: DataFrame) -> DataFrame:
+    """The majority's shingles, which are fewer than twice as many as the mean set has."""
+
+    def count_holders(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for batch in batches:
+            sets = batch.select(["home", "size"]).take(owners(list_offsets(batch["shingles"])))
+            votes = pa.table(sets).append_column("shingle", batch["shingles"].flatten())
+            tally = votes.group_by(ballot, use_threads=False).aggregate([([], "count_all")])
+            yield {name: tally[name].combine_chunks() for name in tally.column_names}
+
+    ballot = ["home", "size", "shingle"]
+    held = join_salted(members, homes, ["home"], sizes=homes, salt="set_id")
+    schema = "home bigint, size bigint, shingle bigint, count_all bigint"
+    tallies = map_batches(held.select("home", "size", "shingles"), count_holders, schema)
+    majority = aggregate(tallies, ballot, holders="sum(count_all)").where("2 * holders > size")
+    return materialize(aggregate(majority, ["home"], centre="collect_list(shingle)"))
 
 
 def tiled(
     members: DataFrame, placed: DataFrame, cells: DataFrame, groups: DataFrame, block_sets: int
 ) -> DataFrame:
-    """Every member once for each tile of its block, with the rows of a tile together."""
+    """Every member once for each tile of its block, with the rows of a tile together.
+
+    Groups are first reduced to their cells. Those are few, as most sets of a dense group share a
+    home, and other groups are small.
+    """
     meetings = groups.join(hinted(placed.select("set_id", "cell")), "set_id")
     meetings = meetings.select("group", "cell").distinct()
-    pairs = meetings.join(meetings.withColumnRenamed("cell", "other"), "group").drop("group")
-    blocks = cells.selectExpr("cell", "is_core", f"ceil(load / {block_sets}) AS blocks")
-    others = blocks.selectExpr("cell AS other", "struct(cell, blocks) AS partner")
-    needed = pairs.distinct().join(hinted(others), "other").join(hinted(blocks), "cell")
-    needed = needed.where("cell <> other OR NOT is_core")
-    partners = materialize(aggregate(needed, ["cell", "blocks"], partners="collect_list(partner)"))
+    met = meetings.join(meetings.withColumnRenamed("cell", "other_cell"), "group").drop("group")
+    own = cells.selectExpr("home", "cell", "ring", f"ceil(load / {block_sets}) AS blocks")
+    others = own.toDF(*(f"other_{name}" for name in own.columns))
+    pairs = met.distinct().join(hinted(own), "cell").join(hinted(others), "other_cell")
+    is_open = f"ring + other_ring > {_RINGS} AND abs(ring - other_ring) <= {_RINGS}"
+    needed = pairs.where(f"home <> other_home OR ring IS NULL OR {is_open}")
+    partners = materialize(needed.select("cell", "blocks", "other_cell", "other_blocks"))
 
     routes = join_salted(placed, partners, ["cell"], sizes=cells, salt="set_id").selectExpr(
-        "set_id", "partners", "xxhash64(cell, pmod(set_id, blocks)) AS block"
+        "set_id", "other_cell", "other_blocks", "xxhash64(cell, pmod(set_id, blocks)) AS block"
     )
-    rows = members.join(routes, "set_id").selectExpr("*", "inline(partners)").drop("partners")
-    rows = rows.selectExpr("*", "explode(sequence(0, blocks - 1)) AS slice")
-    both = "block, xxhash64(cell, slice)"
+    rows = members.join(routes, "set_id")
+    rows = rows.selectExpr("*", "explode(sequence(0, other_blocks - 1)) AS slice")
+    both = "block, xxhash64(other_cell, slice)"
     rows = rows.selectExpr(
         "node",
         "copies",

@@ -9,7 +9,7 @@ import pytest
 
 from tablegate.errors import ConfigurationError
 from tablegate.llm import jaccard_join, plans
-from tablegate.llm.chosen_path import Search
+from tablegate.llm.chosen_path import Search, candidate_groups
 from tablegate.llm.components import component_labels, component_roots
 from tablegate.llm.jaccard_join import (
     JoinPolicy,
@@ -19,7 +19,14 @@ from tablegate.llm.jaccard_join import (
 )
 from tablegate.llm.set_tiles import tiled
 from tablegate.session import local_table
-from tests.llm.corpus import ODD_ROWS, assert_same_bag, documents, prose, stored_rows
+from tests.llm.corpus import (
+    ODD_ROWS,
+    assert_same_bag,
+    documents,
+    prose,
+    stored_rows,
+    with_clashing_columns,
+)
 
 
 def all_links(rows):
@@ -78,16 +85,34 @@ def test_pairs_at_the_very_threshold_reach_the_target_recall(spark):
     assert found <= expected and len(found) >= 0.999 * len(expected)
 
 
-def test_a_tight_group_needs_no_tiles(spark, monkeypatch):
+def test_a_family_of_single_edits_is_settled_once_and_needs_no_tiles(spark, monkeypatch):
     def no_tiles(*arguments):
         tiles = tiled(*arguments)
         assert tiles.isEmpty()
         return tiles
 
+    def counted_groups(*arguments):
+        groups = candidate_groups(*arguments)
+        memberships.append(groups.count())
+        return groups
+
     monkeypatch.setattr(jaccard_join, "tiled", no_tiles)
-    text = prose(1, 300)
-    docs = documents(spark, [(i, edited(text, i, 1)) for i in range(3000)])
-    assert_same_bag(similarity_classes(docs).collect(), [(i, 0, 2999) for i in range(3000)])
+    monkeypatch.setattr(jaccard_join, "candidate_groups", counted_groups)
+    text, sizes, memberships = prose(1, 104), [2000, 4000], []
+    for size in sizes:
+        docs = documents(spark, [(i, edited(text, i, 1)) for i in range(size)])
+        assert_same_bag(similarity_classes(docs).collect(), [(i, 0, size - 1) for i in range(size)])
+    assert memberships[0] < 2 * sizes[0] and memberships[1] < 2.1 * memberships[0]
+
+
+@pytest.mark.parametrize("small_bucket", [20, 1024])
+def test_rings_decide_only_what_all_pairs_would(spark, small_bucket):
+    text = prose(7, 400)
+    texts = [text, *(edited(text, i, 1 + i % 16 * (i % 3 == 0)) for i in range(240))]
+    random.Random(1).shuffle(texts)
+    rows, policy = list(enumerate(texts)), JoinPolicy(small_bucket=small_bucket, block_sets=30)
+    result = similarity_classes(with_clashing_columns(documents(spark, rows)), policy)
+    assert_same_bag(result.collect(), by_all_pairs(rows))
 
 
 def test_deeper_paths_call_for_more_runs():
