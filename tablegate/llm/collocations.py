@@ -8,14 +8,14 @@ from pyspark.sql import DataFrame
 
 from tablegate.llm.frequent_phrases import Mining, frequent_phrases
 from tablegate.llm.tasks import task_count
-from tablegate.operators.relational import aggregate, melt, top_ranked, window
+from tablegate.operators.relational import aggregate, top_ranked, union_all, window, with_columns
 from tablegate.operators.skew import hinted, join_salted
-from tablegate.sources.scratch import materialize_result
+from tablegate.sources.scratch import materialize, materialize_result
 
 SCORE_SCALE = 1_000_000
 ABSORBED_FROM = Fraction(1, 2)
 
-_PHRASE = ["lang", "phrase"]
+_SHORTLIST = ["lang", "shortlist"]
 _BEST_FIRST = ["score DESC", "a DESC", "phrase"]
 
 # So many shortlists of a language meet in one task.
@@ -43,50 +43,63 @@ def mine_collocations(
 
     def ranking() -> DataFrame:
         counts = frequent_phrases(docs, mining)
-        candidates = counts.where("n_words > 1").withColumnRenamed("count", "a")
-        scored = _with_weakest_cut(_unabsorbed(candidates, absorbed_from), counts)
+        shortlists = task_count(counts)
+        scored = _unabsorbed(_scored_cuts(counts), _hosts(counts), absorbed_from, shortlists)
         totals = counts.where("n_words = 0").selectExpr("lang", "count AS n")
-        best = _ranked(scored, top, task_count(counts)).join(hinted(totals), "lang")
+        best = _ranked(scored, top, shortlists).join(hinted(totals), "lang")
         return best.select("lang", "rank", "phrase", "a", "l", "r", "n", "score")
 
     return materialize_result(ranking)
 
 
-def _unabsorbed(candidates: DataFrame, absorbed_from: Fraction) -> DataFrame:
-    inner = (
-        candidates.where("n_words > 2")
+def _scored_cuts(counts: DataFrame) -> DataFrame:
+    """Every ``cut`` of every phrase, with the counts of its parts. A common word is a hot key."""
+    places = counts.where("n_words > 1").selectExpr("*", "explode(sequence(1, n_words - 1)) AS k")
+    cuts = places.selectExpr(
+        *("lang", "count AS a", "k"),
+        "substring_index(phrase, ' ', k) AS head",
+        "substring_index(phrase, ' ', k - n_words) AS rest",
+    )
+    lookups = cuts.selectExpr("lang", "explode(array(head, rest)) AS part")
+    sizes = materialize(aggregate(lookups, ["lang", "part"], size="count(*)"))
+    for part, name in {"head": "l", "rest": "r"}.items():
+        known = counts.selectExpr("lang", f"phrase AS {part}", f"count AS {name}")
+        own_sizes = sizes.withColumnRenamed("part", part)
+        cuts = join_salted(cuts, known, ["lang", part], own_sizes, salt="head, rest")
+    score = f"CAST(a AS decimal(19, 0)) * a * {SCORE_SCALE} DIV (CAST(l AS decimal(19, 0)) * r)"
+    cut = f"struct({score} AS score, k, a, l, r) AS cut"
+    return cuts.selectExpr("lang", "head || ' ' || rest AS phrase", cut)
+
+
+def _hosts(counts: DataFrame) -> DataFrame:
+    """For each phrase that lies inside longer ones, the greatest count of such a ``host``."""
+    inner = "substring_index(substring_index(phrase, ' ', last), ' ', -size) AS phrase"
+    guests = (
+        counts.where("n_words > 2")
         .selectExpr("*", "explode(sequence(2, n_words - 1)) AS size")
         .selectExpr("*", "explode(sequence(size, n_words)) AS last")
-        .selectExpr("lang", "a", "substring_index(substring_index(phrase, ' ', last), ' ', -size)")
-        .toDF("lang", "a", "phrase")
+        .selectExpr("lang", inner, "count")
     )
-    hosts = aggregate(inner, _PHRASE, host="max(a)")
+    return aggregate(guests, ["lang", "phrase"], host="max(count)")
+
+
+def _unabsorbed(
+    cuts: DataFrame, hosts: DataFrame, absorbed_from: Fraction, shortlists: int
+) -> DataFrame:
+    """Each remaining phrase with its weakest cut. One shuffle serves this and its ``shortlist``."""
+    shortlist = f"pmod(xxhash64(phrase), {shortlists}) AS shortlist"
+    dealt = union_all([cuts, hosts]).selectExpr("*", shortlist).repartition(*_SHORTLIST)
+    phrases = aggregate(dealt, [*_SHORTLIST, "phrase"], cut="min(cut)", host="max(host)")
     part, whole = absorbed_from.as_integer_ratio()
-    stands_alone = f"host IS NULL OR {whole} * host < {part} * a"
-    return candidates.join(hosts, _PHRASE, "left").where(stands_alone)
-
-
-def _with_weakest_cut(candidates: DataFrame, counts: DataFrame) -> DataFrame:
-    """Look up both parts of every cut in one join, in which a common word is a hot key."""
-    cuts = candidates.selectExpr("*", "explode(sequence(1, n_words - 1)) AS cut")
-    sides = [
-        {"is_first": "true", "part": "substring_index(phrase, ' ', cut)"},
-        {"is_first": "false", "part": "substring_index(phrase, ' ', cut - n_words)"},
-    ]
-    parts = melt(cuts, [*_PHRASE, "a", "cut"], sides)
-    known = counts.selectExpr("lang", "phrase AS part", "count")
-    counted = join_salted(parts, known, ["lang", "part"], salt="phrase").repartition(*_PHRASE)
-    halves = {"l": "max(IF(is_first, count, 0))", "r": "max(IF(is_first, 0, count))"}
-    score = f"CAST(a AS decimal(19, 0)) * a * {SCORE_SCALE} DIV (CAST(l AS decimal(19, 0)) * r)"
-    measured = aggregate(counted, [*_PHRASE, "a", "cut"], **halves)
-    return top_ranked(measured.selectExpr("*", f"{score} AS score"), _PHRASE, ["score", "cut"], 1)
+    stands_alone = f"host IS NULL OR {whole} * host < {part} * cut.a"
+    return phrases.where(stands_alone).select(*_SHORTLIST, "phrase", "cut.*")
 
 
 def _ranked(scored: DataFrame, top: int, shortlists: int) -> DataFrame:
     """Narrow each language down by ever fewer shortlists, so that no task sorts all its phrases."""
     while shortlists > 1:
-        dealt = scored.selectExpr("*", f"pmod(xxhash64(phrase), {shortlists}) AS shortlist")
-        scored = top_ranked(dealt, ["lang", "shortlist"], _BEST_FIRST, top).drop("shortlist")
+        best = top_ranked(scored, _SHORTLIST, _BEST_FIRST, top)
+        scored = with_columns(best, {"shortlist": f"shortlist DIV {_SHORTLISTS_PER_TASK}"})
         shortlists = -(-shortlists // _SHORTLISTS_PER_TASK)
     rank = f"bigint(row_number() OVER ({window(['lang'], _BEST_FIRST)})) AS rank"
     return scored.selectExpr("*", rank).where(f"rank <= {top}")

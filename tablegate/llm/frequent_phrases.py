@@ -49,7 +49,6 @@ _FEWEST_FILTER_KEYS = 1 << 12
 
 _PACKET = "lang string, shard int, count bigint, phrases string"
 _CHUNKS_PER_TALLY = 6
-_SHARDS_PER_TASK = 16
 
 _EVERYTHING = BloomFilter(~np.zeros(1, np.uint64))
 
@@ -142,7 +141,7 @@ class _Wording:
 def _packets(occurrences: pa.Table) -> Columns:
     """Count phrases, and join those of one language, shard and count into one row, line by line.
 
-    A row of its own for each would double the bytes that are shuffled.
+    A row of its own for each would add half again to the bytes that are shuffled.
     """
     tallies = occurrences.group_by(occurrences.column_names, use_threads=False)
     counted = tallies.aggregate([([], "count_all")]).rename_columns({"count_all": "count"})
@@ -171,7 +170,7 @@ def _counted(
 ) -> DataFrame:
     """Count a proposal and its border, but for what an ``earlier`` proposal has had counted."""
     shared = texts.sparkSession.sparkContext.broadcast((proposal, earlier))
-    shards = _SHARDS_PER_TASK * int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    shards = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         current, previous = shared.value
@@ -188,8 +187,9 @@ def _counted(
             while found:
                 yield _packets(pa.concat_tables(found.popitem()[1]))
 
-    packets = map_batches(texts.select("lang", "text"), work, _PACKET).repartition("shard")
-    tallies = packets.selectExpr("*", r"explode(split(phrases, '\n')) AS phrase")
+    packets = map_batches(texts.select("lang", "text"), work, _PACKET)
+    dealt = packets.repartitionById(shards, "shard")
+    tallies = dealt.selectExpr("*", r"explode(split(phrases, '\n')) AS phrase")
     totals = aggregate(tallies, ["shard", "lang", "phrase"], count="sum(count)")
     n_words = "IF(phrase = '', 0, size(split(phrase, ' '))) AS n_words"
     phrases = totals.where(f"count >= {least}").selectExpr("lang", "phrase", n_words, "count")
