@@ -74,13 +74,11 @@ class Registry:
 
     def champions(self) -> DataFrame:
         """``VERSION_KEY`` of each model's champion, whether or not it can be loaded."""
-        return keep_last(self._champion_events(), ["model_name"], EVENT_ORDER).select(VERSION_KEY)
+        return keep_last(self.champion_events(), ["model_name"], EVENT_ORDER).select(VERSION_KEY)
 
-    def champion_terms(self) -> DataFrame:
-        """Each period in which a version was champion: from ``set_at`` to ``ended_at`` or null."""
-        moves = Window.partitionBy("model_name").orderBy(*EVENT_ORDER)
-        ended_at = F.lead("set_at").over(moves).alias("ended_at")
-        return self._champion_events().select(*VERSION_KEY, "set_at", ended_at)
+    def champion_events(self) -> DataFrame:
+        """The moves of the champion alias. Each holds until the next of its model."""
+        return self.alias_events.where(F.col("alias") == CHAMPION)
 
     def load(self, wanted: DataFrame | None = None) -> Scorer:
         """Load the wanted versions, or all. Those that cannot be loaded are left out."""
@@ -98,9 +96,6 @@ class Registry:
     def load_champions(self) -> Scorer:
         return self.load(self.champions())
 
-    def _champion_events(self) -> DataFrame:
-        return self.alias_events.where(F.col("alias") == CHAMPION)
-
     def _is_complete(self) -> str:
         is_linear = f"""{is_finite("intercept")}
             AND array_size(weights) = {weight_count(self.contract)}

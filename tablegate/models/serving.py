@@ -8,13 +8,13 @@ from itertools import product
 from pyspark.sql import DataFrame
 
 from tablegate.functions.sql import first_label, listed, literal, quoted
-from tablegate.models.registry import CHAMPION, Registry
+from tablegate.models.registry import CHAMPION, EVENT_ORDER, Registry
 from tablegate.models.scoring import MODEL_KEY, Scorer
+from tablegate.operators.as_of import join_as_of
 from tablegate.operators.deliveries import ARRIVAL_ORDER
 from tablegate.operators.metrics import IS_LEGAL_PROBABILITY, evaluate
 from tablegate.operators.relational import aggregate, melt, spread, union_all, with_columns
 from tablegate.operators.running import min_before, running
-from tablegate.operators.skew import join_salted
 from tablegate.session import concurrently
 from tablegate.sources.scratch import materialize
 
@@ -48,13 +48,10 @@ def answer_as_of(good: DataFrame, registry: Registry) -> DataFrame:
 
     There is no fallback: a champion that cannot be loaded gives its version but no prediction.
     """
-    terms = registry.champion_terms()
-    reigns = aggregate(terms, ["model_name"], _terms="collect_list(struct(*))")
-    in_force = "t.set_at <= requested_at AND (t.ended_at IS NULL OR requested_at < t.ended_at)"
-    version = f"get(filter(_terms, t -> {in_force}), 0).version AS model_version"
-    named = join_salted(good, reigns, ["model_name"], how="left", salt="requested_at")
-    assigned = named.selectExpr("*", version).drop("_terms")
-    return registry.load(terms).score(assigned, MODEL_KEY)
+    events = registry.champion_events()
+    moves = events.withColumnRenamed("version", "model_version")
+    assigned = join_as_of(good, moves, ["model_name"], "requested_at", EVENT_ORDER, "model_version")
+    return registry.load(events).score(assigned, MODEL_KEY)
 
 
 def shadow_differences(good: DataFrame, registry: Registry) -> DataFrame:
