@@ -3,19 +3,18 @@
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass, field
 from fractions import Fraction
 from functools import partial
-from itertools import batched, pairwise
+from itertools import batched, groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import Broadcast
 from pyspark.sql import DataFrame
 
-from tablegate.llm.arrays import covered, owners, row_sums, true_spans
+from tablegate.llm.arrays import covered, owners, row_sums, run_offsets, true_spans
 from tablegate.llm.automaton import SuffixAutomaton
 from tablegate.llm.tasks import (
     ROW_KEY,
@@ -24,14 +23,17 @@ from tablegate.llm.tasks import (
     Columns,
     annotate,
     chunks,
+    kept_for_job,
     keyed,
     map_batches,
     row_keys,
 )
 from tablegate.llm.texts import ALPHANUMERIC, Spans, Texts
-from tablegate.llm.window_filter import WindowFilter
+from tablegate.llm.window_filter import MOST_PARTS, PartFilter, WindowFilter
 from tablegate.operators.relational import aggregate, union_all
 from tablegate.operators.running import running, sum_before
+from tablegate.operators.skew import hinted, join_salted
+from tablegate.session import collect_bounded
 from tablegate.sources.scratch import materialize, materialize_result
 
 WINDOW_WORDS = 13
@@ -40,9 +42,16 @@ COVERAGE_LIMIT = Fraction(1, 20)
 # An automaton of this much benchmark text takes about 150 MB of a Python worker.
 AUTOMATON_TEXT_BYTES = 2 << 20
 
-# The windows of this many automata share one filter, and with it one scan of the corpus.
-_PARTS_PER_SCAN = 32
+# The filters of this many parts are probed together, in one scan of the corpus.
+_PARTS_PER_SCAN = MOST_PARTS
 
+# The passages of a part are matched in shares of this size, each with a copy of its items.
+_SHARE_BYTES = 32 << 20
+_ITEMS_FIRST = ["part", "share", "is_passage"]
+
+_PASSAGES = f"{ROW_KEY_SCHEMA}, part bigint, first bigint, text binary"
+_HITS = f"""{ROW_KEY_SCHEMA},
+    hits struct<spans: array<array<bigint>>, item_ids: array<string>, longest: bigint>"""
 _RESULT = f"""
     n_words bigint, n_hit bigint, longest_match bigint, item_ids array<string>,
     contaminated boolean, removed {SPANS}, text string"""
@@ -67,17 +76,18 @@ def decontaminate(
     An item without an id hits, but is not listed.
 
     A benchmark within ``automaton_text_bytes`` takes one scan and no shuffle. A larger one is cut
-    into parts of that size, with the same result. The automata of all but the last part read only
-    the passages that a filter of their windows admits, and their hits are joined to the documents.
+    into parts of that size, with the same result. Only the last part is broadcast. Each other is
+    shuffled to the passages that a filter of its windows admits, and its hits are joined to the
+    documents. All filters and automata are built in tasks.
     """
     items = _in_parts(benchmark, automaton_text_bytes)
     last = items.selectExpr("coalesce(max(part), 0)").first()[0]
     earlier = materialize_result(lambda: _hits_before(docs, items, last, window)) if last else None
-    index = _broadcast_index(items, last, window)
+    last_items = docs.sparkSession.sparkContext.broadcast(items.where(f"part = {last}").toArrow())
 
     def compute(texts: Texts, chunk: pa.RecordBatch) -> Columns:
         words = _words(texts)
-        hits = index.value.search(words)
+        hits = kept_for_job(_Index, last_items.value, window).search(words)
         for row, found in enumerate(chunk["earlier"].to_pylist() if last else ()):
             for part in found or ():
                 hits[row].add(**part)
@@ -164,73 +174,100 @@ def _in_parts(benchmark: DataFrame, part_bytes: int) -> DataFrame:
     return materialize(placed.selectExpr(*columns, f"before DIV {part_bytes} AS part"))
 
 
-def _part(items: DataFrame, part: int) -> pa.Table:
-    return items.where(f"part = {part}").toArrow()
-
-
-def _broadcast_index(items: DataFrame, part: int, window: int) -> Broadcast:
-    return items.sparkSession.sparkContext.broadcast(_Index(_part(items, part), window))
-
-
 def _hits_before(docs: DataFrame, items: DataFrame, last: int, window: int) -> DataFrame:
     """Per row, the hits of each part before the last."""
-    found = [
-        materialize_result(partial(_hits_of_parts, docs, items, parts, window))
-        for parts in batched(range(last), _PARTS_PER_SCAN)
-    ]
-    return aggregate(union_all(found), ROW_KEY, earlier="collect_set(hits)")
+    scans = (items.where(items["part"].isin(*own)) for own in batched(range(last), _PARTS_PER_SCAN))
+    passages = union_all(_passages(docs, _window_filter(own, window)) for own in scans)
+    hits = map_batches(_after_their_items(passages, items), partial(_hits, window=window), _HITS)
+    return aggregate(hits, ROW_KEY, earlier="collect_set(hits)")
 
 
-def _hits_of_parts(
-    docs: DataFrame, items: DataFrame, parts: Sequence[int], window: int
-) -> DataFrame:
-    """Scan the corpus once for all of these parts, and match what is left part by part."""
-    windows = _broadcast_filter(items, parts, window)
-    passages, found = materialize(_passages(docs, windows)), []
-    windows.unpersist()
-    for part in parts:
-        index = _broadcast_index(items, part, window)
-        found.append(materialize(_hits(passages, index)))
-        index.unpersist()
-    return union_all(found)
-
-
-def _broadcast_filter(items: DataFrame, parts: Sequence[int], window: int) -> Broadcast:
+def _window_filter(items: DataFrame, window: int) -> WindowFilter:
+    """The filter of the parts of one scan. Only its bits reach this process."""
     # A word and the gap after it take two bytes at least.
-    most_words = "coalesce(sum(octet_length(text) + 1), 0) DIV 2"
-    own = items.where(items["part"].isin(*parts))
-    windows = WindowFilter(window, own.selectExpr(most_words).first()[0])
-    for part in parts:
-        windows.add(_item_words(_part(items, part)))
-    return items.sparkSession.sparkContext.broadcast(windows)
-
-
-def _passages(docs: DataFrame, windows: Broadcast) -> DataFrame:
-    """What the filter admits of each row, and the number of the ``first`` word of that."""
+    sizes = aggregate(items, ["part"], most_words="sum(octet_length(text) + 1) DIV 2")
+    parts, expected = sizes.selectExpr("count(*)", "max(most_words)").first()
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        for texts, chunk in chunks(batches):
-            words = _words(texts)
-            passages = windows.value.passages(words)
-            rows = owners(passages.offsets)
-            first = np.searchsorted(words.starts, passages.starts) - words.offsets[rows]
-            yield {**row_keys(chunk, rows), "first": first, "text": passages.contents()}
+        for (part,), own in _groups(batches, ["part"]):
+            built = PartFilter.of(_item_words(pa.Table.from_batches(own)), window, expected)
+            yield {"part": [part], "sizes": [built.sizes], "bits": [built.bits]}
+
+    by_part = items.repartition(parts + 1, "part").sortWithinPartitions("part")
+    filters = map_batches(by_part, work, "part bigint, sizes array<int>, bits binary")
+    rows = collect_bounded(filters, MOST_PARTS, "filters")
+    return WindowFilter({part: PartFilter(*content) for part, *content in rows})
 
-    return map_batches(keyed(docs), work, f"{ROW_KEY_SCHEMA}, first bigint, text binary")
 
+def _passages(docs: DataFrame, windows: WindowFilter) -> DataFrame:
+    """Store what each ``part`` admits of each row, and the number of the ``first`` word of that."""
+    shared = docs.sparkSession.sparkContext.broadcast(windows)
 
-def _hits(passages: DataFrame, index: Broadcast) -> DataFrame:
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for texts, chunk in chunks(batches):
-            hits, first = index.value.search(_words(texts)), chunk["first"].to_numpy()
-            found = [
-                (np.add(hit.spans, first[row]).tolist(), sorted(hit.item_ids), hit.longest)
-                for row, hit in hits.items()
-            ]
-            yield {**row_keys(chunk, list(hits)), "hits": found}
-
-    kind = "struct<spans: array<array<bigint>>, item_ids: array<string>, longest: bigint>"
-    return map_batches(passages, work, f"{ROW_KEY_SCHEMA}, hits {kind}")
+            words = _words(texts)
+            for part, passages in shared.value.passages(words):
+                rows = owners(passages.offsets)
+                yield {
+                    **row_keys(chunk, rows),
+                    "part": np.full(len(rows), part),
+                    "first": np.searchsorted(words.starts, passages.starts) - words.offsets[rows],
+                    "text": passages.contents(),
+                }
+
+    admitted = map_batches(keyed(docs), work, _PASSAGES)
+    try:
+        return materialize(admitted.selectExpr("*", "monotonically_increasing_id() AS serial"))
+    finally:
+        shared.unpersist()
+
+
+def _after_their_items(passages: DataFrame, items: DataFrame) -> DataFrame:
+    """Deal out each part's passages in shares. A part that has none gets no automaton."""
+    count = f"sum(octet_length(text)) DIV {_SHARE_BYTES} + 1"
+    parts = materialize(aggregate(passages, ["part"], shares=count, size="count(*)"))
+    dealt = join_salted(passages, parts, ["part"], sizes=parts, salt="serial").selectExpr(
+        *("part", "pmod(xxhash64(serial), shares) AS share", "1 AS is_passage"),
+        *(*ROW_KEY, "first", "text"),
+    )
+    repeated = items.join(hinted(parts), "part").selectExpr(
+        *("part", "explode(sequence(0L, shares - 1)) AS share", "0 AS is_passage"),
+        *("item_id", "binary(text) AS text"),
+    )
+    tasks = parts.selectExpr("coalesce(sum(shares), 1)").first()[0]
+    together = union_all([repeated, dealt]).repartition(tasks, "part", "share")
+    return together.sortWithinPartitions(*_ITEMS_FIRST)
+
+
+def _hits(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[Columns]:
+    items = None
+    for (*_, is_passage), own in _groups(batches, _ITEMS_FIRST):
+        if is_passage:
+            yield from _hits_of_share(own, _Index(items, window))
+        else:
+            items = pa.Table.from_batches(own)
+
+
+def _hits_of_share(passages: Iterable[pa.RecordBatch], index: _Index) -> Iterator[Columns]:
+    for texts, chunk in chunks(passages):
+        hits, first = index.search(_words(texts)), chunk["first"].to_numpy()
+        found = [
+            (np.add(hit.spans, first[row]).tolist(), sorted(hit.item_ids), hit.longest)
+            for row, hit in hits.items()
+        ]
+        yield {**row_keys(chunk, list(hits)), "hits": found}
+
+
+def _groups(
+    batches: Iterable[pa.RecordBatch], keys: Sequence[str]
+) -> Iterator[tuple[list[int], Iterator[pa.RecordBatch]]]:
+    """For rows that are sorted by integer keys: each key, and its rows batch by batch."""
+    slices = (
+        batch.slice(start, end - start)
+        for batch in batches
+        for start, end in pairwise(run_offsets(*(batch[name].to_numpy() for name in keys)))
+    )
+    return groupby(slices, lambda own: [own[name][0].as_py() for name in keys])
 
 
 def _verdicts(texts: Texts, words: Spans, hits: list[_Hits], limit: Fraction) -> Columns:

@@ -1,51 +1,94 @@
-"""A Bloom filter of a benchmark's windows, which finds the few passages that are worth matching."""
+"""Bloom filters of a benchmark's windows, which find the few passages that are worth matching.
+
+A window is ``window`` consecutive words of an item, or all words of a shorter item. Each part of a
+benchmark gets a filter of its own, so a passage is sent only to the parts that it may quote.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator, Mapping
+from typing import NamedTuple
 
 import numpy as np
 
 from tablegate.llm.arrays import chained, covered, mixed, owners
-from tablegate.llm.bloom import BloomFilter
+from tablegate.llm.bloom import BITS_PER_KEY
 from tablegate.llm.shingles import word_hashes
 from tablegate.llm.texts import Spans
 
-# Room for this many windows takes 64 MB. With more, the filter only admits more strangers.
-_MOST_WINDOWS = 30_000_000
+MOST_PARTS = 32
+
+# At the upper end the filters take 64 MB together. More windows only let more strangers in.
+_FEWEST_BITS, _MOST_BITS = 1 << 10, 1 << 24
+_PROBES = 8
+
+
+class PartFilter(NamedTuple):
+    """The ``sizes`` of the windows of some items, and the packed ``bits`` that those set."""
+
+    sizes: list[int]
+    bits: bytes
+
+    @classmethod
+    def of(cls, words: Spans, window: int, expected_windows: int) -> PartFilter:
+        """Filters can be probed together if they expect equally many windows."""
+        wanted = 1 << (expected_windows * BITS_PER_KEY).bit_length()
+        bits = np.zeros(min(max(wanted, _FEWEST_BITS), _MOST_BITS), bool)
+        size_at = np.minimum(words.counts(), window)[owners(words.offsets)]
+        sizes = np.unique(size_at).tolist()
+        for size, firsts, hashes in _runs(words, sizes):
+            windows = hashes[size_at[firsts] == size]
+            for probe in range(_PROBES):
+                bits[_places(windows, probe, len(bits))] = True
+        return cls(sizes, np.packbits(bits).tobytes())
 
 
 class WindowFilter:
-    """A window is ``window`` consecutive words of an item, or all words of a shorter item."""
-
-    def __init__(self, window: int, expected_windows: int) -> None:
-        self._window = window
-        self._sizes: set[int] = set()
-        self._bloom = BloomFilter.for_keys(min(expected_windows, _MOST_WINDOWS))
-
-    def add(self, words: Spans) -> None:
-        """Enter the windows of the items that have these words."""
-        sizes = np.minimum(words.counts(), self._window)[owners(words.offsets)]
-        self._sizes.update(np.unique(sizes).tolist())
-        for size, starts, hashes in self._runs(words):
-            self._bloom.add(hashes[sizes[starts] == size])
-
-    def passages(self, words: Spans) -> Spans:
-        """Stretches of whole words, one of which holds each occurrence of a window."""
-        starts, ends = [words.starts[:0]], [words.ends[:0]]
-        for size, firsts, hashes in self._runs(words):
-            admitted = firsts[self._bloom.holds(hashes)]
-            starts.append(words.starts[admitted])
-            ends.append(words.ends[admitted + size - 1])
-        inside = covered(len(words.inside), np.concatenate(starts), np.concatenate(ends))
-        return words.texts.spans(inside)
-
-    def _runs(self, words: Spans) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-        """For each size of window: the first word and the hash of every such run within a text."""
-        single = hashes = word_hashes(words)
-        remaining = words.offsets[owners(words.offsets) + 1] - np.arange(len(words))
-        for size in range(1, max(self._sizes, default=0) + 1):
-            if size in self._sizes:
-                firsts = np.flatnonzero(remaining >= size)
-                yield size, firsts, mixed(hashes[firsts])
-            hashes = chained(hashes[:-1], single[size:])
+    """The filters of up to ``MOST_PARTS`` parts, by their numbers.
+
+    One integer holds the same bit of every filter, so each probe asks all parts at once.
+    """
+
+    def __init__(self, filters: Mapping[int, PartFilter]) -> None:
+        length = max((len(own.bits) for own in filters.values()), default=0)
+        self._flags = {part: np.uint32(1 << place) for place, part in enumerate(filters)}
+        self._sizes = {size for own in filters.values() for size in own.sizes}
+        self._slices = np.zeros(8 * length, np.uint32)
+        for part, flag in self._flags.items():
+            self._slices |= np.unpackbits(np.frombuffer(filters[part].bits, np.uint8)) * flag
+
+    def passages(self, words: Spans) -> Iterator[tuple[int, Spans]]:
+        """By part: stretches of whole words, one of which holds each occurrence of its windows."""
+        starts, ends, parts = [words.starts[:0]], [words.ends[:0]], [self._slices[:0]]
+        for size, firsts, hashes in _runs(words, self._sizes):
+            admitted, flags = self._probe(hashes)
+            starts.append(words.starts[firsts[admitted]])
+            ends.append(words.ends[firsts[admitted] + size - 1])
+            parts.append(flags)
+        starts, ends, parts = map(np.concatenate, (starts, ends, parts))
+        for part, flag in self._flags.items():
+            if len(own := np.flatnonzero(parts & flag)):
+                yield part, words.texts.spans(covered(len(words.inside), starts[own], ends[own]))
+
+    def _probe(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Which hashes any part admits, and the flags of the parts that do."""
+        admitted, flags = np.arange(len(hashes)), ~np.zeros(len(hashes), np.uint32)
+        for probe in range(_PROBES):
+            flags &= self._slices[_places(hashes[admitted], probe, len(self._slices))]
+            admitted, flags = admitted[flags > 0], flags[flags > 0]
+        return admitted, flags
+
+
+def _places(hashes: np.ndarray, probe: int, bits: int) -> np.ndarray:
+    return ((hashes >> 32) + probe * (hashes | 1)).view(np.int64) & (bits - 1)
+
+
+def _runs(words: Spans, sizes: Collection[int]) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """For each size of window: the first word and the hash of every such run within a text."""
+    single = hashes = word_hashes(words)
+    remaining = words.offsets[owners(words.offsets) + 1] - np.arange(len(words))
+    for size in range(1, max(sizes, default=0) + 1):
+        if size in sizes:
+            firsts = np.flatnonzero(remaining >= size)
+            yield size, firsts, mixed(hashes[firsts])
+        hashes = chained(hashes[:-1], single[size:])

@@ -11,10 +11,10 @@ from tablegate.llm import decontamination, plans
 from tablegate.llm.automaton import SuffixAutomaton
 from tablegate.llm.decontamination import AUTOMATON_TEXT_BYTES, decontaminate
 from tablegate.llm.tasks import map_batches
-from tablegate.llm.window_filter import WindowFilter
+from tablegate.llm.window_filter import MOST_PARTS, PartFilter, WindowFilter
 from tablegate.session import local_table
 from tests.llm.corpus import ODD_ROWS, assert_same_bag, documents, prose, stored_rows, texts_of
-from tests.support import by_key
+from tests.support import by_key, configured, stop
 
 
 def benchmark(spark, items):
@@ -99,19 +99,43 @@ def spelled(*sequences):
 @settings(deadline=None, max_examples=300, database=None)
 @given(st.lists(TOKENS, min_size=1, max_size=5), TOKENS, st.integers(1, 5))
 def test_the_filter_admits_every_window(items, tokens, window):
-    windows = WindowFilter(window, expected_windows=1000)
-    for item in items:
-        windows.add(spelled([], item))
-    admitted = windows.passages(spelled(tokens, [])).inside
-    for start, end, *_ in SuffixAutomaton(items, window).windows(tokens):
-        assert admitted[2 * start : 2 * end - 1].all()
+    filters = [PartFilter.of(spelled([], item), window, expected_windows=1000) for item in items]
+    admitted = dict(WindowFilter(dict(enumerate(filters))).passages(spelled(tokens, [])))
+    for part, item in enumerate(items):
+        for start, end, *_ in SuffixAutomaton([item], window).windows(tokens):
+            assert admitted[part].inside[2 * start : 2 * end - 1].all()
 
 
 def test_the_filter_admits_little_else():
-    items, strangers = texts_of(*(prose(i, 100) for i in range(200))), texts_of(prose(999, 50_000))
-    windows = WindowFilter(13, len(items.raw) // 2)
-    windows.add(items.words())
-    assert windows.passages(strangers.words()).inside.mean() < 0.01
+    parts = [texts_of(*(prose(7 * part + i, 100) for i in range(7))) for part in range(MOST_PARTS)]
+    expected = max(len(items.raw) for items in parts) // 2
+    filters = [PartFilter.of(items.words(), 13, expected) for items in parts]
+    windows = WindowFilter(dict(enumerate(filters)))
+    strangers = windows.passages(texts_of(prose(999, 50_000)).words())
+    assert sum(passages.inside.mean() for _, passages in strangers) < 0.01
+    assert [part for part, _ in windows.passages(parts[-1].words())] == [MOST_PARTS - 1]
+
+
+def test_tasks_build_the_automata_and_share_a_much_quoted_part(spark, at_any_size, monkeypatch):
+    monkeypatch.setattr(decontamination, "_SHARE_BYTES", 2000)
+    monkeypatch.setattr(SuffixAutomaton, "__init__", stop)
+    monkeypatch.setattr(PartFilter, "of", stop)
+    # The long item leaves the numbers of a whole scan's parts unused.
+    items = [(item, prose(item, 5000 if item == 3 else 30)) for item in range(9)]
+    rows = [(i, f"{prose(i + 50, 9)} {prose(i if i < 9 else 0, 20)}") for i in range(200)]
+    with configured(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}):
+        docs, known = documents(spark, rows), benchmark(spark, items)
+        result = decontaminate(docs, known, automaton_text_bytes=300).collect()
+    found = [(*row[:3], tuple(row.item_ids), row.contaminated) for row in result]
+    assert_same_bag(found, by_search(rows, items))
+    assert all(row.contaminated for row in result)
+
+
+def test_parts_that_nothing_quotes_and_an_empty_corpus(spark):
+    docs, items = documents(spark, [(1, "Clean.")]), [(n, prose(n, 30)) for n in range(4)]
+    [row] = decontaminate(docs, benchmark(spark, items), automaton_text_bytes=100).collect()
+    assert (row.n_hit, row.text) == (0, "Clean.")
+    assert decontaminate(docs.limit(0), benchmark(spark, items), automaton_text_bytes=100).isEmpty()
 
 
 @pytest.mark.parametrize(("parts_per_scan", "scans"), [(32, 2), (3, 3)])
