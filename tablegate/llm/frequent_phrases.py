@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame
 from xxhash import xxh3_64_intdigest
 
 from tablegate.errors import ConfigurationError
-from tablegate.llm.arrays import chained, mixed, owners
+from tablegate.llm.arrays import chained, list_array, mixed, owners, run_offsets, run_starts
 from tablegate.llm.bloom import BloomFilter, bits_of, word_of
 from tablegate.llm.shingles import word_hashes
 from tablegate.llm.tasks import VALID_TEXT, Columns, chunks, for_all_cores, map_batches
@@ -120,35 +120,58 @@ class _Wording:
             proposed[due] = proposal.holds(self.hashes(size)[due])
             due = proposed[:-1] & proposed[1:] & self._is_followed[size - 1 :]
 
-    def phrases(self, places: np.ndarray, size: int, shards: int) -> pa.Table:
-        """The ``lang``, ``shard`` and text of each ``phrase`` that begins at one of these words."""
+    def phrases(self, places: np.ndarray, size: int) -> pa.RecordBatch:
+        """The ``lang``, ``hash`` and text of each ``phrase`` that begins at one of these words."""
         words = (self._spellings.take(places + step) for step in range(size))
         columns = {
             "lang": self._languages.take(self._rows[places]),
-            "shard": (self.hashes(size)[places] % shards).astype(np.int32),
+            "hash": self.hashes(size)[places],
             "phrase": pc.binary_join_element_wise(*words, b" "),
         }
-        return pa.table(columns)
+        return pa.record_batch(columns)
 
     def empty_phrases(self) -> Columns:
         """For each language, the packet that counts the empty phrase once for every word."""
-        texts = pa.table({"lang": self._languages, "words": self.words.counts()})
-        totals = texts.group_by("lang", use_threads=False).aggregate([("words", "sum")])
-        lang, words = (totals[name].combine_chunks() for name in ("lang", "words_sum"))
+        languages = self._languages.dictionary_encode()
+        lang, words = languages.dictionary, np.zeros(len(languages.dictionary), np.int64)
+        np.add.at(words, languages.indices.to_numpy(), self.words.counts())
         return {"lang": lang, "shard": [0] * len(lang), "count": words, "phrases": [""] * len(lang)}
 
 
-def _packets(occurrences: pa.Table) -> Columns:
+def _packets(occurrences: pa.RecordBatch, shards: int) -> Columns:
     """Count phrases, and join those of one language, shard and count into one row, line by line.
 
     A row of its own for each would add half again to the bytes that are shuffled.
     """
-    tallies = occurrences.group_by(occurrences.column_names, use_threads=False)
-    counted = tallies.aggregate([([], "count_all")]).rename_columns({"count_all": "count"})
-    labels = ["lang", "shard", "count"]
-    packets = counted.group_by(labels, use_threads=False).aggregate([("phrase", "list")])
-    columns = {name: packets[name].combine_chunks() for name in packets.column_names}
-    return {**columns, "phrases": pc.binary_join(columns["phrase_list"], b"\n")}
+    hashes, phrases = occurrences["hash"].to_numpy(), occurrences["phrase"]
+    languages = occurrences["lang"].dictionary_encode()
+    firsts, counts = _tallies(hashes, languages.indices.to_numpy(), phrases)
+    lang, shard = languages.indices.to_numpy()[firsts], (hashes[firsts] % shards).astype(np.int32)
+    order = np.argsort((counts * len(languages.dictionary) + lang) * shards + shard)
+    offsets = run_offsets(lang[order], shard[order], counts[order])
+    heads = order[offsets[:-1]]
+    return {
+        "lang": languages.dictionary.take(lang[heads]),
+        "shard": shard[heads],
+        "count": counts[heads],
+        "phrases": pc.binary_join(list_array(phrases.take(firsts[order]), offsets), b"\n"),
+    }
+
+
+def _tallies(
+    hashes: np.ndarray, languages: np.ndarray, phrases: pa.Array
+) -> tuple[np.ndarray, np.ndarray]:
+    """The place of one occurrence of each phrase, and its count.
+
+    Sorting by hash takes far less memory than a hash table of the texts. Neighbours are compared as
+    text, so phrases that share a hash are at worst counted in several tallies, which add up later.
+    """
+    order = np.argsort(hashes)
+    is_new = run_starts(hashes[order], languages[order])
+    alike = np.flatnonzero(~is_new)
+    differs = pc.not_equal(phrases.take(order[alike]), phrases.take(order[alike - 1]))
+    is_new[alike] = differs.to_numpy(zero_copy_only=False)
+    return order[is_new], np.diff(np.flatnonzero(is_new), append=len(order))
 
 
 def _proposal(texts: DataFrame, mining: Mining) -> BloomFilter:
@@ -182,10 +205,10 @@ def _counted(
                     yield wording.empty_phrases()
                 else:
                     due = map(np.greater, due, wording.within_border(previous))
-                for size, tables in found.items():
-                    tables.append(wording.phrases(np.flatnonzero(next(due)), size, shards))
+                for size in found:
+                    found[size].append(wording.phrases(np.flatnonzero(next(due)), size))
             while found:
-                yield _packets(pa.concat_tables(found.popitem()[1]))
+                yield _packets(pa.concat_batches(found.popitem()[1]), shards)
 
     packets = map_batches(texts.select("lang", "text"), work, _PACKET)
     dealt = packets.repartitionById(shards, "shard")

@@ -5,12 +5,14 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from tablegate.errors import ConfigurationError
 from tablegate.llm import collocations, plans, plans_sql
 from tablegate.llm.collocations import mine_collocations
-from tablegate.llm.frequent_phrases import Mining, frequent_phrases
+from tablegate.llm.frequent_phrases import Mining, _packets, frequent_phrases
 from tablegate.session import local_table
 from tests.llm.corpus import ODD_ROWS, assert_same_bag, with_clashing_columns
 from tests.support import assert_matches_sql
@@ -116,3 +118,16 @@ def test_no_words_give_no_rows(spark, empty_data_dir, blank_data_dir):
 def test_the_job_matches_sql(spark, data_dir):
     result = plans.phrase_collocations(spark, data_dir)
     assert assert_matches_sql(result, plans_sql.PHRASE_COLLOCATIONS, data_dir)
+
+
+def test_phrases_that_share_a_hash_keep_their_own_counts():
+    draw = random.Random(1)
+    met = [(draw.choice([b"en", b"de"]), b"w%d x" % draw.randrange(30)) for _ in range(2000)]
+    languages, phrases = map(list, zip(*met, strict=True))
+    hashes = np.array([len(phrase) for phrase in phrases], np.uint64)
+    packets = _packets(pa.record_batch({"lang": languages, "hash": hashes, "phrase": phrases}), 3)
+    counts = Counter()
+    for packet in pa.table(packets).to_pylist():
+        for phrase in packet["phrases"].split(b"\n"):
+            counts[packet["lang"], phrase] += packet["count"]
+    assert counts == Counter(met)
