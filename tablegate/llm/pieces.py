@@ -21,7 +21,7 @@ from tablegate.llm.word_cache import WordCache, broadcast_file
 _SPANS = "starts array<int>, ends array<int>"
 
 # The library cuts a word in a few microseconds, so only the frequent ones are worth their memory.
-_CACHED_WORDS = 60_000
+_CACHED_WORDS = 1 << 17
 
 
 def encode_pieces(

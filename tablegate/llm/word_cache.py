@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Callable, Iterable
+from functools import reduce
 from pathlib import Path
 
 import numpy as np
@@ -11,12 +12,17 @@ import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 
+from tablegate.llm.arrays import binary_array, chained, mixed, offsets_of, ranges
 from tablegate.llm.texts import Texts
 from tablegate.sources.filesystem import Location
 
-# A full cache takes about 100 MB of a Python worker.
-CACHED_WORDS = 600_000
-_LONGEST_CACHED_WORD = 48
+# An entry has 96 bytes, so a full cache takes about 100 MB of a Python worker.
+CACHED_WORDS = 1 << 20
+
+# A key is a word's bytes, with their number plus one in the last. The ids follow their own number.
+_KEY_BYTES = 32
+_MOST_IDS = 15
+_KEY_MASKS = (np.tri(_KEY_BYTES + 1, _KEY_BYTES, -1, np.uint8) * 255).view(np.uint64)
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -35,29 +41,70 @@ def broadcast_file(spark: SparkSession, path: str) -> Broadcast:
 
 
 class WordCache:
-    """Remembers what ``encode`` returns for each word: its ids, as the bytes of 32-bit integers."""
+    """Remembers what ``encode`` returns for each word: its ids, as the bytes of 32-bit integers.
+
+    A word's hash names its one slot, so the size is fixed and a chunk is looked up in a few array
+    operations. Whole words are compared, never just their hashes. Those with too many bytes or ids
+    for a slot are encoded again in every chunk.
+    """
 
     def __init__(
         self, encode: Callable[[Texts], Iterable[bytes]], most_words: int | None = None
     ) -> None:
+        slots = most_words or CACHED_WORDS
         self._encode = encode
-        self._most_words = most_words
-        self._known: dict[bytes, bytes] = {}
+        self._keys = np.zeros((slots, _KEY_BYTES // 8), np.uint64)
+        self._entries = np.zeros((slots, 1 + _MOST_IDS), np.int32)
+        self._was_used = np.zeros(slots, bool)
 
     def ids_of(self, words: Texts) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all words, and the offsets of each word's."""
         encoded = words.column().dictionary_encode()
-        distinct = encoded.dictionary.to_numpy(zero_copy_only=False).tolist()
-        ids = list(map(self._known.get, distinct))
-        missing = [place for place, found in enumerate(ids) if found is None]
-        unseen = Texts.of(encoded.dictionary.take(np.array(missing, np.int64)))
-        for place, found in zip(missing, self._encode(unseen), strict=True):
-            ids[place] = found
-            if len(distinct[place]) <= _LONGEST_CACHED_WORD:
-                self._known[distinct[place]] = found
-        if len(self._known) > (most_words := self._most_words or CACHED_WORDS):
-            # Frequent words turn up early, so the latest arrivals are the ones to forget.
-            for _ in range(len(self._known) - most_words * 3 // 4):
-                self._known.popitem()
-        packed = Texts.of(pa.array(ids, pa.large_binary()).take(encoded.indices))
+        keys, fits = _keys_of(Texts.of(encoded.dictionary))
+        slots = (mixed(reduce(chained, keys.T)) % len(self._keys)).view(np.int64)
+        is_known = fits & reduce(np.logical_and, (self._keys.take(slots, axis=0) == keys).T)
+        known, missing = np.flatnonzero(is_known), np.flatnonzero(~is_known)
+
+        recalled = self._recall(slots[known])
+        fresh = self._encode(Texts.of(encoded.dictionary.take(missing)))
+        if not isinstance(fresh, Texts):
+            fresh = Texts.of(pa.array(fresh, pa.large_binary()))
+        self._remember(slots[missing], keys[missing], fits[missing], fresh)
+
+        places = np.empty(len(keys), np.int64)
+        places[np.append(known, missing)] = np.arange(len(keys))
+        distinct = pa.concat_arrays([recalled, fresh.column()])
+        packed = Texts.of(distinct.take(places[encoded.indices.to_numpy()]))
         return np.frombuffer(packed.raw, np.int32), packed.offsets // 4
+
+    def _recall(self, slots: np.ndarray) -> pa.Array:
+        self._was_used[slots] = True
+        entries = self._entries.take(slots, axis=0)
+        ids = entries.take(_id_places(np.arange(len(slots)), entries[:, 0]))
+        return binary_array(ids, 4 * offsets_of(entries[:, 0]))
+
+    def _remember(self, slots: np.ndarray, keys: np.ndarray, fits: np.ndarray, ids: Texts) -> None:
+        """The first new word takes a slot, but one whose word has been used is spared once."""
+        counts = np.diff(ids.offsets) // 4
+        storable = np.flatnonzero(fits & (counts <= _MOST_IDS) & ~self._was_used[slots])
+        self._was_used[slots] = False
+        taken, firsts = np.unique(slots[storable], return_index=True)
+        chosen = storable[firsts]
+        own = np.frombuffer(ids.raw, np.int32)[ranges(ids.offsets[chosen] // 4, counts[chosen])]
+        self._keys[taken], self._entries[taken, 0] = keys[chosen], counts[chosen]
+        self._entries.put(_id_places(taken, counts[chosen]), own)
+
+
+def _keys_of(words: Texts) -> tuple[np.ndarray, np.ndarray]:
+    """Each word's key as 64-bit numbers, and whether the whole word fits in it."""
+    padded, sizes = words.raw + bytes(_KEY_BYTES), np.minimum(np.diff(words.offsets), _KEY_BYTES)
+    stretches = np.ndarray(len(words.raw) + 1, f"V{_KEY_BYTES}", padded, strides=(1,))
+    keys = stretches[words.offsets[:-1]].view(np.uint64).reshape(-1, _KEY_BYTES // 8)
+    keys &= _KEY_MASKS.take(sizes, axis=0)
+    keys.view(np.uint8)[:, -1] = sizes + 1
+    return keys, sizes < _KEY_BYTES
+
+
+def _id_places(rows: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """Where the ids of some entries lie in the flattened table."""
+    return ranges(rows * (1 + _MOST_IDS) + 1, counts)

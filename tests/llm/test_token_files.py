@@ -74,10 +74,10 @@ def test_cached_words_give_the_ids_of_the_whole_text(name, texts):
 
 def test_a_full_cache_forgets_words_and_stays_right(monkeypatch):
     monkeypatch.setattr(word_cache, "CACHED_WORDS", 50)
-    encoder, library = encoders(TOKENIZER)
+    encoder, library = encoders.__wrapped__(TOKENIZER)
     for text in (prose(seed, 300) for seed in range(3)):
         assert encoder.encode(texts_of(text))[0].tolist() == library.encode(text).ids
-        assert len(encoder._cache._known) <= 50
+        assert 0 < encoder._cache._keys.any(axis=1).sum() <= 50
 
 
 def test_odd_rows_come_back_in_order_from_many_files(spark, tmp_path, at_any_size):
