@@ -30,7 +30,7 @@ RULES = [
 
 def by_regex(text):
     spans = [
-        (kind, *match.span(group))
+        (kind, *match.span())
         for kind, pattern, group, shortest in RULES
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= shortest
@@ -59,6 +59,16 @@ def test_known_shapes_are_placed_in_code_points(spark, model):
     )
 
 
+def test_an_assignment_spans_its_keyword_and_its_value(spark, model):
+    rows = [(1, "password = abcdefgh"), (2, f"😀 token:'{'0f' * 12}'")]
+    rows += [(3, "secret=q7Zx9Kp2Vw8Jt4Qy6Xb3Hn5R")]
+    assert dict(secrets.scan_secrets(documents(spark, rows), model).collect()) == {
+        1: [("assign", 0, 19)],
+        2: [("assign", 2, 33), ("hex", 9, 33)],
+        3: [("assign", 0, 31)],
+    }
+
+
 def test_the_chains_tell_unseen_keys_from_identifiers(spark, data_dir, model):
     draw = random.Random(5)
     alphabets = [string.ascii_letters + string.digits + extra for extra in ("", "+/", "-_")]
