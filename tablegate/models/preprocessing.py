@@ -73,7 +73,7 @@ class Preprocessing:
 
         A category that the training rows lack is always 0.
         """
-        inputs = dict(self._inputs())
+        inputs = dict(self.inputs())
         encoded = [f"{n}_{c}" for n in self._listed for c in sorted(contract[n].allowed)]
         return [F.expr(inputs.get(name, "0")).alias(name) for name in [*self.scaling, *encoded]]
 
@@ -84,7 +84,7 @@ class Preprocessing:
 
     def stages(self) -> list[Transformer]:
         """The same inputs as built-in MLlib stages, so a saved model needs no custom code."""
-        inputs = {f"_input_{number}": sql for number, (_, sql) in enumerate(self._inputs())}
+        inputs = {f"_input_{number}": sql for number, (_, sql) in enumerate(self.inputs())}
         selected = "".join(f", {sql} AS {name}" for name, sql in inputs.items())
         parts = [*inputs, *(f"_indicators_{name}" for name in self.unlisted)]
         return [
@@ -93,6 +93,19 @@ class Preprocessing:
             VectorAssembler(inputCols=parts, outputCol=FEATURE_VECTOR, handleInvalid="keep"),
         ]
 
+    def inputs(self) -> list[tuple[str, str]]:
+        """The name and SQL of each input of a model, ahead of those of the unlisted features."""
+        scaled = [
+            (name, f"({quoted(name)} - {literal(mean)}) / {literal(deviation)}")
+            for name, (mean, deviation) in self.scaling.items()
+        ]
+        encoded = [
+            (f"{name}_{category}", _indicator(name, category))
+            for name, categories in self._listed.items()
+            for category in categories
+        ]
+        return scaled + encoded
+
     @property
     def _listed(self) -> dict[str, list[str]]:
         return {name: own for name, own in self.vocabulary.items() if name not in self.unlisted}
@@ -112,18 +125,6 @@ class Preprocessing:
             ]
         return stages
 
-    def _inputs(self) -> list[tuple[str, str]]:
-        scaled = [
-            (name, f"({quoted(name)} - {literal(mean)}) / {literal(deviation)}")
-            for name, (mean, deviation) in self.scaling.items()
-        ]
-        encoded = [
-            (f"{name}_{category}", _indicator(name, category))
-            for name, categories in self._listed.items()
-            for category in categories
-        ]
-        return scaled + encoded
-
 
 def category_index(model: PipelineModel, name: str) -> Column:
     """In a model's output: the place of an unlisted feature's value among the learned, or null."""

@@ -22,6 +22,7 @@ from tablegate.models.artifacts import (
     with_probability,
 )
 from tablegate.models.catalog import LOGISTIC_REGRESSION, RANDOM_FOREST, Candidate, approve_plan
+from tablegate.models.forest import can_grow, grow_forest
 from tablegate.models.preprocessing import FEATURE_VECTOR, Preprocessing
 from tablegate.operators import metrics
 from tablegate.operators.records import labelled
@@ -41,6 +42,9 @@ _DEEPEST_MLLIB_TREE = 30
 _FOREST_PART_ROWS = range(2_000, 500_000)
 _PREFERRED_FOREST_PARTS = 8
 
+# MLlib caches 12 bytes per row and tree. Beyond so many of those, a forest grows from counts.
+_MOST_CACHED_SAMPLES = 40_000_000
+
 # Tight enough for probabilities to be within about 1e-5 of the exact minimiser's.
 _LOGISTIC_TOLERANCE = 1e-10
 
@@ -97,14 +101,20 @@ class Fitter:
         coarsest_first = sorted(scaling, key=lambda name: scaling[name][1])
         row = [*coarsest_first, *self.preprocessing.vocabulary, "_label"]
         ordered = self._weighted.repartition(parts, *row).sortWithinPartitions(*row)
-        return RandomForestClassifier(
+        forest = RandomForestClassifier(
             numTrees=parameters["n_estimators"],
             maxDepth=parameters["max_depth"],
             minInstancesPerNode=parameters["min_samples_leaf"],
             seed=self._seed,
             cacheNodeIds=True,
             **_COLUMNS,
-        ).fit(self._encoded(ordered))
+        )
+        if size * forest.getNumTrees() > _MOST_CACHED_SAMPLES and not self.preprocessing.unlisted:
+            inputs = [sql for _, sql in self.preprocessing.inputs()]
+            if can_grow(forest, len(inputs)):
+                counts = [self.preprocessing.label_counts[label] for label in (0, 1)]
+                return grow_forest(forest, ordered.drop("_weight"), inputs, counts)
+        return forest.fit(self._encoded(ordered))
 
     def _encoded(self, rows: DataFrame) -> DataFrame:
         # A stage registers a view under its own id, so fits side by side each need their own.
