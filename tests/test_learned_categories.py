@@ -6,6 +6,8 @@ from random import Random
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
+from pyspark.ml import PipelineModel
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.linalg import SparseVector
 
 from tablegate import Contract, Field, Kind, Role, Settings
@@ -15,7 +17,7 @@ from tablegate.models.artifacts import load_model
 from tablegate.models.catalog import LOGISTIC_REGRESSION, RANDOM_FOREST, Candidate
 from tablegate.models.preprocessing import FEATURE_VECTOR, Preprocessing, category_index
 from tablegate.models.training import Fitter
-from tablegate.plans.own_tables import train_with_learned_categories
+from tablegate.plans.own_tables import ORDERS, train_with_learned_categories
 from tablegate.workspace.experiments import CANDIDATES
 from tablegate.workspace.lifecycle import Lifecycle
 from tests.builders import stored
@@ -118,3 +120,31 @@ def test_one_label_or_too_many_categories_are_refused(spark, tmp_path, monkeypat
     sales = stored(spark, [(n, str(n), n % 2) for n in range(4)], SHOPS.schema)
     with pytest.raises(SizeLimitError):
         Preprocessing.fit(sales, SHOPS)
+
+
+def test_the_iterations_of_a_fit_do_not_carry_the_categories(spark, monkeypatch):
+    fit, schemas = LogisticRegression.fit, []
+
+    def watched(regression, rows):
+        schemas.append(rows.schema.json())
+        return fit(regression, rows)
+
+    monkeypatch.setattr(LogisticRegression, "fit", watched)
+    sales = stored(spark, [(n, f"shop {n}", n % 2) for n in range(2000)], SHOPS.schema)
+    model = Fitter(sales, SHOPS, seed=1).fit(Candidate(LOGISTIC_REGRESSION))
+    assert len(schemas[0]) < 2000
+    assert not model.transform(sales).schema[FEATURE_VECTOR].metadata
+
+
+def test_vectors_are_the_same_whether_or_not_they_are_described(spark):
+    priorities = ["<", " ", "a,b", "\n", "😀", "0"]
+    rows = [(n, n / 3, n % 4, priorities[n % 6], n % 2) for n in range(13)]
+    learned = Preprocessing.fit(stored(spark, rows, ORDERS.schema), ORDERS)
+    odd = [(20, None, None, None, 0), (21, float("inf"), 9, "new", 1), (22, 1e-300, 3, "", 1)]
+    probes = stored(spark, rows + odd, ORDERS.schema)
+
+    def vectors(described):
+        encoded = PipelineModel(learned.stages(described)).transform(probes).orderBy("o_orderkey")
+        return [row[FEATURE_VECTOR].toArray() for row in encoded.collect()]
+
+    np.testing.assert_array_equal(vectors(False), vectors(True))
