@@ -13,7 +13,7 @@ HOT_GROUP_ROWS_SETTING = "spark.tablegate.hotGroupRows"
 DEFAULT_HOT_GROUP_ROWS = 100_000
 
 # However few the shuffle partitions are, a group of more rows than this is split.
-MOST_ROWS_OF_A_GROUP = 5_000_000
+MOST_ROWS_OF_A_GROUP = 500_000
 
 
 def largest_ordinary_group(spark: SparkSession, total_rows: int) -> int:

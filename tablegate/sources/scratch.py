@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tablegate.errors import ConfigurationError
 from tablegate.session import is_small
 from tablegate.sources.filesystem import Location
+from tablegate.sources.task_sizes import bounded_tasks
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -55,7 +56,8 @@ def materialize(
     """Compute a table once, store it and return a scan of it, in the ``reader`` session if any."""
     spark = reader or table.sparkSession
     folder = scratch_folder(spark)
-    table.write.parquet(folder, mode="append", partitionBy=partition_by)
+    with bounded_tasks(table):
+        table.write.parquet(folder, mode="append", partitionBy=partition_by)
     return spark.read.schema(table.schema).parquet(folder)
 
 
