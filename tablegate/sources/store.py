@@ -29,6 +29,7 @@ from tablegate.errors import StoreError
 from tablegate.session import local_table
 from tablegate.sources.filesystem import Location
 from tablegate.sources.scratch import fresh_path, materialize
+from tablegate.sources.task_sizes import bounded_tasks
 
 log = logging.getLogger(__name__)
 
@@ -247,7 +248,8 @@ class Store:
 
 
 def _save(rows: DataFrame, file_format: str, path: str, by: Sequence[str] = ()) -> None:
-    rows.write.option("ignoreNullFields", False).save(path, file_format, partitionBy=by or None)
+    with bounded_tasks(rows):
+        rows.write.option("ignoreNullFields", False).save(path, file_format, partitionBy=by or None)
 
 
 def _youngest_count(folders: list[str]) -> int:

@@ -40,5 +40,10 @@ def test_the_last_of_overlapping_writes_restores_the_settings_even_on_failure(sp
         assert spark.conf.get(SPLIT_BYTES) == "1k"
 
 
+def test_a_store_writes_in_small_tasks(store, keys):
+    counts = store.append("counts", keys.groupBy("key").count())
+    assert counts.count() == 20_000 and rows_of_largest_file(counts) < 4000
+
+
 def test_a_group_of_a_million_rows_is_hot_however_large_the_table(spark):
     assert largest_ordinary_group(spark, 10**7) == largest_ordinary_group(spark, 10**12) < 10**6
