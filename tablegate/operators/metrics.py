@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame
 from tablegate.functions.sql import is_true, literal
 from tablegate.operators.relational import aggregate, window
 from tablegate.operators.running import running, sum_before
-from tablegate.sources.scratch import materialize, reusable
+from tablegate.session import is_small
+from tablegate.sources.scratch import materialize, materialize_result, reusable
 
 # 1 above a probability of one half, 0 up to it, and null without a probability.
 PREDICTED_CLASS = "bigint(probability > 0.5D) AS predicted_class"
@@ -77,6 +78,15 @@ def evaluate(predictions: DataFrame, groups: Sequence[str]) -> DataFrame:
     ``precision``, ``recall``, ``f1``, ``roc_auc`` (null unless both labels occur), ``pr_auc``
     (average precision; null without positives) and whether all probabilities are legal.
     """
+    if is_small(predictions):
+        return _evaluated(predictions, groups)
+    # A scan that is scored by many models yields any number of distinct scores for each task to
+    # count. Once they are stored, the bytes that a task reads bound them.
+    scores = predictions.select(*groups, "label", "predicted_class", "probability")
+    return materialize_result(lambda: _evaluated(materialize(scores), groups))
+
+
+def _evaluated(predictions: DataFrame, groups: Sequence[str]) -> DataFrame:
     by_score = aggregate(predictions, [*groups, "probability"], **CONFUSION_COUNTS)
     sides = reusable(by_score.selectExpr("*", "fn + tp AS positives", "tn + fp AS negatives"))
     totals = aggregate(

@@ -2,6 +2,7 @@
 
 import pytest
 
+from tablegate.operators import metrics
 from tablegate.operators.skew import largest_ordinary_group
 from tablegate.sources.scratch import materialize
 from tablegate.sources.task_sizes import TASK_BYTES_SETTING, bounded_tasks
@@ -45,5 +46,21 @@ def test_a_store_writes_in_small_tasks(store, keys):
     assert counts.count() == 20_000 and rows_of_largest_file(counts) < 4000
 
 
+def test_the_scores_of_many_models_are_counted_from_storage(keys, as_if_large, monkeypatch):
+    aggregate, sources = metrics.aggregate, []
+
+    def watched(rows, by, **measures):
+        sources.append(set(rows.inputFiles()))
+        return aggregate(rows, by, **measures)
+
+    monkeypatch.setattr(metrics, "aggregate", watched)
+    scored = keys.selectExpr("bigint(key > 0) AS label", "key", "explode(array(1, -1)) AS model")
+    scored = scored.selectExpr("*", "0.5 + model * key / 2e19 AS probability")
+    found = metrics.evaluate(scored.selectExpr("*", metrics.PREDICTED_CLASS), ["model"])
+    rows = found.select("model", "row_count", "roc_auc", "f1").collect()
+    assert sorted(rows) == [(-1, 20_000, 0, 0), (1, 20_000, 1, 1)]
+    assert sources[0] and sources[0].isdisjoint(keys.inputFiles())
+
+
 def test_a_group_of_a_million_rows_is_hot_however_large_the_table(spark):
     assert largest_ordinary_group(spark, 10**7) == largest_ordinary_group(spark, 10**12) < 10**6
