@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 
@@ -102,8 +103,8 @@ class Normalizer:
         if self._map is None:
             return Aligned.unchanged(texts), spaces
         lengths, targets = self._map.longest_prefixes(texts)
-        for symbol in re.finditer(self._protected, texts.raw) if self._protected else ():
-            if texts.rows_at(symbol.start()) == texts.rows_at(symbol.end() - 1):
+        for start, end in pairwise(texts.offsets.tolist()) if self._protected else ():
+            for symbol in re.compile(self._protected).finditer(texts.raw, start, end):
                 lengths[symbol.start()], targets[symbol.start()] = len(symbol[0]), _KEEP
         starts = _leftmost(lengths)
         starts = starts[targets[starts] != _KEEP]

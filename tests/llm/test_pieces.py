@@ -54,6 +54,7 @@ def variant(rule, squeeze, symbol):
 @settings(deadline=None, max_examples=300, database=None)
 @given(st.lists(TEXTS, min_size=1, max_size=4))
 @example(["", " ", "  a  b ", "éﬁ", ""])
+@example(["Ａ", "ＡＡ"])
 def test_ids_spans_and_decoding_match_the_library(rules, texts):
     codec, library = variant(*rules)
     columns = codec.encode(texts_of(*texts))
