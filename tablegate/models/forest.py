@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tablegate.models import forest_tasks
-from tablegate.models.forest_tasks import BINS, CHOICES, COUNTS, NO_CUT, Design
+from tablegate.models.forest_tasks import BINS, CHOICES, COMBINATIONS, COUNTS, NO_CUT, Design
 from tablegate.session import collect_bounded, local_table
 from tablegate.sources.filesystem import Location
 from tablegate.sources.scratch import materialize, scratch_folder, scratch_scope
@@ -33,6 +33,10 @@ _BORDER_ROWS = 10_000
 _MOST_COUNTS = 2**25
 _MOST_LEVELS = 10
 
+# A census visits half of the rows at most, but under all inputs, and is stored for every level.
+_MOST_BUNDLES_PER_TRY = 2
+_LEAST_CENSUS_ROWS = 3_000_000
+
 _NODE_SCHEMA = """
     treeID int, nodeData struct<
         id: int, prediction: double, impurity: double, impurityStats: array<double>,
@@ -72,17 +76,58 @@ def grow_forest(
             size / (2 * np.maximum(label_counts, 1)),
             list(map(_thresholds, sampled.T)),
         )
-        encoded, levels = drawn.selectExpr(*values, forest.getLabelCol(), "_draw"), []
-        for level in range(forest.getMaxDepth()):
-            cuts = [np.array([tree.cuts for tree in chosen]) for chosen in levels]
-            counts = encoded.mapInArrow(partial(forest_tasks.count_rows, design, cuts), COUNTS)
-            by_tree = counts.repartition(min(trees, spark.sparkContext.defaultParallelism), "tree")
-            chosen = by_tree.mapInArrow(partial(forest_tasks.choose_cuts, design, level), CHOICES)
-            levels.append(sorted(chosen.collect()))
+        encoded = drawn.selectExpr(*values, forest.getLabelCol(), "_draw")
+        depth = forest.getMaxDepth()
+        grow = _levels_by_census if _census_pays(design, depth, size) else _levels_by_tries
+        levels = grow(design, encoded, depth)
         nodes = [_nodes(design, tree) for tree in zip(*levels, strict=True)]
         return _as_model(spark, forest, len(inputs), nodes)
 
 
+def _census_pays(design: Design, depth: int, size: int) -> bool:
+    bundles, tried = len(design.bundles), forest_tasks.tried_count(len(design.thresholds))
+    counts = design.trees * 2 ** (depth - 1) * bundles * COMBINATIONS
+    is_narrow = bundles <= _MOST_BUNDLES_PER_TRY * tried
+    return size >= _LEAST_CENSUS_ROWS and is_narrow and counts <= _MOST_COUNTS
+
+
+def _levels_by_tries(design: Design, encoded: DataFrame, depth: int) -> list[list[Row]]:
+    """The ``CHOICES`` of each level, from counting all rows under the inputs that are tried."""
+    levels = []
+    for level in range(depth):
+        counts = encoded.mapInArrow(partial(forest_tasks.count_rows, design, _cuts(levels)), COUNTS)
+        choose = partial(forest_tasks.choose_cuts, design, level)
+        levels.append(sorted(_by_tree(design, counts).mapInArrow(choose, CHOICES).collect()))
+    return levels
+
+
+def _levels_by_census(design: Design, encoded: DataFrame, depth: int) -> list[list[Row]]:
+    """The same ``CHOICES``, from counting only the smaller side of each cut, under all inputs."""
+    levels, census, left_is_smaller = [], None, np.empty(0, bool)
+    for level in range(depth):
+        count = partial(forest_tasks.count_smaller_children, design, _cuts(levels), left_is_smaller)
+        counts = encoded.mapInArrow(count, COUNTS).selectExpr("*", "false AS is_parent")
+        if census is not None:
+            counts = counts.union(census.selectExpr("*", "true"))
+        complete = partial(forest_tasks.complete_census, design, left_is_smaller)
+        census = materialize(_by_tree(design, counts).mapInArrow(complete, COUNTS))
+        choose = partial(forest_tasks.choose_from_census, design, level)
+        levels.append(sorted(census.mapInArrow(choose, CHOICES).collect()))
+        left, right = np.hsplit(np.sum([tree.children for tree in levels[-1]], axis=2), 2)
+        # Without a cut, all rows of a node stay on the left.
+        left_is_smaller = (left < right) & (_cuts(levels)[-1] != NO_CUT)
+    return levels
+
+
+def _cuts(levels: Sequence[Sequence[Row]]) -> list[np.ndarray]:
+    return [np.array([tree.cuts for tree in chosen]) for chosen in levels]
+
+
+def _by_tree(design: Design, counts: DataFrame) -> DataFrame:
+    cores = counts.sparkSession.sparkContext.defaultParallelism
+    return counts.repartition(min(design.trees, cores), "tree")
+
+
 def _thresholds(values: np.ndarray) -> np.ndarray:
     """Midpoints between distinct values: all of them, or those that make bins equally full."""
     distinct, counts = np.unique(values, return_counts=True)

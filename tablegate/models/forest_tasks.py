@@ -4,6 +4,9 @@ This module travels to the workers with each task, so it imports nothing from it
 
 A *cut* is ``input * BINS + bin`` and sends the rows of higher bins to the right. The nodes of a
 level are numbered from 0, and the children of node n of level l are n and n + 2 ** l.
+
+A node's *census* counts its rows by the bins of all inputs, and not only of those that it tries.
+So only the smaller child of a node has to be counted: the other has what is left of the parent.
 """
 
 from __future__ import annotations
@@ -19,6 +22,9 @@ import pyarrow as pa
 BINS = 32
 NO_CUT = -1
 
+# A census counts inputs together, in a *bundle*, if their bins combine in so many ways at most.
+COMBINATIONS = 64
+
 COUNTS = "tree bigint, counts binary"
 CHOICES = "tree bigint, cuts array<bigint>, gains array<double>, children array<array<double>>"
 
@@ -63,6 +69,19 @@ class Design:
         weighted = labels * self.label_weights
         return 2 * weighted.prod(-1) / np.maximum(weighted.sum(-1) ** 2, 1e-300)
 
+    @cached_property
+    def bundles(self) -> list[dict[int, int]]:
+        """The inputs that a census counts together, each with its number of bins."""
+        bundles: list[dict[int, int]] = []
+        sizes = [len(own) + 1 for own in self.thresholds]
+        for number, size in sorted(enumerate(sizes), key=lambda entry: -entry[1]):
+            roomy = [own for own in bundles if math.prod(own.values()) * size <= COMBINATIONS]
+            if roomy:
+                roomy[0][number] = size
+            else:
+                bundles.append({number: size})
+        return bundles
+
     @cached_property
     def _odd_factors(self) -> np.ndarray:
         return self._random(0, 0).integers(2**64, size=self.trees, dtype=np.uint64) | 1
@@ -84,19 +103,14 @@ def count_rows(design: Design, levels: Sequence[np.ndarray], batches: Batches) -
     tried = [design.tried(tree, len(levels)).T for tree in range(design.trees)]
     counts = np.zeros((design.trees, len(tried[0]), 2 ** len(levels) * BINS * 2))
     for block in _blocks(batches):
-        *inputs, labels, draws = (column.to_numpy() for column in block.columns)
-        if not (np.isfinite(inputs).all() and np.isin(labels, (0, 1)).all()):
-            raise ValueError("a forest needs finite inputs and labels of 0 or 1")
-        bins = np.array(list(map(np.searchsorted, design.thresholds, inputs)), np.uint8)
-        cells = (2 * bins + labels.astype(np.uint8)).ravel()
-        every_bin = np.arange(BINS, dtype=np.uint8)[:, None]
-        goes_right = np.concatenate([np.packbits(own > every_bin, axis=1) for own in bins])
+        bins, labels, draws, goes_right = _binned(design, block)
+        cells = (2 * bins + labels).ravel()
         for tree, own in enumerate(counts):
             copies = design.copies(tree, draws)
             rows = np.flatnonzero(copies > 0)
             # No index is out of range, and "wrap" is the quickest way to take.
             weights = copies.take(rows, mode="wrap").astype(float)
-            reached = _descend(goes_right, [cuts[tree] for cuts in levels])
+            reached, _ = _descend(goes_right, [cuts[tree] for cuts in levels])
             nodes = reached.take(rows, mode="wrap").astype(np.intp)
             first = nodes * (BINS * 2)
             for total, starts in zip(own, tried[tree] * len(block), strict=True):
@@ -108,6 +122,77 @@ def count_rows(design: Design, levels: Sequence[np.ndarray], batches: Batches) -
         yield pa.record_batch({"tree": [tree], "counts": [own.tobytes()]})
 
 
+def count_smaller_children(
+    design: Design, levels: Sequence[np.ndarray], left_is_smaller: np.ndarray, batches: Batches
+) -> Batches:
+    """Per tree, the census of each last cut's smaller side, or else of the root, as ``COUNTS``.
+
+    It goes by bundle, node, combination of bins and label. Rows are as for ``count_rows``.
+    """
+    parents = levels[-1].shape[1] if levels else 1
+    counts = np.zeros((design.trees, len(design.bundles), parents * COMBINATIONS * 2))
+    for block in _blocks(batches):
+        bins, labels, draws, goes_right = _binned(design, block)
+        combined = [np.ravel_multi_index(bins[[*own]], [*own.values()]) for own in design.bundles]
+        cells = 2 * np.array(combined, np.uint8) + labels
+        for tree, own in enumerate(counts):
+            if levels:
+                reached, members = _descend(goes_right, [cuts[tree] for cuts in levels[:-1]])
+                sides = goes_right[levels[-1][tree]]
+                sides ^= np.uint8(255) * left_is_smaller[tree][:, None]
+                sides &= members
+                is_counted = np.unpackbits(np.bitwise_or.reduce(sides), count=len(block))
+                rows = np.flatnonzero(is_counted.view(bool))
+            else:
+                reached, rows = np.zeros(len(block), np.uint8), np.arange(len(block))
+            copies = design.copies(tree, draws.take(rows, mode="wrap"))
+            sampled = np.flatnonzero(copies > 0)
+            rows = rows.take(sampled, mode="wrap")
+            weights = copies.take(sampled, mode="wrap").astype(float)
+            first = reached.take(rows, mode="wrap").astype(np.intp)
+            first *= COMBINATIONS * 2
+            for total, column in zip(own, cells, strict=True):
+                total += np.bincount(first + column.take(rows, mode="wrap"), weights, len(total))
+    for tree, own in enumerate(counts):
+        yield pa.record_batch({"tree": [tree], "counts": [own.tobytes()]})
+
+
+def complete_census(design: Design, left_is_smaller: np.ndarray, batches: Batches) -> Batches:
+    """Per tree, the census of a whole level, as ``COUNTS``.
+
+    Rows are those of ``count_smaller_children`` and the level before, told apart by ``is_parent``.
+    """
+    smaller, parents = {}, {}
+    for batch in batches:
+        for tree, counts, is_parent in zip(*batch.columns, strict=True):
+            sums = parents if is_parent.as_py() else smaller
+            own = np.frombuffer(counts.as_py()).reshape(len(design.bundles), -1, COMBINATIONS * 2)
+            sums[tree.as_py()] = sums.get(tree.as_py(), 0) + own
+    for tree, census in smaller.items():
+        if tree in parents:
+            left = np.where(left_is_smaller[tree][:, None], census, parents[tree] - census)
+            census = np.concatenate([left, parents[tree] - left], axis=1)
+        yield pa.record_batch({"tree": [tree], "counts": [census.tobytes()]})
+
+
+def choose_from_census(design: Design, level: int, batches: Batches) -> Batches:
+    """Like ``choose_cuts``, from the rows of ``complete_census``."""
+    nodes = np.arange(2**level)
+    for batch in batches:
+        for tree, counts in zip(batch["tree"].to_pylist(), batch["counts"], strict=True):
+            census = np.frombuffer(counts.as_py()).reshape(-1, len(nodes), COMBINATIONS, 2)
+            by_input = np.zeros((len(design.thresholds), len(nodes), BINS, 2))
+            for bundle, own in zip(design.bundles, census, strict=True):
+                sizes = [*bundle.values()]
+                joint = own[:, : math.prod(sizes)].reshape(len(nodes), -1, 2)
+                for place, (number, size) in enumerate(bundle.items()):
+                    apart = joint.reshape(len(nodes), math.prod(sizes[:place]), size, -1, 2)
+                    by_input[number, :, :size] = apart.sum((1, 3))
+            tried = by_input[design.tried(tree, level).T, nodes].tobytes()
+            counted = pa.record_batch({"tree": [tree], "counts": [tried]})
+            yield from choose_cuts(design, level, iter([counted]))
+
+
 def choose_cuts(design: Design, level: int, batches: Batches) -> Batches:
     """Add up each tree's ``COUNTS`` and give its nodes their best cuts, as ``CHOICES``.
 
@@ -137,16 +222,30 @@ def choose_cuts(design: Design, level: int, batches: Batches) -> Batches:
         )
 
 
-def _descend(goes_right: np.ndarray, levels: Sequence[np.ndarray]) -> np.ndarray:
-    """The node that each row reaches, from a set of bits per cut that marks the rows beyond it."""
-    members = np.full((2 ** len(levels), goes_right.shape[1]), 255, np.uint8)
-    nodes = np.zeros(8 * goes_right.shape[1], np.uint16)
+def _binned(design: Design, block: pa.Table) -> tuple[np.ndarray, ...]:
+    """The rows' bins by input, their labels and draws, and per cut a bit for each row beyond it."""
+    *inputs, labels, draws = (column.to_numpy() for column in block.columns)
+    if not (np.isfinite(inputs).all() and np.isin(labels, (0, 1)).all()):
+        raise ValueError("a forest needs finite inputs and labels of 0 or 1")
+    # Comparing with all of so few borders is quicker than searching among them.
+    pairs = zip(inputs, design.thresholds, strict=True)
+    bins = np.array([(own > borders[:, None]).sum(0, np.uint8) for own, borders in pairs])
+    every_bin = np.arange(BINS, dtype=np.uint8)[:, None]
+    goes_right = np.concatenate([np.packbits(own > every_bin, axis=1) for own in bins])
+    return bins, labels.astype(np.uint8), draws, goes_right
+
+
+def _descend(goes_right: np.ndarray, levels: Sequence[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """The node that each row reaches, and per node a set of bits that marks its rows."""
+    members = np.empty((2 ** len(levels), goes_right.shape[1]), np.uint8)
+    members[0] = 255
+    nodes = np.zeros(8 * goes_right.shape[1], np.min_scalar_type(len(members) - 1))
     for cuts in levels:
         left, right = members[: len(cuts)], members[len(cuts) : 2 * len(cuts)]
         np.bitwise_and(left, goes_right[cuts], out=right)
         left ^= right
-        nodes += np.unpackbits(np.bitwise_or.reduce(right)) * np.uint16(len(cuts))
-    return nodes
+        nodes += np.unpackbits(np.bitwise_or.reduce(right)) * nodes.dtype.type(len(cuts))
+    return nodes, members
 
 
 def _blocks(batches: Batches) -> Iterator[pa.Table]:

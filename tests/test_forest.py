@@ -111,3 +111,28 @@ def test_a_grown_forest_is_the_same_under_any_layout(spark, grown_from_counts):
     first = trees(typed_table(spark, records).coalesce(1))
     with configured(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "77"}):
         assert trees(typed_table(spark, records[::-1]).repartition(7)) == first
+
+
+def test_a_census_visits_only_the_smaller_side_of_a_cut():
+    design = Design(1, 1, 42, np.ones(2), [np.array([9.5, 89.5])])
+    draws = np.random.default_rng(1).integers(-(2**63), 2**63, 100)
+    rows = pa.record_batch({"x": np.arange(100.0), "label": np.arange(100) % 2, "draw": draws})
+    for cut, left_is_smaller, side in [(0, True, slice(10)), (1, False, slice(90, 100))]:
+        sides = np.array([[left_is_smaller]])
+        [counted] = forest_tasks.count_smaller_children(design, [np.array([[cut]])], sides, [rows])
+        total = np.frombuffer(counted["counts"][0].as_py()).sum()
+        assert total == design.copies(0, draws)[side].sum()
+
+
+def test_a_census_gives_the_very_forest_of_counting_all_rows(spark, grown_from_counts, monkeypatch):
+    grown_from_counts()
+    fitter = Fitter(typed_table(spark, customers(0, 4503)), CUSTOMERS, seed=42)
+    deep = Candidate(RANDOM_FOREST, {"n_estimators": 20, "max_depth": 6})
+
+    def trees():
+        return fitter.fit(deep).stages[-1].toDebugString.partition("\n")[2]
+
+    expected = trees()
+    monkeypatch.setattr(forest, "_LEAST_CENSUS_ROWS", 0)
+    monkeypatch.setattr(forest, "_levels_by_tries", stop)
+    assert trees() == expected
