@@ -36,6 +36,9 @@ log = logging.getLogger(__name__)
 # ``tidy`` merges this many folders of one generation into one of the next.
 FOLDERS_PER_MERGE = 16
 
+# Rows mostly go to one or two parts, such as the zones. A file for each spares sorting them.
+_OPEN_FILES = 4
+
 
 @dataclass(frozen=True)
 class Staged:
@@ -248,7 +251,7 @@ class Store:
 
 
 def _save(rows: DataFrame, file_format: str, path: str, by: Sequence[str] = ()) -> None:
-    with bounded_tasks(rows):
+    with bounded_tasks(rows, _OPEN_FILES):
         rows.write.option("ignoreNullFields", False).save(path, file_format, partitionBy=by or None)
 
 

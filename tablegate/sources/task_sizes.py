@@ -18,6 +18,8 @@ DEFAULT_TASK_BYTES = 16 * 1024 * 1024
 
 _SIZES = ("spark.sql.files.maxPartitionBytes", "spark.sql.adaptive.advisoryPartitionSizeInBytes")
 _PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+_OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters"
+_CHANGED = (*_SIZES, _PARTITIONS, _OPEN_FILES)
 
 # Rows take about so many times more bytes in a shuffle than in Parquet.
 _SHUFFLE_GROWTH = 4
@@ -33,8 +35,11 @@ _own_settings: dict[str, dict[str, str | None]] = {}
 
 
 @contextmanager
-def bounded_tasks(table: DataFrame) -> Iterator[None]:
-    """Cut a large table's scans and shuffles into small tasks, for the length of a block."""
+def bounded_tasks(table: DataFrame, open_files: int = 0) -> Iterator[None]:
+    """Cut a large table's scans and shuffles into small tasks, for the length of a block.
+
+    A task that writes to fewer partitions than ``open_files`` does not sort its rows by them.
+    """
     spark, size = table.sparkSession, _source_bytes(table)
     limit = int(spark.conf.get(TASK_BYTES_SETTING, str(DEFAULT_TASK_BYTES)))
     if size <= limit:
@@ -44,9 +49,11 @@ def bounded_tasks(table: DataFrame) -> Iterator[None]:
     try:
         with _lock:
             _writers[session] += 1
-            found = {name: spark.conf.get(name, None) for name in (*_SIZES, _PARTITIONS)}
+            found = {name: spark.conf.get(name, None) for name in _CHANGED}
             _own_settings.setdefault(session, found)
             _tighten(spark, found, size, limit)
+            if open_files and found[_OPEN_FILES] is None:
+                spark.conf.set(_OPEN_FILES, open_files)
         yield
     finally:
         with _lock:

@@ -64,3 +64,17 @@ def test_the_scores_of_many_models_are_counted_from_storage(keys, as_if_large, m
 
 def test_a_group_of_a_million_rows_is_hot_however_large_the_table(spark):
     assert largest_ordinary_group(spark, 10**7) == largest_ordinary_group(spark, 10**12) < 10**6
+
+
+@pytest.mark.parametrize("parts", [2, 9])
+def test_a_store_keeps_a_few_parts_open_instead_of_sorting(spark, store, keys, monkeypatch, parts):
+    save, allowed, before = type(keys.write).save, [], spark.conf.getAll
+
+    def watched(*arguments, **options):
+        allowed.append(int(spark.conf.get("spark.sql.maxConcurrentOutputFileWriters")))
+        save(*arguments, **options)
+
+    monkeypatch.setattr(type(keys.write), "save", watched)
+    dealt = keys.selectExpr("key", f"pmod(key, {parts}) AS part")
+    assert sorted(store.stage(dealt, "part").rows.collect()) == sorted(dealt.collect())
+    assert 2 < allowed[0] < 9 and spark.conf.getAll == before
