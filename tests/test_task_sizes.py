@@ -2,10 +2,13 @@
 
 import pytest
 
+from tablegate import CUSTOMERS
 from tablegate.operators import metrics
+from tablegate.operators.curation import curate_versions
 from tablegate.operators.skew import largest_ordinary_group
 from tablegate.sources.scratch import materialize
 from tablegate.sources.task_sizes import TASK_BYTES_SETTING, bounded_tasks
+from tests.builders import Delivery, customers, delivery_tables, typed_table
 from tests.support import Stop, configured
 
 SPLIT_BYTES = "spark.sql.files.maxPartitionBytes"
@@ -78,3 +81,12 @@ def test_a_store_keeps_a_few_parts_open_instead_of_sorting(spark, store, keys, m
     dealt = keys.selectExpr("key", f"pmod(key, {parts}) AS part")
     assert sorted(store.stage(dealt, "part").rows.collect()) == sorted(dealt.collect())
     assert 2 < allowed[0] < 9 and spark.conf.getAll == before
+
+
+def test_more_customers_do_not_enlarge_the_tasks_that_curate_several_versions(spark, keys):
+    deliveries, rows = delivery_tables(spark, Delivery(1, "a.csv", customers(0)))
+    batches = {"before": deliveries.limit(0), "after": deliveries}
+    for size in (10_000, 40_000):
+        baseline = typed_table(spark, customers(0, size))
+        versions = materialize(curate_versions(baseline, batches, rows, CUSTOMERS))
+        assert versions.count() == size and rows_of_largest_file(versions) < 4000
