@@ -7,8 +7,10 @@ from pyspark.errors import PySparkException
 from pyspark.ml import PipelineModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from tablegate.errors import ModelError
+from tablegate.models.forest import GrownForest
 
 CLASS_PROBABILITIES = "_class_probabilities"
 
@@ -33,5 +35,13 @@ def with_probability(
     records: DataFrame, model: PipelineModel, name: str, *others: Column
 ) -> DataFrame:
     """Add the model's probability of class 1, and ``others`` of its output, to typed records."""
-    probability = vector_to_array(CLASS_PROBABILITIES)[1]
+    probability = _probability(model)
     return model.transform(records).select(*records.columns, probability.alias(name), *others)
+
+
+def _probability(model: PipelineModel) -> Column:
+    """Straight from the inputs where that can be done, so that Spark builds no vector per row."""
+    *_, encoder, classifier = None, *model.stages
+    if isinstance(classifier, GrownForest):
+        return classifier.probability([F.col(n).cast("double") for n in encoder.getInputCols()])
+    return vector_to_array(CLASS_PROBABILITIES)[1]

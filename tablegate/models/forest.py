@@ -9,13 +9,14 @@ node, and Gini impurity. So is the resulting model, which is saved and applied l
 from __future__ import annotations
 
 import json
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import partial
 
 import numpy as np
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tablegate.models import forest_tasks
@@ -45,6 +46,22 @@ _NODE_SCHEMA = """
             featureIndex: int, leftCategoriesOrThreshold: array<double>, numCategories: int>>"""
 
 
+class GrownForest(RandomForestClassificationModel):
+    """A forest that can also score whole batches, where MLlib takes each row down each tree."""
+
+    vote: Callable[[Sequence[pa.Array]], pa.Array]
+
+    def probability(self, inputs: Sequence[Column]) -> Column:
+        """The very probability of class 1 that ``transform`` gives for these doubles."""
+        vote = self.vote
+
+        @F.arrow_udf("double")
+        def forest_vote(*batch: pa.Array) -> pa.Array:
+            return vote(batch)
+
+        return forest_vote(*inputs)
+
+
 def can_grow(forest: RandomForestClassifier, width: int) -> bool:
     """Whether the counts of a forest's last level, for so many inputs, fit in a task."""
     depth = forest.getMaxDepth()
@@ -57,7 +74,7 @@ def grow_forest(
     rows: DataFrame,
     inputs: Sequence[str],
     label_counts: Sequence[int],
-) -> RandomForestClassificationModel:
+) -> GrownForest:
     """Fit a class-balanced forest with an estimator's settings on ``inputs``, which are SQL.
 
     A row's place in its partition decides which trees sample it.
@@ -81,7 +98,10 @@ def grow_forest(
         grow = _levels_by_census if _census_pays(design, depth, size) else _levels_by_tries
         levels = grow(design, encoded, depth)
         nodes = [_nodes(design, tree) for tree in zip(*levels, strict=True)]
-        return _as_model(spark, forest, len(inputs), nodes)
+        model = _as_model(spark, forest, len(inputs), nodes)
+    shares = np.array([_class_shares(tree, depth) for tree in nodes])
+    model.vote = partial(forest_tasks.vote, design, _cuts(levels), shares)
+    return model
 
 
 def _census_pays(design: Design, depth: int, size: int) -> bool:
@@ -163,9 +183,22 @@ def _nodes(design: Design, levels: Sequence[Row]) -> list[tuple]:
     return subtree(0, 0, 0, np.sum(levels[0].children, axis=0))
 
 
+def _class_shares(nodes: Sequence[tuple], depth: int) -> np.ndarray:
+    """For each node of the level below a tree's last cuts, the vote of the leaf that covers it."""
+    shares, pending = np.zeros((2**depth, 2)), [(0, 0, 0)]
+    while pending:
+        number, level, node = pending.pop()
+        _, _, _, weighted, _, _, left, right, _ = nodes[number]
+        if left >= 0:
+            pending += [(left, level + 1, node), (right, level + 1, node + 2**level)]
+        elif any(weighted):
+            shares[node :: 2**level] = np.divide(weighted, np.sum(weighted))
+    return shares
+
+
 def _as_model(
     spark: SparkSession, forest: RandomForestClassifier, width: int, trees: list[list[tuple]]
-) -> RandomForestClassificationModel:
+) -> GrownForest:
     """MLlib takes trees from elsewhere only in the form in which it saves its own."""
 
     def metadata(kind: str, uid: str, settings: dict, **sizes: int) -> str:
@@ -187,4 +220,5 @@ def _as_model(
     }
     for name, table in tables.items():
         table.coalesce(1).write.parquet(f"{folder}/{name}")
-    return RandomForestClassificationModel.load(folder)
+    saved = getattr(spark._jvm, json.loads(described)["class"]).load(folder)
+    return forest._copyValues(GrownForest(saved))

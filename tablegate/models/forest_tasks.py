@@ -1,4 +1,4 @@
-"""What tasks do to grow one level of a forest: count rows, and choose cuts from the counts.
+"""What tasks do for a forest: count rows and choose cuts to grow a level, and add up its votes.
 
 This module travels to the workers with each task, so it imports nothing from its package.
 
@@ -222,17 +222,36 @@ def choose_cuts(design: Design, level: int, batches: Batches) -> Batches:
         )
 
 
+def vote(
+    design: Design, levels: Sequence[np.ndarray], shares: np.ndarray, inputs: Sequence[pa.Array]
+) -> pa.Array:
+    """Each row's probability of class 1, from the class ``shares`` by tree and node reached.
+
+    As in MLlib, the trees are added up in order, and a missing input goes to the right.
+    """
+    _, goes_right = _placed(design, [own.to_numpy(zero_copy_only=False) for own in inputs])
+    votes = np.zeros((len(inputs[0]), 2))
+    for tree, own in enumerate(shares):
+        reached, _ = _descend(goes_right, [cuts[tree] for cuts in levels])
+        votes += own.take(reached[: len(votes)], axis=0, mode="wrap")
+    return pa.array(votes[:, 1] / votes.sum(1))
+
+
 def _binned(design: Design, block: pa.Table) -> tuple[np.ndarray, ...]:
     """The rows' bins by input, their labels and draws, and per cut a bit for each row beyond it."""
     *inputs, labels, draws = (column.to_numpy() for column in block.columns)
     if not (np.isfinite(inputs).all() and np.isin(labels, (0, 1)).all()):
         raise ValueError("a forest needs finite inputs and labels of 0 or 1")
+    bins, goes_right = _placed(design, inputs)
+    return bins, labels.astype(np.uint8), draws, goes_right
+
+
+def _placed(design: Design, inputs: Sequence[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     # Comparing with all of so few borders is quicker than searching among them.
     pairs = zip(inputs, design.thresholds, strict=True)
-    bins = np.array([(own > borders[:, None]).sum(0, np.uint8) for own, borders in pairs])
+    bins = np.array([(~(own <= borders[:, None])).sum(0, np.uint8) for own, borders in pairs])
     every_bin = np.arange(BINS, dtype=np.uint8)[:, None]
-    goes_right = np.concatenate([np.packbits(own > every_bin, axis=1) for own in bins])
-    return bins, labels.astype(np.uint8), draws, goes_right
+    return bins, np.concatenate([np.packbits(own > every_bin, axis=1) for own in bins])
 
 
 def _descend(goes_right: np.ndarray, levels: Sequence[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:

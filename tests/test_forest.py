@@ -136,3 +136,23 @@ def test_a_census_gives_the_very_forest_of_counting_all_rows(spark, grown_from_c
     monkeypatch.setattr(forest, "_LEAST_CENSUS_ROWS", 0)
     monkeypatch.setattr(forest, "_levels_by_tries", stop)
     assert trees() == expected
+
+
+@pytest.mark.parametrize("depth", [1, 9])
+def test_a_grown_forest_scores_in_batches_just_as_mllib_does(
+    spark, tmp_path, grown_from_counts, capsys, depth
+):
+    grown_from_counts()
+    fitter = Fitter(typed_table(spark, customers(0, 1500)), CUSTOMERS, seed=42)
+    model = fitter.fit(Candidate(RANDOM_FOREST, {"n_estimators": 10, "max_depth": depth}))
+    model.save(str(tmp_path / "model"))
+    odd = [
+        *customers(0, 20, support_tickets_90d=None, region="moon"),
+        *customers(0, 20, monthly_spend=float("nan"), late_payments_12m=-5),
+    ]
+    scored = with_probability(typed_table(spark, customers(5000, 503) + odd), model, "grown")
+    scored.explain()
+    plan = capsys.readouterr().out
+    assert "ArrowEvalPython" in plan and "UDF(" not in plan
+    found = with_probability(scored, load_model(str(tmp_path / "model")), "loaded").toPandas()
+    assert len(found) == 543 and (found.grown == found.loaded).all()
