@@ -117,7 +117,7 @@ def count_rows(design: Design, levels: Sequence[np.ndarray], batches: Batches) -
                 places = starts[nodes]
                 places += rows
                 np.add(first, cells.take(places, mode="wrap"), out=places)
-                total += np.bincount(places, weights, len(total))
+                np.add.at(total, places, weights)
     for tree, own in enumerate(counts):
         yield pa.record_batch({"tree": [tree], "counts": [own.tobytes()]})
 
@@ -152,7 +152,7 @@ def count_smaller_children(
             first = reached.take(rows, mode="wrap").astype(np.intp)
             first *= COMBINATIONS * 2
             for total, column in zip(own, cells, strict=True):
-                total += np.bincount(first + column.take(rows, mode="wrap"), weights, len(total))
+                np.add.at(total, first + column.take(rows, mode="wrap"), weights)
     for tree, own in enumerate(counts):
         yield pa.record_batch({"tree": [tree], "counts": [own.tobytes()]})
 

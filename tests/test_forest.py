@@ -156,3 +156,17 @@ def test_a_grown_forest_scores_in_batches_just_as_mllib_does(
     assert "ArrowEvalPython" in plan and "UDF(" not in plan
     found = with_probability(scored, load_model(str(tmp_path / "model")), "loaded").toPandas()
     assert len(found) == 543 and (found.grown == found.loaded).all()
+
+
+def test_rows_are_counted_in_place_with_no_histogram_per_block(monkeypatch):
+    monkeypatch.setattr(forest_tasks, "_BLOCK_ROWS", 30)
+    design = Design(1, 1, 42, np.ones(2), [np.array([49.5])])
+    draws = np.random.default_rng(1).integers(-(2**63), 2**63, 100)
+    rows = pa.record_batch({"x": np.arange(100.0), "label": np.arange(100) % 2, "draw": draws})
+    blocks = [rows[:30], rows[30:70], rows[70:]]
+    expected = design.copies(0, draws).reshape(2, 25, 2).sum(1).ravel()
+    monkeypatch.setattr(np, "bincount", stop)
+    by_tries = forest_tasks.count_rows(design, [], blocks)
+    for [counted] in (by_tries, forest_tasks.count_smaller_children(design, [], None, blocks)):
+        counts = np.frombuffer(counted["counts"][0].as_py())
+        assert (counts[:4] == expected).all() and not counts[4:].any()
