@@ -23,6 +23,7 @@ from tablegate.models.artifacts import (
 )
 from tablegate.models.catalog import LOGISTIC_REGRESSION, RANDOM_FOREST, Candidate, approve_plan
 from tablegate.models.forest import can_grow, grow_forest
+from tablegate.models.logistic import MOST_INPUTS, solve_logistic
 from tablegate.models.preprocessing import FEATURE_VECTOR, Preprocessing
 from tablegate.operators import metrics
 from tablegate.operators.records import labelled
@@ -45,6 +46,9 @@ _PREFERRED_FOREST_PARTS = 8
 # MLlib caches 12 bytes per row and tree. Beyond so many of those, a forest grows from counts.
 _MOST_CACHED_SAMPLES = 40_000_000
 
+# MLlib caches a vector per row. Beyond so many, a logistic regression takes Newton's steps.
+_MOST_CACHED_VECTORS = 250_000
+
 # Tight enough for probabilities to be within about 1e-5 of the exact minimiser's.
 _LOGISTIC_TOLERANCE = 1e-10
 
@@ -89,6 +93,11 @@ class Fitter:
             standardization=False,
             **_COLUMNS,
         )
+        size, counts = self.preprocessing.row_count, self.preprocessing.label_counts
+        if size > _MOST_CACHED_VECTORS and all(counts.values()) and not self.preprocessing.unlisted:
+            inputs = [sql for _, sql in self.preprocessing.inputs()]
+            if len(inputs) <= MOST_INPUTS:
+                return solve_logistic(regression, self._weighted, inputs, size)
         rows = self._encoded(self._weighted, described=False)
         with scratch_scope():
             if self.preprocessing.unlisted:
