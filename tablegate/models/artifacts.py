@@ -5,17 +5,23 @@ from __future__ import annotations
 from py4j.protocol import Py4JError
 from pyspark.errors import PySparkException
 from pyspark.ml import PipelineModel
+from pyspark.ml.classification import LogisticRegressionModel
+from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablegate.errors import ModelError
+from tablegate.functions.sql import literal, quoted
 from tablegate.models.forest import GrownForest
 
 CLASS_PROBABILITIES = "_class_probabilities"
 
 SPARK_FAILURES = (Py4JError, PySparkException)
 
+# A longer sum makes too deep an expression.
+_MOST_SPELLED_TERMS = 50
+
 
 def first_line(error: BaseException) -> str:
     """The gist of an error, without the stack trace that JVM errors carry."""
@@ -41,7 +47,18 @@ def with_probability(
 
 def _probability(model: PipelineModel) -> Column:
     """Straight from the inputs where that can be done, so that Spark builds no vector per row."""
-    *_, encoder, classifier = None, *model.stages
-    if isinstance(classifier, GrownForest):
-        return classifier.probability([F.col(n).cast("double") for n in encoder.getInputCols()])
+    match model.stages:
+        case [SQLTransformer(), VectorAssembler() as assembler, GrownForest() as forest]:
+            return forest.probability([F.col(n).cast("double") for n in assembler.getInputCols()])
+        case [SQLTransformer(), VectorAssembler() as assembler, LogisticRegressionModel() as line]:
+            inputs, slopes = assembler.getInputCols(), line.coefficientMatrix.toArray()
+            if slopes.shape == (1, len(inputs)) and len(inputs) <= _MOST_SPELLED_TERMS:
+                return _logistic(dict(zip(inputs, slopes[0].tolist(), strict=True)), line.intercept)
     return vector_to_array(CLASS_PROBABILITIES)[1]
+
+
+def _logistic(slopes: dict[str, float], intercept: float) -> Column:
+    """MLlib's own formula, under which a missing input gives NaN."""
+    terms = [f"{quoted(name)} * {literal(slope)}" for name, slope in slopes.items()]
+    margin = " + ".join([*terms, literal(intercept)])
+    return F.expr(f"coalesce(1D - 1D / (1D + exp({margin})), double('nan'))")

@@ -9,6 +9,7 @@ from tablegate.models.registry import CHAMPION
 from tablegate.models.scoring import MODEL_KEY, Scorer
 from tablegate.models.serving import SCORED, answer
 from tablegate.operators.requests import distinct_requests
+from tablegate.session import runtime_defaults
 from tablegate.sources.store import Store
 
 PREDICTIONS = "predictions"
@@ -27,7 +28,10 @@ def answer_new_requests(store: Store, log: DataFrame, champions: Scorer) -> Data
     for table in (PREDICTIONS, SET_ASIDE):
         log = store.unseen(table, log, ["request_id"])
     others = [name for name in log.columns if name not in ("request_id", "body")]
-    publish_answers(store, answer(distinct_requests(log, champions.contract, *others), champions))
+    answers = answer(distinct_requests(log, champions.contract, *others), champions)
+    # Fused into one method, the checks of a body are too long for the JVM to compile.
+    with runtime_defaults(store.spark):
+        publish_answers(store, answers)
     return store.read(PREDICTIONS).unionByName(store.read(SET_ASIDE))
 
 

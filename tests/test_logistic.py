@@ -3,9 +3,10 @@
 import numpy as np
 import pytest
 from pyspark.errors import PythonException
+from pyspark.ml.functions import vector_to_array
 
 from tablegate import CUSTOMERS
-from tablegate.models.artifacts import load_model, with_probability
+from tablegate.models.artifacts import CLASS_PROBABILITIES, load_model, with_probability
 from tablegate.models.catalog import LOGISTIC_REGRESSION, Candidate
 from tablegate.models.training import Fitter
 from tests.builders import customers, typed_table
@@ -42,3 +43,15 @@ def test_a_missing_input_is_refused(spark, as_if_long):
     table = typed_table(spark, [*customers(0, 1, age=None), *customers(1)])
     with pytest.raises(PythonException, match="finite"):
         Fitter(table, CUSTOMERS, seed=42).fit(Candidate(LOGISTIC_REGRESSION))
+
+
+def test_a_regression_scores_in_plain_sql_as_mllib_does(spark, capsys):
+    fitter = Fitter(typed_table(spark, customers(0, 300)), CUSTOMERS, seed=42)
+    model = fitter.fit(Candidate(LOGISTIC_REGRESSION))
+    odd = [{"age": None}, {"region": "moon"}, {"monthly_spend": 1e9}, {"monthly_spend": -1e9}]
+    table = typed_table(spark, [r for change in [{}, *odd] for r in customers(500, **change)])
+    with_probability(table, model, "own").explain()
+    assert "UDF(" not in capsys.readouterr().out
+    mllib = vector_to_array(CLASS_PROBABILITIES)[1].alias("mllib")
+    found = with_probability(table, model, "own", mllib).select("own", "mllib").collect()
+    np.testing.assert_allclose(*np.array(found).T, rtol=0, atol=1e-14)
