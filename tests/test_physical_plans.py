@@ -1,17 +1,19 @@
 """Properties of the physical plans that decide their cost on large tables."""
 
 import re
+from collections import Counter
 
 import pytest
 
 from tablegate import CUSTOMERS
-from tablegate.operators.curation import curate
+from tablegate.operators.curation import curate, curate_versions
 from tablegate.operators.relational import narrowed_to
 from tablegate.operators.validation import judge_and_fingerprint
 from tablegate.plans.files import read_csv_records
 from tablegate.plans.inputs import Inputs
 from tablegate.plans.profiling import profile_frequencies
 from tablegate.plans.validation import cell_violations
+from tests.builders import Delivery, customers, delivery_tables, typed_table
 
 
 @pytest.fixture
@@ -67,6 +69,22 @@ def test_curation_thins_out_a_hot_key_before_the_shuffle(inputs, plan_of):
     assert "row_number(), 1, Partial" in plan
 
 
+def test_versions_share_one_shuffle_of_unsorted_source_rows(spark, plan_of):
+    sent = Delivery(1, "a.csv", customers(25)), Delivery(2, "b.csv", customers(50))
+    deliveries, rows = delivery_tables(spark, *sent)
+    batches = {f"first_{n}": deliveries.where(f"delivery_id <= {n}") for n in range(3)}
+    versions = curate_versions(typed_table(spark, customers(0)), batches, rows, CUSTOMERS)
+    steps = re.findall(r"^\(\d+\) (Exchange|Sort)\b", plan_of(versions), re.MULTILINE)
+    assert steps == ["Exchange", "Sort"]
+    sources = versions.selectExpr(*(f"{name}.source_batch AS {name}" for name in batches))
+    assert Counter(sources.collect()) == {
+        (None, None, None): 25,
+        (None, "a.csv", "a.csv"): 25,
+        (None, "a.csv", "b.csv"): 25,
+        (None, None, "b.csv"): 25,
+    }
+
+
 def test_a_request_body_is_parsed_once(inputs, plan_of):
     plan = plan_of(inputs.good_requests("model_name"))
     # The parse into structs is the second reading, which only refused bodies reach.

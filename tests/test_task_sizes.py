@@ -1,10 +1,13 @@
 """More input has to give more tasks, and not larger ones."""
 
+from collections import Counter
+
 import pytest
 
 from tablegate import CUSTOMERS
-from tablegate.operators import metrics
+from tablegate.operators import metrics, skew
 from tablegate.operators.curation import curate_versions
+from tablegate.operators.running import rows_before, running
 from tablegate.operators.skew import largest_ordinary_group
 from tablegate.sources.scratch import materialize
 from tablegate.sources.task_sizes import TASK_BYTES_SETTING, bounded_tasks
@@ -27,6 +30,11 @@ def rows_of_largest_file(table):
     return table.groupBy("_metadata.file_path").count().agg({"count": "max"}).first()[0]
 
 
+def rows_of_largest_task(table):
+    tasks = table.selectExpr("*", "spark_partition_id() AS task").collect()
+    return max(Counter(row.task for row in tasks).values())
+
+
 def test_distinct_keys_are_grouped_in_many_small_tasks(keys):
     counts = materialize(keys.groupBy("key").count())
     assert counts.count() == 20_000 and rows_of_largest_file(counts) < 4000
@@ -90,3 +98,32 @@ def test_more_customers_do_not_enlarge_the_tasks_that_curate_several_versions(sp
         baseline = typed_table(spark, customers(0, size))
         versions = materialize(curate_versions(baseline, batches, rows, CUSTOMERS))
         assert versions.count() == size and rows_of_largest_file(versions) < 4000
+
+
+@pytest.mark.parametrize("size", [2000, 12_000])
+def test_a_longer_group_gets_more_slices_and_each_a_task(spark, as_if_large, monkeypatch, size):
+    monkeypatch.setattr(skew, "MOST_ROWS_OF_A_GROUP", 500)
+    placed = running(materialize(spark.range(size)), [], ["id"], place=rows_before())
+    assert sorted(placed.collect()) == [(n, n) for n in range(size)]
+    assert rows_of_largest_task(placed) < 1000
+
+
+def test_slices_of_few_rows_are_still_bounded_by_their_bytes(keys, as_if_large):
+    assert rows_of_largest_task(running(keys, [], ["key"], place=rows_before())) < 2500
+
+
+def test_the_scores_that_one_task_wrote_are_counted_by_many(spark, keys, as_if_large, monkeypatch):
+    evaluated, largest = metrics._evaluated, []
+
+    def watched(scores, groups):
+        with bounded_tasks(scores):
+            largest.append(rows_of_largest_task(scores))
+        return evaluated(scores, groups)
+
+    monkeypatch.setattr(metrics, "_evaluated", watched)
+    scored = spark.range(0, 30_000, 1, 1).selectExpr(
+        "bigint(id >= 10000) AS label", "sqrt(id / 30000) AS probability", "id % 3 AS model"
+    )
+    found = metrics.evaluate(scored.selectExpr("*", metrics.PREDICTED_CLASS), ["model"])
+    assert found.select("row_count", "roc_auc").collect() == [(10_000, 1)] * 3
+    assert largest[0] < 10_000
